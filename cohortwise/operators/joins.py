@@ -17,13 +17,8 @@ _HOT_KEY_SAMPLE = 0.01
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is small enough, in rows and in bytes, to send to every executor."""
-    rows, size = (
-        table.selectExpr("octet_length(to_json(struct(*))) AS size")
-        .limit(MAX_BROADCAST_ROWS + 1)
-        .selectExpr("count(*)", "coalesce(sum(size), 0)")
-        .first()
-    )
-    return rows <= MAX_BROADCAST_ROWS and size <= MAX_BROADCAST_BYTES
+    sizes = table.selectExpr("octet_length(to_json(struct(*)))").limit(MAX_BROADCAST_ROWS + 1).toArrow()[0]
+    return len(sizes) <= MAX_BROADCAST_ROWS and sizes.to_numpy().sum() <= MAX_BROADCAST_BYTES
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

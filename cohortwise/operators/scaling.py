@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwise.functions.columns import array, double, finite, quoted
+from cohortwise.functions.columns import array, double, quoted
 from cohortwise.functions.frames import feature_columns, small_table
 from cohortwise.schemas import CUSTOMER_ID
 
@@ -31,15 +31,16 @@ class Scaler:
     def fit(cls, customers: DataFrame, features: Sequence[str] | None = None) -> "Scaler":
         """Measure the features in one pass. Fails, naming them, if any has a missing value."""
         features = feature_columns(customers, features)
-        values = [finite(quoted(name)) for name in features]
-        n_customers, *columns = customers.selectExpr(
-            "count(*)", *(f"array(count({value}), avg({value}), stddev_pop({value}), min({value}))" for value in values)
-        ).first()
-        counts, means, deviations, lowest = np.nan_to_num(np.array(columns, dtype=float)).T
-        incomplete = [name for name, count in zip(features, counts) if count < n_customers]
+        values = [f"coalesce(double({quoted(name)}), double('nan'))" for name in features]
+        moments = [f"array(avg({value}), stddev_pop({value}), first({value}))" for value in values]
+        n_customers, *columns = customers.selectExpr("count(*)", *moments).first()
+        if not n_customers:
+            return cls(features, np.zeros(len(features)), np.ones(len(features)), 0)
+        means, deviations, examples = np.array(columns).T
+        incomplete = [name for name, mean in zip(features, means) if not np.isfinite(mean)]
         if incomplete:
             raise ValueError(f"Features have missing values: {', '.join(incomplete)}")
-        means = np.where(deviations == 0, lowest, means)
+        means = np.where(deviations == 0, examples, means)
         return cls(features, means, usable_scales(means, deviations), n_customers)
 
     def z_scores(self) -> list[str]:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from cohortwise.functions.columns import array, quoted, sigmoid, string, strings, total
+from cohortwise.functions.columns import array, named, quoted, sigmoid, string, strings, total
 from cohortwise.functions.frames import feature_columns
 from cohortwise.operators.joins import join_lookup
 from cohortwise.operators.ranking import approximate_quantile_bins, quantile_bins
@@ -18,23 +18,24 @@ RESPONSE_PROBABILITY = (
     " / (propensity_score * n_responders + (1 - propensity_score) * (n_labelled - n_responders))"
 )
 
-# Contributions are held within this size, so that two overflowing ones cannot add up to NaN.
-_LARGEST_CONTRIBUTION = "1e300"
+# Slopes are held within this size, so that two contributions cannot overflow and add up to NaN.
+_STEEPEST = "1e150"
 
 
 def score_customers(
     customers: DataFrame,
     models: DataFrame,
     group: str = "cluster",
+    target: str = "responded",
     features: Sequence[str] | None = None,
     exact: bool = True,
 ) -> DataFrame:
     """Each customer's ``propensity_score`` under their group's model, and its ``decile``; 10 is the highest.
 
     Noise and groups without a model get no score. Deciles rank all groups together; without ``exact``
-    their edges come from a single sketch.
+    their edges come from a single sketch. A ``target`` column, if there is one, is no feature.
     """
-    features = feature_columns(customers, features, exclude=[group])
+    features = feature_columns(customers, features, exclude=[group, target])
     scored = with_scores(without_noise(customers, group), models, [group], features)
     bins = quantile_bins if exact else approximate_quantile_bins
     return bins(scored.select(CUSTOMER_ID, group, "propensity_score"), N_DECILES, decile="propensity_score")
@@ -55,8 +56,9 @@ def with_scores(
 ) -> DataFrame:
     """Add ``propensity_score``, and the ``keep`` columns, for each model that has the customer's keys."""
     joined, contributions = _with_model(customers, models, keys, features, keep, how)
-    score = sigmoid(f"model_.intercept + {total(contributions)}")
-    return joined.selectExpr("* EXCEPT (model_)", f"{score} AS propensity_score")
+    score = sigmoid(f"intercept_ + {total(contributions)}")
+    checked = f"coalesce(nanvl({score}, NULL), if(intercept_ IS NULL, NULL, raise_error('A feature has missing values')))"
+    return joined.selectExpr(*map(quoted, customers.columns), *keep, f"{checked} AS propensity_score")
 
 
 def strongest_contributions(
@@ -65,15 +67,17 @@ def strongest_contributions(
     """For each scored customer, the ``n`` features that move their log-odds the most, either way."""
     features = feature_columns(customers, features, exclude=[group])
     joined, contributions = _with_model(without_noise(customers, group), models, [group], features)
-    candidates = array(
-        f"if(model_.coefficients[{index}] IS NULL, NULL, struct(-abs(parts[{index}]) AS weakness, "
-        f"{string(name)} AS feature, double({quoted(name)}) AS feature_value, parts[{index}] AS contribution))"
-        for index, name in enumerate(features)
+    columns = named(
+        weakness=array(f"if(unused_{index}_, 1D, -abs({part}))" for index, part in enumerate(contributions)),
+        feature=array(map(string, features)),
+        feature_value=array(f"double({quoted(name)})" for name in features),
+        contribution=array(contributions),
     )
+    strongest = f"slice(sort_array(arrays_zip(weakness, feature, feature_value, contribution)), 1, {n})"
     return (
-        joined.selectExpr("*", f"{array(contributions)} AS parts")
-        .selectExpr(CUSTOMER_ID, group, f"slice(sort_array(array_compact({candidates})), 1, {n}) AS strongest")
-        .selectExpr(CUSTOMER_ID, group, "posexplode_outer(strongest) AS (index, part)")
+        joined.select(CUSTOMER_ID, group, *columns)
+        .selectExpr(CUSTOMER_ID, group, f"posexplode({strongest}) AS (index, part)")
+        .where("part.weakness <= 0")
         .selectExpr(CUSTOMER_ID, "index + 1 AS position", group, "part.* EXCEPT (weakness)")
     )
 
@@ -94,28 +98,21 @@ def _with_model(
     keep: Sequence[str] = (),
     how: str = "inner",
 ) -> tuple[DataFrame, list[str]]:
-    """Join each customer to their ``model_``, and return SQL for what each feature contributes.
+    """Join each customer to their model, and return SQL for what each feature adds to the log-odds.
 
-    A model may list any of the features in any order. Its numbers are put in the order of ``features``
-    once per model, with null for a feature that it does not use.
+    A model may list any of the features in any order. Its numbers are sorted into one mean and one slope per
+    feature before the join, which keeps the code that runs per customer short enough for the JVM to compile.
     """
-    known = f"array({strings(features)})"
-    unknown = f"array_except(features, {known})"
-    fields = [
-        f"transform({known}, name -> get({numbers}, int(array_position(features, name)) - 1)) AS {numbers}"
-        for numbers in ("means", "scales", "coefficients")
-    ]
-    fields.append(
-        f"if(size({unknown}) = 0, intercept, "
-        f"raise_error(concat('Missing required column(s): ', array_join({unknown}, ', ')))) AS intercept"
-    )
-    aligned = models.selectExpr(*keys, *keep, f"struct({', '.join(fields)}) AS model_")
-    return join_lookup(customers, aligned, keys, how), [_contribution(*item) for item in enumerate(features)]
-
-
-def _contribution(index: int, feature: str) -> str:
-    coefficient = f"model_.coefficients[{index}]"
-    missing = f"raise_error({string(f'Feature {feature} has missing values')})"
-    value = f"coalesce(nanvl(double({quoted(feature)}), NULL), {missing})"
-    product = f"{coefficient} * ({value} - model_.means[{index}]) / model_.scales[{index}]"
-    return f"if({coefficient} IS NULL, 0D, greatest(least({product}, {_LARGEST_CONTRIBUTION}), -{_LARGEST_CONTRIBUTION}))"
+    unknown = f"array_except(features, array({strings(features)}))"
+    complaint = f"raise_error(concat('Missing required column(s): ', array_join({unknown}, ', ')))"
+    terms, contributions = [f"if(size({unknown}) = 0, intercept, {complaint}) AS intercept_"], []
+    for index, name in enumerate(features):
+        place = f"int(array_position(features, {string(name)})) - 1"
+        slope = f"coalesce(get(coefficients, {place}) / get(scales, {place}), 0D)"
+        terms += [
+            f"{place} < 0 AS unused_{index}_",
+            f"coalesce(get(means, {place}), 0D) AS mean_{index}_",
+            f"greatest(least({slope}, {_STEEPEST}), -{_STEEPEST}) AS slope_{index}_",
+        ]
+        contributions.append(f"slope_{index}_ * (double({quoted(name)}) - mean_{index}_)")
+    return join_lookup(customers, models.selectExpr(*keys, *keep, *terms), keys, how), contributions

@@ -60,10 +60,13 @@ def fold_variants(strengths: Sequence[float] = (1.0,)) -> list[Variant]:
     return [Variant(fold, float(c)) for c in strengths for fold in range(N_FOLDS)]
 
 
-def held_out_scores(folds: DataFrame, models: DataFrame, spec: ModelSpec) -> DataFrame:
-    """Add ``c`` and ``propensity_score`` from each model that did not see the row's fold; null without one."""
+def held_out_scores(folds: DataFrame, models: DataFrame, spec: ModelSpec, how: str = "inner") -> DataFrame:
+    """Add ``c`` and ``propensity_score`` from each model that did not see the row's fold.
+
+    A fold has no model if the other folds hold a single class. A ``"left"`` join keeps its rows.
+    """
     unseen = models.withColumnRenamed("held_out", "fold")
-    return with_scores(folds, unseen, [*spec.groups, "fold"], spec.features, keep=["c"], how="left")
+    return with_scores(folds, unseen, [*spec.groups, "fold"], spec.features, keep=["c"], how=how)
 
 
 def area_under_curve(scored: DataFrame, groups: Sequence[str], score: str, label: str) -> DataFrame:
@@ -83,7 +86,6 @@ def area_under_curve(scored: DataFrame, groups: Sequence[str], score: str, label
 
 def fold_auc(scored: DataFrame, groups: Sequence[str], label: str) -> DataFrame:
     """Per group, ``auc_mean`` and ``auc_std`` over its folds. A fold without both classes makes both null."""
-    scored = scored.where("propensity_score IS NOT NULL")
     summary = named(
         auc_mean=f"if(count(auc) = {N_FOLDS}, avg(auc), NULL)",
         auc_std=f"if(count(auc) = {N_FOLDS}, stddev_pop(auc), NULL)",

@@ -52,6 +52,12 @@ class Run:
         schema = f"{self.group} INT, {means}, n_customers BIGINT, segment_name STRING"
         return read_csv(self.spark, self.path("profiles"), schema)
 
+    def training_report(self) -> DataFrame:
+        """The file with each group's status, class weights and cross-validated AUC."""
+        counts = "n_customers BIGINT, n_labelled BIGINT, n_responders BIGINT, status STRING"
+        measures = "weight_positive DOUBLE, weight_negative DOUBLE, auc_mean DOUBLE, auc_std DOUBLE"
+        return read_csv(self.spark, self.path("training_report"), f"{self.group} INT, {counts}, {measures}")
+
     def scores(self) -> DataFrame:
         """The score file."""
         schema = f"customer_id BIGINT, {self.group} INT, propensity_score DOUBLE, decile INT"

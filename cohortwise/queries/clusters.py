@@ -8,10 +8,10 @@ from cohortwise.functions.frames import feature_columns
 from cohortwise.operators import clustering, stability
 from cohortwise.operators.features import complete_rows
 from cohortwise.operators.history import last_two_years
-from cohortwise.operators.kmeans import N_CLUSTERS, Centres, KMeansModel, fit_kmeans, refine_centres
+from cohortwise.operators.kmeans import N_CLUSTERS, KMeansModel, fit_kmeans, refine_centres
 from cohortwise.operators.scaling import Scaler
 from cohortwise.operators.scoring import without_noise
-from cohortwise.queries.inputs import complete_customers, segmented_customers, with_scaler
+from cohortwise.queries.inputs import complete_customers, segmented_customers, start_centres, with_scaler
 from cohortwise.sources.model_store import load_kmeans, save_kmeans
 from cohortwise.sources.warehouse import read_table
 from cohortwise.storage import fresh_folder
@@ -79,11 +79,6 @@ def segment_migration(spark: SparkSession, data_dir: str, output: str | None = N
     return clustering.migration(model.centres.assign(earlier), load_kmeans(spark, output).centres.assign(later))
 
 
-def start_centres(spark: SparkSession, data_dir: str, scaler: Scaler) -> Centres:
-    """The centres that the business prescribes, in the scaler's space."""
-    return Centres.given(scaler, read_table(spark, data_dir, "start_centres"))
-
-
 def _saved(spark: SparkSession, model: KMeansModel, output: str | None) -> KMeansModel:
     save_kmeans(spark, model, output or fresh_folder(spark, "kmeans"))
     return model

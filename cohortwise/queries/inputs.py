@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.operators.features import complete_rows, customer_features
+from cohortwise.operators.kmeans import Centres
 from cohortwise.operators.labels import with_outcomes, with_segments
 from cohortwise.operators.scaling import Scaler
 from cohortwise.schemas import FEATURES
@@ -32,6 +33,11 @@ def with_scaler(customers: DataFrame) -> tuple[DataFrame, Scaler]:
     return customers, Scaler.fit(customers, FEATURES)
 
 
+def start_centres(spark: SparkSession, data_dir: str, scaler: Scaler) -> Centres:
+    """The centres that the business prescribes, in the scaler's space."""
+    return Centres.given(scaler, read_table(spark, data_dir, "start_centres"))
+
+
 def csv_folder(spark: SparkSession, data_dir: str) -> str:
     """A new folder with the second ledger's CSV files, unpacked from the warehouse's archive of their lines."""
     folder = fresh_folder(spark, "ledger")

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortwise.functions.columns import named
 from cohortwise.operators.features import complete_rows, customer_features, latest_date
 from cohortwise.operators.kmeans import refine_centres
-from cohortwise.queries.clusters import start_centres
-from cohortwise.queries.inputs import with_scaler
+from cohortwise.queries.inputs import start_centres, with_scaler
 from cohortwise.sources.csv_archive import unpack_lines
 from cohortwise.sources.model_store import model_set
 from cohortwise.sources.warehouse import even_cuts, read_table, recent_cuts, split_by_arrival
