@@ -21,7 +21,7 @@ def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return to_vector(column.flatten()).reshape(len(column), -1)
 
 
-def to_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """A column of arrays that takes consecutive runs of ``values`` with the given lengths."""
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, pa.array(values))

@@ -4,7 +4,7 @@ The features are built from *summaries*: fixed-size totals that can be merged in
 summaries serve the plain feature table, the backfill, point-in-time features, incremental loads and streams.
 
 Distinct products are the one total without a fixed size. The catalogue's products are therefore bits of a
-mask, and every other product gets a summary row of its own. No row grows with a customer's activity, and
+mask, and every other product gets a row of its own. No row grows with a customer's activity, and
 an account with a third of all transactions is reduced to a few rows before anything is shuffled.
 """
 
@@ -54,7 +54,7 @@ _FEATURES_FROM_TOTALS = {
     "avg_txn_amount": "try_divide(amount_sum, n_amounts)",
     "std_txn_amount": "if(n_amounts > 1, sqrt(amount_spread / (n_amounts - 1)), 0D)",
     "digital_ratio": "n_digital / n_rows",
-    "unique_products": "bit_count(product_mask) + n_other_products",
+    "unique_products": "bit_count(product_mask) + coalesce(n_other_products, 0)",
     "avg_balance": "try_divide(balance_sum, n_balances)",
     "age": "age",
     "tenure_months": "tenure_months",
@@ -71,18 +71,22 @@ def customer_features(
     numbers count as missing. ``keep`` names totals to return as well, such as ``n_rows``.
     """
     require_columns(transactions, [*TRANSACTION_COLUMNS, order])
-    if snapshot is None:
-        as_of = transactions.selectExpr(f"max({_DATE})").scalar()
-    else:
-        as_of = F.expr(timestamp(snapshot))
-    totals = roll_up(summarise(transactions.where("customer_id IS NOT NULL"), order=order))
+    as_of = timestamp(snapshot or latest_date(transactions))
+    keyed = transactions.where("customer_id IS NOT NULL")
+    # Counting the rare other products apart, from two columns, spares the totals a second shuffle.
+    other_products = (
+        keyed.where(f"product_type NOT IN ({strings(PRODUCTS)})")
+        .groupBy(CUSTOMER_ID)
+        .agg(*named(n_other_products="count(DISTINCT product_type)"))
+    )
+    totals = keyed.groupBy(CUSTOMER_ID).agg(*transaction_totals(order)).join(other_products, CUSTOMER_ID, "left")
     return features_from_totals(totals, as_of, keep=keep)
 
 
-def latest_date(transactions: DataFrame) -> datetime | None:
-    """The latest transaction date, rows without a customer included; None if no row has a date."""
-    require_columns(transactions, ["transaction_date"])
-    return transactions.selectExpr(f"max({_DATE})").first()[0]
+def latest_date(rows: DataFrame, column: str = "transaction_date") -> datetime | None:
+    """The latest time in a column, rows without a customer included; None if no row has one."""
+    require_columns(rows, [column])
+    return rows.selectExpr(f"max(CAST({column} AS TIMESTAMP_NTZ))").first()[0]
 
 
 def transaction_totals(order: str = "txn_id") -> list[Column]:
@@ -131,13 +135,13 @@ def roll_up(
 
 
 def features_from_totals(
-    totals: DataFrame, snapshot: Column, keys: Sequence[str] = (CUSTOMER_ID,), keep: Sequence[str] = ()
+    totals: DataFrame, snapshot: str, keys: Sequence[str] = (CUSTOMER_ID,), keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The keys, the ten features as of ``snapshot`` and the ``keep`` columns, for rows with a customer."""
+    """The keys, the ten features as of the SQL ``snapshot`` and the ``keep`` columns, for rows with a customer."""
     features = [f"{sql} AS {name}" for name, sql in _FEATURES_FROM_TOTALS.items()]
     return (
         totals.where("customer_id IS NOT NULL")
-        .withColumn("snapshot", snapshot)
+        .selectExpr("*", f"{snapshot} AS snapshot")
         .selectExpr(*keys, *features, *keep)
     )
 

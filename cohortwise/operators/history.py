@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cohortwise.functions.columns import array, named, timestamp, total
 from cohortwise.functions.frames import require_columns
@@ -20,6 +19,7 @@ from cohortwise.operators.features import (
 from cohortwise.operators.intervals import summarise_at
 from cohortwise.operators.labels import BEST_OUTCOME
 from cohortwise.schemas import CUSTOMER_ID, TRANSACTION_COLUMNS
+from cohortwise.storage import materialize
 
 WINDOW_MONTHS = 12
 MAX_RUNS = 63
@@ -99,7 +99,7 @@ def features_as_loaded(transactions: DataFrame, run_times: Sequence[datetime]) -
     )
     keys = ["run_date", "as_of", CUSTOMER_ID]
     totals = roll_up(merge_summaries(per_run, keys), keys)
-    return features_from_totals(totals, F.col("as_of"), ["run_date", CUSTOMER_ID])
+    return features_from_totals(totals, "as_of", ["run_date", CUSTOMER_ID])
 
 
 def features_at_contact(transactions: DataFrame, responses: DataFrame, days: int = 365) -> DataFrame:
@@ -110,7 +110,8 @@ def features_at_contact(transactions: DataFrame, responses: DataFrame, days: int
     """
     require_columns(transactions, [*TRANSACTION_COLUMNS, "txn_id", "loaded_at"])
     keys = [CUSTOMER_ID, "instant"]
-    contacts = responses.withColumnRenamed("sent_at", "instant").dropna(subset=keys)
+    entries = responses.withColumnRenamed("sent_at", "instant").dropna(subset=keys)
+    contacts = materialize(entries.groupBy(*keys).agg(*named(responded=BEST_OUTCOME)))
     history = transactions.selectExpr(
         "*",
         "greatest(transaction_date + INTERVAL 1 MICROSECOND, loaded_at) AS valid_from",
@@ -118,6 +119,5 @@ def features_at_contact(transactions: DataFrame, responses: DataFrame, days: int
     )
     summaries = summarise_at(contacts, history, [CUSTOMER_ID], summarise)
     totals = roll_up(merge_summaries(summaries, keys), keys)
-    labelled = totals.join(contacts.groupBy(*keys).agg(*named(responded=BEST_OUTCOME)), keys)
-    features = features_from_totals(labelled, F.col("instant"), keys, keep=["responded"])
+    features = features_from_totals(totals.join(contacts, keys), "instant", keys, keep=["responded"])
     return features.withColumnRenamed("instant", "sent_at")

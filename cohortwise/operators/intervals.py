@@ -17,26 +17,28 @@ Summarise = Callable[[DataFrame, list[str]], DataFrame]
 def summarise_at(instants: DataFrame, rows: DataFrame, keys: Sequence[str], summarise: Summarise) -> DataFrame:
     """Partial summaries of the rows whose ``valid_from`` to ``valid_to``, inclusive, covers each instant.
 
-    ``instants`` has the keys and a time called ``instant``. ``summarise(rows, by)`` groups rows by the given
-    columns. A key and instant can get several summaries of disjoint rows, which the caller merges.
+    ``instants`` has the keys and a time called ``instant``, and is read several times. ``summarise(rows, by)``
+    groups rows by the given columns. A key and instant can get several summaries of disjoint rows, which
+    the caller merges.
 
     A key with few instants hands them to its rows as one short list. A key with many would pair every row
     with every instant that way, so its rows are summarised per block of time instead. Either way a row is
     copied at most a few dozen times.
     """
     keys = list(keys)
-    instants = materialize(instants.select(*keys, "instant").dropna().distinct())
+    instants = instants.select(*keys, "instant").dropna()
     rows = rows.dropna(subset=keys).where("valid_from <= valid_to")
-    crowded = materialize(instants.groupBy(*keys).count().where(f"count > {MAX_LISTED_INSTANTS}").drop("count"))
+    crowded = instants.groupBy(*keys).count().where(f"count > {MAX_LISTED_INSTANTS}").drop("count")
     if crowded.isEmpty():
         return _by_list(instants, rows, keys, summarise)
+    crowded = materialize(crowded)
     few = _by_list(join_lookup(instants, crowded, keys, "left_anti"), rows, keys, summarise)
-    many = _by_block(join_lookup(instants, crowded, keys), join_lookup(rows, crowded, keys), keys, summarise)
-    return few.unionByName(many)
+    instants, rows = join_lookup(instants, crowded, keys).distinct(), join_lookup(rows, crowded, keys)
+    return few.unionByName(_by_block(instants, rows, keys, summarise))
 
 
 def _by_list(instants: DataFrame, rows: DataFrame, keys: list[str], summarise: Summarise) -> DataFrame:
-    lists = materialize(instants.groupBy(*keys).agg(F.collect_list("instant").alias("instants")))
+    lists = materialize(instants.groupBy(*keys).agg(F.collect_set("instant").alias("instants")))
     covered = (
         join_lookup(rows, lists, keys)
         .selectExpr("* EXCEPT (instants)", "explode(instants) AS instant")

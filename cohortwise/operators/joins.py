@@ -6,38 +6,47 @@ from collections.abc import Callable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructField
 
+from cohortwise.functions.columns import quoted, total
 from cohortwise.storage import materialize
 
-MAX_BROADCAST_ROWS = 200_000
-MAX_BROADCAST_BYTES = 64 << 20
-MAX_HOT_KEYS = 2_000
+MAX_BROADCAST_BYTES = 32 << 20
+MAX_WAVE_ROWS = 200_000
+
+# A key with more rows than this is hot. Only the most frequent ones are, which bounds their lookup rows.
+HOT_KEY_ROWS = 100_000
+MAX_HOT_KEYS = 10_000
 _HOT_KEY_SAMPLE = 0.01
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is small enough, in rows and in bytes, to send to every executor."""
-    sizes = table.selectExpr("octet_length(to_json(struct(*)))").limit(MAX_BROADCAST_ROWS + 1).toArrow()[0]
-    return len(sizes) <= MAX_BROADCAST_ROWS and sizes.to_numpy().sum() <= MAX_BROADCAST_BYTES
+    """Measure whether the table is small enough to send to every executor."""
+    row_bytes = total(["16", *map(_bytes, table.schema)])
+    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= MAX_BROADCAST_BYTES
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts``, whose keys may be very uneven, to a table with one row, or a few, per key.
 
-    A lookup that is measured to be small is broadcast. Of a larger one only the rows for the most frequent
-    keys are, so the facts of those keys stay where they are and only the evenly spread rest is shuffled.
-    The lookup is read more than once: materialize it if it is costly.
+    A lookup that is measured to be small is broadcast. Of a larger one only the rows for hot keys are, so
+    the facts of those keys stay where they are and only the evenly spread rest is shuffled. Both tables may
+    be read more than once: materialize them if they are costly.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    counts = facts.select(*keys).sample(_HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count()
-    hot = F.broadcast(materialize(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).drop("count")))
-    hot_keys = hot.toDF(*(f"hot_{key}" for key in keys))
-    is_hot = [F.col(key).eqNullSafe(F.col(f"hot_{key}")) for key in keys]
-    hot_lookup = F.broadcast(lookup.join(hot, keys, "left_semi"))
-    frequent = facts.join(hot_keys, is_hot, "left_semi").join(hot_lookup, keys, how)
-    return frequent.unionByName(facts.join(hot_keys, is_hot, "left_anti").join(lookup, keys, how))
+    hot = _hot_keys(facts, keys)
+    if hot.isEmpty():
+        return facts.join(lookup, keys, how)
+    frequent = with_keys_of(facts, hot).join(F.broadcast(with_keys_of(lookup, hot)), keys, how)
+    return frequent.unionByName(with_keys_of(facts, hot, "left_anti").join(lookup, keys, how))
+
+
+def with_keys_of(table: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows that match a row of ``keys``, or with ``"left_anti"`` the others. Null matches null."""
+    same = " AND ".join(f"{key} <=> {key}_" for key in keys.columns)
+    return table.join(keys.toDF(*(f"{key}_" for key in keys.columns)), F.expr(same), how)
 
 
 def update_in_waves(
@@ -48,12 +57,31 @@ def update_in_waves(
     ``update`` folds a wave into running columns of the table. Rows of ``side`` with the same keys come in
     the same wave, so there must be few per key. Nearly always there is a single wave.
     """
-    first = side.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if first.num_rows <= MAX_BROADCAST_ROWS:
+    first = side.limit(MAX_WAVE_ROWS + 1).toArrow()
+    if first.num_rows <= MAX_WAVE_ROWS:
         return update(table, first)
     side = materialize(side)
-    n_waves = math.ceil(2 * side.count() / MAX_BROADCAST_ROWS)
+    n_waves = math.ceil(2 * side.count() / MAX_WAVE_ROWS)
     for wave in range(n_waves):
         rows = side.where(F.pmod(F.xxhash64(*keys), F.lit(n_waves)) == wave).toArrow()
         table = materialize(update(table, rows))
     return table
+
+
+def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
+    counts = facts.select(*keys).sample(_HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count()
+    hot = counts.where(f"count > {HOT_KEY_ROWS * _HOT_KEY_SAMPLE}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    return F.broadcast(materialize(hot.drop("count")))
+
+
+def _bytes(column: StructField) -> str:
+    """SQL for the size of a value in a broadcast row."""
+    if _is_fixed_size(column.dataType):
+        return "8"
+    if isinstance(column.dataType, ArrayType) and _is_fixed_size(column.dataType.elementType):
+        return f"24 + 8 * coalesce(array_size({quoted(column.name)}), 0)"
+    return f"8 + octet_length(to_json(struct({quoted(column.name)})))"
+
+
+def _is_fixed_size(data_type: DataType) -> bool:
+    return isinstance(data_type, AtomicType) and not isinstance(data_type, StringType | BinaryType)

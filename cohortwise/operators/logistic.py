@@ -80,9 +80,11 @@ def fit_models(customers: DataFrame, spec: ModelSpec, variants: Sequence[Variant
     rows = spec.labelled(customers).selectExpr(*spec.groups, f"{values} AS values")
     schema = StructType.fromDDL(f"{rows.drop('values').schema.toDDL()}, {_MODEL_COLUMNS}")
     sizes = rows.groupBy(*spec.groups).count()
-    large = materialize(sizes.where(f"count * {len(spec.features)} > {MAX_VALUES_PER_TASK}").drop("count"))
+    most_per_task = max(MAX_VALUES_PER_TASK // len(spec.features), spec.min_labelled)
+    large = sizes.where(f"count > {most_per_task}").drop("count")
     parts = []
     if not large.isEmpty():
+        large = materialize(large)
         waves = itertools.batched(large.toLocalIterator(), max(MAX_FITS_PER_PASS // len(variants), 1))
         parts = [_fit_across_tasks(rows, wave, spec, variants, schema) for wave in waves]
         rows = join_lookup(rows, large, spec.groups, "left_anti")

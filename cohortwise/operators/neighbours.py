@@ -71,28 +71,33 @@ def _candidates(seekers: DataFrame, residents: DataFrame, regions: Regions, k: i
 
 
 def _nearest(k: int, stretch: float, keep: list[str], visitors: pa.Table, residents: pa.Table) -> pa.Table:
-    """Each visitor's up to ``k`` nearest residents among those closer than its ``bound``."""
+    """Each visitor's up to ``k`` nearest residents among those closer than its ``bound``.
+
+    A candidate is one integer: the bits of its squared distance, which sort like the distance, with the
+    resident's row number in place of the last few. Keeping the best is then a plain partition.
+    """
     points, others = to_matrix(visitors["point"]), to_matrix(residents["point"])
-    bound = to_vector(visitors["bound"])
-    best = np.repeat(bound[:, None] ** 2, k, axis=1)
-    chosen = np.full(best.shape, -1)
+    bound, nobody = to_vector(visitors["bound"]), (1 << len(others).bit_length()) - 1
+    best = np.repeat((bound**2).view(np.int64)[:, None] | nobody, k, axis=1)
     reach = bound / stretch
     for members, asking in BoxTree(others).near(points, reach):
         squared = squared_distances(points[asking], others[members])
-        improved = squared.min(axis=1) < best[asking, -1]
+        candidates = np.abs(squared, out=squared).view(np.int64)
+        improved = candidates.min(axis=1) < best[asking, -1]
         asking = asking[improved]
-        pool = np.hstack([best[asking], squared[improved]])
-        picks = np.argpartition(pool, k - 1, axis=1)[:, :k]
-        earlier = np.take_along_axis(chosen[asking], picks.clip(max=k - 1), axis=1)
-        chosen[asking] = np.where(picks < k, earlier, members[(picks - k).clip(min=0)])
-        best[asking] = np.take_along_axis(pool, picks, axis=1)
-        reach[asking] = np.sqrt(best[asking, -1].clip(min=0)) / stretch
+        pool = np.hstack([best[asking], candidates[improved]])
+        pool[:, k:] &= ~nobody
+        pool[:, k:] |= members
+        pool.partition(k - 1, axis=1)
+        best[asking] = pool[:, :k]
+        reach[asking] = np.sqrt((pool[:, k - 1] & ~nobody).view(float)) / stretch
 
     # The matrix product is good enough for choosing, but short distances need plain differences.
-    is_found = chosen >= 0
-    for column in np.flatnonzero(is_found.any(axis=0)):
-        best[:, column] = squared_norms(points - others[chosen[:, column]])
-    lengths = is_found.sum(axis=1)
-    distances = to_lists(np.sqrt(best[is_found]), lengths)
-    neighbours = pa.ListArray.from_arrays(distances.offsets, residents[CUSTOMER_ID].combine_chunks().take(chosen[is_found]))
-    return visitors.select(keep).append_column("distances", distances).append_column("neighbours", neighbours)
+    chosen = best & nobody
+    visitor, place = np.nonzero(chosen != nobody)
+    pairs = zip(np.array_split(visitor, k), np.array_split(chosen[visitor, place], k))
+    squared = np.concatenate([squared_norms(points[rows] - others[found]) for rows, found in pairs])
+    lengths = np.bincount(visitor, minlength=len(points))
+    neighbours = to_lists(residents[CUSTOMER_ID].combine_chunks().take(chosen[visitor, place]), lengths)
+    found = visitors.select(keep).append_column("distances", to_lists(np.sqrt(squared), lengths))
+    return found.append_column("neighbours", neighbours)

@@ -45,10 +45,15 @@ class Separation:
         """Measure rows of ``scheme``, ``cluster``, ``customer_id`` and ``point``, which are read several times."""
         members = points.where(f"cluster != {NOISE}").select(*_KEYS, CUSTOMER_ID, "point")
         centroid = array(f"avg({value})" for value in elements("point", width))
-        centroids = materialize(members.groupBy(*_KEYS).agg(*named(n_customers="count(*)", centroid=centroid)))
-        scatters = join_lookup(members, centroids, _KEYS).groupBy(*_KEYS).agg(*named(scatter=f"avg({_offset(width)})"))
-        totals = centroids.groupBy("scheme").agg(*named(n_clustered="sum(n_customers)"))
-        return cls(members, materialize(centroids.join(scatters, _KEYS).join(totals, "scheme")), width)
+        totals = named(n_customers="count(*)", centroid=centroid)
+        centroids = materialize(members.groupBy(*_KEYS).agg(*totals))
+        shapes = (
+            join_lookup(members, centroids, _KEYS)
+            .groupBy(*_KEYS)
+            .agg(*totals, *named(scatter=f"avg({_offset(width)})"))
+            .selectExpr("*", "sum(n_customers) OVER (PARTITION BY scheme) AS n_clustered")
+        )
+        return cls(members, materialize(shapes), width)
 
     def overlaps(self) -> DataFrame:
         """Each cluster's ``worst_cluster``: the one with the highest ratio of scatters to centroid distance."""
@@ -91,18 +96,16 @@ class Separation:
 
     def mean_silhouettes(self) -> DataFrame:
         """Per scheme: ``n_customers``, ``n_clusters`` and the mean ``silhouette``, null for a single cluster."""
-        sizes = self.shapes.groupBy("scheme").agg(*named(n_customers="sum(n_customers)", n_clusters="count(*)"))
-        means = self.silhouettes(SILHOUETTE_SAMPLE).groupBy("scheme").agg(*named(silhouette="avg(silhouette)"))
-        return sizes.join(means, "scheme", "left")
+        return self._with_mean_silhouette(self.shapes)
 
     def summary(self) -> DataFrame:
-        """``mean_silhouettes`` together with each scheme's ``davies_bouldin`` index."""
-        return self.mean_silhouettes().join(davies_bouldin(self.overlaps()), "scheme")
-
+        """``mean_silhouettes`` with each scheme's ``davies_bouldin`` index: the mean of its worst ratios."""
+        return self._with_mean_silhouette(self.overlaps(), davies_bouldin="avg(worst_ratio)")
 
-def davies_bouldin(overlaps: DataFrame) -> DataFrame:
-    """Per scheme, the unweighted mean of its clusters' worst ratios. Lower is better."""
-    return overlaps.groupBy("scheme").agg(*named(davies_bouldin="avg(worst_ratio)"))
+    def _with_mean_silhouette(self, clusters: DataFrame, **more: str) -> DataFrame:
+        rows = clusters.unionByName(self.silhouettes(SILHOUETTE_SAMPLE), allowMissingColumns=True)
+        totals = {"n_customers": "sum(n_customers)", "n_clusters": "count(n_customers)", "silhouette": "avg(silhouette)"}
+        return rows.groupBy("scheme").agg(*named(**totals, **more))
 
 
 def cluster_quality(customers: DataFrame, scaler: Scaler, cluster: str = "cluster") -> DataFrame:

@@ -22,7 +22,7 @@ from cohortwise.functions.vectors import to_lists, to_matrix, to_vector
 from cohortwise.storage import materialize
 
 MIN_REGION_SIZE = 2_048
-REGION_SIZE = 32_768
+REGION_SIZE = 16_384
 MAX_VISITORS = 32_768
 SAMPLES_PER_REGION = 64
 MAX_SAMPLE = 1 << 20
@@ -42,7 +42,7 @@ class Regions:
     def cut(cls, points: DataFrame, n_points: int, width: int) -> "Regions":
         """Draw the borders from a sample of at most about ``MAX_SAMPLE`` points.
 
-        Regions hold up to ``REGION_SIZE`` points. They grow only beyond half a billion points, where the
+        Regions hold up to ``REGION_SIZE`` points. They grow only beyond a quarter of a billion points, where the
         sample cannot describe more of them.
         """
         n_cores = points.sparkSession.sparkContext.defaultParallelism

@@ -4,8 +4,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortwise.functions.columns import timestamp
 from cohortwise.functions.frames import require_columns
-from cohortwise.operators.features import features_from_totals, merge_summaries, roll_up, summarise
+from cohortwise.operators.features import features_from_totals, latest_date, merge_summaries, roll_up, summarise
 from cohortwise.schemas import CUSTOMER_ID, TRANSACTION_COLUMNS
 from cohortwise.sources.upsert_table import UpsertTable
 
@@ -36,6 +37,5 @@ class FeatureStore:
 
     def features(self) -> DataFrame:
         """The ten features over all loads so far, with each customer's ``first_load`` and ``last_load``."""
-        state = self._state.read()
-        snapshot = state.selectExpr("max(last_date)").scalar()
-        return features_from_totals(roll_up(state, extra=_LOADS), snapshot, keep=list(_LOADS))
+        snapshot = timestamp(latest_date(self._state.versions(), "last_date"))
+        return features_from_totals(roll_up(self._state.read(), extra=_LOADS), snapshot, keep=list(_LOADS))

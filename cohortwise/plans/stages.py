@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.functions.columns import named
+from cohortwise.functions.threads import side_by_side
 from cohortwise.operators.audit import missing_features
 from cohortwise.operators.campaigns import top_decile_preview
 from cohortwise.operators.clustering import cluster_customers
@@ -19,6 +20,7 @@ from cohortwise.operators.profiles import profile_clusters
 from cohortwise.operators.projection import Projection
 from cohortwise.operators.propensity import train_propensity_models
 from cohortwise.operators.quality import cluster_quality
+from cohortwise.operators.scaling import Scaler
 from cohortwise.operators.scoring import N_DECILES, score_customers
 from cohortwise.schemas import FEATURES
 from cohortwise.sources.model_store import save_kmeans
@@ -76,18 +78,17 @@ def cluster(run: Run, **options) -> Totals:
     ``quality`` measures, the map's ``coordinates`` and ``components``, and for K-Means the ``kmeans`` model.
     """
     features = run.stored("features")
-    incomplete = write_parquet(missing_features(features), run.path("incomplete"))
     clustering = cluster_customers(complete_rows(features), **options)
     clustered = write_parquet(clustering.customers.withColumnRenamed("cluster", run.group), run.path("clustered"))
-    if clustering.model:
-        save_kmeans(run.spark, clustering.model, run.path("kmeans"))
-    write_report(profile_clusters(clustered, run.group), run.path("profiles"), [run.group])
-    projection = Projection.fit(clustered, clustering.scaler)
-    write_parquet(projection.coordinates(clustered, [run.group]), run.path("coordinates"))
-    write_report(projection.components(run.spark), run.path("components"), ["component", "feature"])
-    quality = write_report(cluster_quality(clustered, clustering.scaler, run.group), run.path("quality"), ["n_clusters"])
-    set_aside = _totals(incomplete, n_incomplete="count(DISTINCT customer_id)")
-    return _logged("cluster", set_aside | quality.first().asDict())
+    quality, set_aside, *_ = side_by_side(
+        run.spark,
+        lambda: _measure(run, clustered, clustering.scaler),
+        lambda: _set_aside(run, features),
+        lambda: _draw_map(run, clustered, clustering.scaler),
+        lambda: write_report(profile_clusters(clustered, run.group), run.path("profiles"), [run.group]),
+        lambda: clustering.model and save_kmeans(run.spark, clustering.model, run.path("kmeans")),
+    )
+    return _logged("cluster", set_aside | quality)
 
 
 def train(run: Run, responses: DataFrame) -> Totals:
@@ -127,6 +128,21 @@ def publish(run: Run, table: str) -> Totals:
     return _logged("publish", {"n_published": replace_table(run.scores(), table, run.path("published"))})
 
 
+def _measure(run: Run, clustered: DataFrame, scaler: Scaler) -> Totals:
+    return write_csv(cluster_quality(clustered, scaler, run.group), run.path("quality")).first().asDict()
+
+
+def _set_aside(run: Run, features: DataFrame) -> Totals:
+    incomplete = write_parquet(missing_features(features), run.path("incomplete"))
+    return _totals(incomplete, n_incomplete="count(DISTINCT customer_id)")
+
+
+def _draw_map(run: Run, clustered: DataFrame, scaler: Scaler) -> None:
+    projection = Projection.fit(clustered, scaler)
+    write_parquet(projection.coordinates(clustered, [run.group]), run.path("coordinates"))
+    write_report(projection.components(run.spark), run.path("components"), ["component", "feature"])
+
+
 def _totals(table: DataFrame, **aggregates: str) -> Totals:
     return table.agg(*named(**aggregates)).first().asDict()
 

@@ -67,7 +67,7 @@ def weekly_feature_backfill(
 ) -> DataFrame:
     """Rebuild the last weekly runs' features, each from what the warehouse held when that run started."""
     transactions = _transactions(spark, data_dir)
-    run_times = history.weekly_run_times(transactions.selectExpr("max(loaded_at)").first()[0], weeks)
+    run_times = history.weekly_run_times(features.latest_date(transactions, "loaded_at"), weeks)
     return backfill_features(transactions, run_times, output or fresh_folder(spark, "backfill"))
 
 

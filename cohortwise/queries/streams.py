@@ -13,7 +13,7 @@ from cohortwise.sources.model_store import model_set
 from cohortwise.sources.warehouse import even_cuts, read_table, recent_cuts, split_by_arrival
 from cohortwise.storage import fresh_folder
 from cohortwise.streaming import activity, centres, customers, ingest, labels, uptake
-from cohortwise.streaming.batches import Inbox, replay
+from cohortwise.streaming.replay import Inbox, replay
 
 N_LOADS = 3
 

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from cohortwise.operators.joins import with_keys_of
 from cohortwise.storage import list_matching
 
 COMPACT_EVERY = 16
@@ -48,20 +48,21 @@ class UpsertTable:
         return any(write.batch == str(batch) for write in self._writes)
 
     def read(self) -> DataFrame:
-        """The current rows. Only the changes since the last full write are shuffled to find their latest."""
-        if not self.exists:
-            raise FileNotFoundError(f"No batch has been applied to {self._folder} yet.")
-        full, *changes = self._live_writes()
-        rows = self._load([full])
-        if changes:
-            latest = f"row_number() OVER (PARTITION BY {', '.join(self._keys)} ORDER BY write_ DESC) = 1 AS latest_"
-            changed = self._load(changes).selectExpr("*", latest).where("latest_").drop("latest_")
-            rows = self._overlay(rows, changed)
-        return rows.drop("write_", "deleted_")
+        """The current rows."""
+        return self._current(self.versions())
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The current rows that have the key of one of the given rows."""
-        return self._by_key(self.read(), rows, "left_semi")
+        return self._current(with_keys_of(self.versions(), rows.select(*self._keys)))
+
+    def versions(self) -> DataFrame:
+        """The current rows among some that they replaced. It is a plain scan, enough for a rising maximum."""
+        if not self.exists:
+            raise FileNotFoundError(f"No batch has been applied to {self._folder} yet.")
+        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
+        rows = reader.parquet(*(write.folder for write in self._live_writes()))
+        self._schema = rows.schema
+        return rows
 
     def upsert(self, rows: DataFrame, batch: str | int, delete_when: str = "false") -> bool:
         """Insert or replace the rows, one per key, or delete their key. False if the batch was applied before."""
@@ -72,12 +73,9 @@ class UpsertTable:
         name = f"{number:010d}-{'full' if is_full else 'changes'}-{batch}"
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"A batch name may hold only letters, digits, '_', '.' and '-', unlike {batch!r}.")
-        rows = rows.selectExpr("*", f"{delete_when} AS deleted_")
+        rows = rows.selectExpr("*", f"{delete_when} AS deleted_", f"{number}L AS write_")
         if is_full and self.exists:
-            rows = self._overlay(self.read().selectExpr("*", "false AS deleted_"), rows)
-        elif is_full:
-            rows = rows.where("NOT deleted_")
-        rows = rows.selectExpr("*", f"{number}L AS write_")
+            rows = self._latest(self.versions().unionByName(rows)).where("NOT deleted_")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self._folder}/{name}", mode="overwrite")
         self._schema = rows.schema
@@ -87,16 +85,10 @@ class UpsertTable:
     def _live_writes(self) -> list[_Write]:
         return self._writes[max(write.number for write in self._writes if write.is_full) :]
 
-    def _load(self, writes: Sequence[_Write]) -> DataFrame:
-        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        rows = reader.parquet(*(write.folder for write in writes))
-        self._schema = rows.schema
-        return rows
-
-    def _overlay(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
-        return self._by_key(rows, changed, "left_anti").unionByName(changed.where("NOT deleted_"))
+    def _current(self, versions: DataFrame) -> DataFrame:
+        latest = self._latest(versions) if len(self._live_writes()) > 1 else versions
+        return latest.where("NOT deleted_").drop("deleted_", "write_")
 
-    def _by_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        """A semi or anti join in which null is a key like any other."""
-        keys = others.selectExpr(*(f"{key} AS {key}_" for key in self._keys))
-        return rows.join(keys, F.expr(" AND ".join(f"{key} <=> {key}_" for key in self._keys)), how)
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        age = f"row_number() OVER (PARTITION BY {', '.join(self._keys)} ORDER BY write_ DESC) AS age_"
+        return versions.selectExpr("*", age).where("age_ = 1").drop("age_")

@@ -53,6 +53,14 @@ def list_matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a place that does not exist yet."""
+    file_system, path = _resolve(spark, target)
+    file_system.mkdirs(path.getParent())
+    if file_system.exists(path) or not file_system.rename(_resolve(spark, source)[1], path):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def read_note(spark: SparkSession, location: str) -> str | None:
     """The text of a small bookkeeping file, or None if there is no such file."""
     file_system, path = _resolve(spark, location)

@@ -8,7 +8,7 @@ from cohortwise.operators.activity import weekly_totals
 from cohortwise.schemas import CUSTOMER_ID
 from cohortwise.sources.upsert_table import UpsertTable
 from cohortwise.storage import materialize
-from cohortwise.streaming.batches import for_each_batch
+from cohortwise.streaming.batches import upsert_each_batch
 
 _KEYS = ["week_start", "segment"]
 
@@ -17,17 +17,17 @@ def maintain_weekly_activity(transactions: DataFrame, crm: DataFrame, folder: st
     """Add each transaction, once, to the totals of its own week, however long ago that was."""
     weeks = _table(transactions.sparkSession, folder)
 
-    def add(rows: DataFrame, batch_id: int) -> None:
+    def add(rows: DataFrame, batch_id: int) -> DataFrame:
         totals = weekly_totals(rows, crm)
         if weeks.exists:
             totals = materialize(totals)
             sums = [F.sum(name).alias(name) for name in totals.columns if name not in _KEYS]
             totals = weeks.matching(totals).unionByName(totals).groupBy(*_KEYS).agg(*sums)
-        weeks.upsert(totals, batch_id)
+        return totals
 
     needed = transactions.select("txn_id", CUSTOMER_ID, "transaction_date", "amount", "channel")
     distinct = needed.dropna(subset=[CUSTOMER_ID, "transaction_date"]).dropDuplicates(["txn_id"])
-    return for_each_batch(distinct, add, folder)
+    return upsert_each_batch(distinct, weeks, folder, add)
 
 
 def current_weekly_activity(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,48 +1,35 @@
-"""What all streaming jobs share: how they hand micro-batches to a function, and how stored rows are replayed."""
+"""How the streaming jobs hand their micro-batches to a function."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from cohortwise.storage import fresh_folder, materialize
+from cohortwise.sources.upsert_table import UpsertTable
+from cohortwise.storage import materialize
 
 
-def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, int], object], folder: str, mode: str = "append"
-) -> DataStreamWriter:
-    """A writer that calls ``handle(rows, batch_id)`` and keeps its progress under ``folder``.
+def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str) -> DataStreamWriter:
+    """A writer that calls ``handle(rows, batch_id)`` with the new and changed rows of every batch.
 
-    The caller picks the trigger and starts it. Every batch is computed once and in full, as Spark's state
-    stores require, however often ``handle`` reads it. After a failure ``handle`` can see a batch again.
+    Its progress is kept under ``folder``. The caller picks the trigger and starts it. After a failure,
+    ``handle`` can be given the same batch again.
     """
-    return (
-        stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{folder}/progress")
-        .foreachBatch(lambda rows, batch_id: handle(materialize(rows), batch_id))
-    )
-
-
-class Inbox:
-    """A folder of Parquet files, read as a stream, into which the loads of a stored table are delivered."""
-
-    def __init__(self, loads: Sequence[DataFrame]):
-        self._loads, self._folder = loads, fresh_folder(loads[0].sparkSession, "inbox")
+    return stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/progress").foreachBatch(handle)
 
-    def deliveries(self) -> Iterable[None]:
-        """Deliver one more load at each step."""
-        for load in self._loads:
-            yield load.write.parquet(self._folder, mode="append")
 
-    def stream(self) -> DataFrame:
-        """The delivered rows as a stream with the table's schema."""
-        return self._loads[0].sparkSession.readStream.schema(self._loads[0].schema).parquet(self._folder)
+def upsert_each_batch(
+    stream: DataFrame, table: UpsertTable, folder: str, derive: Callable[[DataFrame, int], DataFrame] | None = None
+) -> DataStreamWriter:
+    """A writer that upserts each batch exactly once: its rows, or what ``derive(rows, batch_id)`` makes of them.
 
+    Spark's state stores need every batch to be computed in full, even one that the table already has.
+    """
 
-def replay(deliveries: Iterable[object], job: Callable[[], DataStreamWriter]) -> None:
-    """After each delivery, start the job from its saved progress and let it stop once it has caught up.
+    def upsert(rows: DataFrame, batch_id: int) -> None:
+        if table.has_applied(batch_id):
+            rows.write.format("noop").mode("append").save()
+        else:
+            table.upsert(derive(materialize(rows), batch_id) if derive else rows, batch_id)
 
-    That is how a scheduler runs a stream, and how a new streaming table is filled from history.
-    """
-    for _ in deliveries:
-        job().trigger(availableNow=True).start().awaitTermination()
+    return for_each_batch(stream, upsert, folder)

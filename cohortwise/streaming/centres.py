@@ -4,16 +4,15 @@ from datetime import datetime
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cohortwise.functions.columns import array, named, timestamp
 from cohortwise.functions.frames import small_table
-from cohortwise.operators.features import complete_rows, features_from_totals
+from cohortwise.operators.features import complete_rows, features_from_totals, latest_date
 from cohortwise.operators.kmeans import Centres, KMeansModel
 from cohortwise.schemas import FEATURES
 from cohortwise.sources.upsert_table import UpsertTable
-from cohortwise.streaming.batches import for_each_batch
+from cohortwise.streaming.batches import upsert_each_batch
 from cohortwise.streaming.customers import running_customer_totals
 
 HALF_LIFE_DAYS = 90.0
@@ -38,17 +37,17 @@ def follow_centres(
     coordinates = ", ".join(f"{name} DOUBLE" for name in scaler.features)
     schema = f"batch BIGINT, cluster INT, as_of TIMESTAMP_NTZ, n_customers BIGINT, weight DOUBLE, drift DOUBLE, {coordinates}"
 
-    def move(totals: DataFrame, batch_id: int) -> None:
+    def move(totals: DataFrame, batch_id: int) -> DataFrame:
         centres, weights, previous = model.partition.centres, model.partition.sizes, trained_as_of
         if trail.exists and (last := trail.read().where(f"batch = {batch_id - 1}").orderBy("cluster").collect()):
             centres = scaler.scale(np.array([[row[name] for name in scaler.features] for row in last]))
             weights, previous = np.array([row.weight for row in last]), last[0].as_of
-        as_of = max(filter(None, [previous, totals.selectExpr("max(last_date)").first()[0]]), default=None)
+        as_of = max(filter(None, [previous, latest_date(totals, "last_date")]), default=None)
         if previous:
             weights = weights * 0.5 ** ((as_of - previous).total_seconds() / 86_400 / half_life_days)
 
         active = totals.where(f"last_date > {timestamp(trained_as_of)}" if trained_as_of else "true")
-        features = complete_rows(features_from_totals(active, F.expr(timestamp(as_of))), FEATURES)
+        features = complete_rows(features_from_totals(active, timestamp(as_of)), FEATURES)
         counts, sums = _cluster_sums(features, Centres(scaler, centres))
         weights = weights + counts
         centres = centres + (sums - counts[:, None] * centres) / np.where(counts > 0, weights, 1)[:, None]
@@ -56,9 +55,9 @@ def follow_centres(
         drifts = np.linalg.norm(centres - model.partition.centres, axis=1)
         clusters = enumerate(zip(counts.tolist(), weights.tolist(), drifts.tolist(), scaler.unscale(centres).tolist()))
         rows = [(batch_id, cluster, as_of, *measures, *centre) for cluster, (*measures, centre) in clusters]
-        trail.upsert(small_table(spark, rows, schema).coalesce(1), batch_id)
+        return small_table(spark, rows, schema).coalesce(1)
 
-    return for_each_batch(running_customer_totals(transactions), move, folder, "update")
+    return upsert_each_batch(running_customer_totals(transactions), trail, folder, move)
 
 
 def centre_trail(spark: SparkSession, folder: str) -> DataFrame:

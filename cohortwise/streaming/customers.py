@@ -1,17 +1,16 @@
 """Keep each customer's features and score current from a stream of transactions."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cohortwise.functions.columns import named
+from cohortwise.functions.columns import named, timestamp
 from cohortwise.functions.frames import require_columns
-from cohortwise.operators.features import OTHER_PRODUCT, complete_rows, features_from_totals, transaction_totals
+from cohortwise.operators.features import OTHER_PRODUCT, complete_rows, features_from_totals, latest_date, transaction_totals
 from cohortwise.operators.labels import with_segments
 from cohortwise.operators.scoring import with_scores, without_noise
 from cohortwise.schemas import CUSTOMER_ID, FEATURES, TRANSACTION_COLUMNS
 from cohortwise.sources.upsert_table import UpsertTable
-from cohortwise.streaming.batches import for_each_batch
+from cohortwise.streaming.batches import upsert_each_batch
 
 
 def running_customer_totals(transactions: DataFrame) -> DataFrame:
@@ -32,25 +31,25 @@ def running_customer_totals(transactions: DataFrame) -> DataFrame:
 def maintain_features(transactions: DataFrame, folder: str) -> DataStreamWriter:
     """Upsert the customers that each batch touches into the table behind ``current_features``."""
     customers = _table(transactions.sparkSession, folder, "customers")
-    return for_each_batch(running_customer_totals(transactions), customers.upsert, folder, "update")
+    return upsert_each_batch(running_customer_totals(transactions), customers, folder)
 
 
 def current_features(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer's ten features, with recency measured from the latest transaction seen so far."""
-    totals = _table(spark, folder, "customers").read()
-    return features_from_totals(totals, totals.selectExpr("max(last_date)").scalar())
+    totals = _table(spark, folder, "customers")
+    return features_from_totals(totals.read(), timestamp(latest_date(totals.versions(), "last_date")))
 
 
 def maintain_scores(transactions: DataFrame, crm: DataFrame, models: DataFrame, folder: str) -> DataStreamWriter:
     """Rescore the customers that each batch touches, as of their own latest transaction."""
     scores = _table(transactions.sparkSession, folder, "scores")
 
-    def rescore(totals: DataFrame, batch_id: int) -> None:
-        features = complete_rows(features_from_totals(totals, F.col("last_date"), keep=["last_date"]), FEATURES)
+    def rescore(totals: DataFrame, batch_id: int) -> DataFrame:
+        features = complete_rows(features_from_totals(totals, "last_date", keep=["last_date"]), FEATURES)
         scored = with_scores(without_noise(with_segments(features, crm), "segment"), models, ["segment"], FEATURES)
-        scores.upsert(scored.selectExpr(CUSTOMER_ID, "segment", "last_date AS scored_as_of", "propensity_score"), batch_id)
+        return scored.selectExpr(CUSTOMER_ID, "segment", "last_date AS scored_as_of", "propensity_score")
 
-    return for_each_batch(running_customer_totals(transactions), rescore, folder, "update")
+    return upsert_each_batch(running_customer_totals(transactions), scores, folder, rescore)
 
 
 def current_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from cohortwise.functions.columns import named
 from cohortwise.operators.labels import BEST_OUTCOME
 from cohortwise.schemas import CUSTOMER_ID
 from cohortwise.sources.upsert_table import UpsertTable
-from cohortwise.streaming.batches import for_each_batch
+from cohortwise.streaming.batches import upsert_each_batch
 
 
 def maintain_labels(responses: DataFrame, folder: str) -> DataStreamWriter:
@@ -18,8 +18,8 @@ def maintain_labels(responses: DataFrame, folder: str) -> DataStreamWriter:
         first_response_at="min(recorded_at) FILTER (WHERE responded = 1)",
         last_sent_at="max(sent_at)",
     )
-    labels = responses.where("customer_id IS NOT NULL").dropDuplicates(["response_id"]).groupBy(CUSTOMER_ID).agg(*totals)
-    return for_each_batch(labels, _table(responses.sparkSession, folder).upsert, folder, "update")
+    entries = responses.where("customer_id IS NOT NULL").dropDuplicates(["response_id"])
+    return upsert_each_batch(entries.groupBy(CUSTOMER_ID).agg(*totals), _table(responses.sparkSession, folder), folder)
 
 
 def current_labels(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Either side may arrive however late, so a stream-stream join could never evict anything, and it would keep
 a busy account's whole history in one state partition. Both sides are appended to a Parquet history instead.
-Each batch reads back only the customers, products and weeks that it touches, and recounts their contacts.
+Each batch reads back only the weeks that it touches, and recounts the contacts of its own customers.
 Recounting makes redelivered rows and retried batches harmless.
 """
 
@@ -21,7 +21,12 @@ from cohortwise.streaming.batches import for_each_batch
 
 UPTAKE_DAYS = 30
 
-_MATCH = [CUSTOMER_ID, "product"]
+_MATCH = [CUSTOMER_ID, "product_type"]
+_TOTALS = {
+    "n_transactions": "sum(n_transactions)",
+    "first_use_at": "min(first_use_at)",
+    "total_amount": "sum(total_amount)",
+}
 
 
 def maintain_uptake(
@@ -30,17 +35,14 @@ def maintain_uptake(
     """Keep, for each contact, the uses of the offered product in the ``days`` after the offer went out."""
     spark = responses.sparkSession
     uptake = _table(spark, folder)
-    offers = campaigns.select("campaign_id", "offer")
+    offers = campaigns.selectExpr("campaign_id", "offer AS product_type")
 
     def recount(events: DataFrame, batch_id: int) -> None:
-        events = (
-            join_lookup(events, offers, ["campaign_id"], "left")
-            .selectExpr("* EXCEPT (offer, product_type)", "coalesce(offer, product_type) AS product")
-            .where("product IS NOT NULL")
-        )
         events.write.parquet(f"{folder}/history", mode="append")
         history = spark.read.schema(events.schema).parquet(f"{folder}/history")
-        uptake.upsert(_uptake(_touched_history(history, events, days), days), batch_id)
+        contacts, uses = _touched_history(history, events, timedelta(days))
+        contacts = materialize(join_lookup(contacts, offers, ["campaign_id"]))
+        uptake.upsert(_uptake(contacts, uses, days), batch_id)
 
     contacts = responses.selectExpr(CUSTOMER_ID, "sent_at AS instant", "campaign_id")
     uses = transactions.selectExpr(
@@ -55,42 +57,36 @@ def current_uptake(spark: SparkSession, folder: str) -> DataFrame:
     return _table(spark, folder).read()
 
 
-def _touched_history(history: DataFrame, events: DataFrame, days: int) -> DataFrame:
+def _touched_history(history: DataFrame, events: DataFrame, window: timedelta) -> tuple[DataFrame, DataFrame]:
     """The contacts whose count the new events can change, and the transactions that these can match."""
-    touched = materialize(events.groupBy(*_MATCH).agg(*named(earliest="min(instant)", latest="max(instant)")))
-    earliest, latest = touched.selectExpr("min(earliest)", "max(latest)").first()
-    margin, span = timedelta(days), f"INTERVAL {days} DAYS"
-    nearby = history.where(
-        f"instant BETWEEN {timestamp(earliest and earliest - margin)} AND {timestamp(latest and latest + margin)}"
+    earliest, latest = events.selectExpr("min(instant)", "max(instant)").first()
+    start, end = timestamp(earliest and earliest - window), timestamp(latest and latest + window)
+    contacts = history.where(f"campaign_id IS NOT NULL AND instant BETWEEN {start} AND {timestamp(latest)}")
+    touched = join_lookup(contacts, materialize(events.select(CUSTOMER_ID).distinct()), [CUSTOMER_ID], "left_semi")
+    uses = history.where(f"txn_id IS NOT NULL AND instant BETWEEN {start} AND {end}")
+    return touched.select("campaign_id", CUSTOMER_ID, "instant").distinct(), uses
+
+
+def _uptake(contacts: DataFrame, uses: DataFrame, days: int) -> DataFrame:
+    counted = named(
+        valid_from=f"instant - INTERVAL {days} DAYS",
+        valid_to="instant - INTERVAL 1 MICROSECOND",
+        n_transactions="1",
+        first_use_at="instant",
+        total_amount="coalesce(amount, 0D)",
     )
-    return (
-        join_lookup(nearby, touched, _MATCH)
-        .where(f"instant BETWEEN earliest - {span} AND if(txn_id IS NULL, latest, latest + {span})")
-        .drop("earliest", "latest")
+    matches = summarise_at(contacts, uses.select(*_MATCH, "txn_id", *counted), _MATCH, _add_up_once)
+    return contacts.join(_add_up(matches, [*_MATCH, "instant"]), [*_MATCH, "instant"]).selectExpr(
+        "campaign_id", CUSTOMER_ID, "instant AS sent_at", *_TOTALS
     )
 
 
-def _uptake(events: DataFrame, days: int) -> DataFrame:
-    contacts = materialize(events.where("txn_id IS NULL").select(*_MATCH, "instant", "campaign_id").distinct())
-    uses = events.where("txn_id IS NOT NULL").distinct().select(
-        *_MATCH,
-        *named(
-            valid_from=f"instant - INTERVAL {days} DAYS",
-            valid_to="instant - INTERVAL 1 MICROSECOND",
-            n_transactions="1",
-            first_use_at="instant",
-            total_amount="coalesce(amount, 0D)",
-        ),
-    )
-    totals = _add_up(summarise_at(contacts, uses, _MATCH, _add_up), [*_MATCH, "instant"])
-    return contacts.join(totals, [*_MATCH, "instant"]).selectExpr(
-        "campaign_id", CUSTOMER_ID, "instant AS sent_at", "n_transactions", "first_use_at", "total_amount"
-    )
+def _add_up_once(uses: DataFrame, by: list[str]) -> DataFrame:
+    return _add_up(uses.select(*by, "txn_id", *_TOTALS).distinct(), by)
 
 
 def _add_up(uses: DataFrame, by: list[str]) -> DataFrame:
-    totals = named(n_transactions="sum(n_transactions)", first_use_at="min(first_use_at)", total_amount="sum(total_amount)")
-    return uses.groupBy(*by).agg(*totals)
+    return uses.groupBy(*by).agg(*named(**_TOTALS))
 
 
 def _table(spark: SparkSession, folder: str) -> UpsertTable:

@@ -11,17 +11,18 @@ import pyarrow as pa
 from cohortwise.queries import plain_sql
 
 
-def connect(data_dir: str, filters: Mapping[str, str] | None = None) -> duckdb.DuckDBPyConnection:
-    """A connection with a view for each table in the folder. ``filters`` holds conditions on some of them."""
-    connection = duckdb.connect()
-    for path in Path(data_dir).glob("*.parquet"):
-        connection.read_parquet(str(path)).filter((filters or {}).get(path.stem, "true")).create_view(path.stem)
-    return connection
+def run_sql(data_dir: str, query: str, filters: Mapping[str, str] | None = None) -> pa.Table:
+    """The result of a query over the tables in the folder. ``filters`` holds conditions on some of them."""
+    with duckdb.connect() as connection:
+        for path in Path(data_dir).glob("*.parquet"):
+            condition = (filters or {}).get(path.stem, "true")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}' WHERE {condition}")
+        return connection.sql(query).to_arrow_table()
 
 
 def stated(data_dir: str, name: str, filters: Mapping[str, str] | None = None) -> pa.Table:
     """The result of the plain SQL of that name."""
-    return connect(data_dir, filters).sql(plain_sql.statement(name)).to_arrow_table()
+    return run_sql(data_dir, plain_sql.statement(name), filters)
 
 
 def by_customer(table: pa.Table) -> pd.DataFrame:

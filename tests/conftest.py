@@ -33,3 +33,23 @@ def odd_bank(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd_bank")
     write_odd_bank(folder)
     return str(folder)
+
+
+@pytest.fixture
+def configure(spark):
+    """A function that changes a setting of the session until the test ends."""
+    before = {}
+
+    def change(key: str, value: str) -> None:
+        before.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def many_tasks(configure):
+    """Keep Spark from merging the tiny partitions of a test into one."""
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -10,7 +10,7 @@ from numpy.testing import assert_allclose, assert_array_equal
 
 from cohortwise.schemas import FEATURES
 from tests import brute_force as brute
-from tests.comparison import by_customer, connect, stated
+from tests.comparison import by_customer, run_sql, stated
 
 TEN = list(FEATURES)
 CHECKS: dict[str, Callable[[pd.DataFrame, "Bank"], None]] = {}
@@ -28,7 +28,7 @@ class Bank:
         self.data_dir = data_dir
 
     def sql(self, query: str) -> pd.DataFrame:
-        return connect(self.data_dir).sql(query).to_arrow_table().to_pandas()
+        return run_sql(self.data_dir, query).to_pandas()
 
     def per_customer(self, name: str) -> pd.DataFrame:
         return by_customer(stated(self.data_dir, name))
