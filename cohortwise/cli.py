@@ -76,7 +76,7 @@ def _clustering(spark: SparkSession, options: argparse.Namespace) -> dict:
 
 
 def _show(run: Run, totals: Totals) -> None:
-    run.profiles().select(run.group, "n_customers", "recency", "frequency", "monetary", "segment_name").show(truncate=False)
+    run.profiles().select(run.group, "n_customers", "recency", "frequency", "monetary", "segment_name").show()
     run.training_report().select(run.group, "n_labelled", "status", "auc_mean", "auc_std").show()
     top_decile_preview(run.scores(), run.group).show()
     print(json.dumps(totals, indent=2))

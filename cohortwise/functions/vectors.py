@@ -1,8 +1,12 @@
 """Conversions between Arrow and NumPy, and block-wise distances, for use inside tasks."""
 
+from typing import TypeVar
+
 import numpy as np
 import pyarrow as pa
 
+Rows = TypeVar("Rows", pa.Table, pa.RecordBatch)
+
 # Distances are taken between tiles of at most this many points, which fit in a core's cache.
 TILE = 384
 
@@ -34,6 +38,16 @@ def positions_by_value(values: np.ndarray) -> dict:
     return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
 
 
+def split_by(rows: Rows, column: str) -> dict[int, Rows]:
+    """For each distinct value of a column, the rows that have it."""
+    return {value: rows.take(positions) for value, positions in positions_by_value(to_vector(rows[column])).items()}
+
+
+def with_columns(rows: Rows, **columns: np.ndarray | pa.Array) -> Rows:
+    """The rows with the given columns replaced in place, or added at the end."""
+    return type(rows).from_pydict(dict(zip(rows.column_names, rows.columns)) | columns)
+
+
 def squared_norms(points: np.ndarray) -> np.ndarray:
     """The squared length of each row."""
     return np.einsum("ij,ij->i", points, points)

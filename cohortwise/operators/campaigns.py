@@ -102,12 +102,14 @@ def list_deciles(responses: DataFrame) -> DataFrame:
 def list_score_auc(responses: DataFrame, campaigns: DataFrame) -> DataFrame:
     """For every campaign, how well its list's scores told responders from the rest."""
     records = (
-        responses.where(f"customer_id IS NOT NULL AND campaign_id IS NOT NULL AND responded IN (0, 1) AND {is_finite('list_score')}")
+        responses.dropna(subset=["campaign_id", CUSTOMER_ID])
+        .where(f"responded IN (0, 1) AND {is_finite('list_score')}")
         .groupBy("campaign_id", CUSTOMER_ID)
         .agg(*named(responded=BEST_OUTCOME, list_score="max(list_score)"))
     )
     aucs = area_under_curve(records, ["campaign_id"], "list_score", "responded")
-    return campaigns.select("campaign_id", "offer").join(aucs, "campaign_id", "left").fillna(0, ["n_responders", "n_others"])
+    measured = campaigns.select("campaign_id", "offer").join(aucs, "campaign_id", "left")
+    return measured.fillna(0, ["n_responders", "n_others"])
 
 
 def response_rates(responses: DataFrame, campaigns: DataFrame, crm: DataFrame) -> DataFrame:

@@ -1,14 +1,15 @@
 """One entry point for clustering customers, and comparisons between clusterings."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
 from cohortwise.functions.columns import named, string
 from cohortwise.functions.frames import small_table
+from cohortwise.functions.threads import side_by_side
 from cohortwise.operators.dbscan import MIN_POINTS, RADIUS, dbscan
 from cohortwise.operators.kmeans import (
     N_CLUSTERS,
@@ -82,9 +83,15 @@ def report_density(labels: DataFrame) -> DataFrame:
     return labels
 
 
-def compare_clusterings(clusterings: Mapping[str, Clustering]) -> DataFrame:
-    """The quality of each clustering, with its key as ``method``."""
-    rows = [found.quality().selectExpr(f"{string(name)} AS method", "*") for name, found in clusterings.items()]
+def compare_methods(customers: DataFrame, **options) -> DataFrame:
+    """The quality that each ``method`` reaches on the same customers, with the options of ``cluster_customers``."""
+    customers = materialize(customers)
+
+    def quality_of(method: str) -> DataFrame:
+        quality = cluster_customers(customers, method=method, **options).quality()
+        return quality.selectExpr(f"{string(method)} AS method", "*")
+
+    rows = side_by_side(customers.sparkSession, *(partial(quality_of, method) for method in METHODS))
     return reduce(DataFrame.unionByName, rows)
 
 
@@ -109,11 +116,8 @@ def sweep_cluster_counts(customers: DataFrame, scaler: Scaler, cluster_counts: S
 
 def agreement(customers: DataFrame, first: str, second: str) -> DataFrame:
     """The cross table of two groupings, with the adjusted Rand index (Hubert and Arabie, 1985) on every row."""
-    cells = materialize(
-        customers.groupBy(first, second)
-        .agg(*named(n="count(*)"))
-        .select("*", *named(in_first=f"sum(n) OVER (PARTITION BY {first})", in_second=f"sum(n) OVER (PARTITION BY {second})"))
-    )
+    margins = named(in_first=f"sum(n) OVER (PARTITION BY {first})", in_second=f"sum(n) OVER (PARTITION BY {second})")
+    cells = materialize(customers.groupBy(first, second).agg(*named(n="count(*)")).select("*", *margins))
     pairs = cells.agg(
         *named(
             in_all="double(sum(n)) * (sum(n) - 1) / 2",
@@ -123,7 +127,8 @@ def agreement(customers: DataFrame, first: str, second: str) -> DataFrame:
         )
     )
     by_chance = "in_first * try_divide(in_second, in_all)"
-    index = pairs.selectExpr(f"coalesce(try_divide(in_both - {by_chance}, (in_first + in_second) / 2 - {by_chance}), 1D)")
+    at_best = "(in_first + in_second) / 2"
+    index = pairs.selectExpr(f"coalesce(try_divide(in_both - {by_chance}, {at_best} - {by_chance}), 1D)")
     shares = {f"share_of_{first}": "n / in_first", f"share_of_{second}": "n / in_second"}
     return cells.select(first, second, *named(n_customers="n", **shares), index.scalar().alias("adjusted_rand"))
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from cohortwise.functions.box_tree import BoxTree, Wanted
 from cohortwise.functions.columns import array, double, named
 from cohortwise.functions.frames import small_table
-from cohortwise.functions.vectors import squared_distances, to_matrix, to_vector
+from cohortwise.functions.vectors import squared_distances, to_matrix, to_vector, with_columns
 from cohortwise.operators.components import connected_components, unite
 from cohortwise.operators.joins import join_lookup
 from cohortwise.operators.ranking import running_totals
@@ -157,12 +157,12 @@ class _Search:
 
     def count_at_home(self, region: pa.Table) -> pa.Table:
         counts = self._count(region, region, np.zeros(len(region), int))
-        return region.append_column("seat", [np.arange(len(region))]).append_column("n_near", [counts])
+        return with_columns(region, seat=np.arange(len(region)), n_near=counts)
 
     def count_abroad(self, visitors: pa.Table, residents: pa.Table) -> pa.Table:
         at_home = to_vector(visitors["n_near"])
         found = self._count(visitors, residents, at_home.copy()) - at_home
-        return visitors.select(["region", "seat"]).append_column("n_near", [found]).filter(found > 0)
+        return with_columns(visitors.select(["region", "seat"]), n_near=found).filter(found > 0)
 
     def form_pieces(self, region: pa.Table, abroad: pa.Table) -> pa.Table:
         """Larger pieces get lower ids. Points travel to lower ids only, so the largest cluster stays at home."""
@@ -175,8 +175,7 @@ class _Search:
         size_class = np.log2(np.bincount(roots)[roots]).astype(int)
         pieces = np.zeros(len(region), int)
         pieces[is_core] = (region["region"][0].as_py() << 32) + roots - (size_class << 56)
-        region = region.drop_columns("n_near").append_column("n_near", [counts])
-        return region.append_column("is_core", [is_core]).append_column("piece", [pieces])
+        return with_columns(region, n_near=counts, is_core=is_core, piece=pieces)
 
     def link_pieces(self, visitors: pa.Table, residents: pa.Table) -> pa.Table:
         both = np.concatenate([to_vector(visitors["piece"]), to_vector(residents["piece"])])
@@ -190,7 +189,7 @@ class _Search:
         tiles = self._tiles(visitors, residents, lambda members, asking: lowest[asking] > clusters[members].min())
         for members, asking, adjacent in tiles:
             lowest[asking] = np.minimum(lowest[asking], np.where(adjacent, clusters[members], none).min(axis=1))
-        return visitors.select(["radius", CUSTOMER_ID]).append_column("cluster", [lowest]).filter(lowest < none)
+        return with_columns(visitors.select(["radius", CUSTOMER_ID]), cluster=lowest).filter(lowest < none)
 
     def _count(self, visitors: pa.Table, residents: pa.Table, counts: np.ndarray) -> np.ndarray:
         for _, asking, adjacent in self._tiles(visitors, residents, lambda _, asking: counts[asking] < self.min_points):

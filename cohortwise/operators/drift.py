@@ -36,6 +36,7 @@ def feature_drift(earlier: DataFrame, later: DataFrame, features: Sequence[str]
         mean_later="try_divide(sum(sum_later), sum(n_later))",
         ks_distance="max(abs(try_divide(earlier, earlier_total) - try_divide(later, later_total)))",
     )
-    measured = running_totals(steps, ["index"], ["threshold"], earlier="n_earlier", later="n_later").groupBy("index").agg(*drift)
+    so_far = running_totals(steps, ["index"], ["threshold"], earlier="n_earlier", later="n_later")
+    measured = so_far.groupBy("index").agg(*drift)
     names = small_table(later.sparkSession, enumerate(features), "index INT, feature STRING")
     return names.join(measured, "index", "left").drop("index").fillna(0, ["n_earlier", "n_later"])

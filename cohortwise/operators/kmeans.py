@@ -34,6 +34,8 @@ MAX_GIVEN_CENTRES = 1_000
 # Points closer than this count as one when deciding whether another cluster can be formed.
 _SAME_POINT = 1e-5
 
+_NEAREST = "int(array_position(distances_, array_min(distances_)) - 1) AS cluster"
+
 
 @dataclass(frozen=True)
 class Centres:
@@ -75,9 +77,7 @@ class Centres:
         )
 
     def _with_cluster(self, customers: DataFrame) -> DataFrame:
-        return customers.selectExpr("*", f"{self.distances()} AS distances_").selectExpr(
-            "*", "int(array_position(distances_, array_min(distances_)) - 1) AS cluster"
-        )
+        return customers.selectExpr("*", f"{self.distances()} AS distances_").selectExpr("*", _NEAREST)
 
 
 @dataclass(frozen=True)
@@ -94,10 +94,10 @@ class KMeansModel:
 
     def members(self, customers: DataFrame) -> DataFrame:
         """Each customer's ``cluster`` and their ``distance`` to its mean."""
-        to_centres, to_means = self.centres.distances(), Centres(self.scaler, self.partition.means).distances()
+        to_means = Centres(self.scaler, self.partition.means).distances()
         return (
-            customers.selectExpr(CUSTOMER_ID, f"{to_centres} AS to_centres", f"{to_means} AS to_means")
-            .selectExpr("*", "int(array_position(to_centres, array_min(to_centres)) - 1) AS cluster")
+            customers.selectExpr(CUSTOMER_ID, f"{self.centres.distances()} AS distances_", f"{to_means} AS to_means")
+            .selectExpr(CUSTOMER_ID, _NEAREST, "to_means")
             .selectExpr(CUSTOMER_ID, "cluster", "to_means[cluster] AS distance")
         )
 
@@ -166,7 +166,9 @@ def _unmoved(start: Centres) -> KMeansModel:
     return KMeansModel(start.scaler, Partition(start.points, start.points, np.zeros(len(start.points)), 0.0, 0))
 
 
-def _fill_up(partition: Partition, k: int, customers: DataFrame, scaler: Scaler, blocks: Blocks, max_moves: int) -> Partition:
+def _fill_up(
+    partition: Partition, k: int, customers: DataFrame, scaler: Scaler, blocks: Blocks, max_moves: int
+) -> Partition:
     """Replace each empty or missing cluster with one that starts at the customer farthest from all the others."""
     while len((partition := partition.take(np.flatnonzero(partition.sizes))).sizes) < k:
         gap = f"array_min({Centres(scaler, partition.means).distances()})"

@@ -70,13 +70,15 @@ def memberships(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
     return member
 
 
-def lloyd(centres: np.ndarray, max_moves: int, settled_share: float = 0.0, weigh: Weigh | None = None) -> Fit[Partition]:
+def lloyd(
+    centres: np.ndarray, max_moves: int, settled_share: float = 0.0, weigh: Weigh | None = None
+) -> Fit[Partition]:
     """Move each centre to the mean of its points until they settle. A centre without points stays put."""
     previous = None
     for moves in itertools.count():
-        *sums, squares, changed = yield partial(_tally, centres, previous, weigh)
-        sizes, sums = np.array(sums[: len(centres)]), np.reshape(sums[len(centres) :], centres.shape)
-        means = np.divide(sums, sizes[:, None], out=centres.copy(), where=sizes[:, None] > 0)
+        totals = yield partial(_tally, centres, previous, weigh)
+        sizes, sums, (squares, changed) = np.split(totals, [len(centres), -2])
+        means = np.divide(sums.reshape(centres.shape), sizes[:, None], out=centres.copy(), where=sizes[:, None] > 0)
         if changed <= settled_share * sizes.sum() or moves == max_moves:
             return Partition(centres, means, sizes, max(float(squares - sizes @ squared_norms(means)), 0.0), moves)
         previous, centres = centres, means

@@ -63,7 +63,8 @@ class ModelSpec:
     def label(self) -> str:
         """SQL for the target as 0, 1 or null. Any other value fails the job."""
         target = f"double({quoted(self.target)})"
-        return f"if({target} NOT IN (0, 1), raise_error({string(f'{self.target} must be 0, 1 or null')}), int({target}))"
+        message = string(f"{self.target} must be 0, 1 or null")
+        return f"if({target} NOT IN (0, 1), raise_error({message}), int({target}))"
 
     def labelled(self, customers: DataFrame) -> DataFrame:
         """The customers with a group and a label."""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from cohortwise.functions.box_tree import BoxTree
 from cohortwise.functions.columns import double, named
-from cohortwise.functions.vectors import squared_distances, squared_norms, to_lists, to_matrix, to_vector
+from cohortwise.functions.vectors import squared_distances, squared_norms, to_lists, to_matrix, to_vector, with_columns
 from cohortwise.operators.regions import Regions
 from cohortwise.operators.scaling import Scaler
 from cohortwise.schemas import CUSTOMER_ID
@@ -46,7 +46,7 @@ def nearest_customers(
         .groupBy(CUSTOMER_ID)
         .agg(*named(nearest=nearest))
         .selectExpr(CUSTOMER_ID, "posexplode(nearest) AS (index, found)")
-        .selectExpr(CUSTOMER_ID, "index + 1 AS position", "found.neighbours AS neighbour_id", "found.distances AS distance")
+        .select(CUSTOMER_ID, *named(position="index + 1", neighbour_id="found.neighbours", distance="found.distances"))
     )
 
 
@@ -76,7 +76,8 @@ def _nearest(k: int, stretch: float, keep: list[str], visitors: pa.Table, reside
     A candidate is one integer: the bits of its squared distance, which sort like the distance, with the
     resident's row number in place of the last few. Keeping the best is then a plain partition.
     """
-    points, others = to_matrix(visitors["point"]), to_matrix(residents["point"])
+    points = to_matrix(visitors["point"])
+    others = to_matrix(residents["point"]).reshape(-1, points.shape[1])
     bound, nobody = to_vector(visitors["bound"]), (1 << len(others).bit_length()) - 1
     best = np.repeat((bound**2).view(np.int64)[:, None] | nobody, k, axis=1)
     reach = bound / stretch
@@ -99,5 +100,4 @@ def _nearest(k: int, stretch: float, keep: list[str], visitors: pa.Table, reside
     squared = np.concatenate([squared_norms(points[rows] - others[found]) for rows, found in pairs])
     lengths = np.bincount(visitor, minlength=len(points))
     neighbours = to_lists(residents[CUSTOMER_ID].combine_chunks().take(chosen[visitor, place]), lengths)
-    found = visitors.select(keep).append_column("distances", to_lists(np.sqrt(squared), lengths))
-    return found.append_column("neighbours", neighbours)
+    return with_columns(visitors.select(keep), distances=to_lists(np.sqrt(squared), lengths), neighbours=neighbours)

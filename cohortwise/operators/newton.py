@@ -86,7 +86,12 @@ def _deviations(variant: Variant, means: np.ndarray, block: np.ndarray) -> np.nd
 
 
 def _newton_terms(
-    variant: Variant, means: np.ndarray, scales: np.ndarray, class_weights: np.ndarray, model: np.ndarray, block: np.ndarray
+    variant: Variant,
+    means: np.ndarray,
+    scales: np.ndarray,
+    class_weights: np.ndarray,
+    model: np.ndarray,
+    block: np.ndarray,
 ) -> np.ndarray:
     """The weighted loss of ``model``, its gradient and its Hessian."""
     labels, values = _seen(variant, block)

@@ -61,4 +61,5 @@ def rfm_grades(customers: DataFrame) -> DataFrame:
     """Quintiles from 1 to 5, the best, of recency, frequency and spend, for customers with a dated posting."""
     dated = customers.where("recency IS NOT NULL").select(CUSTOMER_ID, "recency", "frequency", "monetary")
     graded = quantile_bins(dated, 5, r_score="-recency", f_score="frequency", m_score=rounded("monetary", 2))
-    return graded.selectExpr(CUSTOMER_ID, "r_score", "f_score", "m_score", "concat(r_score, f_score, m_score) AS rfm_cell")
+    grades = "r_score", "f_score", "m_score"
+    return graded.selectExpr(CUSTOMER_ID, *grades, f"concat({', '.join(grades)}) AS rfm_cell")

@@ -47,9 +47,9 @@ def train_propensity_models(
 
 def coefficient_table(models: DataFrame, group: str = "cluster") -> DataFrame:
     """The models with one row per feature."""
-    return models.selectExpr(group, "n_labelled", "intercept", "inline(arrays_zip(features, means, scales, coefficients))").select(
-        group, *named(feature="features", n_labelled="n_labelled", mean="means", scale="scales", coefficient="coefficients"), "intercept"
-    )
+    terms = "inline(arrays_zip(features, means, scales, coefficients)) AS (feature, mean, scale, coefficient)"
+    rows = models.selectExpr(group, "n_labelled", "intercept", terms)
+    return rows.select(group, "feature", "n_labelled", "mean", "scale", "coefficient", "intercept")
 
 
 def next_best_offers(

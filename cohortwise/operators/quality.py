@@ -1,7 +1,8 @@
 """How well clusters are separated: silhouettes (Rousseeuw, 1987) and the Davies-Bouldin index (1979).
 
-Both use plain Euclidean distances, which MLlib's evaluator does not offer. Several clusterings of the same
-customers, told apart by a ``scheme`` column, are measured in the same passes.
+Both use plain Euclidean distances, which MLlib's evaluator does not offer. Both also have the same shape: a
+row rates every cluster, and keeps the rating of its own and of its *rival*, the other one that rates lowest.
+Several clusterings of the same customers, told apart by a ``scheme`` column, are measured in the same passes.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,7 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortwise.functions.columns import array, elements, named, squared_distance, uniform
-from cohortwise.functions.vectors import TILE, positions_by_value, squared_distances, squared_norms, to_matrix, to_vector
+from cohortwise.functions.vectors import (
+    TILE,
+    split_by,
+    squared_distances,
+    squared_norms,
+    to_matrix,
+    to_vector,
+    with_columns,
+)
 from cohortwise.operators.joins import join_lookup, update_in_waves
 from cohortwise.operators.scaling import Scaler
 from cohortwise.schemas import CUSTOMER_ID, NOISE
@@ -24,8 +33,15 @@ SILHOUETTE_SAMPLE = 10_000
 PANEL_SIZE = 1_024
 
 _KEYS = ["scheme", "cluster"]
+_UNRATED = {"own_rating": "0D", "rival": str(NOISE), "rival_rating": "double('inf')"}
+_PANEL_DRAW = uniform(CUSTOMER_ID, "'panel'")
+_SAMPLE_DRAW = uniform(CUSTOMER_ID, "'silhouette'")
+
+# A distance below this is floating-point error on a distance of zero.
 _NO_DISTANCE = 1e-10
 
+_Rate = Callable[[pa.RecordBatch, pa.Table], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Separation:
@@ -38,14 +54,14 @@ class Separation:
     @classmethod
     def of_customers(cls, customers: DataFrame, scaler: Scaler, cluster: str = "cluster") -> "Separation":
         """Measure the one clustering that a column of ``customers`` holds."""
-        return cls.of_points(scaler.points(customers, "0 AS scheme", f"{cluster} AS cluster"), len(scaler.features))
+        points = scaler.points(customers, "0 AS scheme", f"int({cluster}) AS cluster")
+        return cls.of_points(points, len(scaler.features))
 
     @classmethod
     def of_points(cls, points: DataFrame, width: int) -> "Separation":
         """Measure rows of ``scheme``, ``cluster``, ``customer_id`` and ``point``, which are read several times."""
         members = points.where(f"cluster != {NOISE}").select(*_KEYS, CUSTOMER_ID, "point")
-        centroid = array(f"avg({value})" for value in elements("point", width))
-        totals = named(n_customers="count(*)", centroid=centroid)
+        totals = named(n_customers="count(*)", centroid=array(f"avg({value})" for value in elements("point", width)))
         centroids = materialize(members.groupBy(*_KEYS).agg(*totals))
         shapes = (
             join_lookup(members, centroids, _KEYS)
@@ -57,14 +73,12 @@ class Separation:
 
     def overlaps(self) -> DataFrame:
         """Each cluster's ``worst_cluster``: the one with the highest ratio of scatters to centroid distance."""
-        clusters = self.shapes.drop("n_clustered")
-        unrated = clusters.selectExpr("*", f"{NOISE} AS rival", "double('inf') AS rating")
-        return update_in_waves(unrated, clusters, _KEYS, partial(_update, _rate_overlap)).selectExpr(
+        return _with_rivals(self.shapes, self.shapes, _rate_overlap).selectExpr(
             *_KEYS,
             "n_customers",
             "scatter",
             f"nullif(rival, {NOISE}) AS worst_cluster",
-            f"if(rival != {NOISE}, abs(rating), NULL) AS worst_ratio",
+            f"if(rival != {NOISE}, abs(rival_rating), NULL) AS worst_ratio",
         )
 
     def silhouettes(self, sample_size: int | None = None) -> DataFrame:
@@ -76,23 +90,19 @@ class Separation:
         bounded, so an extreme member does no harm whether it is drawn or not.
         """
         members = join_lookup(self.members, self.shapes, _KEYS)
-        on_panel = f"n_clustered <= {SILHOUETTE_SAMPLE} OR {uniform(CUSTOMER_ID, '1')} * n_customers < {PANEL_SIZE}"
-        panel = members.where(on_panel).selectExpr(
-            *_KEYS, "point", "n_customers", "scatter", f"{_offset(self.width)} AS offset"
-        )
+        panel = members.where(f"n_clustered <= {SILHOUETTE_SAMPLE} OR {_PANEL_DRAW} * n_customers < {PANEL_SIZE}")
+        panel = panel.selectExpr(*_KEYS, "point", "n_customers", "scatter", f"{_offset(self.width)} AS offset")
         if sample_size:
-            members = members.where(f"{uniform(CUSTOMER_ID, '2')} * n_clustered < {sample_size}")
-        unrated = members.selectExpr(*_KEYS, CUSTOMER_ID, "point", "0D AS own", f"{NOISE} AS rival", "double('inf') AS rating")
-        n_cores = members.sparkSession.sparkContext.defaultParallelism
-        if sample_size or self.members.rdd.getNumPartitions() < n_cores:
-            unrated = unrated.repartition(n_cores, CUSTOMER_ID)
-        value = f"if(isnan(own) OR greatest(own, rating) < {_NO_DISTANCE}, 0D, (rating - own) / greatest(own, rating))"
-        return update_in_waves(unrated, panel, _KEYS, partial(_update, _rate_distance)).selectExpr(
-            *_KEYS,
-            CUSTOMER_ID,
-            f"nullif(rival, {NOISE}) AS closest_cluster",
-            f"if(rival != {NOISE}, {value}, NULL) AS silhouette",
-        )
+            n_cores = members.sparkSession.sparkContext.defaultParallelism
+            members = members.where(f"{_SAMPLE_DRAW} * n_clustered < {sample_size}").repartition(n_cores, CUSTOMER_ID)
+        larger = "greatest(own_rating, rival_rating)"
+        silhouette = f"""CASE
+            WHEN rival = {NOISE} THEN NULL
+            WHEN isnan(own_rating) OR {larger} < {_NO_DISTANCE} THEN 0D
+            ELSE (rival_rating - own_rating) / {larger} END"""
+        rated = _with_rivals(members.select(*_KEYS, CUSTOMER_ID, "point"), panel, _rate_distance)
+        closest = f"nullif(rival, {NOISE})"
+        return rated.select(*_KEYS, CUSTOMER_ID, *named(closest_cluster=closest, silhouette=silhouette))
 
     def mean_silhouettes(self) -> DataFrame:
         """Per scheme: ``n_customers``, ``n_clusters`` and the mean ``silhouette``, null for a single cluster."""
@@ -104,47 +114,47 @@ class Separation:
 
     def _with_mean_silhouette(self, clusters: DataFrame, **more: str) -> DataFrame:
         rows = clusters.unionByName(self.silhouettes(SILHOUETTE_SAMPLE), allowMissingColumns=True)
-        totals = {"n_customers": "sum(n_customers)", "n_clusters": "count(n_customers)", "silhouette": "avg(silhouette)"}
-        return rows.groupBy("scheme").agg(*named(**totals, **more))
+        sizes = named(n_customers="sum(n_customers)", n_clusters="count(n_customers)")
+        return rows.groupBy("scheme").agg(*sizes, *named(silhouette="avg(silhouette)", **more))
 
 
 def cluster_quality(customers: DataFrame, scaler: Scaler, cluster: str = "cluster") -> DataFrame:
     """One row: ``n_clusters``, ``n_noise``, and both measures without the noise, null below two clusters."""
-    n_noise = customers.selectExpr(f"count_if({cluster} = {NOISE})").scalar()
-    return (
-        Separation.of_customers(customers, scaler, cluster)
-        .summary()
-        .agg(*named(n_clusters="coalesce(max(n_clusters), 0)", silhouette="max(silhouette)", davies_bouldin="max(davies_bouldin)"))
-        .select("n_clusters", n_noise.alias("n_noise"), "silhouette", "davies_bouldin")
+    noise = customers.selectExpr(f"count_if({cluster} = {NOISE}) AS n_noise")
+    measures = named(
+        n_clusters="coalesce(max(n_clusters), 0)",
+        n_noise="max(n_noise)",
+        silhouette="max(silhouette)",
+        davies_bouldin="max(davies_bouldin)",
     )
+    summary = Separation.of_customers(customers, scaler, cluster).summary()
+    return summary.unionByName(noise, allowMissingColumns=True).agg(*measures)
 
 
 def _offset(width: int) -> str:
     return f"sqrt({squared_distance(elements('point', width), elements('centroid', width))})"
 
 
-_Rate = Callable[[pa.RecordBatch, pa.Table], np.ndarray]
-
-
-def _update(rate: _Rate, table: DataFrame, wave: pa.Table) -> DataFrame:
-    return table.mapInArrow(partial(_find_rivals, rate, wave.combine_chunks()), table.schema)
+def _with_rivals(subjects: DataFrame, clusters: DataFrame, rate: _Rate) -> DataFrame:
+    """Add ``own_rating``, ``rival`` and ``rival_rating``. ``rate`` is given the rows of one cluster at a time."""
+    return update_in_waves(
+        subjects.select("*", *named(**_UNRATED)),
+        clusters,
+        _KEYS,
+        lambda table, wave: table.mapInArrow(partial(_rate_wave, rate, wave), table.schema),
+    )
 
 
-def _find_rivals(rate: _Rate, wave: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep, for each row, the other cluster with the lowest rating so far, and the rating of its ``own``."""
-    by_scheme = {scheme: wave.take(rows) for scheme, rows in positions_by_value(to_vector(wave["scheme"])).items()}
+def _rate_wave(rate: _Rate, wave: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schemes = {scheme: split_by(rows, "cluster") for scheme, rows in split_by(wave, "scheme").items()}
     for batch in batches:
-        state = {name: to_vector(batch[name]).copy() for name in ("own", "rival", "rating") if name in batch.column_names}
-        for scheme, rows in positions_by_value(to_vector(batch["scheme"])).items():
-            subjects, candidates = batch.take(rows), by_scheme.get(scheme, wave[:0])
-            for cluster, members in positions_by_value(to_vector(candidates["cluster"])).items():
-                rating, is_own = rate(subjects, candidates.take(members)), to_vector(subjects["cluster"]) == cluster
-                best, rival = state["rating"][rows], state["rival"][rows]
-                better = ~is_own & ((rating < best) | ((rating == best) & (cluster < rival)))
-                state["rating"][rows[better]], state["rival"][rows[better]] = rating[better], cluster
-                if "own" in state:
-                    state["own"][rows[is_own]] = rating[is_own]
-        yield pa.record_batch({name: state.get(name, batch[name]) for name in batch.column_names})
+        for scheme, subjects in split_by(batch, "scheme").items():
+            own, rival, lowest = (to_vector(subjects[name]).copy() for name in _UNRATED)
+            for cluster, rows in schemes.get(scheme, {}).items():
+                rating, is_own = rate(subjects, rows), to_vector(subjects["cluster"]) == cluster
+                better = ~is_own & ((rating < lowest) | ((rating == lowest) & (cluster < rival)))
+                own[is_own], rival[better], lowest[better] = rating[is_own], cluster, rating[better]
+            yield with_columns(subjects, own_rating=own, rival=rival, rival_rating=lowest)
 
 
 def _rate_overlap(clusters: pa.RecordBatch, other: pa.Table) -> np.ndarray:
@@ -157,14 +167,13 @@ def _rate_overlap(clusters: pa.RecordBatch, other: pa.Table) -> np.ndarray:
 def _rate_distance(customers: pa.RecordBatch, panel: pa.Table) -> np.ndarray:
     """Each customer's mean distance to the other members of the panel's cluster; NaN if there are none."""
     points, others = to_matrix(customers["point"]), to_matrix(panel["point"])
-    size = panel["n_customers"][0].as_py()
-    sums = np.zeros(len(points))
+    cluster, size, scatter = (panel[name][0].as_py() for name in ("cluster", "n_customers", "scatter"))
+    means = np.zeros(len(points))
     for start in range(0, len(points), TILE):
         for first in range(0, len(others), TILE):
             squared = squared_distances(points[start : start + TILE], others[first : first + TILE])
-            sums[start : start + TILE] += np.sqrt(np.abs(squared, out=squared), out=squared).sum(axis=1)
-    means = sums / len(others)
+            means[start : start + TILE] += np.sqrt(np.abs(squared, out=squared), out=squared).sum(axis=1) / len(others)
     if len(others) < size:
-        means = (means - to_vector(panel["offset"]).mean() + panel["scatter"][0].as_py()).clip(min=0)
-    is_own = to_vector(customers["cluster"]) == panel["cluster"][0].as_py()
-    return np.where(is_own, means * (size / (size - 1) if size > 1 else np.nan), means)
+        means = (means - to_vector(panel["offset"]).mean() + scatter).clip(min=0)
+    without_self = size / (size - 1) if size > 1 else np.nan
+    return np.where(to_vector(customers["cluster"]) == cluster, means * without_self, means)

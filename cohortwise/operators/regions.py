@@ -96,10 +96,12 @@ class Regions:
         """
         # One row per region, whose number the sample's size bounds.
         copies = F.broadcast(trips.groupBy("host").agg(*named(n_copies=f"int(ceil(count(*) / {MAX_VISITORS}))")))
-        guests = trips.join(copies, "host").selectExpr("* EXCEPT (n_copies)", "pmod(hash(customer_id), n_copies) AS copy")
+        guests = trips.join(copies, "host").selectExpr(
+            "* EXCEPT (n_copies)", "pmod(hash(customer_id), n_copies) AS copy"
+        )
+        # Both sides can stem from one table, and a cogroup needs each to have columns of its own.
         hosts = (
-            residents.toDF(*residents.columns)
-            .withColumnRenamed("region", "host")
+            residents.toDF(*("host" if name == "region" else name for name in residents.columns))
             .join(copies, "host")
             .selectExpr("* EXCEPT (n_copies)", "explode(sequence(0, n_copies - 1)) AS copy")
         )

@@ -57,7 +57,8 @@ def with_scores(
     """Add ``propensity_score``, and the ``keep`` columns, for each model that has the customer's keys."""
     joined, contributions = _with_model(customers, models, keys, features, keep, how)
     score = sigmoid(f"intercept_ + {total(contributions)}")
-    checked = f"coalesce(nanvl({score}, NULL), if(intercept_ IS NULL, NULL, raise_error('A feature has missing values')))"
+    no_score = "if(intercept_ IS NULL, NULL, raise_error('A feature has missing values'))"
+    checked = f"coalesce(nanvl({score}, NULL), {no_score})"
     return joined.selectExpr(*map(quoted, customers.columns), *keep, f"{checked} AS propensity_score")
 
 

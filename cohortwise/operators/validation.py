@@ -6,6 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from cohortwise.functions.columns import named, total
+from cohortwise.functions.threads import side_by_side
 from cohortwise.operators.joins import join_lookup
 from cohortwise.operators.logistic import ModelSpec, fit_models
 from cohortwise.operators.newton import Variant
@@ -24,7 +25,9 @@ def eligibility(customers: DataFrame, spec: ModelSpec) -> DataFrame:
         WHEN n_labelled < {spec.min_labelled} THEN 'too_small'
         WHEN n_responders IN (0, n_labelled) THEN 'single_class'
         ELSE 'trained' END"""
-    counts = named(n_customers="count(*)", n_labelled=f"count({spec.label})", n_responders=f"count_if({spec.label} = 1)")
+    counts = named(
+        n_customers="count(*)", n_labelled=f"count({spec.label})", n_responders=f"count_if({spec.label} = 1)"
+    )
     weights = named(
         weight_positive="if(status = 'trained', n_labelled / (2 * n_responders), NULL)",
         weight_negative="if(status = 'trained', n_labelled / (2 * (n_labelled - n_responders)), NULL)",
@@ -46,13 +49,14 @@ def stratified_folds(customers: DataFrame, spec: ModelSpec) -> DataFrame:
         .agg(*named(group_=f"struct({counts})"))
         .where(f"group_.size >= {spec.min_labelled} AND group_.n_responders NOT IN (0, group_.size)")
     )
-    ranked = running_totals(join_lookup(labelled, groups, spec.groups), [*spec.groups, "label_"], [CUSTOMER_ID], rank_="1")
-    start = "if(label_ = group_.first_label, 0, group_.size - rank__total)"
+    eligible = join_lookup(labelled, groups, spec.groups)
+    ranked = running_totals(eligible, [*spec.groups, "label_"], [CUSTOMER_ID], in_class="1")
+    start = "if(label_ = group_.first_label, 0, group_.size - in_class_total)"
     fold = total(
-        f"int(rank_ > {_dealt(f'({start} + rank__total)', n_folds)} - {_dealt(start, n_folds)})"
+        f"int(in_class > {_dealt(f'({start} + in_class_total)', n_folds)} - {_dealt(start, n_folds)})"
         for n_folds in range(1, N_FOLDS)
     )
-    return ranked.selectExpr("* EXCEPT (label_, group_, rank_, rank__total)", f"{fold} AS fold")
+    return ranked.selectExpr("* EXCEPT (label_, group_, in_class, in_class_total)", f"{fold} AS fold")
 
 
 def fold_variants(strengths: Sequence[float] = (1.0,)) -> list[Variant]:
@@ -106,10 +110,13 @@ def sweep_penalties(customers: DataFrame, spec: ModelSpec, strengths: Sequence[f
 def compare_with_global_model(customers: DataFrame, spec: ModelSpec) -> DataFrame:
     """Per trained group, on the same folds, the AUC of its own models and of models shared by all groups."""
     folds = materialize(stratified_folds(customers, spec)).selectExpr("*", "0 AS everyone_")
-    own, shared = (
-        held_out_scores(folds, fit_models(folds, scope, fold_variants()), scope).selectExpr("*", f"{scope is spec} AS own_")
-        for scope in (spec, replace(spec, groups=("everyone_",)))
-    )
+
+    def scores_of(scope: ModelSpec) -> DataFrame:
+        scored = held_out_scores(folds, fit_models(folds, scope, fold_variants()), scope)
+        return scored.selectExpr("*", f"{scope is spec} AS own_")
+
+    pooled = replace(spec, groups=("everyone_",))
+    own, shared = side_by_side(folds.sparkSession, lambda: scores_of(spec), lambda: scores_of(pooled))
     means = named(segment_auc="max(auc_mean) FILTER (WHERE own_)", global_auc="max(auc_mean) FILTER (WHERE NOT own_)")
     aucs = fold_auc(own.unionByName(shared), [*spec.groups, "own_"], spec.label).groupBy(*spec.groups).agg(*means)
     return folds.groupBy(*spec.groups).agg(*named(n_labelled="count(*)")).join(aucs, list(spec.groups))
@@ -122,7 +129,9 @@ def backtest(customers: DataFrame, later_outcomes: DataFrame, spec: ModelSpec) -
     tested = customers.join(later_outcomes.selectExpr(CUSTOMER_ID, "responded AS later_"), CUSTOMER_ID)
     aucs = area_under_curve(with_scores(tested, models, groups, spec.features), groups, "propensity_score", "later_")
     counts = named(
-        n_train="n_labelled", n_test="coalesce(n_responders + n_others, 0)", n_test_responders="coalesce(n_responders, 0)"
+        n_train="n_labelled",
+        n_test="coalesce(n_responders + n_others, 0)",
+        n_test_responders="coalesce(n_responders, 0)",
     )
     return models.select(*groups, "n_labelled").join(aucs, groups, "left").select(*groups, *counts, "auc")
 

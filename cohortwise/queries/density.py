@@ -4,13 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwise.operators.clustering import METHODS, cluster_customers, compare_clusterings, report_density
+from cohortwise.operators.clustering import compare_methods, report_density
 from cohortwise.operators.dbscan import MIN_POINTS, RADIUS, dbscan, dbscan_at_radii, density_counts
 from cohortwise.operators.labels import with_outcomes
 from cohortwise.operators.neighbours import core_distances, nearest_customers
 from cohortwise.queries.inputs import complete_customers, with_scaler
 from cohortwise.sources.warehouse import read_table
-from cohortwise.storage import materialize
 
 SLACK = 0.1
 
@@ -36,9 +35,8 @@ def dbscan_radius_sweep(spark: SparkSession, data_dir: str, radius_tenths: Seque
 
 def clustering_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster counts, noise and both quality measures of K-Means and of DBSCAN on the same customers."""
-    customers = materialize(complete_customers(spark, data_dir))
     centres = read_table(spark, data_dir, "start_centres")
-    return compare_clusterings({name: cluster_customers(customers, method=name, start_centres=centres) for name in METHODS})
+    return compare_methods(complete_customers(spark, data_dir), start_centres=centres)
 
 
 def approx_neighbour_distance(
@@ -53,4 +51,5 @@ def lookalike_customers(spark: SparkSession, data_dir: str, n_responders: int =
     responses = read_table(spark, data_dir, "campaign_responses")
     customers, scaler = with_scaler(with_outcomes(complete_customers(spark, data_dir), responses))
     prospects, responders = customers.where("responded IS NULL"), customers.where("responded = 1")
-    return nearest_customers(prospects, responders, scaler, n_responders, slack).withColumnRenamed("neighbour_id", "responder_id")
+    nearest = nearest_customers(prospects, responders, scaler, n_responders, slack)
+    return nearest.withColumnRenamed("neighbour_id", "responder_id")

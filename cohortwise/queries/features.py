@@ -73,7 +73,8 @@ def weekly_feature_backfill(
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign contact's outcome, with the features that were known when the offer went out."""
-    return history.features_at_contact(_transactions(spark, data_dir), read_table(spark, data_dir, "campaign_responses"))
+    responses = read_table(spark, data_dir, "campaign_responses")
+    return history.features_at_contact(_transactions(spark, data_dir), responses)
 
 
 def rfm_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:

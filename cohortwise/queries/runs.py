@@ -19,7 +19,9 @@ def weekly_retrain_and_publish(
     return spark.table(table)
 
 
-def weekly_run_summary(spark: SparkSession, data_dir: str, output: str | None = None, table: str | None = None) -> DataFrame:
+def weekly_run_summary(
+    spark: SparkSession, data_dir: str, output: str | None = None, table: str | None = None
+) -> DataFrame:
     """The weekly run from the prescribed centres, which makes it repeatable. Returns its totals as one row."""
     run = Run(spark, output or fresh_folder(spark, "weekly"))
     centres = read_table(spark, data_dir, "start_centres")

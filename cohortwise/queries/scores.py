@@ -1,7 +1,10 @@
 """Queries that score customers with the saved models, and put the scores to use."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortwise.functions.threads import side_by_side
 from cohortwise.operators import campaigns
 from cohortwise.operators.features import complete_rows, customer_features
 from cohortwise.operators.joins import join_lookup
@@ -30,7 +33,9 @@ def approx_score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_customers(segmented_customers(spark, data_dir), _models(spark, data_dir), "segment", exact=False)
 
 
-def publish_scores(spark: SparkSession, data_dir: str, output: str | None = None, table: str | None = None) -> DataFrame:
+def publish_scores(
+    spark: SparkSession, data_dir: str, output: str | None = None, table: str | None = None
+) -> DataFrame:
     """The fifth weekly stage: this week's score file replaces the table that held last week's scores."""
     run, table = stages.Run(spark, output or fresh_folder(spark, "publish"), "segment"), table or fresh_name("scores")
     last_week, this_week = _last_two_weeks(spark, data_dir)
@@ -47,13 +52,15 @@ def score_change_feed(spark: SparkSession, data_dir: str, output: str | None = N
     if not deciles.exists:
         deciles.upsert(old.select(CUSTOMER_ID, "decile"), "initial")
     changes = materialize(campaigns.decile_changes(old, new, "segment"))
-    deciles.upsert(changes.selectExpr(CUSTOMER_ID, "new_decile AS decile"), fresh_name("feed"), delete_when="decile IS NULL")
+    feed = changes.selectExpr(CUSTOMER_ID, "new_decile AS decile")
+    deciles.upsert(feed, fresh_name("feed"), delete_when="decile IS NULL")
     return changes
 
 
 def top_decile_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten customers of the top decile, as a quick check after scoring."""
-    return campaigns.top_decile_preview(_scores(spark, data_dir), "segment").selectExpr("position", "* EXCEPT (position)")
+    preview = campaigns.top_decile_preview(_scores(spark, data_dir), "segment")
+    return preview.selectExpr("position", "* EXCEPT (position)")
 
 
 def campaign_top_customers(spark: SparkSession, data_dir: str, size: int = 1_000) -> DataFrame:
@@ -66,8 +73,10 @@ def top_decile_audience(spark: SparkSession, data_dir: str, output: str | None =
     """Export the whole top decile, ranked within each named segment, as one CSV folder per segment."""
     customers = materialize(segmented_customers(spark, data_dir))
     ranked = campaigns.ranked_audience(score_customers(customers, _models(spark, data_dir), "segment"), "segment")
-    names = profile_clusters(customers, "segment", ["recency", "frequency", "monetary"]).select("segment", "segment_name")
-    audience = join_lookup(ranked, names, ["segment"]).select(CUSTOMER_ID, "segment", "segment_name", "propensity_score", "position")
+    profiles = profile_clusters(customers, "segment", ["recency", "frequency", "monetary"])
+    audience = join_lookup(ranked, profiles, ["segment"]).select(
+        CUSTOMER_ID, "segment", "segment_name", "propensity_score", "position"
+    )
     return write_csv(audience, output or fresh_folder(spark, "audience"), partition_by=["segment"])
 
 
@@ -80,7 +89,8 @@ def decile_segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every customer after scoring: each segment's spread over the deciles, with 0 for no score."""
     everyone = customer_features(read_table(spark, data_dir, "bank_transactions"))
     everyone = materialize(with_segments(everyone, read_table(spark, data_dir, "crm_customers")))
-    return campaigns.decile_mix(everyone, score_customers(complete_rows(everyone), _models(spark, data_dir), "segment"), "segment")
+    scores = score_customers(complete_rows(everyone), _models(spark, data_dir), "segment")
+    return campaigns.decile_mix(everyone, scores, "segment")
 
 
 def score_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,4 +108,5 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _last_two_weeks(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     customers = materialize(segmented_customers(spark, data_dir))
-    return [score_customers(customers, _models(spark, data_dir, age), "segment") for age in (1, 0)]
+    scorings = [partial(score_customers, customers, _models(spark, data_dir, age), "segment") for age in (1, 0)]
+    return side_by_side(spark, *scorings)

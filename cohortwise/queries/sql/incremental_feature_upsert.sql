@@ -7,4 +7,5 @@ WITH loads AS (
 )
 SELECT *
 FROM customer_features
-JOIN (SELECT customer_id, min(number) AS first_load, max(number) AS last_load FROM loads GROUP BY ALL) USING (customer_id)
+JOIN (SELECT customer_id, min(number) AS first_load, max(number) AS last_load FROM loads GROUP BY ALL)
+    USING (customer_id)

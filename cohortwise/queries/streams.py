@@ -80,7 +80,8 @@ def stream_kmeans_update(spark: SparkSession, data_dir: str, weeks: int = 2) ->
     Returns every centre after every batch. Batch 0 is the history, which leaves the centres where they were.
     """
     transactions = read_table(spark, data_dir, "bank_transactions")
-    loads = split_by_arrival(transactions, "loaded_at", recent_cuts(transactions, "loaded_at", weeks, timedelta(weeks=1)))
+    cuts = recent_cuts(transactions, "loaded_at", weeks, timedelta(weeks=1))
+    loads = split_by_arrival(transactions, "loaded_at", cuts)
     trained_as_of = latest_date(loads[0])
     history, scaler = with_scaler(complete_rows(customer_features(loads[0], snapshot=trained_as_of)))
     model = refine_centres(history, start_centres(spark, data_dir, scaler))

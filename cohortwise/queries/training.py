@@ -49,7 +49,8 @@ def train_segment_models(spark: SparkSession, data_dir: str, output: str | None
 def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled customer's score from a model that never saw them, for honest lift studies."""
     folds = materialize(validation.stratified_folds(_stored_training_table(spark, data_dir), _PER_SEGMENT))
-    scored = validation.held_out_scores(folds, fit_models(folds, _PER_SEGMENT, validation.fold_variants()), _PER_SEGMENT, "left")
+    models = fit_models(folds, _PER_SEGMENT, validation.fold_variants())
+    scored = validation.held_out_scores(folds, models, _PER_SEGMENT, how="left")
     return scored.selectExpr(CUSTOMER_ID, "segment", "fold", "responded", "propensity_score AS score")
 
 

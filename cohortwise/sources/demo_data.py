@@ -39,13 +39,14 @@ def demo_transactions(spark: SparkSession, n_customers: int = 50_000, seed: int
         return rounded(f"exp({double(mu)} + {double(sigma)} * {normal})", 2)
 
     step = (PERIOD[1] - PERIOD[0]) / timedelta(microseconds=1) / max(n_rows - 1, 1)
+    elapsed = f"(({integer('date', 0, n_rows)}) * {double(step)})"
     tiers = " ".join(f"WHEN {tier} THEN {money('amount', *shape)}" for tier, shape in enumerate(AMOUNT_BY_SPEND_TIER))
     channels = " ".join(
         f"WHEN {draw('channel')} <= {double(limit)} THEN {string(name)}"
         for name, limit in zip(CHANNEL_SHARES, accumulate(CHANNEL_SHARES.values()))
     )
     columns = named(
-        transaction_date=f"{timestamp(PERIOD[0])} + INTERVAL 1 MICROSECOND * (({integer('date', 0, n_rows)}) * {double(step)})",
+        transaction_date=f"{timestamp(PERIOD[0])} + INTERVAL 1 MICROSECOND * {elapsed}",
         amount=f"CASE {_TIER} {tiers} END",
         channel=f"CASE {channels} END",
         product_type=f"elt(int({integer('product', 1, len(PRODUCTS) + 1)}), {strings(PRODUCTS)})",

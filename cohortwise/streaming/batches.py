@@ -15,7 +15,8 @@ def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None],
     Its progress is kept under ``folder``. The caller picks the trigger and starts it. After a failure,
     ``handle`` can be given the same batch again.
     """
-    return stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/progress").foreachBatch(handle)
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/progress")
+    return writer.foreachBatch(handle)
 
 
 def upsert_each_batch(

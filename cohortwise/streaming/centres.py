@@ -1,6 +1,7 @@
 """Let the centres of the last full clustering follow the customers' behaviour until the next one."""
 
-from datetime import datetime
+from dataclasses import dataclass, replace
+from datetime import datetime, timedelta
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,9 @@ from cohortwise.sources.upsert_table import UpsertTable
 from cohortwise.streaming.batches import upsert_each_batch
 from cohortwise.streaming.customers import running_customer_totals
 
-HALF_LIFE_DAYS = 90.0
+HALF_LIFE = timedelta(days=90)
+
+_TRAIL_COLUMNS = "batch BIGINT, cluster INT, as_of TIMESTAMP_NTZ, n_customers BIGINT, weight DOUBLE, drift DOUBLE"
 
 
 def follow_centres(
@@ -23,55 +26,73 @@ def follow_centres(
     model: KMeansModel,
     trained_as_of: datetime | None,
     folder: str,
-    half_life_days: float = HALF_LIFE_DAYS,
+    half_life: timedelta = HALF_LIFE,
 ) -> DataStreamWriter:
     """After each batch, move every centre towards the customers near it who were active since the training.
 
     A centre becomes the weighted mean of its old place and those customers. Its weight starts as its
-    cluster's size and halves every ``half_life_days`` of transaction time, so old behaviour fades at the
+    cluster's size and halves with every ``half_life`` of transaction time, so old behaviour fades at the
     same pace however the stream is cut into batches. The scaler and the clusters' numbers never change.
     The stream must start with the history, from which the customers' totals are built.
     """
-    spark, scaler = transactions.sparkSession, model.scaler
+    spark = transactions.sparkSession
     trail = _table(spark, folder)
-    coordinates = ", ".join(f"{name} DOUBLE" for name in scaler.features)
-    schema = f"batch BIGINT, cluster INT, as_of TIMESTAMP_NTZ, n_customers BIGINT, weight DOUBLE, drift DOUBLE, {coordinates}"
+    trained = _WeightedCentres(model.centres, model.partition.sizes, trained_as_of)
 
     def move(totals: DataFrame, batch_id: int) -> DataFrame:
-        centres, weights, previous = model.partition.centres, model.partition.sizes, trained_as_of
-        if trail.exists and (last := trail.read().where(f"batch = {batch_id - 1}").orderBy("cluster").collect()):
-            centres = scaler.scale(np.array([[row[name] for name in scaler.features] for row in last]))
-            weights, previous = np.array([row.weight for row in last]), last[0].as_of
-        as_of = max(filter(None, [previous, latest_date(totals, "last_date")]), default=None)
-        if previous:
-            weights = weights * 0.5 ** ((as_of - previous).total_seconds() / 86_400 / half_life_days)
-
-        active = totals.where(f"last_date > {timestamp(trained_as_of)}" if trained_as_of else "true")
-        features = complete_rows(features_from_totals(active, timestamp(as_of)), FEATURES)
-        counts, sums = _cluster_sums(features, Centres(scaler, centres))
-        weights = weights + counts
-        centres = centres + (sums - counts[:, None] * centres) / np.where(counts > 0, weights, 1)[:, None]
-
-        drifts = np.linalg.norm(centres - model.partition.centres, axis=1)
-        clusters = enumerate(zip(counts.tolist(), weights.tolist(), drifts.tolist(), scaler.unscale(centres).tolist()))
-        rows = [(batch_id, cluster, as_of, *measures, *centre) for cluster, (*measures, centre) in clusters]
-        return small_table(spark, rows, schema).coalesce(1)
+        state = trained.restored(trail.read().where(f"batch = {batch_id - 1}")) if trail.exists else trained
+        state = state.aged(latest_date(totals, "last_date"), half_life)
+        if trained_as_of:
+            totals = totals.where(f"last_date > {timestamp(trained_as_of)}")
+        active = complete_rows(features_from_totals(totals, timestamp(state.as_of)), FEATURES)
+        state, counts = state.moved_towards(active)
+        return state.to_table(spark, batch_id, counts, origin=model.centres)
 
     return upsert_each_batch(running_customer_totals(transactions), trail, folder, move)
 
 
 def centre_trail(spark: SparkSession, folder: str) -> DataFrame:
-    """Every centre after every batch, in the features' own units, with its ``drift`` in z-scores since the training."""
+    """Every centre after every batch in the features' own units, and its ``drift`` in z-scores since the training."""
     return _table(spark, folder).read()
 
 
-def _cluster_sums(customers: DataFrame, centres: Centres) -> tuple[np.ndarray, np.ndarray]:
-    counts, sums = np.zeros(len(centres.points), int), np.zeros(centres.points.shape)
-    totals = named(n="count(*)", sums=array(f"sum({z})" for z in centres.scaler.z_scores()))
-    for row in centres.assign(customers).groupBy("cluster").agg(*totals).collect():
-        if row.cluster is not None:
-            counts[row.cluster], sums[row.cluster] = row.n, row.sums
-    return counts, sums
+@dataclass(frozen=True)
+class _WeightedCentres:
+    centres: Centres
+    weights: np.ndarray
+    as_of: datetime | None
+
+    def aged(self, now: datetime | None, half_life: timedelta) -> "_WeightedCentres":
+        if now is None or self.as_of is None or now <= self.as_of:
+            return replace(self, as_of=self.as_of or now)
+        return replace(self, weights=self.weights * 0.5 ** ((now - self.as_of) / half_life), as_of=now)
+
+    def moved_towards(self, customers: DataFrame) -> tuple["_WeightedCentres", list[int]]:
+        """The centres after taking in the customers, and how many each of them took."""
+        points, weights, counts = self.centres.points.copy(), self.weights.copy(), [0] * len(self.weights)
+        totals = named(n="count(*)", mean=array(f"avg({z})" for z in self.centres.scaler.z_scores()))
+        nearest = self.centres.assign(customers).dropna(subset="cluster")
+        for cluster, count, mean in nearest.groupBy("cluster").agg(*totals).collect():
+            counts[cluster] = count
+            weights[cluster] += count
+            points[cluster] += (mean - points[cluster]) * count / weights[cluster]
+        return replace(self, centres=replace(self.centres, points=points), weights=weights), counts
+
+    def to_table(self, spark: SparkSession, batch: int, counts: list[int], origin: Centres) -> DataFrame:
+        scaler, points = self.centres.scaler, self.centres.points
+        drifts = np.linalg.norm(points - origin.points, axis=1)
+        numbers = np.column_stack([self.weights, drifts, scaler.unscale(points)])
+        rows = [(batch, cluster, self.as_of, count, *numbers[cluster]) for cluster, count in enumerate(counts)]
+        schema = ", ".join([_TRAIL_COLUMNS, *(f"{name} DOUBLE" for name in scaler.features)])
+        return small_table(spark, rows, schema).coalesce(1)
+
+    def restored(self, table: DataFrame) -> "_WeightedCentres":
+        """The state that ``to_table`` described, in the space of these centres."""
+        rows = sorted(table.selectExpr("cluster", array(self.centres.scaler.z_scores()), "weight", "as_of").collect())
+        if not rows:
+            return self
+        _, points, weights, times = zip(*rows)
+        return _WeightedCentres(replace(self.centres, points=np.array(points)), np.array(weights), times[0])
 
 
 def _table(spark: SparkSession, folder: str) -> UpsertTable:

@@ -5,7 +5,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cohortwise.functions.columns import named, timestamp
 from cohortwise.functions.frames import require_columns
-from cohortwise.operators.features import OTHER_PRODUCT, complete_rows, features_from_totals, latest_date, transaction_totals
+from cohortwise.operators.features import (
+    OTHER_PRODUCT,
+    complete_rows,
+    features_from_totals,
+    latest_date,
+    transaction_totals,
+)
 from cohortwise.operators.labels import with_segments
 from cohortwise.operators.scoring import with_scores, without_noise
 from cohortwise.schemas import CUSTOMER_ID, FEATURES, TRANSACTION_COLUMNS

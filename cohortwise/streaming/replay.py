@@ -1,13 +1,17 @@
 """Feed stored rows to a streaming job, load by load. That is how a new streaming table gets its history."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from cohortwise.functions.threads import side_by_side
-from cohortwise.storage import fresh_folder, move
+from cohortwise.storage import fresh_folder, move, qualified, shared_folder
+
+_FILE_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
+_PLAIN_RENAMES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
 
 class Inbox:
@@ -33,5 +37,19 @@ class Inbox:
 
 def replay(deliveries: Iterable[object], job: Callable[[], DataStreamWriter]) -> None:
     """After each delivery, start the job from its saved progress and let it stop once it has caught up."""
-    for _ in deliveries:
-        job().trigger(availableNow=True).start().awaitTermination()
+    with _quick_local_renames(SparkSession.active()):
+        for _ in deliveries:
+            job().trigger(availableNow=True).start().awaitTermination()
+
+
+@contextmanager
+def _quick_local_renames(spark: SparkSession) -> Iterator[None]:
+    """On a local disk, Spark's default way to commit a state file starts several processes; this one starts none."""
+    applies = qualified(spark, shared_folder(spark)).startswith("file:") and not spark.conf.get(_FILE_MANAGER, None)
+    if applies:
+        spark.conf.set(_FILE_MANAGER, _PLAIN_RENAMES)
+    try:
+        yield
+    finally:
+        if applies:
+            spark.conf.unset(_FILE_MANAGER)

@@ -34,7 +34,8 @@ def lloyd(points: np.ndarray, centres: np.ndarray, max_moves: int = 300) -> tupl
     """Labels, centres and the number of moves."""
     labels, moves = distances(points, centres).argmin(axis=1), 0
     while moves < max_moves:
-        centres = np.array([points[labels == j].mean(axis=0) if (labels == j).any() else c for j, c in enumerate(centres)])
+        centres = centres.copy()
+        centres[np.unique(labels)] = cluster_means(points, labels)
         before, labels, moves = labels, distances(points, centres).argmin(axis=1), moves + 1
         if (before == labels).all():
             break

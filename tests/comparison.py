@@ -32,7 +32,7 @@ def by_customer(table: pa.Table) -> pd.DataFrame:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
     """The same columns, types and rows; floating-point values may differ by the tolerance."""
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     order = [(name, "ascending") for name in sorted(actual.column_names, key=inexact.__contains__)]

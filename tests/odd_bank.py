@@ -11,6 +11,7 @@ from cohortwise.schemas import FEATURES, TRANSACTION_COLUMNS
 
 NAN, INF = float("nan"), float("inf")
 END = datetime(2024, 2, 29, 5, 30)
+LAST_LOAD = datetime(2024, 3, 4, 6)
 HOT_ACCOUNT = -7
 N_CUSTOMERS = 1_200
 
@@ -44,7 +45,7 @@ _ODD_VALUES = {
     "transaction_date": [None, datetime(2023, 3, 12, 2, 30), datetime(2023, 2, 28, 5, 30)],
     "amount": [None, NAN, INF, -INF, 0.0],
     "channel": [None, "Digital", "digital ", ""],
-    "product_type": [None, "", "LOAN", "dépôt", "dépôt", "terms, " * 900],
+    "product_type": [None, "", "LOAN", "dépôt", "de\u0301po\u0302t", "terms, " * 900],
     "balance": [None, NAN, -INF],
     "age": [None],
     "tenure_months": [None],
@@ -108,7 +109,7 @@ def _transactions(random: np.random.Generator) -> list[dict]:
     rows += [twin | {"customer_id": 2**62 + index, name: None} for index, name in enumerate(TRANSACTION_COLUMNS[1:])]
     for row, txn_id in zip(rows, random.permutation(len(rows)).tolist()):
         delay = timedelta(days=int(random.integers(80)) if random.random() < 0.2 else 0, minutes=30)
-        row.update(txn_id=txn_id, loaded_at=min((row["transaction_date"] or END) + delay, END + timedelta(4, minutes=30)))
+        row.update(txn_id=txn_id, loaded_at=min((row["transaction_date"] or END) + delay, LAST_LOAD))
     return rows
 
 

@@ -139,7 +139,8 @@ def assert_coefficients(result: pd.DataFrame, customers: pd.DataFrame, features:
     groups = trainable(customers, "segment")
     assert len(result) == len(groups) * len(features)
     for segment, rows in groups.items():
-        found, values = result[result.segment == segment].set_index("feature").loc[features], rows[features].to_numpy(float)
+        found = result[result.segment == segment].set_index("feature").loc[features]
+        values = rows[features].to_numpy(float)
         intercept, *coefficients = brute.logistic(values, rows.responded.to_numpy())
         assert set(found.n_labelled) == {len(rows)}
         assert_allclose(found[["mean", "scale"]].T, [values.mean(axis=0), brute.scales(values)], rtol=1e-9)
@@ -344,7 +345,8 @@ def approx_segment_quartiles(result, bank):
 @check
 def approx_active_customers(result, bank):
     rows = bank.sql(
-        """SELECT date_trunc('month', transaction_date)::TIMESTAMP AS month, coalesce(segment, -1) AS segment, customer_id
+        """SELECT
+            date_trunc('month', transaction_date)::TIMESTAMP AS month, coalesce(segment, -1) AS segment, customer_id
         FROM bank_transactions LEFT JOIN crm_customers USING (customer_id)
         WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL"""
     )
@@ -381,7 +383,8 @@ def train_on_any_numeric_table(result, bank):
 
 @check
 def branch_models(result, bank):
-    branches = trainable(bank.customers.join(bank.sql("FROM crm_customers").set_index("customer_id").branch_id), "branch_id")
+    crm = bank.sql("FROM crm_customers").set_index("customer_id")
+    branches = trainable(bank.customers.join(crm.branch_id), "branch_id")
     assert sorted(result.branch_id) == sorted(branches)
     for branch, *found in result.itertuples(index=False):
         labels = branches[branch].responded.to_numpy()
@@ -399,7 +402,8 @@ def out_of_fold_scores(result, bank):
 
 @check
 def cross_validated_auc(result, bank):
-    statuses, result = stated(bank.data_dir, "segment_eligibility").to_pandas(), result.set_index("segment").sort_index()
+    statuses = stated(bank.data_dir, "segment_eligibility").to_pandas()
+    result = result.set_index("segment").sort_index()
     assert_array_equal(result[["n_labelled", "status"]], statuses.sort_values("segment")[["n_labelled", "status"]])
     assert result.auc_mean[result.status != "trained"].isna().all()
     for segment, rows in bank.folds.groupby("segment"):
@@ -427,7 +431,8 @@ def segment_vs_global_auc(result, bank):
 
 @check
 def out_of_time_backtest(result, bank):
-    cutoff = f"TIMESTAMP '{bank.sql('SELECT max(transaction_date) - INTERVAL 182 DAYS FROM bank_transactions').iat[0, 0]}'"
+    latest = bank.sql("SELECT max(transaction_date) FROM bank_transactions").iat[0, 0]
+    cutoff = f"TIMESTAMP '{latest}' - INTERVAL 182 DAYS"
     known = {"bank_transactions": f"loaded_at <= {cutoff}", "campaign_responses": f"recorded_at <= {cutoff}"}
     then = by_customer(stated(bank.data_dir, "training_table", known))
     then["later"] = bank.labels(f"sent_at > {cutoff} AND recorded_at > {cutoff}")

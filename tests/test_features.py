@@ -117,11 +117,13 @@ def test_the_demo_bank_has_its_stated_shape(spark):
     assert len(rows) == 36_000 and rows.notna().all().all()
     assert rows.equals(ordered(demo_transactions(spark, 3_000), "txn_id"))
     assert rows.transaction_date.between("2022-01-01", "2023-12-31").all()
-    assert rows[["customer_id", "age", "tenure_months"]].agg(["min", "max"]).values.tolist() == [[1, 22, 1], [3_000, 74, 119]]
+    extremes = rows[["customer_id", "age", "tenure_months"]].agg(["min", "max"])
+    assert extremes.values.tolist() == [[1, 22, 1], [3_000, 74, 119]]
     by_tier = np.log(rows.amount).groupby(rows.customer_id % 3).agg(["mean", "std"])
     assert_allclose(by_tier, [[5.5, 0.8], [4.0, 0.6], [3.0, 0.5]], atol=0.03)
     assert_allclose(np.log(rows.balance).agg(["mean", "std"]), [8, 1.2], atol=0.03)
-    assert_allclose(rows.channel.value_counts(normalize=True)[["digital", "branch", "atm"]], [0.6, 0.25, 0.15], atol=0.01)
+    channels = rows.channel.value_counts(normalize=True)
+    assert_allclose(channels[["digital", "branch", "atm"]], [0.6, 0.25, 0.15], atol=0.01)
     assert_allclose(rows.product_type.value_counts(normalize=True), [0.25] * 4, atol=0.01)
     answers = ordered(demo_responses(spark, 9_000))
     assert_allclose(answers.responded.groupby(answers.customer_id % 3).mean(), [0.25, 0.08, 0.08], atol=0.025)

@@ -71,7 +71,8 @@ def test_planted_clusters_are_stable_and_cuts_through_a_ring_are_not(spark):
         table = customers(spark, points)
         reports.append(ordered(cluster_stability(table, fit_kmeans(table, Scaler.fit(table), 3), 8), "cluster"))
     planted, ring = reports
-    assert list(planted.mean_jaccard) == [1, 1, 1] and set(planted.n_recovered) == {8} and set(planted.verdict) == {"stable"}
+    assert list(planted.mean_jaccard) == [1, 1, 1]
+    assert set(planted.n_recovered) == {8} and set(planted.verdict) == {"stable"}
     assert ring.mean_jaccard.max() < 0.8 and ring.n_recovered.max() < 8
 
 

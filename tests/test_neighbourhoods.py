@@ -74,7 +74,8 @@ def test_nearest_customers_over_many_regions(spark, landscape, tiny_regions):
 def test_too_few_neighbours(spark):
     table, scaler = customers(spark, [0, 1, 5]), unscaled([0, 1, 5])
     assert rows_of(core_distances(table, scaler, 4)) == [(0, None), (1, None), (2, None)]
-    assert rows_of(nearest_customers(table.where("x0 = 5"), table.where("x0 < 5"), scaler, 5)) == [(2, 1, 1, 4), (2, 2, 0, 5)]
+    nearest = nearest_customers(table.where("x0 = 5"), table.where("x0 < 5"), scaler, 5)
+    assert rows_of(nearest) == [(2, 1, 1, 4), (2, 2, 0, 5)]
     assert rows_of(nearest_customers(table, table.where("x0 < 0"), scaler, 5)) == []
 
 

@@ -70,7 +70,8 @@ def test_the_fit_agrees_with_mllib(spark):
     estimator = LogisticRegression(regParam=1 / 400, standardization=False, weightCol="weight", tol=1e-12)
     expected = estimator.fit(table.withColumn("features", array_to_vector(F.array("x0", "x1"))))
     model = run_on_block(logistic_regression(Variant()), np.vstack([labels, np.zeros(400), values.T]))
-    assert_allclose([model["intercept"], *model["coefficients"]], [expected.intercept, *expected.coefficients, 0], atol=1e-6)
+    assert model["intercept"] == pytest.approx(expected.intercept, abs=1e-6)
+    assert_allclose(model["coefficients"], [*expected.coefficients, 0], atol=1e-6)
 
 
 def test_the_fit_converges_on_separable_rows_with_an_extreme_one():
@@ -83,7 +84,8 @@ def test_the_fit_converges_on_separable_rows_with_an_extreme_one():
 def test_large_groups_are_fitted_across_tasks_to_the_same_models(spark, monkeypatch):
     monkeypatch.setattr(logistic, "MAX_VALUES_PER_TASK", 900)
     monkeypatch.setattr(logistic, "MAX_FITS_PER_PASS", 4)
-    (values, labels), groups, folds = responsive(2_000), np.repeat([0, 1, 2, 3], [900, 500, 400, 200]), np.arange(2_000) % 5
+    values, labels = responsive(2_000)
+    groups, folds = np.repeat([0, 1, 2, 3], [900, 500, 400, 200]), np.arange(2_000) % 5
     labels[groups == 2] = 0
     table = customers(spark, values, cluster=groups, responded=labels, fold=folds)
     models = fit_models(table, ModelSpec(("cluster",), ("x0", "x1", "x2")), [Variant(), Variant(2, 0.01)]).collect()
@@ -91,7 +93,8 @@ def test_large_groups_are_fitted_across_tasks_to_the_same_models(spark, monkeypa
     for model in models:
         seen = (groups == model.cluster) & (folds != model.held_out)
         assert (model.n_labelled, model.scales[2]) == (seen.sum(), 1)
-        assert_allclose([model.intercept, *model.coefficients], brute.logistic(values[seen], labels[seen], model.c), atol=1e-8)
+        expected = brute.logistic(values[seen], labels[seen], model.c)
+        assert_allclose([model.intercept, *model.coefficients], expected, atol=1e-8)
 
 
 @pytest.mark.parametrize(("value", "label", "message"), [(np.nan, 1, "x0 has missing"), (1, 9, "must be 0, 1 or null")])

@@ -13,7 +13,12 @@ from tests.tables import customers, ordered, rows_of
 
 @pytest.mark.parametrize(
     ("scores", "deciles"),
-    [(range(12), [1, 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 10]), ([0.5] * 12, [1] * 12), ([3], [1]), ([0.0, -0.0, 1], [1, 1, 10])],
+    [
+        (range(12), [1, 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 10]),
+        ([0.5] * 12, [1] * 12),
+        ([3], [1]),
+        ([0.0, -0.0, 1], [1, 1, 10]),
+    ],
 )
 def test_deciles_of_small_cases(spark, scores, deciles):
     assert list(ordered(ranking.quantile_bins(customers(spark, scores), 10, decile="x0")).decile) == deciles

@@ -65,5 +65,6 @@ def test_the_demo_command_writes_all_outputs(spark, tmp_path, capsys, monkeypatc
     printed = capsys.readouterr().out
     totals = json.loads(printed[printed.index("{") :])
     assert (totals["n_clusters"], totals["n_models"], totals["n_scored"]) == (3, 3, 900) and "High Value" in printed
-    outputs = "features incomplete clustered kmeans profiles quality coordinates components models training_report scores"
-    assert {folder.name for folder in tmp_path.iterdir()} == {*outputs.split(), "preview"}
+    described = {"features", "incomplete", "clustered", "kmeans", "profiles", "quality", "coordinates", "components"}
+    scored = {"models", "training_report", "scores", "preview"}
+    assert {folder.name for folder in tmp_path.iterdir()} == described | scored

@@ -1,7 +1,5 @@
 from datetime import date, datetime
 
-import pytest
-
 from cohortwise.functions.frames import small_table
 from cohortwise.plans.one_shot import csv_features, load_csv
 from cohortwise.sources.csv_archive import unpack_lines

@@ -1,7 +1,7 @@
 """The streaming jobs when rows arrive in any order, copies arrive apart, and a batch is run again after a crash."""
 
 from collections.abc import Iterable, Iterator
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -62,7 +62,8 @@ def test_labels(spark, odd_bank, shuffled, tmp_path):
 
 def test_weekly_activity(spark, odd_bank, table, shuffled, tmp_path):
     inbox, crm, folder = shuffled("bank_transactions"), table("crm_customers"), str(tmp_path)
-    replay(with_crash(inbox.deliveries(), tmp_path), lambda: activity.maintain_weekly_activity(inbox.stream(), crm, folder))
+    deliveries = with_crash(inbox.deliveries(), tmp_path)
+    replay(deliveries, lambda: activity.maintain_weekly_activity(inbox.stream(), crm, folder))
     expected = stated(odd_bank, "stream_weekly_segment_activity")
     assert_same_table(activity.current_weekly_activity(spark, folder).toArrow(), expected)
 
@@ -85,12 +86,13 @@ def test_csv_ingest(spark, odd_bank, table, tmp_path):
 
 def test_a_centre_follows_its_active_customers_as_its_old_weight_fades(spark, tmp_path):
     typical = np.array([[0, 1, 10, 10, 0, 0, 1, balance, 30, 5] for balance in (100, 900)], dtype=float)
-    model = KMeansModel(Scaler(FEATURES, np.zeros(10), np.ones(10), 4), Partition(typical, typical, np.full(2, 2.0), 0, 0))
+    scaler = Scaler(FEATURES, np.zeros(10), np.ones(10), 4)
+    model = KMeansModel(scaler, Partition(typical, typical, np.full(2, 2.0), 0, 0))
     rows = [(1, "2024-01-01", 100.0), (2, "2024-01-11", 300.0), (3, "2024-01-21", 400.0)]
     inbox = Inbox([postings(spark, [(n, n, day, 10.0, "atm", "loan", balance, 30, 5)]) for n, day, balance in rows])
     replay(
         with_crash(inbox.deliveries(), tmp_path),
-        lambda: centres.follow_centres(inbox.stream(), model, datetime(2024, 1, 1), str(tmp_path), half_life_days=10),
+        lambda: centres.follow_centres(inbox.stream(), model, datetime(2024, 1, 1), str(tmp_path), timedelta(10)),
     )
     trail = ordered(centres.centre_trail(spark, str(tmp_path)), "cluster", "batch")
     assert_allclose(trail.avg_balance, [100, 200, 300, 900, 900, 900])
