@@ -61,12 +61,6 @@ def whole_days(start: str, end: str) -> str:
     return f"bigint(extract(DAY FROM {end} - {start}))"
 
 
-def microseconds(time: str) -> str:
-    """A wall-clock time as microseconds since 1970."""
-    elapsed = f"CAST({time} - TIMESTAMP_NTZ '1970-01-01' AS INTERVAL SECOND)"
-    return f"bigint(CAST({elapsed} AS DECIMAL(18, 6)) * 1000000)"
-
-
 def rounded(value: str, decimals: int) -> str:
     """Scale, take the nearest integer with halves going to the even one, and scale back, as NumPy does."""
     return f"(rint({value} * 1e{decimals}) / 1e{decimals})"

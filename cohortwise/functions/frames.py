@@ -1,4 +1,4 @@
-"""Checks on a DataFrame's columns, and DataFrames made from a few values."""
+"""Checks on a DataFrame's columns, and other small helpers around DataFrames."""
 
 from collections.abc import Iterable, Sequence
 
@@ -36,6 +36,13 @@ def feature_columns(
     return tuple(features)
 
 
+def spread(table: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are light in bytes but heavy in work over all cores, where Spark would merge them."""
+    spark = table.sparkSession
+    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return table.repartition(n_tasks, *keys)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few rows, such as centres, that Spark reads without starting Python workers."""
     if isinstance(schema, str):

@@ -117,7 +117,6 @@ def features_at_contact(transactions: DataFrame, responses: DataFrame, days: int
         "greatest(transaction_date + INTERVAL 1 MICROSECOND, loaded_at) AS valid_from",
         f"transaction_date + INTERVAL {days} DAYS AS valid_to",
     )
-    summaries = summarise_at(contacts, history, [CUSTOMER_ID], summarise)
-    totals = roll_up(merge_summaries(summaries, keys), keys)
+    totals = roll_up(summarise_at(contacts, history, [CUSTOMER_ID], summarise, merge_summaries), keys)
     features = features_from_totals(totals.join(contacts, keys), "instant", keys, keep=["responded"])
     return features.withColumnRenamed("instant", "sent_at")

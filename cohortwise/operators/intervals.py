@@ -5,25 +5,26 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortwise.functions.columns import microseconds
-from cohortwise.operators.joins import fits_broadcast, join_lookup
+from cohortwise.functions.frames import spread
+from cohortwise.operators.joins import join_lookup
+from cohortwise.operators.ranking import running_totals
 from cohortwise.storage import materialize
 
 MAX_LISTED_INSTANTS = 64
 
-Summarise = Callable[[DataFrame, list[str]], DataFrame]
+Aggregate = Callable[[DataFrame, list[str]], DataFrame]
 
 
-def summarise_at(instants: DataFrame, rows: DataFrame, keys: Sequence[str], summarise: Summarise) -> DataFrame:
-    """Partial summaries of the rows whose ``valid_from`` to ``valid_to``, inclusive, covers each instant.
+def summarise_at(
+    instants: DataFrame, rows: DataFrame, keys: Sequence[str], summarise: Aggregate, merge: Aggregate
+) -> DataFrame:
+    """For each key and instant, the summary of the rows whose ``valid_from`` to ``valid_to``, inclusive, covers it.
 
     ``instants`` has the keys and a time called ``instant``, and is read several times. ``summarise(rows, by)``
-    groups rows by the given columns. A key and instant can get several summaries of disjoint rows, which
-    the caller merges.
+    groups rows into summaries by the given columns, and ``merge(summaries, by)`` groups summaries further.
 
     A key with few instants hands them to its rows as one short list. A key with many would pair every row
-    with every instant that way, so its rows are summarised per block of time instead. Either way a row is
-    copied at most a few dozen times.
+    with every instant that way, so its rows are summarised per block of consecutive instants instead.
     """
     keys = list(keys)
     instants = instants.select(*keys, "instant").dropna()
@@ -33,11 +34,11 @@ def summarise_at(instants: DataFrame, rows: DataFrame, keys: Sequence[str], summ
         return _by_list(instants, rows, keys, summarise)
     crowded = materialize(crowded)
     few = _by_list(join_lookup(instants, crowded, keys, "left_anti"), rows, keys, summarise)
-    instants, rows = join_lookup(instants, crowded, keys).distinct(), join_lookup(rows, crowded, keys)
-    return few.unionByName(_by_block(instants, rows, keys, summarise))
+    spans = summarise(join_lookup(rows, crowded, keys), [*keys, "valid_from", "valid_to"])
+    return few.unionByName(_by_block(join_lookup(instants, crowded, keys).distinct(), spans, keys, merge))
 
 
-def _by_list(instants: DataFrame, rows: DataFrame, keys: list[str], summarise: Summarise) -> DataFrame:
+def _by_list(instants: DataFrame, rows: DataFrame, keys: list[str], summarise: Aggregate) -> DataFrame:
     lists = materialize(instants.groupBy(*keys).agg(F.collect_set("instant").alias("instants")))
     covered = (
         join_lookup(rows, lists, keys)
@@ -47,24 +48,36 @@ def _by_list(instants: DataFrame, rows: DataFrame, keys: list[str], summarise: S
     return summarise(covered, [*keys, "instant"])
 
 
-def _by_block(instants: DataFrame, rows: DataFrame, keys: list[str], summarise: Summarise) -> DataFrame:
-    """Meet in aligned blocks of 2^level microseconds.
+def _by_block(instants: DataFrame, spans: DataFrame, keys: list[str], merge: Aggregate) -> DataFrame:
+    """Number each key's instants, and let spans and instants meet in aligned blocks of 2^level numbers.
 
-    A row's interval is the disjoint union of at most two blocks per level, and an instant lies in one block
-    per level. So an instant meets each row that covers it in exactly one block.
+    The instants that a span covers are the disjoint union of at most two blocks per level, and an instant
+    lies in one block per level. So an instant meets each span that covers it in exactly one block.
     """
-    block = [*keys, "level", "block"]
-    asked = instants.selectExpr(
-        "*", f"{microseconds('instant')} AS time", "explode(sequence(0, 59)) AS level"
-    ).selectExpr(*keys, "instant", "level", "shiftright(time, level) AS block")
+    numbered = _with_covered_numbers(instants, spans, keys)
+    each_level = "explode(sequence(0, length(bin(n_instants)) - 1)) AS level"
+    asked = (
+        spread(numbered.where("instant IS NOT NULL"), *keys, "instant")
+        .selectExpr(*keys, "instant", "start", each_level)
+        .selectExpr("* EXCEPT (start)", "shiftright(start, level) AS block")
+    )
+    outer_blocks = "array(if(head % 2 = 1, head, NULL), if(tail % 2 = 0, tail, NULL))"
     pieces = (
-        rows.selectExpr("*", f"{microseconds('valid_from')} AS start", f"{microseconds('valid_to')} + 1 AS stop")
-        .selectExpr("*", "explode(sequence(0, int(log2(stop - start)) + 1)) AS level")
+        numbered.where("instant IS NULL")
+        .selectExpr("*", each_level)
         .selectExpr("*", "-shiftright(-start, level) AS head", "shiftright(stop, level) - 1 AS tail")
         .where("head <= tail")
-        .selectExpr("*", "explode(array(if(head % 2 != 0, head, NULL), if(tail % 2 = 0, tail, NULL))) AS block")
+        .selectExpr("*", f"explode({outer_blocks}) AS block")
         .where("block IS NOT NULL")
     )
-    if fits_broadcast(asked):
-        pieces = pieces.join(F.broadcast(asked), block, "left_semi")
-    return summarise(pieces, block).join(asked, block).drop("level", "block")
+    block = [*keys, "level", "block"]
+    return merge(join_lookup(asked, materialize(merge(pieces, block)), block), [*keys, "instant"])
+
+
+def _with_covered_numbers(instants: DataFrame, spans: DataFrame, keys: list[str]) -> DataFrame:
+    """Spans and instants together, each covering the key's instants from number ``start`` to ``stop - 1``."""
+    points = instants.selectExpr("*", "instant AS valid_from", "instant AS valid_to")
+    rows = spans.unionByName(points, allowMissingColumns=True).selectExpr("*", "int(instant IS NOT NULL) AS is_instant")
+    rows = running_totals(rows, keys, ["valid_from", "is_instant", "valid_to"], start="is_instant")
+    rows = running_totals(rows, keys, ["valid_to", F.desc("is_instant"), "valid_from"], stop="is_instant")
+    return rows.selectExpr("* EXCEPT (start)", "start - is_instant AS start", "stop_total AS n_instants")

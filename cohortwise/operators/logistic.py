@@ -28,7 +28,7 @@ from cohortwise.storage import materialize
 # A group needs this many labelled customers for a model.
 MIN_LABELLED = 100
 
-MAX_VALUES_PER_TASK = 2_000_000
+MAX_VALUES_PER_TASK = 500_000
 MAX_FITS_PER_PASS = 2_048
 
 _MODEL_COLUMNS = (

@@ -75,8 +75,8 @@ def _uptake(contacts: DataFrame, uses: DataFrame, days: int) -> DataFrame:
         first_use_at="instant",
         total_amount="coalesce(amount, 0D)",
     )
-    matches = summarise_at(contacts, uses.select(*_MATCH, "txn_id", *counted), _MATCH, _add_up_once)
-    return contacts.join(_add_up(matches, [*_MATCH, "instant"]), [*_MATCH, "instant"]).selectExpr(
+    matches = summarise_at(contacts, uses.select(*_MATCH, "txn_id", *counted), _MATCH, _add_up_once, _add_up)
+    return contacts.join(matches, [*_MATCH, "instant"]).selectExpr(
         "campaign_id", CUSTOMER_ID, "instant AS sent_at", *_TOTALS
     )
 

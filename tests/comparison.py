@@ -14,6 +14,7 @@ from cohortwise.queries import plain_sql
 def run_sql(data_dir: str, query: str, filters: Mapping[str, str] | None = None) -> pa.Table:
     """The result of a query over the tables in the folder. ``filters`` holds conditions on some of them."""
     with duckdb.connect() as connection:
+        connection.execute("SET enable_progress_bar = false")
         for path in Path(data_dir).glob("*.parquet"):
             condition = (filters or {}).get(path.stem, "true")
             connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}' WHERE {condition}")
