@@ -6,21 +6,18 @@ needs and stops as soon as it knows:
 1. Is a point core? Counting stops at ``min_points``, which a point in a dense area reaches in its own region.
 2. Which core points are connected? Each region merges its own into *pieces*. A point then looks only at
    regions with a piece that is not known to be connected to its own, and only links between pieces leave a task.
-3. Which cluster does a border point join? Only the lowest cluster among its few neighbours comes back.
+3. Which cluster does a border point join? It has few neighbours, and only their distinct pieces come back.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cohortwise.functions.box_tree import BoxTree, Wanted
 from cohortwise.functions.columns import array, double, named
 from cohortwise.functions.frames import small_table
-from cohortwise.functions.vectors import squared_distances, to_matrix, to_vector, with_columns
-from cohortwise.operators.components import connected_components, unite
+from cohortwise.functions.threads import side_by_side
+from cohortwise.operators.components import connected_components
+from cohortwise.operators.density_search import DensitySearch
 from cohortwise.operators.joins import join_lookup
 from cohortwise.operators.ranking import running_totals
 from cohortwise.operators.regions import Regions
@@ -37,9 +34,6 @@ MIN_POINTS = 50
 MIN_REGIONS_FOR_SCOUTS = 24
 SCOUT_SPACING = 256
 
-# Keeps a distance that equals the radius inside it despite floating-point error.
-_ALLOWANCE = 1 + 1e-10
-
 
 def dbscan(
     customers: DataFrame, scaler: Scaler, radius: float = RADIUS, min_points: int = MIN_POINTS, slack: float = 0.0
@@ -61,14 +55,20 @@ def dbscan_at_radii(
     if not radii or min(radii) <= 0 or min_points < 1 or not 0 <= slack < 1:
         raise ValueError("Radii and min_points must be positive, and slack must be in [0, 1).")
     points, regions = _layers(customers, scaler, sorted(set(radii)))
-    search = _Search(min_points, slack)
+    search = DensitySearch(min_points, slack)
     marked = _mark_pieces(points, regions, search)
     core = marked.where("is_core").select("region", "seat", CUSTOMER_ID, "radius", "point", "piece")
-    if regions.count >= MIN_REGIONS_FOR_SCOUTS:
-        core = _connect_pieces(core.where(f"seat % {SCOUT_SPACING} = 0"), core, regions, search)
-    core = _number_clusters(_connect_pieces(core, core, regions, search))
-    others = _attach_borders(marked.where("NOT is_core"), core, regions, search)
-    return core.selectExpr("radius", CUSTOMER_ID, "cluster", "true AS is_core").unionByName(others)
+    clusters, touched = side_by_side(
+        customers.sparkSession,
+        lambda: _number_clusters(core, _connect_pieces(core, regions, search)),
+        lambda: _touched_pieces(marked.where("NOT is_core AND n_near > 1"), core, regions, search),
+    )
+    claims = marked.select(*touched.columns).unionByName(touched)
+    return (
+        join_lookup(claims, clusters, ["piece"], "left")
+        .groupBy("radius", CUSTOMER_ID)
+        .agg(*named(cluster=f"coalesce(min(cluster), {NOISE})", is_core="bool_or(is_core)"))
+    )
 
 
 def density_counts(labels: DataFrame, radii: Sequence[float]) -> DataFrame:
@@ -94,14 +94,11 @@ def _layers(customers: DataFrame, scaler: Scaler, radii: Sequence[float]) -> tup
     return points, Regions.cut(points, scaler.n_customers * len(radii), len(scaler.features) + 1)
 
 
-def _mark_pieces(points: DataFrame, regions: Regions, search: "_Search") -> DataFrame:
+def _mark_pieces(points: DataFrame, regions: Regions, search: DensitySearch) -> DataFrame:
     """The points with their ``region``, their ``seat`` in it, ``n_near``, ``is_core`` and their ``piece``."""
     placed = regions.place(points)
-    counted = materialize(
-        regions.grouped(placed, "region").applyInArrow(
-            lambda region: search.count_at_home(region), f"{placed.schema.toDDL()}, seat BIGINT, n_near BIGINT"
-        )
-    )
+    schema = f"{placed.schema.toDDL()}, seat BIGINT, n_near BIGINT"
+    counted = materialize(regions.apply(placed, search.count_at_home, schema))
     residents = counted.select("region", "point")
     trips = regions.trips(counted.where(f"n_near < {search.min_points}"), residents, search.reach)
     abroad = (
@@ -109,115 +106,43 @@ def _mark_pieces(points: DataFrame, regions: Regions, search: "_Search") -> Data
         .groupBy("region", "seat")
         .agg(*named(n_near="sum(n_near)"))
     )
-    together = regions.grouped(counted, "region").cogroup(regions.grouped(abroad, "region"))
-    schema = f"{counted.schema.toDDL()}, is_core BOOLEAN, piece BIGINT"
-    return materialize(together.applyInArrow(lambda region, found: search.form_pieces(region, found), schema))
+    schema += ", is_core BOOLEAN, piece BIGINT"
+    return materialize(regions.apply_to_both(counted, abroad, search.form_pieces, schema))
 
 
-def _connect_pieces(visitors: DataFrame, core: DataFrame, regions: Regions, search: "_Search") -> DataFrame:
-    """The core points, with all pieces that the visitors link renamed to the lowest of them."""
-    residents = core.select("region", "point", "piece")
-    trips = regions.trips(visitors, residents, search.reach, rank="piece")
-    merged = connected_components(regions.meet(trips, residents, search.link_pieces, "a BIGINT, b BIGINT"))
-    return join_lookup(core, merged.toDF("piece", "merged"), ["piece"], "left").selectExpr(
-        "* EXCEPT (piece, merged)", "coalesce(merged, piece) AS piece"
-    )
+def _connect_pieces(core: DataFrame, regions: Regions, search: DensitySearch) -> DataFrame:
+    """For each ``piece`` with a link, the lowest piece that it is connected to, as ``merged``."""
 
+    def links_from(visitors: DataFrame, residents: DataFrame) -> DataFrame:
+        residents = residents.select("region", "point", "piece")
+        trips = regions.trips(visitors, residents, search.reach, rank="piece")
+        return regions.meet(trips, residents, search.link_pieces, "a BIGINT, b BIGINT")
 
-def _number_clusters(core: DataFrame) -> DataFrame:
-    firsts = core.groupBy("radius", "piece").agg(*named(first_customer="min(customer_id)"))
-    numbers = running_totals(firsts, ["radius"], ["first_customer"], position="1")
-    return join_lookup(core, materialize(numbers.selectExpr("piece", "int(position - 1) AS cluster")), ["piece"])
+    if regions.count < MIN_REGIONS_FOR_SCOUTS:
+        return connected_components(links_from(core, core)).toDF("piece", "merged")
+    scouted = connected_components(links_from(core.where(f"seat % {SCOUT_SPACING} = 0"), core))
+    core = join_lookup(core, scouted.toDF("piece", "merged"), ["piece"], "left")
+    core = core.selectExpr("* EXCEPT (piece, merged)", "coalesce(merged, piece) AS piece")
+    return connected_components(links_from(core, core).unionByName(scouted.toDF("a", "b"))).toDF("piece", "merged")
 
 
-def _attach_borders(others: DataFrame, core: DataFrame, regions: Regions, search: "_Search") -> DataFrame:
-    residents = core.select("region", "point", "cluster")
-    visitors = others.where("n_near > 1").select("radius", CUSTOMER_ID, "point")
-    unattached = others.selectExpr("radius", CUSTOMER_ID, "int(NULL) AS cluster")
-    trips = regions.trips(visitors, residents, search.reach, skip="-1")
-    return (
-        regions.meet(trips, residents, search.lowest_cluster, unattached.schema.toDDL())
-        .unionByName(unattached)
-        .groupBy("radius", CUSTOMER_ID)
-        .agg(*named(cluster=f"coalesce(min(cluster), {NOISE})", is_core="false"))
+def _number_clusters(core: DataFrame, merged: DataFrame) -> DataFrame:
+    """The ``cluster`` of every ``piece``."""
+    pieces = materialize(
+        core.groupBy("radius", "piece")
+        .agg(*named(first_customer="min(customer_id)"))
+        .join(merged, "piece", "left")
+        .selectExpr("* EXCEPT (merged)", "coalesce(merged, piece) AS merged")
     )
+    firsts = pieces.groupBy("radius", "merged").agg(*named(first_customer="min(first_customer)"))
+    numbers = running_totals(firsts, ["radius"], ["first_customer"], position="1").select("merged", "position")
+    return materialize(pieces.join(numbers, "merged").selectExpr("piece", "int(position - 1) AS cluster"))
 
 
-@dataclass(frozen=True)
-class _Search:
-    """The searches that a task runs among the residents of one region."""
-
-    min_points: int
-    slack: float
-
-    @property
-    def reach(self) -> str:
-        """SQL for the distance within which no neighbour may be missed."""
-        return f"radius * {double((1 - self.slack) * _ALLOWANCE)}"
-
-    def count_at_home(self, region: pa.Table) -> pa.Table:
-        counts = self._count(region, region, np.zeros(len(region), int))
-        return with_columns(region, seat=np.arange(len(region)), n_near=counts)
-
-    def count_abroad(self, visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        at_home = to_vector(visitors["n_near"])
-        found = self._count(visitors, residents, at_home.copy()) - at_home
-        return with_columns(visitors.select(["region", "seat"]), n_near=found).filter(found > 0)
-
-    def form_pieces(self, region: pa.Table, abroad: pa.Table) -> pa.Table:
-        """Larger pieces get lower ids. Points travel to lower ids only, so the largest cluster stays at home."""
-        region = region.sort_by("seat")
-        counts = to_vector(region["n_near"]).copy()
-        counts[to_vector(abroad["seat"])] += to_vector(abroad["n_near"])
-        is_core = counts >= self.min_points
-        core, nodes = region.filter(is_core), np.arange(is_core.sum())
-        roots = self._connect(core, nodes, core, nodes)
-        size_class = np.log2(np.bincount(roots)[roots]).astype(int)
-        pieces = np.zeros(len(region), int)
-        pieces[is_core] = (region["region"][0].as_py() << 32) + roots - (size_class << 56)
-        return with_columns(region, n_near=counts, is_core=is_core, piece=pieces)
-
-    def link_pieces(self, visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        both = np.concatenate([to_vector(visitors["piece"]), to_vector(residents["piece"])])
-        pieces, nodes = np.unique(both, return_inverse=True)
-        roots = self._connect(visitors, nodes[: len(visitors)], residents, nodes[len(visitors) :])
-        return pa.table({"a": pieces, "b": pieces[roots]}).filter(pieces != pieces[roots])
-
-    def lowest_cluster(self, visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        clusters, none = to_vector(residents["cluster"]), np.iinfo(np.int32).max
-        lowest = np.full(len(visitors), none, np.int32)
-        tiles = self._tiles(visitors, residents, lambda members, asking: lowest[asking] > clusters[members].min())
-        for members, asking, adjacent in tiles:
-            lowest[asking] = np.minimum(lowest[asking], np.where(adjacent, clusters[members], none).min(axis=1))
-        return with_columns(visitors.select(["radius", CUSTOMER_ID]), cluster=lowest).filter(lowest < none)
-
-    def _count(self, visitors: pa.Table, residents: pa.Table, counts: np.ndarray) -> np.ndarray:
-        for _, asking, adjacent in self._tiles(visitors, residents, lambda _, asking: counts[asking] < self.min_points):
-            counts[asking] += adjacent.sum(axis=1, dtype=np.int16)
-        return counts
-
-    def _connect(self, visitors: pa.Table, guests: np.ndarray, residents: pa.Table, hosts: np.ndarray) -> np.ndarray:
-        """The lowest node that each node is linked to, where the rows belong to the nodes ``guests`` and ``hosts``."""
-        roots = np.arange(max(guests.max(initial=-1), hosts.max(initial=-1)) + 1)
-
-        def still_apart(members: np.ndarray, asking: np.ndarray) -> np.ndarray:
-            present = roots[hosts[members]]
-            return (roots[guests[asking]] != present[0]) | (present != present[0]).any()
-
-        for members, asking, adjacent in self._tiles(visitors, residents, still_apart):
-            left, right = guests[asking], hosts[members]
-            while len(linked := np.flatnonzero(adjacent.any(axis=1))):
-                left, adjacent = left[linked], adjacent[linked]
-                unite(roots, left, right[adjacent.argmax(axis=1)])
-                adjacent &= roots[left][:, None] != roots[right]
-        return roots
-
-    def _tiles(
-        self, visitors: pa.Table, residents: pa.Table, wanted: Wanted
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Nearby residents and visitors, a tile at a time, with the matrix that says which are neighbours."""
-        points, others = to_matrix(visitors["point"]), to_matrix(residents["point"])
-        radius = to_vector(visitors["radius"]) * _ALLOWANCE
-        limit = (radius * (1 + self.slack)) ** 2
-        for members, asking in BoxTree(others).near(points, radius * (1 - self.slack), wanted):
-            yield members, asking, squared_distances(points[asking], others[members]) <= limit[asking, None]
+def _touched_pieces(others: DataFrame, core: DataFrame, regions: Regions, search: DensitySearch) -> DataFrame:
+    """For points that are not core, one row per ``piece`` in which they have a neighbour."""
+    residents = core.select("region", "point", "piece")
+    visitors = others.select("radius", CUSTOMER_ID, "is_core", "point")
+    trips = regions.trips(visitors, residents, search.reach, skip="-1")
+    schema = f"{visitors.drop('point').schema.toDDL()}, piece BIGINT"
+    return materialize(regions.meet(trips, residents, search.touched_pieces, schema))

@@ -1,5 +1,6 @@
 """Exact ranks and quantile bins, without ever sorting a whole table or group in one task."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -10,6 +11,7 @@ from cohortwise.functions.columns import array, double, named, total
 from cohortwise.storage import materialize
 
 SKETCH_ACCURACY = 10_000
+MAX_SKETCHED_VALUES = 10_000_000
 MAX_LISTED_VALUES = 500
 
 
@@ -61,11 +63,9 @@ def quantile_bins(table: DataFrame, bins: int, **measures: str) -> DataFrame:
 def approximate_quantile_bins(table: DataFrame, bins: int, **measures: str) -> DataFrame:
     """Like ``quantile_bins`` from one scan; an edge may be off by one row plus one in ``SKETCH_ACCURACY``."""
     table = materialize(table)
-    levels = array(double(edge / bins) for edge in range(1, bins))
-    sketches = table.selectExpr(
-        *(f"percentile_approx(double({sql}), {levels}, {SKETCH_ACCURACY})" for sql in measures.values())
-    ).first()
-    return _with_bins(table, measures, {name: edges or [] for name, edges in zip(measures, sketches)})
+    levels = [edge / bins for edge in range(1, bins)]
+    edges = table.select(*named(**measures)).approxQuantile(list(measures), levels, 1 / SKETCH_ACCURACY)
+    return _with_bins(table, measures, dict(zip(measures, edges)))
 
 
 def _with_bins(table: DataFrame, measures: Mapping[str, str], edges: Mapping[str, list[float]]) -> DataFrame:
@@ -95,7 +95,7 @@ def _values_at(
     """The value of each measure at each sorted position, by narrowing down the stretches that hold them.
 
     A sketch only proposes where to split a stretch. The counts of the parts decide, so the result is exact.
-    Each step shrinks a stretch several thousandfold.
+    Each step shrinks a stretch about a thousandfold.
     """
     found = {}
     stretches = [_Stretch(measure, "true", 0, n_rows) for measure in measures if positions]
@@ -116,23 +116,25 @@ def _values_at(
 
 
 def _pivots(table: DataFrame, stretches: Sequence[_Stretch], positions: Sequence[int]) -> dict[_Stretch, set]:
-    """For each stretch that is too long to list, values just below and just above its wanted positions."""
-    margin = 2 / SKETCH_ACCURACY
-    sketches = {}
-    for stretch in stretches:
-        if stretch.size > MAX_LISTED_VALUES:
-            levels = [
-                min(max((position - stretch.start + side) / stretch.size + side * margin, 0), 1)
-                for position in filter(stretch.holds, positions)
-                for side in (-1, 1)
-            ]
-            sketches[stretch] = (
-                f"percentile_approx(double({stretch.measure}), {array(map(double, levels))}, {SKETCH_ACCURACY})"
-                f" FILTER (WHERE {stretch.condition})"
-            )
-    if not sketches:
+    """For each stretch that is too long to list, values just below and just above its wanted positions.
+
+    Very long stretches are sketched from a sample, which bounds what the task that merges the sketches reads.
+    """
+    stretches = [stretch for stretch in stretches if stretch.size > MAX_LISTED_VALUES]
+    if not stretches:
         return {}
-    return dict(zip(sketches, map(set, table.selectExpr(*sketches.values()).first())))
+    rate = min(MAX_SKETCHED_VALUES / min(stretch.size for stretch in stretches), 1.0)
+    margin = 2 / SKETCH_ACCURACY + (2 / math.sqrt(MAX_SKETCHED_VALUES) if rate < 1 else 0)
+    sketches = []
+    for stretch in stretches:
+        levels = array(
+            double(min(max((position - stretch.start + side) / stretch.size + side * margin, 0), 1))
+            for position in filter(stretch.holds, positions)
+            for side in (-1, 1)
+        )
+        sketch = f"percentile_approx(double({stretch.measure}), {levels}, {SKETCH_ACCURACY})"
+        sketches.append(f"{sketch} FILTER (WHERE {stretch.condition})")
+    return dict(zip(stretches, map(set, table.sample(rate, seed=0).selectExpr(*sketches).first())))
 
 
 def _split(table: DataFrame, stretches: Sequence[_Stretch], pivots: Mapping[_Stretch, set]) -> list[tuple]:

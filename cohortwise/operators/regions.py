@@ -7,7 +7,7 @@ question is it copied to the regions within its reach, and only answers come bac
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,8 +21,11 @@ from cohortwise.functions.columns import array, double, elements, named, uniform
 from cohortwise.functions.vectors import to_lists, to_matrix, to_vector
 from cohortwise.storage import materialize
 
+Search = Callable[[pa.Table, pa.Table], pa.Table]
+
 MIN_REGION_SIZE = 2_048
 REGION_SIZE = 16_384
+REGIONS_PER_TASK = 8
 MAX_VISITORS = 32_768
 SAMPLES_PER_REGION = 64
 MAX_SAMPLE = 1 << 20
@@ -62,9 +65,16 @@ class Regions:
         schema = f"{points.schema.toDDL()}, region INT"
         return points.selectExpr("*", f"{_TIE_DRAW} AS draw").mapInArrow(partial(_place, self.tree), schema)
 
-    def grouped(self, table: DataFrame, *keys: str) -> GroupedData:
-        """Group into a fixed number of tasks: these are heavy for their size, so Spark must not merge them."""
-        return table.repartition(self.count, *keys).groupBy(*keys)
+    def apply(self, table: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Run ``work`` on the rows of every ``region``."""
+        return self._dealt(table, "region").applyInArrow(lambda rows: work(rows.drop_columns("task")), schema)
+
+    def apply_to_both(
+        self, first: DataFrame, second: DataFrame, work: Search, schema: str, keys: Sequence[str] = ("region",)
+    ) -> DataFrame:
+        """Run ``work`` on the rows that two tables have for every region."""
+        together = self._dealt(first, *keys).cogroup(self._dealt(second, *keys))
+        return together.applyInArrow(lambda left, right: work(left.drop_columns("task"), right), schema)
 
     def trips(
         self, visitors: DataFrame, residents: DataFrame, reach: str, skip: str = "region", rank: str | None = None
@@ -87,9 +97,7 @@ class Regions:
         routed = materialize(plans.mapInArrow(partial(_route, _Directory.of(boxes.toArrow())), schema))
         return routed.selectExpr("* EXCEPT (hosts)", "explode(hosts) AS host")
 
-    def meet(
-        self, trips: DataFrame, residents: DataFrame, search: Callable[[pa.Table, pa.Table], pa.Table], schema: str
-    ) -> DataFrame:
+    def meet(self, trips: DataFrame, residents: DataFrame, search: Search, schema: str) -> DataFrame:
         """Run ``search(visitors, residents)`` in every ``host`` region of the trips.
 
         A region with more than ``MAX_VISITORS`` visitors is copied, and each copy receives a share of them.
@@ -105,8 +113,14 @@ class Regions:
             .join(copies, "host")
             .selectExpr("* EXCEPT (n_copies)", "explode(sequence(0, n_copies - 1)) AS copy")
         )
-        together = self.grouped(guests, "host", "copy").cogroup(self.grouped(hosts, "host", "copy"))
-        return together.applyInArrow(lambda visitors, settled: search(visitors, settled), schema)
+        return self.apply_to_both(guests, hosts, search, schema, keys=("host", "copy"))
+
+    def _dealt(self, table: DataFrame, *keys: str) -> GroupedData:
+        """Deal the regions out to tasks in turn. Hashing so few keys would leave some tasks with twice the work."""
+        n_cores = table.sparkSession.sparkContext.defaultParallelism
+        n_tasks = n_cores * math.ceil(self.count / (n_cores * REGIONS_PER_TASK))
+        tasks = table.selectExpr("*", f"pmod({' + '.join(keys)}, {n_tasks}) AS task")
+        return tasks.repartitionById(n_tasks, "task").groupBy("task", *keys)
 
 
 @dataclass(frozen=True)

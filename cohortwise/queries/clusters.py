@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.functions.frames import feature_columns
 from cohortwise.operators import clustering, stability
+from cohortwise.operators.audit import missing_features
 from cohortwise.operators.features import complete_rows
 from cohortwise.operators.history import last_two_years
 from cohortwise.operators.kmeans import N_CLUSTERS, KMeansModel, fit_kmeans, refine_centres
@@ -13,6 +14,7 @@ from cohortwise.operators.scaling import Scaler
 from cohortwise.operators.scoring import without_noise
 from cohortwise.queries.inputs import complete_customers, segmented_customers, start_centres, with_scaler
 from cohortwise.sources.model_store import load_kmeans, save_kmeans
+from cohortwise.sources.outputs import write_parquet
 from cohortwise.sources.warehouse import read_table
 from cohortwise.storage import fresh_folder
 
@@ -49,9 +51,11 @@ def cluster_any_numeric_table(
     table: str = "app_usage",
     features: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Cluster the complete rows of any numeric customer table, by default on every column but the id."""
+    """Cluster any numeric customer table, by default on every column but the id. Incomplete rows are set aside."""
     customers = read_table(spark, data_dir, table)
     features = feature_columns(customers, features)
+    output = output or fresh_folder(spark, "kmeans")
+    write_parquet(missing_features(customers, features), f"{output}/incomplete")
     customers = complete_rows(customers, features)
     return _saved(spark, fit_kmeans(customers, Scaler.fit(customers, features)), output).members(customers)
 
@@ -75,7 +79,6 @@ def segment_migration(spark: SparkSession, data_dir: str, output: str | None = N
     earlier, scaler = with_scaler(earlier)
     output = output or fresh_folder(spark, "kmeans")
     model = _saved(spark, refine_centres(earlier, start_centres(spark, data_dir, scaler)), output)
-    later = later if scaler.n_customers else later.limit(0)
     return clustering.migration(model.centres.assign(earlier), load_kmeans(spark, output).centres.assign(later))
 
 

@@ -39,7 +39,8 @@ def incomplete_customers(
     """Quarantine the customers who cannot be clustered, with each feature they lack. ``strict`` then fails."""
     customers = features.customer_features(_transactions(spark, data_dir), keep=["n_rows AS n_transactions"])
     missing = audit.missing_features(customers, keep=["n_transactions"])
-    quarantined = write_parquet(missing, output or fresh_folder(spark, "incomplete"))
+    output = output or fresh_folder(spark, "quarantine")
+    quarantined = write_parquet(missing, f"{output}/incomplete")
     if strict:
         audit.require_complete(quarantined)
     return quarantined

@@ -11,11 +11,14 @@ from cohortwise.storage import fresh_folder, fresh_name
 
 
 def weekly_retrain_and_publish(
-    spark: SparkSession, data_dir: str, output: str | None = None, table: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, table: str | None = None, resume: bool = False
 ) -> DataFrame:
-    """The weekly run, with clusters found afresh. Returns the published table of scores and deciles."""
-    table = table or fresh_name("scores")
-    _weekly(Run(spark, output or fresh_folder(spark, "weekly")), data_dir, table)
+    """The weekly run, with clusters found afresh. Returns the published table of scores and deciles.
+
+    With ``resume``, the stages that an earlier attempt finished in ``output`` are not run again.
+    """
+    run, table = Run(spark, output or fresh_folder(spark, "weekly")), table or fresh_name("scores")
+    _weekly(run, data_dir, table, redo_from=None if resume else "extract")
     return spark.table(table)
 
 
@@ -51,6 +54,6 @@ def density_segment_and_score(spark: SparkSession, data_dir: str, output: str |
     return run.scores()
 
 
-def _weekly(run: Run, data_dir: str, table: str, **clustering) -> Totals:
+def _weekly(run: Run, data_dir: str, table: str, **options) -> Totals:
     sources = (read_table(run.spark, data_dir, name) for name in ("bank_transactions", "campaign_responses"))
-    return weekly.weekly_run(run, *sources, table, **clustering)
+    return weekly.weekly_run(run, *sources, table, **options)

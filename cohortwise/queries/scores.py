@@ -77,7 +77,8 @@ def top_decile_audience(spark: SparkSession, data_dir: str, output: str | None =
     audience = join_lookup(ranked, profiles, ["segment"]).select(
         CUSTOMER_ID, "segment", "segment_name", "propensity_score", "position"
     )
-    return write_csv(audience, output or fresh_folder(spark, "audience"), partition_by=["segment"])
+    output = output or fresh_folder(spark, "export")
+    return write_csv(audience, f"{output}/audience", partition_by=["segment"])
 
 
 def decile_lift(spark: SparkSession, data_dir: str) -> DataFrame:

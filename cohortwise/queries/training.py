@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.functions.columns import named, timestamp
+from cohortwise.functions.frames import feature_columns
 from cohortwise.operators import scoring, validation
 from cohortwise.operators.features import complete_rows, customer_features, latest_date
 from cohortwise.operators.labels import outcomes, with_outcomes, with_segments
@@ -88,10 +89,11 @@ def out_of_time_backtest(spark: SparkSession, data_dir: str, days_back: int = 18
 def train_on_any_numeric_table(
     spark: SparkSession, data_dir: str, table: str = "app_usage", target: str = "responded"
 ) -> DataFrame:
-    """The segment models on a wider table, in which every column but id, segment and target is a feature."""
+    """The segment models on a wider table, in which every column but the id, segment and labels is a feature."""
     extra = complete_rows(read_table(spark, data_dir, table))
     customers = materialize(without_noise(training_table(spark, data_dir), "segment").join(extra, CUSTOMER_ID))
-    return coefficient_table(fit_models(customers, ModelSpec.of(customers, "segment", target)), "segment")
+    features = feature_columns(customers, exclude=["segment", "responded", target])
+    return coefficient_table(fit_models(customers, ModelSpec.of(customers, "segment", target, features)), "segment")
 
 
 def branch_models(spark: SparkSession, data_dir: str) -> DataFrame:

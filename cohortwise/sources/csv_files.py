@@ -6,15 +6,18 @@ line is cut up by native expressions according to its own file's header.
 """
 
 import logging
+import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from cohortwise.functions.columns import named, string, strings
+from cohortwise.functions.threads import side_by_side
 from cohortwise.operators.joins import join_lookup
 from cohortwise.schemas import TRANSACTION_COLUMNS, TRANSACTION_TYPES
 from cohortwise.sources.csv_archive import FILE_NAME_OF_PATH, PART_OF_PATH
+from cohortwise.sources.outputs import write_parquet
 from cohortwise.storage import materialize
 
 log = logging.getLogger(__name__)
@@ -62,7 +65,8 @@ class Delivery:
     @classmethod
     def parse(cls, raw_lines: DataFrame) -> "Delivery":
         """Parse the result of ``read_lines``, whose rows must not have been shuffled."""
-        numbered = raw_lines.selectExpr("*", "monotonically_increasing_id() % 8589934592 AS row_in_task")
+        # The id's low 33 bits count a task's rows, and so give the order of the lines within a file split.
+        numbered = raw_lines.selectExpr("*", f"monotonically_increasing_id() & {2**33 - 1} AS row_in_task")
         files = materialize(_headers(numbered))
         return cls(files, _parse(join_lookup(numbered.where("line_text != ''"), files, ["path"])))
 
@@ -102,11 +106,14 @@ class Delivery:
             .select("file_name", "missing_columns", *counts, "first_date", "last_date")
         )
 
-    def quarantine(self, folder: str, partition: str = "") -> "Delivery":
+    def quarantine(self, folder: str, *partition: str) -> "Delivery":
         """Write ``rejected_lines`` and ``refused_files`` under a folder. The result is not parsed again."""
         parsed = Delivery(self.files, materialize(self.lines))
-        parsed.rejected().write.parquet(f"{folder}/rejected_lines/{partition}", mode="overwrite")
-        parsed.refused_files().write.parquet(f"{folder}/refused_files/{partition}", mode="overwrite")
+        side_by_side(
+            self.lines.sparkSession,
+            lambda: write_parquet(parsed.rejected(), posixpath.join(folder, "rejected_lines", *partition)),
+            lambda: write_parquet(parsed.refused_files(), posixpath.join(folder, "refused_files", *partition)),
+        )
         log.info("Rejected lines and refused files are in %s", folder)
         return parsed
 

@@ -8,6 +8,7 @@ from cohortwise.functions.frames import small_table
 from cohortwise.operators.kmeans import KMeansModel
 from cohortwise.operators.lloyd import Partition
 from cohortwise.operators.scaling import SCALER_SCHEMA, Scaler
+from cohortwise.sources.outputs import write_parquet
 
 _CENTRES_SCHEMA = "cluster INT, centre ARRAY<DOUBLE>, mean ARRAY<DOUBLE>, n_customers BIGINT, inertia DOUBLE, moves INT"
 
@@ -20,7 +21,7 @@ def model_set(store: DataFrame, age: int = 0) -> DataFrame:
 
 def save_scaler(spark: SparkSession, scaler: Scaler, folder: str) -> None:
     """Write each feature's mean and scale as the table ``scaler`` under a folder."""
-    scaler.to_table(spark).coalesce(1).write.parquet(f"{folder}/scaler", mode="overwrite")
+    write_parquet(scaler.to_table(spark).coalesce(1), f"{folder}/scaler")
 
 
 def save_kmeans(spark: SparkSession, model: KMeansModel, folder: str) -> None:
@@ -29,7 +30,7 @@ def save_kmeans(spark: SparkSession, model: KMeansModel, folder: str) -> None:
     clusters = zip(found.centres.tolist(), found.means.tolist(), map(int, found.sizes))
     rows = [(cluster, *values, found.inertia, found.moves) for cluster, values in enumerate(clusters)]
     save_scaler(spark, model.scaler, folder)
-    small_table(spark, rows, _CENTRES_SCHEMA).coalesce(1).write.parquet(f"{folder}/centres", mode="overwrite")
+    write_parquet(small_table(spark, rows, _CENTRES_SCHEMA).coalesce(1), f"{folder}/centres")
 
 
 def load_kmeans(spark: SparkSession, folder: str) -> KMeansModel:

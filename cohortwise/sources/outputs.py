@@ -1,4 +1,7 @@
-"""Write results as Parquet stages, CSV files and catalogue tables. Each write replaces the earlier one."""
+"""Write results as Parquet stages, CSV files and catalogue tables.
+
+A write replaces the dataset that an earlier one left in its folder, and refuses a folder with anything else.
+"""
 
 from collections.abc import Sequence
 
@@ -6,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cohortwise.functions.columns import quoted, string
-from cohortwise.storage import fresh_name, qualified
+from cohortwise.storage import fresh_name, list_matching, qualified
 
 
 def write_parquet(table: DataFrame, folder: str) -> DataFrame:
     """Write a Parquet dataset and return it as read back."""
+    _require_replaceable(table.sparkSession, folder)
     table.write.parquet(folder, mode="overwrite")
     return table.sparkSession.read.schema(table.schema).parquet(folder)
 
@@ -24,6 +28,7 @@ def replace_partitions(table: DataFrame, folder: str, partition_by: str) -> Data
 
 def write_csv(table: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write CSV files with a header, in parallel, and return them as read back."""
+    _require_replaceable(table.sparkSession, folder)
     writer = table.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
     writer.csv(folder, mode="overwrite", header=True, escape='"')
     return read_csv(table.sparkSession, folder, table.schema).select(*map(quoted, table.columns))
@@ -40,7 +45,7 @@ def read_csv(spark: SparkSession, folder: str, schema: str | StructType) -> Data
 
 
 def replace_table(rows: DataFrame, name: str, folder: str) -> int:
-    """Make the catalogue table ``name`` hold exactly these rows, and return their number.
+    """Make the unpartitioned Parquet table ``name`` hold exactly these rows, and return their number.
 
     The rows go to a new place under ``folder``, and the table is pointed there only once all are written.
     Readers never see half a table, and a failed job leaves the table as it was.
@@ -57,3 +62,11 @@ def replace_table(rows: DataFrame, name: str, folder: str) -> int:
     else:
         spark.catalog.createTable(name, qualified(spark, location), "parquet", rows.schema)
     return n_rows
+
+
+def _require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Fail unless the folder is missing, empty, or the work of a Spark job, finished or not."""
+    if not list_matching(spark, folder + "/{_SUCCESS,_temporary}"):
+        for path in list_matching(spark, f"{folder}/*"):
+            if not path.rpartition("/")[2].startswith("part-"):
+                raise FileExistsError(f"{folder} will not be replaced, because Spark did not write {path}")

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cohortwise.schemas import TRANSACTION_TYPES
 from cohortwise.sources.csv_files import Delivery, read_lines
-from cohortwise.storage import list_matching
+from cohortwise.sources.outputs import write_parquet
 from cohortwise.streaming.batches import for_each_batch
 
 _SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in {"file_name": "STRING", **TRANSACTION_TYPES}.items())
@@ -20,11 +20,11 @@ def ingest_csv(spark: SparkSession, inbox: str, folder: str) -> DataStreamWriter
     def load(lines: DataFrame, batch_id: int) -> None:
         partition = f"batch={batch_id}"
         accepted = Delivery.parse(lines).quarantine(folder, partition).accepted()
-        accepted.write.parquet(f"{folder}/transactions/{partition}", mode="overwrite")
+        write_parquet(accepted, f"{folder}/transactions/{partition}")
 
     return for_each_batch(read_lines(spark.readStream, inbox), load, folder)
 
 
 def ingested_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The typed rows loaded so far, with their ``file_name``."""
-    return spark.read.schema(_SCHEMA).parquet(*list_matching(spark, f"{folder}/transactions")).drop("batch")
+    return spark.read.schema(_SCHEMA).parquet(f"{folder}/transactions").drop("batch")

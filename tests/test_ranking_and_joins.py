@@ -33,6 +33,7 @@ def test_bins_equal_brute_force_for_any_numbers(spark, values):
 
 def test_bins_stay_exact_when_the_sketch_is_coarse(spark, monkeypatch):
     monkeypatch.setattr(ranking, "SKETCH_ACCURACY", 20)
+    monkeypatch.setattr(ranking, "MAX_SKETCHED_VALUES", 2_000)
     monkeypatch.setattr(ranking, "MAX_LISTED_VALUES", 5)
     values = np.concatenate([np.random.default_rng(0).lognormal(0, 9, 4_000), np.full(2_000, 0.5)])
     binned = ordered(ranking.quantile_bins(customers(spark, values), 10, up="x0", down="-x0"))

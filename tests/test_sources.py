@@ -1,5 +1,7 @@
 from datetime import date, datetime
 
+import pytest
+
 from cohortwise.functions.frames import small_table
 from cohortwise.plans.one_shot import csv_features, load_csv
 from cohortwise.sources.csv_archive import unpack_lines
@@ -61,6 +63,13 @@ def test_csv_output_loses_no_digits_and_replaces_every_folder(spark, tmp_path, c
     assert rows_of(write_csv(small_table(spark, rows, schema), str(tmp_path), ["segment"])) == rows
 
 
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_csv(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_a_report_is_one_ordered_file_with_a_header(spark, tmp_path):
     write_report(spark.range(3).selectExpr("-id AS cluster"), str(tmp_path), ["cluster"])
     assert [file.read_text() for file in tmp_path.glob("*.csv")] == ["cluster\n-2\n-1\n0\n"]
