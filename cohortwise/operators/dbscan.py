@@ -29,10 +29,10 @@ from cohortwise.storage import materialize
 RADIUS = 0.8
 MIN_POINTS = 50
 
-# With many regions, one core point in SCOUT_SPACING travels first. That connects nearly all pieces of a
-# dense cluster, so that hardly any of the other points have to travel.
+# With many regions, a few core points of each travel first. These scouts connect nearly all pieces of a dense
+# cluster, so that hardly any of the other points have to travel.
 MIN_REGIONS_FOR_SCOUTS = 24
-SCOUT_SPACING = 256
+SCOUTS_PER_REGION = 16
 
 
 def dbscan(
@@ -120,7 +120,7 @@ def _connect_pieces(core: DataFrame, regions: Regions, search: DensitySearch) ->
 
     if regions.count < MIN_REGIONS_FOR_SCOUTS:
         return connected_components(links_from(core, core)).toDF("piece", "merged")
-    scouted = connected_components(links_from(core.where(f"seat % {SCOUT_SPACING} = 0"), core))
+    scouted = connected_components(links_from(core.where(f"seat < {SCOUTS_PER_REGION}"), core))
     core = join_lookup(core, scouted.toDF("piece", "merged"), ["piece"], "left")
     core = core.selectExpr("* EXCEPT (piece, merged)", "coalesce(merged, piece) AS piece")
     return connected_components(links_from(core, core).unionByName(scouted.toDF("a", "b"))).toDF("piece", "merged")

@@ -23,10 +23,13 @@ from cohortwise.storage import materialize
 
 Search = Callable[[pa.Table, pa.Table], pa.Table]
 
+# A task holds one region and a share of its visitors at a time. Few points get smaller regions, to use every core.
 MIN_REGION_SIZE = 2_048
 REGION_SIZE = 16_384
-REGIONS_PER_TASK = 8
 MAX_VISITORS = 32_768
+REGIONS_PER_TASK = 8
+
+# The sample from which the borders are drawn.
 SAMPLES_PER_REGION = 64
 MAX_SAMPLE = 1 << 20
 
@@ -137,8 +140,13 @@ class _Directory:
         return cls(tree, to_vector(boxes["region"]), to_vector(boxes["rank"]))
 
     def hosts_for(self, points: np.ndarray, reach: np.ndarray, skip: np.ndarray, ranks: np.ndarray) -> pa.ListArray:
+        """For each point, the list of regions to visit."""
+
+        def outranked(boxes: np.ndarray, asking: np.ndarray) -> np.ndarray:
+            return ranks[asking] > self.ranks[boxes].min()
+
         guests, hosts = [np.empty(0, int)], [np.empty(0, np.int32)]
-        for box, asking in self.tree.near(points, reach, lambda boxes, asking: ranks[asking] > self.ranks[boxes].min()):
+        for box, asking in self.tree.near(points, reach, outranked):
             guests.append(asking[skip[asking] != self.regions[box]])
             hosts.append(self.regions[box].repeat(len(guests[-1])))
         guests, hosts = np.concatenate(guests), np.concatenate(hosts)

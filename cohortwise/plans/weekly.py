@@ -52,6 +52,8 @@ def weekly_run(
         "report": lambda: report(run, finished["extract"]["as_of"]),
     }
     finished = finished_stages(run)
+    if not run.spark.catalog.tableExists(table):
+        finished.pop("publish", None)
     if redo_from:
         finished = {stage: finished[stage] for stage in STAGES[: STAGES.index(redo_from)] if stage in finished}
         _record(run, finished)

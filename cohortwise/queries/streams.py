@@ -23,7 +23,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "csv_export_lines")
     inbox, folder = fresh_folder(spark, "inbox"), fresh_folder(spark, "ingest")
     loads = (lines.where(f"pmod(xxhash64(file_name), {N_LOADS}) = {load}") for load in range(N_LOADS))
-    replay((unpack_lines(load, inbox) for load in loads), lambda: ingest.ingest_csv(spark, inbox, folder))
+    replay(spark, (unpack_lines(load, inbox) for load in loads), lambda: ingest.ingest_csv(spark, inbox, folder))
     totals = named(
         n_rows="count(*)",
         n_customers="count(DISTINCT customer_id)",
@@ -36,7 +36,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every customer's ten features current from the transaction stream, and return the final table."""
     inbox, folder = _transactions(spark, data_dir), fresh_folder(spark, "features")
-    replay(inbox.deliveries(), lambda: customers.maintain_features(inbox.stream(), folder))
+    replay(spark, inbox.deliveries(), lambda: customers.maintain_features(inbox.stream(), folder))
     return customers.current_features(spark, folder)
 
 
@@ -44,14 +44,14 @@ def stream_propensity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescore customers with the saved models whenever their transactions arrive, and return the last scores."""
     inbox, folder = _transactions(spark, data_dir), fresh_folder(spark, "scores")
     crm, models = read_table(spark, data_dir, "crm_customers"), model_set(read_table(spark, data_dir, "saved_models"))
-    replay(inbox.deliveries(), lambda: customers.maintain_scores(inbox.stream(), crm, models, folder))
+    replay(spark, inbox.deliveries(), lambda: customers.maintain_scores(inbox.stream(), crm, models, folder))
     return customers.current_scores(spark, folder)
 
 
 def stream_response_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each customer's training label current from the outcome stream, and return the final table."""
     inbox, folder = _responses(spark, data_dir), fresh_folder(spark, "labels")
-    replay(inbox.deliveries(), lambda: labels.maintain_labels(inbox.stream(), folder))
+    replay(spark, inbox.deliveries(), lambda: labels.maintain_labels(inbox.stream(), folder))
     return labels.current_labels(spark, folder)
 
 
@@ -59,7 +59,7 @@ def stream_weekly_segment_activity(spark: SparkSession, data_dir: str) -> DataFr
     """Track each segment's weekly transactions, spend and digital share, counting redelivered rows once."""
     inbox, folder = _transactions(spark, data_dir), fresh_folder(spark, "activity")
     crm = read_table(spark, data_dir, "crm_customers")
-    replay(inbox.deliveries(), lambda: activity.maintain_weekly_activity(inbox.stream(), crm, folder))
+    replay(spark, inbox.deliveries(), lambda: activity.maintain_weekly_activity(inbox.stream(), crm, folder))
     return activity.current_weekly_activity(spark, folder)
 
 
@@ -68,6 +68,7 @@ def stream_offer_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
     contacts, transactions = _responses(spark, data_dir), _transactions(spark, data_dir)
     campaigns, folder = read_table(spark, data_dir, "campaigns"), fresh_folder(spark, "uptake")
     replay(
+        spark,
         zip(contacts.deliveries(), transactions.deliveries()),
         lambda: uptake.maintain_uptake(contacts.stream(), transactions.stream(), campaigns, folder),
     )
@@ -86,7 +87,7 @@ def stream_kmeans_update(spark: SparkSession, data_dir: str, weeks: int = 2) ->
     history, scaler = with_scaler(complete_rows(customer_features(loads[0], snapshot=trained_as_of)))
     model = refine_centres(history, start_centres(spark, data_dir, scaler))
     inbox, folder = Inbox(loads), fresh_folder(spark, "centres")
-    replay(inbox.deliveries(), lambda: centres.follow_centres(inbox.stream(), model, trained_as_of, folder))
+    replay(spark, inbox.deliveries(), lambda: centres.follow_centres(inbox.stream(), model, trained_as_of, folder))
     return centres.centre_trail(spark, folder)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from cohortwise.functions.threads import side_by_side
-from cohortwise.storage import fresh_folder, move, qualified, shared_folder
+from cohortwise.storage import fresh_folder, move
 
 _FILE_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
 _PLAIN_RENAMES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -35,21 +35,26 @@ class Inbox:
         return reader.parquet(f"{self._folder}/landed", recursiveFileLookup=True)
 
 
-def replay(deliveries: Iterable[object], job: Callable[[], DataStreamWriter]) -> None:
+def replay(spark: SparkSession, deliveries: Iterable[object], job: Callable[[], DataStreamWriter]) -> None:
     """After each delivery, start the job from its saved progress and let it stop once it has caught up."""
-    with _quick_local_renames(SparkSession.active()):
+    with _local_defaults(spark):
         for _ in deliveries:
             job().trigger(availableNow=True).start().awaitTermination()
 
 
 @contextmanager
-def _quick_local_renames(spark: SparkSession) -> Iterator[None]:
-    """On a local disk, Spark's default way to commit a state file starts several processes; this one starts none."""
-    applies = qualified(spark, shared_folder(spark)).startswith("file:") and not spark.conf.get(_FILE_MANAGER, None)
-    if applies:
-        spark.conf.set(_FILE_MANAGER, _PLAIN_RENAMES)
+def _local_defaults(spark: SparkSession) -> Iterator[None]:
+    """On one machine, replace two of Spark's defaults unless the session has set them.
+
+    A stream would otherwise keep 200 state stores, and start several processes for each file that they commit.
+    """
+    context = spark.sparkContext
+    settings = {_FILE_MANAGER: _PLAIN_RENAMES, "spark.sql.shuffle.partitions": context.defaultParallelism}
+    unset = [key for key in settings if context.master.startswith("local") and spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        if applies:
-            spark.conf.unset(_FILE_MANAGER)
+        for key in unset:
+            spark.conf.unset(key)

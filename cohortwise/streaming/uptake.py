@@ -2,7 +2,7 @@
 
 Either side may arrive however late, so a stream-stream join could never evict anything, and it would keep
 a busy account's whole history in one state partition. Both sides are appended to a Parquet history instead.
-Each batch reads back only the weeks that it touches, and recounts the contacts of its own customers.
+Each batch reads back only the quarters that it touches, and recounts the contacts of its own customers.
 Recounting makes redelivered rows and retried batches harmless.
 """
 
@@ -38,7 +38,7 @@ def maintain_uptake(
     offers = campaigns.selectExpr("campaign_id", "offer AS product_type")
 
     def recount(events: DataFrame, batch_id: int) -> None:
-        events.write.parquet(f"{folder}/history", mode="append")
+        events.write.parquet(f"{folder}/history", mode="append", partitionBy="quarter")
         history = spark.read.schema(events.schema).parquet(f"{folder}/history")
         contacts, uses = _touched_history(history, events, timedelta(days))
         contacts = materialize(join_lookup(contacts, offers, ["campaign_id"]))
@@ -49,7 +49,7 @@ def maintain_uptake(
         CUSTOMER_ID, "transaction_date AS instant", "txn_id", "product_type", f"{finite('amount')} AS amount"
     )
     events = contacts.unionByName(uses, allowMissingColumns=True).dropna(subset=[CUSTOMER_ID, "instant"])
-    return for_each_batch(events, recount, folder)
+    return for_each_batch(events.select("*", *named(quarter=_quarter("instant"))), recount, folder)
 
 
 def current_uptake(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,12 +61,17 @@ def _touched_history(history: DataFrame, events: DataFrame, window: timedelta) -
     """The contacts whose count the new events can change, and the transactions that these can match."""
     earliest, latest = events.selectExpr("min(instant)", "max(instant)").first()
     start, end = timestamp(earliest and earliest - window), timestamp(latest and latest + window)
+    history = history.where(f"quarter BETWEEN {_quarter(start)} AND {_quarter(end)}")
     contacts = history.where(f"campaign_id IS NOT NULL AND instant BETWEEN {start} AND {timestamp(latest)}")
     touched = join_lookup(contacts, materialize(events.select(CUSTOMER_ID).distinct()), [CUSTOMER_ID], "left_semi")
     uses = history.where(f"txn_id IS NOT NULL AND instant BETWEEN {start} AND {end}")
     return touched.select("campaign_id", CUSTOMER_ID, "instant").distinct(), uses
 
 
+def _quarter(time: str) -> str:
+    return f"trunc(date({time}), 'QUARTER')"
+
+
 def _uptake(contacts: DataFrame, uses: DataFrame, days: int) -> DataFrame:
     counted = named(
         valid_from=f"instant - INTERVAL {days} DAYS",

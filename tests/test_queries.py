@@ -1,5 +1,7 @@
 """Every ready-made query against its plain SQL, or against brute force where SQL cannot state it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cohortwise.cli import known_queries
@@ -12,25 +14,35 @@ STATED = sorted(set(QUERIES) & set(plain_sql.names()))
 
 
 @pytest.fixture(scope="module")
-def bank(odd_bank) -> Bank:
-    return Bank(odd_bank)
+def banks(odd_bank, data_root) -> dict[str, Bank]:
+    return {"odd_rows": Bank(odd_bank), "warehouse": Bank(str(data_root / "sf0.01"))}
 
 
-def test_every_query_is_checked_one_way_or_the_other():
-    assert sorted([*STATED, *CHECKS]) == sorted(QUERIES)
+@pytest.fixture(scope="module")
+def result_of(request, spark, banks):
+    """The selected tests' queries, run a few at a time, since one alone leaves most cores idle on such small data."""
 
+    def run(name: str, bank: str):
+        return QUERIES[name](spark, banks[bank].data_dir).toArrow()
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_sql_on_odd_rows(spark, odd_bank, name):
-    assert_same_table(QUERIES[name](spark, odd_bank).toArrow(), stated(odd_bank, name))
+    selected = [item.callspec.params for item in request.session.items if "result_of" in item.fixturenames]
+    threads = ThreadPoolExecutor(4)
+    results = {(case["name"], case["bank"]): threads.submit(run, **case) for case in selected}
+    yield lambda name, bank: results[name, bank].result()
+    threads.shutdown(cancel_futures=True)
+
+
+def test_every_query_is_checked_one_way_or_the_other():
+    assert sorted([*STATED, *CHECKS]) == sorted(QUERIES)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_sql_on_the_warehouse(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    assert_same_table(QUERIES[name](spark, data_dir).toArrow(), stated(data_dir, name))
+@pytest.mark.parametrize("bank", ["odd_rows", "warehouse"])
+def test_query_equals_its_sql(result_of, banks, name, bank):
+    assert_same_table(result_of(name, bank), stated(banks[bank].data_dir, name))
 
 
 @pytest.mark.parametrize("name", sorted(CHECKS))
-def test_query_agrees_with_brute_force_on_odd_rows(spark, bank, name):
-    CHECKS[name](QUERIES[name](spark, bank.data_dir).toArrow().to_pandas(), bank)
+@pytest.mark.parametrize("bank", ["odd_rows"])
+def test_query_agrees_with_brute_force(result_of, banks, name, bank):
+    CHECKS[name](result_of(name, bank).to_pandas(), banks[bank])

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -32,66 +31,69 @@ def shuffled(table):
     return lambda name: Inbox([table(name).where(f"_metadata.row_index % 3 = {load}") for load in range(3)])
 
 
-def with_crash(deliveries: Iterable, folder: Path) -> Iterator:
-    """Before the last delivery, lose the record that the second batch had finished."""
-    for number, delivery in enumerate(deliveries):
-        if number == 2:
-            for record in (folder / "progress/commits").glob("*1*"):
-                record.unlink()
-        yield delivery
+@pytest.fixture
+def run_with_crash(spark, tmp_path):
+    """Like ``replay``, but before the last delivery the record that the second batch had finished is lost."""
+
+    def crashing(deliveries: Iterable) -> Iterator:
+        for number, delivery in enumerate(deliveries):
+            if number == 2:
+                (tmp_path / "progress/commits/1").unlink()
+            yield delivery
+
+    return lambda deliveries, job: replay(spark, crashing(deliveries), job)
 
 
-def test_customer_features(spark, odd_bank, shuffled, tmp_path):
+def test_customer_features(spark, odd_bank, shuffled, run_with_crash, tmp_path):
     inbox, folder = shuffled("bank_transactions"), str(tmp_path)
-    replay(with_crash(inbox.deliveries(), tmp_path), lambda: customers.maintain_features(inbox.stream(), folder))
+    run_with_crash(inbox.deliveries(), lambda: customers.maintain_features(inbox.stream(), folder))
     assert_same_table(customers.current_features(spark, folder).toArrow(), stated(odd_bank, "customer_features"))
 
 
-def test_scores(spark, odd_bank, table, shuffled, tmp_path):
+def test_scores(spark, odd_bank, table, shuffled, run_with_crash, tmp_path):
     inbox, folder = shuffled("bank_transactions"), str(tmp_path)
     static = table("crm_customers"), model_set(table("saved_models"))
-    replay(with_crash(inbox.deliveries(), tmp_path), lambda: customers.maintain_scores(inbox.stream(), *static, folder))
+    run_with_crash(inbox.deliveries(), lambda: customers.maintain_scores(inbox.stream(), *static, folder))
     assert_same_table(customers.current_scores(spark, folder).toArrow(), stated(odd_bank, "stream_propensity_scores"))
 
 
-def test_labels(spark, odd_bank, shuffled, tmp_path):
+def test_labels(spark, odd_bank, shuffled, run_with_crash, tmp_path):
     inbox, folder = shuffled("campaign_responses"), str(tmp_path)
-    replay(with_crash(inbox.deliveries(), tmp_path), lambda: labels.maintain_labels(inbox.stream(), folder))
+    run_with_crash(inbox.deliveries(), lambda: labels.maintain_labels(inbox.stream(), folder))
     assert_same_table(labels.current_labels(spark, folder).toArrow(), stated(odd_bank, "stream_response_labels"))
 
 
-def test_weekly_activity(spark, odd_bank, table, shuffled, tmp_path):
+def test_weekly_activity(spark, odd_bank, table, shuffled, run_with_crash, tmp_path):
     inbox, crm, folder = shuffled("bank_transactions"), table("crm_customers"), str(tmp_path)
-    deliveries = with_crash(inbox.deliveries(), tmp_path)
-    replay(deliveries, lambda: activity.maintain_weekly_activity(inbox.stream(), crm, folder))
+    run_with_crash(inbox.deliveries(), lambda: activity.maintain_weekly_activity(inbox.stream(), crm, folder))
     expected = stated(odd_bank, "stream_weekly_segment_activity")
     assert_same_table(activity.current_weekly_activity(spark, folder).toArrow(), expected)
 
 
-def test_offer_uptake(spark, odd_bank, table, shuffled, tmp_path):
+def test_offer_uptake(spark, odd_bank, table, shuffled, run_with_crash, tmp_path):
     contacts, uses, folder = shuffled("campaign_responses"), shuffled("bank_transactions"), str(tmp_path)
-    deliveries = with_crash(zip(contacts.deliveries(), uses.deliveries()), tmp_path)
-    replay(deliveries, lambda: uptake.maintain_uptake(contacts.stream(), uses.stream(), table("campaigns"), folder))
+    deliveries, campaigns = zip(contacts.deliveries(), uses.deliveries()), table("campaigns")
+    run_with_crash(deliveries, lambda: uptake.maintain_uptake(contacts.stream(), uses.stream(), campaigns, folder))
     assert_same_table(uptake.current_uptake(spark, folder).toArrow(), stated(odd_bank, "stream_offer_uptake"))
 
 
-def test_csv_ingest(spark, odd_bank, table, tmp_path):
+def test_csv_ingest(spark, odd_bank, table, run_with_crash, tmp_path):
     inbox, folder, lines = f"{tmp_path}/inbox", str(tmp_path), table("csv_export_lines")
     deliveries = (unpack_lines(lines.where(f"ascii(file_name) % 3 = {load}"), inbox) for load in range(3))
-    replay(with_crash(deliveries, tmp_path), lambda: ingest.ingest_csv(spark, inbox, folder))
+    run_with_crash(deliveries, lambda: ingest.ingest_csv(spark, inbox, folder))
     assert_same_table(ingest.ingested_transactions(spark, folder).toArrow(), stated(odd_bank, "csv_transactions"))
     n_rejected = sum(stated(odd_bank, "csv_file_audit")["n_rejected"].to_pylist())
     assert spark.read.parquet(f"{folder}/rejected_lines").count() == n_rejected
 
 
-def test_a_centre_follows_its_active_customers_as_its_old_weight_fades(spark, tmp_path):
+def test_a_centre_follows_its_active_customers_as_its_old_weight_fades(spark, run_with_crash, tmp_path):
     typical = np.array([[0, 1, 10, 10, 0, 0, 1, balance, 30, 5] for balance in (100, 900)], dtype=float)
     scaler = Scaler(FEATURES, np.zeros(10), np.ones(10), 4)
     model = KMeansModel(scaler, Partition(typical, typical, np.full(2, 2.0), 0, 0))
     rows = [(1, "2024-01-01", 100.0), (2, "2024-01-11", 300.0), (3, "2024-01-21", 400.0)]
     inbox = Inbox([postings(spark, [(n, n, day, 10.0, "atm", "loan", balance, 30, 5)]) for n, day, balance in rows])
-    replay(
-        with_crash(inbox.deliveries(), tmp_path),
+    run_with_crash(
+        inbox.deliveries(),
         lambda: centres.follow_centres(inbox.stream(), model, datetime(2024, 1, 1), str(tmp_path), timedelta(10)),
     )
     trail = ordered(centres.centre_trail(spark, str(tmp_path)), "cluster", "batch")
