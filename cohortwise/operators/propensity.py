@@ -35,9 +35,10 @@ def train_propensity_models(
     """Cross-validate and fit a class-balanced logistic regression for each group that can have one.
 
     Noise, groups with too few labelled customers and groups with a single class are skipped. The final
-    model and the five fold models of all groups are fitted together. The customers are read more than once.
+    model and the five fold models of all groups are fitted together.
     """
     spec = ModelSpec.of(customers, group, target, features, min_labelled)
+    customers = materialize(customers)
     folds = materialize(stratified_folds(customers, spec))
     models = fit_models(folds, spec, [Variant(), *fold_variants()])
     aucs = fold_auc(held_out_scores(folds, models, spec), [group], spec.label)

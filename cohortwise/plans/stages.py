@@ -25,7 +25,6 @@ from cohortwise.operators.scoring import N_DECILES, score_customers
 from cohortwise.schemas import FEATURES
 from cohortwise.sources.model_store import save_kmeans
 from cohortwise.sources.outputs import read_csv, replace_table, write_csv, write_parquet, write_report
-from cohortwise.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -93,8 +92,7 @@ def cluster(run: Run, **options) -> Totals:
 
 def train(run: Run, responses: DataFrame) -> Totals:
     """Fit the response ``models``, and write a ``training_report`` with each group's AUC or why it is skipped."""
-    labelled = materialize(with_outcomes(run.stored("clustered"), responses))
-    training = train_propensity_models(labelled, group=run.group)
+    training = train_propensity_models(with_outcomes(run.stored("clustered"), responses), group=run.group)
     write_parquet(training.models, run.path("models"))
     report = write_report(training.report, run.path("training_report"), [run.group])
     totals = _totals(

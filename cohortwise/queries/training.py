@@ -57,7 +57,7 @@ def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validated_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's status, and the mean and spread of its model's five-fold AUC."""
-    report = train_propensity_models(_stored_training_table(spark, data_dir), group="segment").report
+    report = train_propensity_models(training_table(spark, data_dir), group="segment").report
     return report.select("segment", "n_labelled", "status", "auc_mean", "auc_std")
 
 
