@@ -7,11 +7,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
-    """The results of the steps, each run from a thread of its own so that one's idle cores serve the others.
+def side_by_side(spark: SparkSession, first: Callable[[], object], *others: Callable[[], object]) -> list:
+    """The results of the steps, run at the same time so that the cores that one leaves idle serve the others.
 
-    The threads keep the caller's job group and tags. If a step fails, its error is raised once all have ended.
+    All steps keep the caller's job group and tags. If one fails, its error is raised once all have ended.
     """
-    with ThreadPoolExecutor(len(steps)) as threads:
-        started = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [step.result() for step in started]
+    with ThreadPoolExecutor(max(len(others), 1)) as threads:
+        started = [threads.submit(inheritable_thread_target(spark)(step)) for step in others]
+        return [first(), *(step.result() for step in started)]

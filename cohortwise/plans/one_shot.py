@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortwise.functions.threads import side_by_side
 from cohortwise.operators.features import customer_features
 from cohortwise.plans import stages
 from cohortwise.plans.stages import Run, Totals
@@ -23,13 +24,13 @@ def csv_features(spark: SparkSession, path: str, quarantine: str | None = None)
 
 def segment_and_score(run: Run, features: DataFrame, responses: DataFrame, **clustering) -> Totals:
     """Cluster, profile, train and score, with the options of ``cluster_customers``, and return the totals."""
-    return (
-        stages.store_features(run, features)
-        | stages.cluster(run, **clustering)
-        | stages.train(run, responses)
-        | stages.score(run)
-        | stages.preview(run)
+    clustered = stages.store_features(run, features) | stages.cluster(run, **clustering)
+    described, scored = side_by_side(
+        run.spark,
+        lambda: stages.describe(run),
+        lambda: stages.train(run, responses) | stages.score(run) | stages.preview(run),
     )
+    return clustered | described | scored
 
 
 def segment_and_score_csv(run: Run, path: str, responses: DataFrame, **clustering) -> Totals:

@@ -73,21 +73,30 @@ def store_features(run: Run, features: DataFrame) -> Totals:
 def cluster(run: Run, **options) -> Totals:
     """Cluster the stored features with the options of ``cluster_customers``.
 
-    Writes the ``incomplete`` customers that are set aside, the ``clustered`` ones, their ``profiles``, the
-    ``quality`` measures, the map's ``coordinates`` and ``components``, and for K-Means the ``kmeans`` model.
+    Writes the ``incomplete`` customers that are set aside, the ``clustered`` ones, and for K-Means the
+    ``kmeans`` model.
     """
     features = run.stored("features")
-    clustering = cluster_customers(complete_rows(features), **options)
-    clustered = write_parquet(clustering.customers.withColumnRenamed("cluster", run.group), run.path("clustered"))
-    quality, set_aside, *_ = side_by_side(
+    clustering, set_aside = side_by_side(
+        run.spark, lambda: cluster_customers(complete_rows(features), **options), lambda: _set_aside(run, features)
+    )
+    write_parquet(clustering.customers.withColumnRenamed("cluster", run.group), run.path("clustered"))
+    if clustering.model:
+        save_kmeans(run.spark, clustering.model, run.path("kmeans"))
+    return _logged("cluster", set_aside)
+
+
+def describe(run: Run) -> Totals:
+    """Write the clusters' ``profiles`` and ``quality``, and the map's ``coordinates`` and ``components``."""
+    clustered = run.stored("clustered")
+    scaler = Scaler.fit(clustered.drop(run.group))
+    quality, *_ = side_by_side(
         run.spark,
-        lambda: _measure(run, clustered, clustering.scaler),
-        lambda: _set_aside(run, features),
-        lambda: _draw_map(run, clustered, clustering.scaler),
+        lambda: write_csv(cluster_quality(clustered, scaler, run.group), run.path("quality")),
         lambda: write_report(profile_clusters(clustered, run.group), run.path("profiles"), [run.group]),
-        lambda: clustering.model and save_kmeans(run.spark, clustering.model, run.path("kmeans")),
+        lambda: _draw_map(run, clustered, scaler),
     )
-    return _logged("cluster", set_aside | quality)
+    return _logged("describe", quality.first().asDict())
 
 
 def train(run: Run, responses: DataFrame) -> Totals:
@@ -126,10 +135,6 @@ def publish(run: Run, table: str) -> Totals:
     return _logged("publish", {"n_published": replace_table(run.scores(), table, run.path("published"))})
 
 
-def _measure(run: Run, clustered: DataFrame, scaler: Scaler) -> Totals:
-    return write_csv(cluster_quality(clustered, scaler, run.group), run.path("quality")).first().asDict()
-
-
 def _set_aside(run: Run, features: DataFrame) -> Totals:
     incomplete = write_parquet(missing_features(features), run.path("incomplete"))
     return _totals(incomplete, n_incomplete="count(DISTINCT customer_id)")

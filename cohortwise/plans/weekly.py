@@ -3,10 +3,13 @@
 import json
 import logging
 from datetime import datetime
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
 from cohortwise.functions.frames import require_columns, small_table
+from cohortwise.functions.threads import side_by_side
 from cohortwise.operators.features import latest_date
 from cohortwise.operators.history import in_window, window_features
 from cohortwise.plans import stages
@@ -17,7 +20,9 @@ from cohortwise.storage import read_note, write_note
 
 log = logging.getLogger(__name__)
 
-STAGES = ("extract", "cluster", "train", "score", "publish", "report")
+# The stages in their order. Those of one phase don't need each other, and run side by side.
+_PHASES = (("extract",), ("cluster",), ("describe", "train"), ("score",), ("publish",), ("report",))
+STAGES = tuple(chain(*_PHASES))
 
 _SUMMARY_COUNTS = (
     "n_transactions",
@@ -41,29 +46,29 @@ def weekly_run(
     all that follow, even if it has finished. ``clustering`` holds options of ``cluster_customers``.
     """
     require_columns(responses, [CUSTOMER_ID, "responded"])
-    if redo_from not in (None, *STAGES):
-        raise ValueError(f"Unknown stage {redo_from!r}; choose one of {', '.join(STAGES)}.")
+    finished = _reusable_stages(run, table, redo_from)
     steps = {
         "extract": lambda: extract(run, transactions),
         "cluster": lambda: stages.cluster(run, **clustering),
+        "describe": lambda: stages.describe(run),
         "train": lambda: stages.train(run, responses),
         "score": lambda: stages.score(run),
         "publish": lambda: stages.publish(run, table),
         "report": lambda: report(run, finished["extract"]["as_of"]),
     }
-    finished = finished_stages(run)
-    if not run.spark.catalog.tableExists(table):
-        finished.pop("publish", None)
-    if redo_from:
-        finished = {stage: finished[stage] for stage in STAGES[: STAGES.index(redo_from)] if stage in finished}
-        _record(run, finished)
-    for stage in STAGES:
+
+    def finish(stage: str) -> None:
         if stage in finished:
             log.info("Stage %s has already finished", stage)
         else:
             finished[stage] = steps[stage]()
+
+    for phase in _PHASES:
+        try:
+            side_by_side(run.spark, *(partial(finish, stage) for stage in phase))
+        finally:
             _record(run, finished)
-    return {name: value for totals in finished.values() for name, value in totals.items()}
+    return {name: value for stage in STAGES for name, value in finished[stage].items()}
 
 
 def extract(run: Run, transactions: DataFrame) -> Totals:
@@ -97,5 +102,18 @@ def finished_stages(run: Run) -> dict[str, Totals]:
         return {}
 
 
+def _reusable_stages(run: Run, table: str, redo_from: str | None) -> dict[str, Totals]:
+    """The finished stages that still count. The others leave the record before any of their outputs is touched."""
+    if redo_from not in (None, *STAGES):
+        raise ValueError(f"Unknown stage {redo_from!r}; choose one of {', '.join(STAGES)}.")
+    stale = set(STAGES[STAGES.index(redo_from) :] if redo_from else ())
+    if not run.spark.catalog.tableExists(table):
+        stale.add("publish")
+    finished = {stage: totals for stage, totals in finished_stages(run).items() if stage not in stale}
+    _record(run, finished)
+    return finished
+
+
 def _record(run: Run, finished: dict[str, Totals]) -> None:
-    write_note(run.spark, run.path("progress.json"), json.dumps(finished, indent=2))
+    in_order = {stage: finished[stage] for stage in STAGES if stage in finished}
+    write_note(run.spark, run.path("progress.json"), json.dumps(in_order, indent=2))

@@ -32,10 +32,11 @@ def weekly_run_summary(
 
 
 def cluster_and_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The first two weekly stages: cluster the last twelve months' customers, and return the named profiles."""
+    """The first weekly stages: cluster the last twelve months' customers, and return the named profiles."""
     run = Run(spark, output or fresh_folder(spark, "weekly"))
     weekly.extract(run, read_table(spark, data_dir, "bank_transactions"))
     stages.cluster(run)
+    stages.describe(run)
     return run.profiles()
 
 

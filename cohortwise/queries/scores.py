@@ -22,7 +22,7 @@ from cohortwise.storage import fresh_folder, fresh_name, materialize
 
 
 def score_with_saved_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The fourth weekly stage: score with the latest model set, rank into deciles and write the score file."""
+    """The weekly scoring stage: score with the latest model set, rank into deciles and write the score file."""
     run = stages.Run(spark, output or fresh_folder(spark, "score"), "segment")
     stages.store_scores(run, _scores(spark, data_dir))
     return run.scores()
@@ -36,7 +36,7 @@ def approx_score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_scores(
     spark: SparkSession, data_dir: str, output: str | None = None, table: str | None = None
 ) -> DataFrame:
-    """The fifth weekly stage: this week's score file replaces the table that held last week's scores."""
+    """The weekly publishing stage: this week's score file replaces the table that held last week's scores."""
     run, table = stages.Run(spark, output or fresh_folder(spark, "publish"), "segment"), table or fresh_name("scores")
     last_week, this_week = _last_two_weeks(spark, data_dir)
     replace_table(last_week, table, run.path("published"))

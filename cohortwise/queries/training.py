@@ -40,7 +40,7 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_segment_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The third weekly stage, on marketing's segments. Returns the saved models with one row per feature."""
+    """The weekly training stage, on marketing's segments. Returns the saved models with one row per feature."""
     run = stages.Run(spark, output or fresh_folder(spark, "train"), "segment")
     write_parquet(segmented_customers(spark, data_dir), run.path("clustered"))
     stages.train(run, read_table(spark, data_dir, "campaign_responses"))

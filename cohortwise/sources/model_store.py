@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.functions.frames import small_table
+from cohortwise.functions.threads import side_by_side
 from cohortwise.operators.kmeans import KMeansModel
 from cohortwise.operators.lloyd import Partition
 from cohortwise.operators.scaling import SCALER_SCHEMA, Scaler
@@ -29,8 +30,10 @@ def save_kmeans(spark: SparkSession, model: KMeansModel, folder: str) -> None:
     found = model.partition
     clusters = zip(found.centres.tolist(), found.means.tolist(), map(int, found.sizes))
     rows = [(cluster, *values, found.inertia, found.moves) for cluster, values in enumerate(clusters)]
-    save_scaler(spark, model.scaler, folder)
-    write_parquet(small_table(spark, rows, _CENTRES_SCHEMA).coalesce(1), f"{folder}/centres")
+    centres = small_table(spark, rows, _CENTRES_SCHEMA).coalesce(1)
+    side_by_side(
+        spark, lambda: save_scaler(spark, model.scaler, folder), lambda: write_parquet(centres, f"{folder}/centres")
+    )
 
 
 def load_kmeans(spark: SparkSession, folder: str) -> KMeansModel:

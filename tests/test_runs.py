@@ -28,7 +28,7 @@ def test_a_stopped_weekly_run_resumes_where_it_failed(spark, odd_bank, tmp_path)
     unreadable = responses.selectExpr("customer_id", "int(raise_error('the log is down')) AS responded")
     with pytest.raises(PySparkException, match="the log is down"):
         weekly_run(run, transactions, unreadable, table, start_centres=centres)
-    assert list(finished_stages(run)) == ["extract", "cluster"] and not spark.catalog.tableExists(table)
+    assert list(finished_stages(run)) == ["extract", "cluster", "describe"] and not spark.catalog.tableExists(table)
     early_files = files()
     (tmp_path / "models").mkdir()
     (tmp_path / "models/part-0.parquet").write_text("a torn file, made up for the test")
