@@ -39,7 +39,7 @@ def train_propensity_models(
     """
     spec = ModelSpec.of(customers, group, target, features, min_labelled)
     customers = materialize(customers)
-    folds = materialize(stratified_folds(customers, spec))
+    folds = stratified_folds(customers, spec)
     models = fit_models(folds, spec, [Variant(), *fold_variants()])
     aucs = fold_auc(held_out_scores(folds, models, spec), [group], spec.label)
     report = eligibility(customers, spec).join(aucs, group, "left")

@@ -5,7 +5,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from cohortwise.functions.columns import named, total
+from cohortwise.functions.columns import array, named, total
 from cohortwise.functions.threads import side_by_side
 from cohortwise.operators.joins import join_lookup
 from cohortwise.operators.logistic import ModelSpec, fit_models
@@ -41,22 +41,15 @@ def stratified_folds(customers: DataFrame, spec: ModelSpec) -> DataFrame:
     Line a group up class by class, starting with the class of its lowest customer id, and deal it out to
     the folds like cards: that fixes how many of each class a fold gets. The class's customers then fill
     the folds one after the other in the order of their ids.
+
+    Only the ids are ranked, to find those at which each fold begins. The customers' rows are not shuffled,
+    but they are read more than once.
     """
     labelled = spec.labelled(without_noise(customers, spec.groups[0])).selectExpr("*", f"{spec.label} AS label_")
-    counts = "count(*) AS size, sum(label_) AS n_responders, min_by(label_, customer_id) AS first_label"
-    groups = materialize(
-        labelled.groupBy(*spec.groups)
-        .agg(*named(group_=f"struct({counts})"))
-        .where(f"group_.size >= {spec.min_labelled} AND group_.n_responders NOT IN (0, group_.size)")
-    )
-    eligible = join_lookup(labelled, groups, spec.groups)
-    ranked = running_totals(eligible, [*spec.groups, "label_"], [CUSTOMER_ID], in_class="1")
-    start = "if(label_ = group_.first_label, 0, group_.size - in_class_total)"
-    fold = total(
-        f"int(in_class > {_dealt(f'({start} + in_class_total)', n_folds)} - {_dealt(start, n_folds)})"
-        for n_folds in range(1, N_FOLDS)
-    )
-    return ranked.selectExpr("* EXCEPT (label_, group_, in_class, in_class_total)", f"{fold} AS fold")
+    borders = materialize(_fold_borders(labelled.select(*spec.groups, "label_", CUSTOMER_ID), spec))
+    fold = total(f"if(customer_id >= get(borders_, {index}), 1, 0)" for index in range(N_FOLDS - 1))
+    eligible = join_lookup(labelled, borders, [*spec.groups, "label_"])
+    return eligible.selectExpr("* EXCEPT (label_, borders_)", f"{fold} AS fold")
 
 
 def fold_variants(strengths: Sequence[float] = (1.0,)) -> list[Variant]:
@@ -99,7 +92,7 @@ def fold_auc(scored: DataFrame, groups: Sequence[str], label: str) -> DataFrame:
 
 def sweep_penalties(customers: DataFrame, spec: ModelSpec, strengths: Sequence[float]) -> DataFrame:
     """Cross-validate each trained group at every ``c``. ``is_best`` marks its highest mean at the lowest ``c``."""
-    folds = materialize(stratified_folds(customers, spec))
+    folds = stratified_folds(customers, spec)
     scored = held_out_scores(folds, fit_models(folds, spec, fold_variants(strengths)), spec)
     ranking = f"PARTITION BY {', '.join(spec.groups)} ORDER BY auc_mean DESC, c"
     return fold_auc(scored, [*spec.groups, "c"], spec.label).selectExpr(
@@ -109,7 +102,7 @@ def sweep_penalties(customers: DataFrame, spec: ModelSpec, strengths: Sequence[f
 
 def compare_with_global_model(customers: DataFrame, spec: ModelSpec) -> DataFrame:
     """Per trained group, on the same folds, the AUC of its own models and of models shared by all groups."""
-    folds = materialize(stratified_folds(customers, spec)).selectExpr("*", "0 AS everyone_")
+    folds = stratified_folds(customers, spec).selectExpr("*", "0 AS everyone_")
 
     def scores_of(scope: ModelSpec) -> DataFrame:
         scored = held_out_scores(folds, fit_models(folds, scope, fold_variants()), scope)
@@ -136,6 +129,25 @@ def backtest(customers: DataFrame, later_outcomes: DataFrame, spec: ModelSpec) -
     return models.select(*groups, "n_labelled").join(aucs, groups, "left").select(*groups, *counts, "auc")
 
 
+def _fold_borders(labels: DataFrame, spec: ModelSpec) -> DataFrame:
+    """For each class of each group that gets a model, the customer ids at which its folds after the first begin."""
+    keys, group = [*spec.groups, "label_"], f"PARTITION BY {', '.join(spec.groups)}"
+    classes = (
+        labels.groupBy(*keys)
+        .agg(*named(size="count(*)", first="min(customer_id)"))
+        .select("*", *named(stop=f"sum(size) OVER ({group} ORDER BY first)", group_size=f"sum(size) OVER ({group})"))
+        .where(f"group_size >= {spec.min_labelled} AND size < group_size")
+    )
+    beginnings = array(f"{_dealt('stop', fold)} - {_dealt('(stop - size)', fold)} + 1" for fold in range(N_FOLDS))
+    wanted = classes.selectExpr(*keys, f"posexplode({beginnings}) AS (fold, position)")
+    return (
+        running_totals(labels, keys, [CUSTOMER_ID], position="1")
+        .join(wanted, [*keys, "position"])
+        .groupBy(*keys)
+        .agg(*named(borders_="collect_list(customer_id) FILTER (WHERE fold > 0)"))
+    )
+
+
 def _dealt(n_cards: str, n_folds: int) -> str:
     """SQL for how many of the first cards go to the first ``n_folds`` folds."""
     return f"({n_cards} DIV {N_FOLDS} * {n_folds} + least({n_cards} % {N_FOLDS}, {n_folds}))"

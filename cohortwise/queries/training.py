@@ -1,7 +1,6 @@
 """Queries that fit and validate response models."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,7 +48,7 @@ def train_segment_models(spark: SparkSession, data_dir: str, output: str | None
 
 def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled customer's score from a model that never saw them, for honest lift studies."""
-    folds = materialize(validation.stratified_folds(_stored_training_table(spark, data_dir), _PER_SEGMENT))
+    folds = validation.stratified_folds(_stored_training_table(spark, data_dir), _PER_SEGMENT)
     models = fit_models(folds, _PER_SEGMENT, validation.fold_variants())
     scored = validation.held_out_scores(folds, models, _PER_SEGMENT, how="left")
     return scored.selectExpr(CUSTOMER_ID, "segment", "fold", "responded", "propensity_score AS score")
@@ -77,8 +76,7 @@ def out_of_time_backtest(spark: SparkSession, data_dir: str, days_back: int = 18
     """Train on what was known half a year ago, and test on the campaigns sent since."""
     transactions = read_table(spark, data_dir, "bank_transactions")
     responses = read_table(spark, data_dir, "campaign_responses")
-    latest = latest_date(transactions)
-    cutoff = timestamp(latest and latest - timedelta(days_back))
+    cutoff = f"{timestamp(latest_date(transactions))} - INTERVAL {days_back} DAYS"
     customers = complete_rows(customer_features(transactions.where(f"loaded_at <= {cutoff}")))
     customers = with_segments(customers, read_table(spark, data_dir, "crm_customers"))
     customers = with_outcomes(customers, responses.where(f"recorded_at <= {cutoff}"))

@@ -6,8 +6,6 @@ Each batch reads back only the quarters that it touches, and recounts the contac
 Recounting makes redelivered rows and retried batches harmless.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -40,16 +38,11 @@ def maintain_uptake(
     def recount(events: DataFrame, batch_id: int) -> None:
         events.write.parquet(f"{folder}/history", mode="append", partitionBy="quarter")
         history = spark.read.schema(events.schema).parquet(f"{folder}/history")
-        contacts, uses = _touched_history(history, events, timedelta(days))
+        contacts, uses = _touched_history(history, events, days)
         contacts = materialize(join_lookup(contacts, offers, ["campaign_id"]))
         uptake.upsert(_uptake(contacts, uses, days), batch_id)
 
-    contacts = responses.selectExpr(CUSTOMER_ID, "sent_at AS instant", "campaign_id")
-    uses = transactions.selectExpr(
-        CUSTOMER_ID, "transaction_date AS instant", "txn_id", "product_type", f"{finite('amount')} AS amount"
-    )
-    events = contacts.unionByName(uses, allowMissingColumns=True).dropna(subset=[CUSTOMER_ID, "instant"])
-    return for_each_batch(events.select("*", *named(quarter=_quarter("instant"))), recount, folder)
+    return for_each_batch(_events(responses, transactions), recount, folder)
 
 
 def current_uptake(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,10 +50,20 @@ def current_uptake(spark: SparkSession, folder: str) -> DataFrame:
     return _table(spark, folder).read()
 
 
-def _touched_history(history: DataFrame, events: DataFrame, window: timedelta) -> tuple[DataFrame, DataFrame]:
+def _events(responses: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Both streams as one: a contact has a ``campaign_id``, and a use of a product has a ``txn_id``."""
+    contacts = responses.selectExpr(CUSTOMER_ID, "sent_at AS instant", "campaign_id")
+    uses = transactions.selectExpr(
+        CUSTOMER_ID, "transaction_date AS instant", "txn_id", "product_type", f"{finite('amount')} AS amount"
+    )
+    events = contacts.unionByName(uses, allowMissingColumns=True).dropna(subset=[CUSTOMER_ID, "instant"])
+    return events.select("*", *named(quarter=_quarter("instant")))
+
+
+def _touched_history(history: DataFrame, events: DataFrame, days: int) -> tuple[DataFrame, DataFrame]:
     """The contacts whose count the new events can change, and the transactions that these can match."""
     earliest, latest = events.selectExpr("min(instant)", "max(instant)").first()
-    start, end = timestamp(earliest and earliest - window), timestamp(latest and latest + window)
+    start, end = f"{timestamp(earliest)} - INTERVAL {days} DAYS", f"{timestamp(latest)} + INTERVAL {days} DAYS"
     history = history.where(f"quarter BETWEEN {_quarter(start)} AND {_quarter(end)}")
     contacts = history.where(f"campaign_id IS NOT NULL AND instant BETWEEN {start} AND {timestamp(latest)}")
     touched = join_lookup(contacts, materialize(events.select(CUSTOMER_ID).distinct()), [CUSTOMER_ID], "left_semi")
