@@ -11,6 +11,9 @@ Wanted = Callable[[np.ndarray, np.ndarray], np.ndarray]
 # Small enough that entries are split by their draws only when they coincide in every coordinate.
 _DRAW_SCALE = 1e-12
 
+_ROOT = 0
+_NO_CHILD = -1
+
 
 class BoxTree:
     """Entries, each a box or a point, split at the mean of their widest coordinate until the leaves are small.
@@ -25,38 +28,44 @@ class BoxTree:
         high = low if high is None else high
         draws = np.arange(len(low)) / max(len(low), 1) if draws is None else draws
         places = np.column_stack([(low + high) / 2, draws * _DRAW_SCALE])
+        # A node is a span of ``_order``. Its two children are appended side by side, and the loop gets to them later.
         self._order = np.arange(len(low))
         spans, splits, boxes = [(0, len(low))], [], []
         for start, stop in spans:
             members = self._order[start:stop]
             boxes.append((low[members].min(axis=0, initial=np.inf), high[members].max(axis=0, initial=-np.inf)))
             if stop - start <= leaf_size:
-                splits.append((0, 0, 0.0))
+                splits.append((_NO_CHILD, 0, 0.0))
                 continue
             axis, cut = _widest_cut(places[members])
             above = places[members, axis] > cut
+            middle = stop - above.sum()
             self._order[start:stop] = np.concatenate([members[~above], members[above]])
             splits.append((len(spans), axis, cut))
-            spans += [(start, stop - above.sum()), (stop - above.sum(), stop)]
+            spans += [(start, middle), (middle, stop)]
         self._spans, self._boxes = np.array(spans), np.array(boxes)
         self._first_child, self._axis, self._cut = map(np.array, zip(*splits))
-        self._leaf_number = np.cumsum(self._first_child == 0) - 1
-        self.n_leaves = int(self._leaf_number[-1]) + 1
+        self._leaves = np.flatnonzero(self._first_child == _NO_CHILD)
+
+    @property
+    def n_leaves(self) -> int:
+        """The number of leaves."""
+        return len(self._leaves)
 
     def leaf_of(self, points: np.ndarray, draws: np.ndarray | None = None) -> np.ndarray:
         """The number of the leaf that each point falls in."""
         draws = np.zeros(len(points)) if draws is None else draws
         places = np.column_stack([points, draws * _DRAW_SCALE])
         nodes = np.zeros(len(points), dtype=int)
-        while len(moving := np.flatnonzero(self._first_child[nodes])):
+        while len(moving := np.flatnonzero(self._first_child[nodes] != _NO_CHILD)):
             at = nodes[moving]
             nodes[moving] = self._first_child[at] + (places[moving, self._axis[at]] > self._cut[at])
-        return self._leaf_number[nodes]
+        return np.searchsorted(self._leaves, nodes)
 
     def near(
         self, points: np.ndarray, reach: np.ndarray, wanted: Wanted | None = None
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Yield each leaf's entries together with the points that are closer to its box than their reach.
+        """Yield, as row numbers, each leaf's entries with the points that are closer to its box than their reach.
 
         Every point meets its own leaf first, where it is likeliest to find what it looks for. Between two
         yields the caller may shrink ``reach``. ``wanted(entries, points)`` says which of the points still
@@ -64,20 +73,20 @@ class BoxTree:
         """
         if not len(points) or not len(self._order):
             return
-        leaves = np.flatnonzero(self._first_child == 0)
-        home = leaves[self.leaf_of(points)]
-        pending = [(0, np.arange(len(points)), False)]
+        home = self._leaves[self.leaf_of(points)]
+        # A stack, so the walk from the root begins only after all the visits at home.
+        pending = [(_ROOT, np.arange(len(points)), False)]
         pending += [(node, asking, True) for node, asking in positions_by_value(home).items()]
         while pending:
             node, asking, at_home = pending.pop()
             members, child = self._order[slice(*self._spans[node])], self._first_child[node]
-            if not child and not at_home:
+            if child == _NO_CHILD and not at_home:
                 asking = asking[home[asking] != node]
             if wanted:
                 asking = asking[wanted(members, asking)]
             nearby = points[asking]
             asking = asking[squared_norms(nearby - nearby.clip(*self._boxes[node])) < reach[asking] ** 2]
-            if not child:
+            if child == _NO_CHILD:
                 yield from ((members, asking[start : start + TILE]) for start in range(0, len(asking), TILE))
             elif len(asking):
                 pending += [(child, asking, False), (child + 1, asking, False)]

@@ -31,6 +31,7 @@ REGIONS_PER_TASK = 8
 
 # The sample from which the borders are drawn.
 SAMPLES_PER_REGION = 64
+MIN_SAMPLES_PER_REGION = 8
 MAX_SAMPLE = 1 << 20
 
 _SAMPLE_DRAW = uniform("customer_id", "'sample'")
@@ -48,15 +49,15 @@ class Regions:
     def cut(cls, points: DataFrame, n_points: int, width: int) -> "Regions":
         """Draw the borders from a sample of at most about ``MAX_SAMPLE`` points.
 
-        Regions hold up to ``REGION_SIZE`` points. They grow only beyond a quarter of a billion points, where the
+        Regions hold up to about ``REGION_SIZE`` points. They grow only beyond two billion points, where the
         sample cannot describe more of them.
         """
         n_cores = points.sparkSession.sparkContext.defaultParallelism
         size = min(max(n_points / n_cores, MIN_REGION_SIZE), REGION_SIZE)
         rate = min(SAMPLES_PER_REGION / size, MAX_SAMPLE / max(n_points, 1), 1.0)
         sample = points.where(f"{_SAMPLE_DRAW} < {double(rate)}").selectExpr("point", f"{_TIE_DRAW} AS draw").toArrow()
-        tree = BoxTree(to_matrix(sample["point"]), leaf_size=math.ceil(size * rate), draws=to_vector(sample["draw"]))
-        return cls(tree, width)
+        per_region = max(math.ceil(size * rate), MIN_SAMPLES_PER_REGION)
+        return cls(BoxTree(to_matrix(sample["point"]), leaf_size=per_region, draws=to_vector(sample["draw"])), width)
 
     @property
     def count(self) -> int:

@@ -10,8 +10,8 @@ from cohortwise.functions.threads import side_by_side
 from cohortwise.operators.joins import join_lookup
 from cohortwise.operators.logistic import ModelSpec, fit_models
 from cohortwise.operators.newton import Variant
-from cohortwise.operators.ranking import running_totals
-from cohortwise.operators.scoring import with_scores, without_noise
+from cohortwise.operators.ranking import quantile_bins, running_totals
+from cohortwise.operators.scoring import N_DECILES, RESPONSE_PROBABILITY, with_scores, without_noise
 from cohortwise.schemas import CUSTOMER_ID, NOISE
 from cohortwise.storage import materialize
 
@@ -58,12 +58,12 @@ def fold_variants(strengths: Sequence[float] = (1.0,)) -> list[Variant]:
 
 
 def held_out_scores(folds: DataFrame, models: DataFrame, spec: ModelSpec, how: str = "inner") -> DataFrame:
-    """Add ``c`` and ``propensity_score`` from each model that did not see the row's fold.
+    """Add ``propensity_score`` from each model that did not see the row's fold, with its ``c`` and class counts.
 
     A fold has no model if the other folds hold a single class. A ``"left"`` join keeps its rows.
     """
     unseen = models.withColumnRenamed("held_out", "fold")
-    return with_scores(folds, unseen, [*spec.groups, "fold"], spec.features, keep=["c"], how=how)
+    return with_scores(folds, unseen, [*spec.groups, "fold"], spec.features, ["c", "n_labelled", "n_responders"], how)
 
 
 def area_under_curve(scored: DataFrame, groups: Sequence[str], score: str, label: str) -> DataFrame:
@@ -115,6 +115,20 @@ def compare_with_global_model(customers: DataFrame, spec: ModelSpec) -> DataFram
     return folds.groupBy(*spec.groups).agg(*named(n_labelled="count(*)")).join(aucs, list(spec.groups))
 
 
+def calibration(customers: DataFrame, spec: ModelSpec) -> DataFrame:
+    """Per decile of the held-out response probabilities: their mean, the true response rate and the Brier score."""
+    folds = stratified_folds(customers, spec)
+    scored = held_out_scores(folds, fit_models(folds, spec, fold_variants()), spec)
+    forecasts = scored.select(*named(probability=RESPONSE_PROBABILITY, label=spec.label))
+    measures = named(
+        n_labelled="count(*)",
+        mean_probability="avg(probability)",
+        response_rate="avg(label)",
+        brier_score="avg(pow(probability - label, 2))",
+    )
+    return quantile_bins(forecasts, N_DECILES, decile="probability").groupBy("decile").agg(*measures)
+
+
 def backtest(customers: DataFrame, later_outcomes: DataFrame, spec: ModelSpec) -> DataFrame:
     """Train on the customers as they once were, and measure each group's AUC on their ``responded`` since."""
     groups = list(spec.groups)

@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame
 
 from cohortwise.functions.frames import require_columns, small_table
 from cohortwise.functions.threads import side_by_side
-from cohortwise.operators.features import latest_date
+from cohortwise.operators.features import complete_rows, latest_date
 from cohortwise.operators.history import in_window, window_features
+from cohortwise.operators.scoring import score_customers
 from cohortwise.plans import stages
 from cohortwise.plans.stages import Run, Totals
 from cohortwise.schemas import CUSTOMER_ID
+from cohortwise.sources.model_store import load_kmeans
 from cohortwise.sources.outputs import write_report
-from cohortwise.storage import read_note, write_note
+from cohortwise.storage import materialize, read_note, write_note
 
 log = logging.getLogger(__name__)
 
@@ -87,6 +89,13 @@ def report(run: Run, as_of: str | None) -> Totals:
     return {"report": folder}
 
 
+def rescore(run: Run, transactions: DataFrame) -> DataFrame:
+    """Score today's customers, new ones included, with a finished K-Means run's scaler, centres and models."""
+    customers = complete_rows(window_features(transactions, latest_date(transactions)))
+    centres = load_kmeans(run.spark, run.path("kmeans")).centres
+    return score_customers(materialize(centres.assign(customers)), run.stored("models"))
+
+
 def summary(run: Run, totals: Totals) -> DataFrame:
     """The totals of ``weekly_run`` as one row."""
     row = [totals["as_of"] and datetime.fromisoformat(totals["as_of"]), *(totals[name] for name in _SUMMARY_COUNTS)]

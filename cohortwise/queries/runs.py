@@ -1,12 +1,15 @@
 """Whole runs, from transactions to scored customers."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortwise.functions.columns import timestamp
 from cohortwise.operators.features import customer_features
 from cohortwise.plans import one_shot, stages, weekly
 from cohortwise.plans.stages import Run, Totals
 from cohortwise.queries.inputs import csv_folder
-from cohortwise.sources.warehouse import read_table
+from cohortwise.sources.warehouse import read_table, recent_cuts
 from cohortwise.storage import fresh_folder, fresh_name
 
 
@@ -40,6 +43,17 @@ def cluster_and_profile(spark: SparkSession, data_dir: str, output: str | None =
     return run.profiles()
 
 
+def rescore_without_retraining(spark: SparkSession, data_dir: str, days_ago: int = 7) -> DataFrame:
+    """Train on what the warehouse held some days ago, then score today's customers from that run's saved models."""
+    run = Run(spark, fresh_folder(spark, "weekly"))
+    transactions = read_table(spark, data_dir, "bank_transactions")
+    [then] = recent_cuts(transactions, "loaded_at", 1, timedelta(days_ago))
+    weekly.extract(run, transactions.where(f"loaded_at <= {timestamp(then)}"))
+    stages.cluster(run, start_centres=read_table(spark, data_dir, "start_centres"))
+    stages.train(run, read_table(spark, data_dir, "campaign_responses").where(f"recorded_at <= {timestamp(then)}"))
+    return weekly.rescore(run, transactions)
+
+
 def csv_segment_and_score(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The one-shot run on the second ledger's CSV files. Returns the score file."""
     run = Run(spark, output or fresh_folder(spark, "one_shot"))

@@ -110,6 +110,11 @@ def calibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.calibrated_scores(customers, fit_models(customers, _PER_SEGMENT), "segment", FEATURES)
 
 
+def calibration_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether calibrated probabilities can be trusted for a budget: forecast against outcome on held-out customers."""
+    return validation.calibration(_stored_training_table(spark, data_dir), _PER_SEGMENT)
+
+
 def next_best_offer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product that each customer is likeliest to take, from a model per segment and offer."""
     responses, campaigns = read_table(spark, data_dir, "campaign_responses"), read_table(spark, data_dir, "campaigns")

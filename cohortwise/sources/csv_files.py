@@ -18,7 +18,7 @@ from cohortwise.operators.joins import join_lookup
 from cohortwise.schemas import TRANSACTION_COLUMNS, TRANSACTION_TYPES
 from cohortwise.sources.csv_archive import FILE_NAME_OF_PATH, PART_OF_PATH
 from cohortwise.sources.outputs import write_parquet
-from cohortwise.storage import materialize
+from cohortwise.storage import fresh_folder, materialize
 
 log = logging.getLogger(__name__)
 
@@ -108,9 +108,10 @@ class Delivery:
 
     def quarantine(self, folder: str, *partition: str) -> "Delivery":
         """Write ``rejected_lines`` and ``refused_files`` under a folder. The result is not parsed again."""
-        parsed = Delivery(self.files, materialize(self.lines))
+        spark = self.lines.sparkSession
+        parsed = Delivery(self.files, write_parquet(self.lines, fresh_folder(spark, "parsed_lines")))
         side_by_side(
-            self.lines.sparkSession,
+            spark,
             lambda: write_parquet(parsed.rejected(), posixpath.join(folder, "rejected_lines", *partition)),
             lambda: write_parquet(parsed.refused_files(), posixpath.join(folder, "refused_files", *partition)),
         )

@@ -85,12 +85,15 @@ def predicted(train: pd.DataFrame, test: pd.DataFrame, c: float = 1.0) -> pd.Ser
     return pd.Series(brute.predict(ten(train), train.responded.to_numpy(), ten(test), c), test.index)
 
 
+def with_base_rate(scores: pd.Series, rate: float) -> pd.Series:
+    return scores * rate / (scores * rate + (1 - scores) * (1 - rate))
+
+
 def group_scores(customers: pd.DataFrame, group: str, calibrated: bool = False) -> pd.Series:
     scores = pd.Series(np.nan, customers.index)
     for key, rows in trainable(customers, group).items():
         found = predicted(rows, customers[customers[group] == key])
-        rate = rows.responded.mean() if calibrated else 0.5
-        scores[found.index] = found * rate / (found * rate + (1 - found) * (1 - rate))
+        scores[found.index] = with_base_rate(found, rows.responded.mean()) if calibrated else found
     return scores.dropna()
 
 
@@ -454,6 +457,18 @@ def calibrated_scores(result, bank):
     assert_array_equal(result.calibrated_decile, brute.bins(result.response_probability.to_numpy()))
 
 
+@check
+def calibration_by_decile(result, bank):
+    rows = bank.folds.assign(chance=np.nan)
+    for (segment, fold), test in bank.folds.groupby(["segment", "fold"]):
+        train = bank.folds[(bank.folds.segment == segment) & (bank.folds.fold != fold)]
+        rows.loc[test.index, "chance"] = with_base_rate(predicted(train, test), train.responded.mean())
+    rows = rows.dropna().assign(error=(rows.chance - rows.responded) ** 2)
+    deciles = rows.groupby(brute.bins(rows.chance.to_numpy()))
+    expected = pd.concat([deciles.size(), deciles[["chance", "responded", "error"]].mean()], axis=1)
+    assert_allclose(result.sort_values("decile"), expected.reset_index(), atol=1e-7)
+
+
 @check
 def next_best_offer(result, bank):
     offers = bank.sql("SELECT DISTINCT offer FROM campaigns WHERE offer IS NOT NULL").offer
@@ -479,6 +494,21 @@ def weekly_retrain_and_publish(result, bank):
     assert_scored_in_own_clusters(result, bank.recent, bank)
 
 
+@check
+def rescore_without_retraining(result, bank):
+    cutoff = f"TIMESTAMP '{bank.sql('SELECT max(loaded_at) FROM bank_transactions').iat[0, 0]}' - INTERVAL 7 DAYS"
+    known = {"bank_transactions": f"loaded_at <= {cutoff}"}
+    then = by_customer(stated(bank.data_dir, "extract_recent_features", known))
+    then = then.dropna().join(bank.labels(f"recorded_at <= {cutoff}"))
+    then["cluster"], centres = bank.refined(then)
+    clusters = brute.distances(brute.z_scores(ten(bank.recent), like=ten(then)), centres).argmin(axis=1)
+    groups = trainable(then, "cluster")
+    result = aligned(result, bank.recent.index[np.isin(clusters, list(groups))])
+    for cluster, rows in groups.items():
+        expected = predicted(rows, bank.recent[clusters == cluster])
+        assert_allclose(result.propensity_score[result.cluster == cluster], expected, atol=1e-7)
+
+
 @check
 def csv_segment_and_score(result, bank):
     assert_scored_in_own_clusters(result, bank.per_customer("features_from_csv").dropna(), bank)
