@@ -3,6 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -104,7 +105,7 @@ def _values_at(
         narrower = []
         for index, low, high, size in _split(table, stretches, _pivots(table, stretches, positions)):
             measure = stretches[index].measure
-            part = _Stretch(measure, f"({measure}) BETWEEN {double(low)} AND {double(high)}", starts[index], size)
+            part = _Stretch(measure, _between(measure, low, high), starts[index], size)
             starts[index] += size
             wanted = [position for position in positions if part.holds(position)]
             if low == high:
@@ -115,8 +116,8 @@ def _values_at(
     return found
 
 
-def _pivots(table: DataFrame, stretches: Sequence[_Stretch], positions: Sequence[int]) -> dict[_Stretch, set]:
-    """For each stretch that is too long to list, values just below and just above its wanted positions.
+def _pivots(table: DataFrame, stretches: Sequence[_Stretch], positions: Sequence[int]) -> dict[_Stretch, list]:
+    """For each stretch that is too long to list, a value just below and one just above each wanted position.
 
     Very long stretches are sketched from a sample, which bounds what the task that merges the sketches reads.
     """
@@ -134,26 +135,39 @@ def _pivots(table: DataFrame, stretches: Sequence[_Stretch], positions: Sequence
         )
         sketch = f"percentile_approx(double({stretch.measure}), {levels}, {SKETCH_ACCURACY})"
         sketches.append(f"{sketch} FILTER (WHERE {stretch.condition})")
-    return dict(zip(stretches, map(set, table.sample(rate, seed=0).selectExpr(*sketches).first())))
+    return dict(zip(stretches, table.sample(rate, seed=0).selectExpr(*sketches).first()))
 
 
-def _split(table: DataFrame, stretches: Sequence[_Stretch], pivots: Mapping[_Stretch, set]) -> list[tuple]:
+def _split(table: DataFrame, stretches: Sequence[_Stretch], pivots: Mapping[_Stretch, list]) -> list[tuple]:
     """Stretch number, lowest value, highest value and size of each part, in that order.
 
-    Each pivot is a part of its own, so a heavily tied value is settled at once. A stretch without pivots
-    is split into its distinct values.
+    Each pivot is a part of its own, so a heavily tied value is settled at once. So is each distinct value
+    wherever there are known to be few.
     """
     parts = []
     for index, stretch in enumerate(stretches):
-        part = value = f"double({stretch.measure})"
-        if stretch in pivots:
-            part = total(f"signum({value} - {double(pivot)})" for pivot in sorted(pivots[stretch]))
-        parts.append(f"{index}, {stretch.condition}, {part}, {value}")
+        value, around = f"double({stretch.measure})", pivots.get(stretch, [])
+        gap = total(f"signum({value} - {double(pivot)})" for pivot in sorted(set(around)))
+        parts.append(f"{index}, {stretch.condition}, {value}, double({gap}), {_is_listed(stretch, around)}")
     counted = (
         table.where(" OR ".join(stretch.condition for stretch in stretches))
-        .selectExpr(f"stack({len(parts)}, {', '.join(parts)}) AS (stretch, inside, part, value)")
+        .selectExpr(f"stack({len(parts)}, {', '.join(parts)}) AS (stretch, inside, value, gap, is_listed)")
         .where("inside")
-        .groupBy("stretch", "part")
+        .groupBy("stretch", "gap", F.expr("if(is_listed, value, NULL)"))
         .agg(*named(low="min(value)", high="max(value)", size="count(*)"))
     )
-    return sorted(map(tuple, counted.drop("part").collect()))
+    return sorted(map(tuple, counted.select("stretch", "low", "high", "size").collect()))
+
+
+def _is_listed(stretch: _Stretch, pivots: list[float]) -> str:
+    """SQL for the values to count one by one: all of a short stretch, or those between two close pivots."""
+    if not pivots:
+        return "true"
+    # Two pivots lie at most twice their margin plus twice the sketch's error apart.
+    if stretch.size * 6 / SKETCH_ACCURACY > MAX_LISTED_VALUES:
+        return "false"
+    return " OR ".join(_between(stretch.measure, low, high) for low, high in batched(pivots, 2))
+
+
+def _between(measure: str, low: float, high: float) -> str:
+    return f"({measure}) BETWEEN {double(low)} AND {double(high)}"
