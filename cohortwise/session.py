@@ -11,7 +11,7 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Recording a Python call site for every column expression triples the time it takes to build a plan.
+    # Recording a Python call site for every column expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A run has several hundred distinct stages, and iterative fits repeat theirs.
     "spark.sql.codegen.cache.maxEntries": "5000",
