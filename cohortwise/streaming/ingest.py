@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from cohortwise.schemas import TRANSACTION_TYPES
 from cohortwise.sources.csv_files import Delivery, read_lines
 from cohortwise.sources.outputs import write_parquet
+from cohortwise.storage import list_matching
 from cohortwise.streaming.batches import for_each_batch
 
 _SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in {"file_name": "STRING", **TRANSACTION_TYPES}.items())
@@ -26,5 +27,6 @@ def ingest_csv(spark: SparkSession, inbox: str, folder: str) -> DataStreamWriter
 
 
 def ingested_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed rows loaded so far, with their ``file_name``."""
-    return spark.read.schema(_SCHEMA).parquet(f"{folder}/transactions").drop("batch")
+    """The typed rows loaded so far, with their ``file_name``; none before the first file has landed."""
+    existing = list_matching(spark, f"{folder}/transactions")
+    return spark.read.schema(_SCHEMA).parquet(*existing).drop("batch")

@@ -86,6 +86,10 @@ def test_csv_ingest(spark, odd_bank, table, run_with_crash, tmp_path):
     assert spark.read.parquet(f"{folder}/rejected_lines").count() == n_rejected
 
 
+def test_the_ingested_table_is_empty_before_the_first_file(spark, tmp_path):
+    assert ingest.ingested_transactions(spark, str(tmp_path)).select("file_name", "amount").count() == 0
+
+
 def test_a_centre_follows_its_active_customers_as_its_old_weight_fades(spark, run_with_crash, tmp_path):
     typical = np.array([[0, 1, 10, 10, 0, 0, 1, balance, 30, 5] for balance in (100, 900)], dtype=float)
     scaler = Scaler(FEATURES, np.zeros(10), np.ones(10), 4)
