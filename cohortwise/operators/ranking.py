@@ -69,6 +69,11 @@ def approximate_quantile_bins(table: DataFrame, bins: int, **measures: str) -> D
     return _with_bins(table, measures, dict(zip(measures, edges)))
 
 
+def value_at(table: DataFrame, measure: str, position: int) -> float:
+    """The exact value that a finite measure of a stored table has at a sorted position, counted from 0."""
+    return _values_at(table, table.count(), [measure], [position])[measure, position]
+
+
 def _with_bins(table: DataFrame, measures: Mapping[str, str], edges: Mapping[str, list[float]]) -> DataFrame:
     bins = {
         name: "1 + " + total(f"int(({sql}) > {double(edge)})" for edge in edges[name])

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +43,26 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def store(table: DataFrame, folder: str | None = None) -> DataFrame:
+    """Like ``materialize``, as a new Parquet table under ``folder``: smaller, and later passes read it by column."""
+    spark = table.sparkSession
+    location = f"{folder or shared_folder(spark)}/{fresh_name('table')}"
+    table.write.parquet(location)
+    return spark.read.schema(table.schema).parquet(location)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``store`` for the steps of one job. It writes to a new folder of its own, which is removed on leaving."""
+    folder = fresh_folder(spark, "scratch")
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+    try:
+        yield lambda table: store(table, folder)
+    finally:
+        file_system.delete(path, True)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The location as an absolute path with its scheme."""
     file_system, path = _resolve(spark, location)
