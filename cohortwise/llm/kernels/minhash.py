@@ -165,7 +165,8 @@ def _confirm(rows: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
         pairs, own = slice(*partner_bounds[row : row + 2]), shingles[bounds[row] : bounds[row + 1]]
         others = partners[pairs]
         is_held[own] = True
-        shared = reduce_lists(np.add, is_held[shingles[ranges(bounds[others], sizes[others])]], bounds_of(sizes[others]))
+        theirs = shingles[ranges(bounds[others], sizes[others])]
+        shared = reduce_lists(np.add, is_held[theirs], bounds_of(sizes[others]))
         is_held[own] = False
         is_link[pairs] = similarity.is_reached(shared, len(own) + sizes[others] - shared)
     roots = np.arange(len(components))

@@ -178,7 +178,8 @@ def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
         transform(sums, (sum, place) -> sum ^ coalesce(get(sums, place - shiftleft(1, step)), 0L)))"""
     without_each = f"transform({running}, (sum, place) -> sum ^ xxhash64(rest[place], place))"
 
-    shortened = lines.select("line_id", *named(rest="transform(words, word -> xxhash64(word))", gaps="array_repeat(0, 0)"))
+    whole = named(rest="transform(words, word -> xxhash64(word))", gaps="CAST(array() AS ARRAY<INT>)")
+    shortened = lines.select("line_id", *whole)
     found = [shortened.select("line_id", *named(variant=hashed(0)), "gaps")]
     for _ in range(max_edits):
         found.append(

@@ -16,7 +16,8 @@ def benchmark(spark, rows):
 @pytest.mark.parametrize("block_items", [10_000, 40])
 def test_every_verbatim_item_is_found_and_nothing_else(spark, monkeypatch, block_items):
     monkeypatch.setattr(decontamination, "BLOCK_ITEMS", block_items)
-    texts = [f"{prose(n, n)} {item.upper().replace(' ', ',\n')}! {prose(-n - 200, n % 3)}" for n, item in enumerate(ITEMS)]
+    shouted = (item.upper().replace(" ", ",\n") for item in ITEMS)
+    texts = [f"{prose(n, n)} {item}! {prose(-n - 200, n % 3)}" for n, item in enumerate(shouted)]
     clean = [prose(1_000 + seed, 500) for seed in range(50)] + [" ".join(reversed(ITEMS[40].split()))]
     found = find_benchmark_items(documents(spark, enumerate(texts + clean)), benchmark(spark, enumerate(ITEMS)))
     expected = [(n, n, 1.0, n, n + len(item.split())) for n, item in enumerate(ITEMS)]

@@ -26,7 +26,8 @@ def test_held_out_texts_and_unseen_words_are_identified(spark, labelled, model_c
 
 def test_a_known_word_outranks_its_spelling_and_ties_go_to_the_larger_language(spark):
     rows = [(1, "zzzzza zzzzzb zzzzzc tie " * 2, "buzz"), (2, "zzzz one two tie", "plain")]
-    found = predictions(documents(spark, enumerate(["zzzz", "zzzzzzzzzzza", "tie"])), learn_languages(documents(spark, rows)))
+    model = learn_languages(documents(spark, rows))
+    found = predictions(documents(spark, enumerate(["zzzz", "zzzzzzzzzzza", "tie"])), model)
     assert [found[number].lang_pred for number in range(3)] == ["plain", "buzz", "buzz"]
     assert found[2].score == 0.5
 

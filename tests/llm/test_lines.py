@@ -29,7 +29,8 @@ def brute_force(rows: list[tuple], max_edits: int, min_words: int) -> list[tuple
             if words and any(matches(words, earlier) for earlier in seen):
                 removed.append(number)
             seen.append(words)
-        result.append((doc_id, "\n".join(line for n, line in enumerate(lines) if n not in removed), len(lines), removed))
+        staying = [line for number, line in enumerate(lines) if number not in removed]
+        result.append((doc_id, "\n".join(staying), len(lines), removed))
     return result
 
 

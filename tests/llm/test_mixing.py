@@ -1,6 +1,6 @@
 import math
 from collections import Counter
-from itertools import accumulate, count, pairwise
+from itertools import accumulate, count, pairwise, product
 
 import pytest
 
@@ -21,7 +21,7 @@ def test_quantiles_equal_those_of_the_summed_distribution(spark):
         terms = (math.exp(k * math.log(rate) - rate - math.lgamma(k + 1)) for k in count()) if rate else [1]
         return next(k for k, mass in enumerate(accumulate(terms)) if mass > level)
 
-    cases = [(rate, level) for rate in (0.0, 1e-6, 0.3, 1.0, 7.5, 90.0, 5e3) for level in (1e-9, 0.2, 0.5, 0.9, 0.99999)]
+    cases = list(product([0.0, 1e-6, 0.3, 1.0, 7.5, 90.0, 5e3], [1e-9, 0.2, 0.5, 0.9, 0.99999]))
     found = small_table(spark, cases, "rate DOUBLE, level DOUBLE").select(poisson_quantile("rate", "level")).collect()
     assert [row[0] for row in found] == [quantile(*case) for case in cases]
 

@@ -14,7 +14,9 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-@pytest.mark.parametrize("name, end_id, id_type", [("word_bpe_49k.json", 2, "<u2"), ("byte_bpe_50k.json", 70_000, "<u4")])
+@pytest.mark.parametrize(
+    "name, end_id, id_type", [("word_bpe_49k.json", 2, "<u2"), ("byte_bpe_50k.json", 70_000, "<u4")]
+)
 def test_odd_rows_come_back_exactly(spark, tmp_path, many_tasks, name, end_id, id_type):
     folder = tmp_path / "token store"
     write_token_store(odd_documents(spark), str(folder), tokenizer_file(name), end_id)
@@ -42,7 +44,8 @@ def test_foreign_keys_and_stray_files_are_ignored(spark, tmp_path):
     store = write_token_store(docs, str(tmp_path), tokenizer_file(), 2)
     (tmp_path / "shards" / "000000-of-a-lost-task.bin").write_bytes(b"\x01\x00")
     asked = small_table(spark, [(number, copy) for number in range(1_000) for copy in (0, 1)], "doc_id INT, copy INT")
-    assert same_rows(read_token_store(asked, store).select("doc_id", "copy").collect(), [(2 * n, 0) for n in range(500)])
+    found = read_token_store(asked, store).select("doc_id", "copy")
+    assert same_rows(found.collect(), [(2 * n, 0) for n in range(500)])
     assert [store.get(number) is None for number in range(200)] == [False, True] * 100
     with pytest.raises(FileExistsError):
         write_token_store(docs, str(tmp_path), tokenizer_file(), 2)
