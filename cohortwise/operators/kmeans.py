@@ -5,20 +5,23 @@ sweep, advance in the same passes over the customers.
 """
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from cohortwise.functions.columns import array, double, named, squared_distance
+from cohortwise.functions.columns import array, named
 from cohortwise.functions.frames import require_columns
-from cohortwise.functions.vectors import to_lists, to_matrix
-from cohortwise.operators.lloyd import SETTLED_SHARE, Partition, SeedingSample, cached_points, lloyd, memberships
+from cohortwise.functions.vectors import squared_norms, to_lists, to_matrix
+from cohortwise.operators.lloyd import Partition, cached_points, lloyd, nearest
 from cohortwise.operators.passes import Blocks
 from cohortwise.operators.scaling import Scaler
+from cohortwise.operators.seeding import find_cells
 from cohortwise.schemas import CUSTOMER_ID
 
 log = logging.getLogger(__name__)
@@ -28,13 +31,12 @@ N_CLUSTERS = 4
 N_STARTS = 10
 MAX_MOVES = 300
 SEED = 42
-
-MAX_GIVEN_CENTRES = 1_000
+SETTLED_SHARE = 0.002
 
 # Points closer than this count as one when deciding whether another cluster can be formed.
 _SAME_POINT = 1e-5
 
-_NEAREST = "int(array_position(distances_, array_min(distances_)) - 1) AS cluster"
+_PLACEMENT = "cluster INT, distance DOUBLE, next_cluster INT, next_distance DOUBLE"
 
 
 @dataclass(frozen=True)
@@ -48,36 +50,29 @@ class Centres:
     def given(cls, scaler: Scaler, table: DataFrame, order: str = "centre_id") -> "Centres":
         """Centres from a table in the features' own units, numbered from 0 in the order of a column."""
         require_columns(table, [order, *scaler.features])
-        rows = table.selectExpr(order, array(scaler.z_scores())).limit(MAX_GIVEN_CENTRES + 1).collect()
-        if not 1 <= len(rows) <= MAX_GIVEN_CENTRES:
-            raise ValueError(f"Between 1 and {MAX_GIVEN_CENTRES} centres must be given.")
+        rows = table.selectExpr(order, array(scaler.z_scores())).collect()
+        if not rows:
+            raise ValueError("At least one centre must be given.")
         return cls(scaler, np.array([point for _, point in sorted(rows)]))
 
-    def distances(self) -> str:
-        """SQL for the array of a customer's distances to all centres."""
-        z_scores = self.scaler.z_scores()
-        distances = array(f"sqrt({squared_distance(z_scores, map(double, centre))})" for centre in self.points)
-        return f"CAST({distances} AS ARRAY<DOUBLE>)"
-
     def assign(self, customers: DataFrame) -> DataFrame:
         """Add the ``cluster`` of the nearest centre; ties go to the lowest."""
-        return self._with_cluster(customers).drop("distances_")
+        return customers.withColumn("cluster", self.placement()["cluster"])
 
     def nearest_two(self, customers: DataFrame) -> DataFrame:
         """Each customer's nearest and next-nearest cluster, with the distances to their centres."""
-        others = "transform(distances_, (distance, index) -> if(index = cluster, NULL, distance))"
-        return (
-            self._with_cluster(customers)
-            .selectExpr(CUSTOMER_ID, "cluster", "distances_[cluster] AS distance", f"{others} AS others")
-            .selectExpr(
-                "* EXCEPT (others)",
-                "int(array_position(others, array_min(others)) - 1) AS next_cluster",
-                "array_min(others) AS next_distance",
-            )
-        )
+        return customers.select(CUSTOMER_ID, self.placement().alias("placed")).select(CUSTOMER_ID, "placed.*")
+
+    def placement(self, measure_to: np.ndarray | None = None) -> Column:
+        """The fields of ``nearest_two`` as a struct, which is null without centres or with a missing feature.
+
+        ``measure_to`` gives a point per cluster to take the distances to, in place of its centre.
+        """
+
+        def place(points: pa.Array) -> pa.Array:
+            return _place(self.points, self.points if measure_to is None else measure_to, to_matrix(points))
 
-    def _with_cluster(self, customers: DataFrame) -> DataFrame:
-        return customers.selectExpr("*", f"{self.distances()} AS distances_").selectExpr("*", _NEAREST)
+        return F.arrow_udf(place, _PLACEMENT)(F.expr(array(self.scaler.z_scores())))
 
 
 @dataclass(frozen=True)
@@ -94,12 +89,8 @@ class KMeansModel:
 
     def members(self, customers: DataFrame) -> DataFrame:
         """Each customer's ``cluster`` and their ``distance`` to its mean."""
-        to_means = Centres(self.scaler, self.partition.means).distances()
-        return (
-            customers.selectExpr(CUSTOMER_ID, f"{self.centres.distances()} AS distances_", f"{to_means} AS to_means")
-            .selectExpr(CUSTOMER_ID, _NEAREST, "to_means")
-            .selectExpr(CUSTOMER_ID, "cluster", "to_means[cluster] AS distance")
-        )
+        placed = customers.select(CUSTOMER_ID, self.centres.placement(self.partition.means).alias("placed"))
+        return placed.select(CUSTOMER_ID, "placed.cluster", "placed.distance")
 
 
 def fit_kmeans(
@@ -109,12 +100,16 @@ def fit_kmeans(
     n_starts: int = N_STARTS,
     max_moves: int = MAX_MOVES,
     seed: int = SEED,
+    settled_share: float = SETTLED_SHARE,
 ) -> KMeansModel:
     """The start with the lowest inertia over all customers, its clusters numbered by their lowest customer id.
 
+    Every start is seeded from all customers and run on all of them. It ends after ``max_moves`` moves, or once no
+    more than ``settled_share`` of the customers change cluster in one; with 0 it runs until nobody does.
+
     No cluster is empty. There are fewer than ``n_clusters`` only if there are fewer distinct customers.
     """
-    return fit_kmeans_sweep(customers, scaler, [n_clusters], n_starts, max_moves, seed)[n_clusters]
+    return fit_kmeans_sweep(customers, scaler, [n_clusters], n_starts, max_moves, seed, settled_share)[n_clusters]
 
 
 def fit_kmeans_sweep(
@@ -124,21 +119,20 @@ def fit_kmeans_sweep(
     n_starts: int = N_STARTS,
     max_moves: int = MAX_MOVES,
     seed: int = SEED,
+    settled_share: float = SETTLED_SHARE,
 ) -> dict[int, KMeansModel]:
     """``fit_kmeans`` for several numbers of clusters, in the passes that the slowest start needs."""
     if min(cluster_counts) < 1 or n_starts < 1:
         raise ValueError("The numbers of clusters and of starts must be positive.")
     if not scaler.n_customers:
-        return {k: _unmoved(Centres(scaler, np.empty((0, len(scaler.features))))) for k in cluster_counts}
-    sample = SeedingSample.draw(customers, scaler, max(cluster_counts), seed)
-    starts = [(k, centres) for k in cluster_counts for centres in sample.starts(k, n_starts, max_moves, seed)]
+        return {k: KMeansModel(scaler, Partition.empty(np.empty(scaler.shape))) for k in cluster_counts}
+    fit = partial(lloyd, max_moves=max_moves, settled_share=settled_share)
     with cached_points(customers, scaler) as blocks:
-        reached = blocks.run([lloyd(centres, max_moves, SETTLED_SHARE) for _, centres in starts])
-        best = []
-        for k in cluster_counts:
-            rivals = [partition for (wanted, _), partition in zip(starts, reached) if wanted == k]
-            winner = min(rivals, key=lambda partition: partition.inertia)
-            best.append(_fill_up(winner, k, customers, scaler, blocks, max_moves))
+        [cells] = find_cells(blocks, scaler.shape, max(cluster_counts), seed)
+        starts = product(cluster_counts, range(n_starts))
+        reached = blocks.run([fit(cells.start(k, max_moves, np.random.default_rng([seed, k, n]))) for k, n in starts])
+        winners = (min(rivals, key=lambda partition: partition.inertia) for rivals in batched(reached, n_starts))
+        best = [_fill_up(winner, k, customers, scaler, blocks, fit) for k, winner in zip(cluster_counts, winners)]
     for k, partition in zip(cluster_counts, best):
         log.info("K-Means with k=%d: inertia %.6g after %d moves", k, partition.inertia, partition.moves)
     numbered = _number_by_lowest_customer(scaler.points(customers), best)
@@ -148,7 +142,7 @@ def fit_kmeans_sweep(
 def refine_centres(customers: DataFrame, start: Centres, max_moves: int = MAX_MOVES) -> KMeansModel:
     """Move the given centres until no customer changes cluster. Nothing is random, and nothing is renumbered."""
     if not start.scaler.n_customers:
-        return _unmoved(start)
+        return KMeansModel(start.scaler, Partition.empty(start.points))
     with cached_points(customers, start.scaler) as blocks:
         [partition] = blocks.run([lloyd(start.points, max_moves)])
     log.info("K-Means from given centres: inertia %.6g after %d moves", partition.inertia, partition.moves)
@@ -162,20 +156,16 @@ def label_points(points: DataFrame, centre_sets: Sequence[np.ndarray]) -> DataFr
     return labelled.selectExpr("* EXCEPT (clusters)", "posexplode(clusters) AS (scheme, cluster)")
 
 
-def _unmoved(start: Centres) -> KMeansModel:
-    return KMeansModel(start.scaler, Partition(start.points, start.points, np.zeros(len(start.points)), 0.0, 0))
-
-
 def _fill_up(
-    partition: Partition, k: int, customers: DataFrame, scaler: Scaler, blocks: Blocks, max_moves: int
+    partition: Partition, k: int, customers: DataFrame, scaler: Scaler, blocks: Blocks, fit: Callable
 ) -> Partition:
     """Replace each empty or missing cluster with one that starts at the customer farthest from all the others."""
     while len((partition := partition.take(np.flatnonzero(partition.sizes))).sizes) < k:
-        gap = f"array_min({Centres(scaler, partition.means).distances()})"
-        distance, point = customers.selectExpr(f"max(struct({gap}, {array(scaler.z_scores())}))").first()[0]
+        gaps = customers.withColumn("gap_", Centres(scaler, partition.means).placement()["distance"])
+        distance, point = gaps.selectExpr(f"max(struct(gap_, {array(scaler.z_scores())}))").first()[0]
         if distance < _SAME_POINT:
             break
-        [partition] = blocks.run([lloyd(np.vstack([partition.means, point]), max_moves, SETTLED_SHARE)])
+        [partition] = blocks.run([fit(np.vstack([partition.means, point]))])
     return partition
 
 
@@ -192,5 +182,17 @@ def _number_by_lowest_customer(points: DataFrame, partitions: Sequence[Partition
 def _label(centre_sets: list[np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         points = to_matrix(batch["point"]).T
-        clusters = np.array([memberships(centres, points).argmax(axis=0) for centres in centre_sets], np.int32)
+        clusters = np.array([nearest(centres, points) for centres in centre_sets], np.int32)
         yield batch.append_column("clusters", to_lists(clusters.T.ravel(), np.full(len(batch), len(centre_sets))))
+
+
+def _place(centres: np.ndarray, measure_to: np.ndarray, points: np.ndarray) -> pa.Array:
+    fields, clusters = [], None
+    for rank in range(2):
+        if rank < len(centres):
+            clusters = nearest(centres, points.T, other_than=clusters)
+            fields += [clusters, np.sqrt(squared_norms(points - measure_to[clusters]))]
+        else:
+            fields += [pa.nulls(len(points), pa.int32()), pa.nulls(len(points), pa.float64())]
+    names = ["cluster", "distance", "next_cluster", "next_distance"]
+    return pa.StructArray.from_arrays(fields, names, mask=pa.array(~np.isfinite(points).all(axis=1)))

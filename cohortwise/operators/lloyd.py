@@ -1,6 +1,6 @@
-"""Lloyd's K-Means iteration as a fit over shared passes, and the choice of its starting centres.
+"""Lloyd's K-Means iteration as a fit over shared passes.
 
-Blocks hold one column per customer: the z-scores, then a draw in [0, 1) from which resamples take weights.
+Blocks hold one column per customer: the z-scores, then a draw in [0, 1) from which all random choices follow.
 """
 
 import itertools
@@ -12,17 +12,15 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
-from cohortwise.functions.columns import array, double, total, uniform
-from cohortwise.functions.vectors import squared_norms, to_matrix, to_vector
-from cohortwise.operators.passes import Blocks, Fit, run_on_block
+from cohortwise.functions.columns import array, uniform
+from cohortwise.functions.vectors import squared_norms
+from cohortwise.operators.passes import Blocks, Fit
 from cohortwise.operators.scaling import Scaler
 
 Weigh = Callable[[np.ndarray], np.ndarray]
 
-SEEDING_SAMPLE = 2_048
-
-# A random start has settled once no more than this share of the customers changes cluster in a move.
-SETTLED_SHARE = 0.002
+# Points meet the centres in tiles of at most this many pairs, so a task's memory does not grow with k.
+_PAIRS_PER_TILE = 1 << 17
 
 # Centres whose squared distances to a point differ by less than this are tied.
 _TIE = 1e-12
@@ -42,6 +40,11 @@ class Partition:
     inertia: float
     moves: int
 
+    @classmethod
+    def empty(cls, centres: np.ndarray) -> "Partition":
+        """Centres without any customer."""
+        return cls(centres, centres, np.zeros(len(centres)), 0.0, 0)
+
     @property
     def inertia_at_centres(self) -> float:
         """The sum of squared distances to the centres."""
@@ -55,19 +58,24 @@ class Partition:
 
 def cached_points(customers: DataFrame, scaler: Scaler) -> AbstractContextManager[Blocks]:
     """The customers packed for ``lloyd``."""
-    return Blocks.pack(customers, _block_column(scaler)).cached()
+    return Blocks.pack(customers, array([*scaler.z_scores(), uniform("customer_id", "'resample'")])).cached()
 
 
-def memberships(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """True where a centre, by row, is the nearest to a point, by column. Ties go to the lowest cluster."""
-    closeness = centres @ points
-    closeness -= squared_norms(centres)[:, None] / 2
-    member = closeness >= closeness.max(axis=0) - _TIE
-    free = ~member[0]
-    for row in member[1:]:
-        row &= free
-        free ^= row
-    return member
+def redrawn(block: np.ndarray, seed: Sequence[int]) -> np.ndarray:
+    """A new number in [0, 1) for each customer: their own draw, rehashed for this seed."""
+    multiplier = np.random.default_rng(seed).integers(1 << 63, dtype=np.uint64) * 2 + 1
+    return ((block[-1] * 2.0**53).astype(np.uint64) * multiplier >> 11) / 2.0**53
+
+
+def nearest(centres: np.ndarray, points: np.ndarray, other_than: np.ndarray | None = None) -> np.ndarray:
+    """For each point, by column, its nearest centre, perhaps leaving one out. Ties go to the lowest cluster."""
+    clusters = np.empty(points.shape[1], np.int32)
+    for tile in _tiles(centres, points):
+        closeness = points[:, tile].T @ centres.T - squared_norms(centres) / 2
+        if other_than is not None:
+            closeness[np.arange(len(closeness)), other_than[tile]] = -np.inf
+        clusters[tile] = (closeness >= closeness.max(axis=1, keepdims=True) - _TIE).argmax(axis=1)
+    return clusters
 
 
 def lloyd(
@@ -84,67 +92,33 @@ def lloyd(
         previous, centres = centres, means
 
 
-@dataclass(frozen=True)
-class SeedingSample:
-    """A small weighted stand-in for all customers, used only to choose where Lloyd's iteration starts.
+def _tiles(centres: np.ndarray, points: np.ndarray) -> Iterator[slice]:
+    step = max(_PAIRS_PER_TILE // len(centres), 256)
+    return (slice(start, start + step) for start in range(0, points.shape[1], step))
 
-    The chance of being drawn rises with the distance from the mean, so far outliers are always in it
-    (Bachem, Lucic and Krause, 2018).
-    """
-
-    block: np.ndarray
-    weights: np.ndarray
 
-    @classmethod
-    def draw(cls, customers: DataFrame, scaler: Scaler, max_clusters: int, seed: int) -> "SeedingSample":
-        """Draw about ``SEEDING_SAMPLE`` customers, or 32 per cluster, whatever their order or partitioning."""
-        rate = max(SEEDING_SAMPLE, 32 * max_clusters) / scaler.n_customers
-        remoteness = f"{total(f'pow({z}, 2)' for z in scaler.z_scores())} / {len(scaler.features)}"
-        rows = (
-            customers.selectExpr(
-                f"{_block_column(scaler)} AS values",
-                f"least({double(rate)} * (1 + {remoteness}) / 2, 1D) AS chance",
-                f"{uniform('customer_id', str(seed))} AS draw",
-            )
-            .where("draw < chance")
-            .toArrow()
-            .sort_by("draw")
-        )
-        return cls(np.ascontiguousarray(to_matrix(rows["values"]).T), 1 / to_vector(rows["chance"]))
-
-    def starts(self, k: int, n_starts: int, max_moves: int, seed: int, weigh: Weigh | None = None) -> list[np.ndarray]:
-        """The distinct centres that k-means++ starts reach on the sample, the most promising first."""
-        weights = self.weights * weigh(self.block) if weigh else self.weights
-        weights = weights if weights.any() else self.weights
-        reached = {}
-        for start in range(n_starts):
-            seeds = itertools.islice(self._spread_out(weights, np.random.default_rng([seed, k, start])), k)
-            partition = run_on_block(lloyd(np.array(list(seeds)), max_moves, weigh=lambda _: weights), self.block)
-            reached[frozenset(map(tuple, partition.means.round(9)))] = partition
-        return [partition.means for partition in sorted(reached.values(), key=lambda found: found.inertia)]
-
-    def _spread_out(self, weights: np.ndarray, random: np.random.Generator) -> Iterator[np.ndarray]:
-        """Greedy k-means++ (Arthur and Vassilvitskii, 2007): of three weighted draws, take the one that helps most."""
-        points = self.block[:-1].T
-        squared, appeal, n_draws = np.full(len(points), np.inf), weights, 1
-        while appeal.any():
-            draws = random.choice(len(points), n_draws, p=appeal / appeal.sum())
-            outcomes = np.array([np.minimum(squared, squared_norms(points - points[draw])) for draw in draws])
-            best = (outcomes @ weights).argmin()
-            yield points[draws[best]]
-            squared, appeal, n_draws = outcomes[best], outcomes[best] * weights, 3
-
-
-def _block_column(scaler: Scaler) -> str:
-    return array([*scaler.z_scores(), uniform("customer_id", "'resample'")])
+def _memberships(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """``nearest`` as a mask with a row per centre, which turns the clusters' sums into one matrix product."""
+    closeness = centres @ points
+    closeness -= squared_norms(centres)[:, None] / 2
+    member = closeness >= closeness.max(axis=0) - _TIE
+    free = ~member[0]
+    for row in member[1:]:
+        row &= free
+        free ^= row
+    return member
 
 
 def _tally(centres: np.ndarray, previous: np.ndarray | None, weigh: Weigh | None, block: np.ndarray) -> np.ndarray:
     """Each cluster's size and coordinate sums, the sum of squares, and how many points changed cluster."""
-    points = block[:-1]
-    weights = weigh(block) if weigh else np.ones(block.shape[1])
-    member = memberships(centres, points)
-    stayed = np.zeros(len(weights), bool) if previous is None else (member & memberships(previous, points)).any(axis=0)
+    return sum(_tally_tile(centres, previous, weigh, block[:, tile]) for tile in _tiles(centres, block))
+
+
+def _tally_tile(centres: np.ndarray, previous: np.ndarray | None, weigh: Weigh | None, tile: np.ndarray) -> np.ndarray:
+    points = tile[:-1]
+    weights = weigh(tile) if weigh else np.ones(tile.shape[1])
+    member = _memberships(centres, points)
+    changed = weights.sum() if previous is None else weights @ ~(member & _memberships(previous, points)).any(axis=0)
     shares = member * weights
     squares = np.einsum("ij,ij->j", points, points) @ weights
-    return np.concatenate([shares.sum(axis=1), (shares @ points.T).ravel(), [squares, weights @ ~stayed]])
+    return np.concatenate([shares.sum(axis=1), (shares @ points.T).ravel(), [squares, changed]])

@@ -64,8 +64,9 @@ class Blocks:
             sums = merged.groupBy("tally", "source").applyInArrow(_merge_sums, _SUMS)
             n_sources = -(-n_sources // FAN_IN)
         totals = [0.0] * len(tallies)
-        for tally, _, values in sorted(sums.collect()):
-            totals[tally] = totals[tally] + np.array(values)
+        parts = sums.toArrow().sort_by("source")
+        for tally, values in zip(parts["tally"].to_pylist(), to_vector(parts["sums"])):
+            totals[tally] = totals[tally] + values
         return totals
 
     def run(self, fits: Sequence[Fit[Result]], groups: Sequence[int] | None = None) -> list[Result]:

@@ -43,6 +43,11 @@ class Scaler:
         means = np.where(deviations == 0, examples, means)
         return cls(features, means, usable_scales(means, deviations), n_customers)
 
+    @property
+    def shape(self) -> tuple[int, int]:
+        """The numbers of customers and of features."""
+        return self.n_customers, len(self.features)
+
     def z_scores(self) -> list[str]:
         """SQL for each feature's z-score."""
         return [

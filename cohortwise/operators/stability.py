@@ -1,14 +1,17 @@
 """How reliably each cluster comes back when the customers are resampled (Hennig, 2007)."""
 
 from functools import partial
+from itertools import batched
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from cohortwise.functions.columns import named
-from cohortwise.functions.frames import small_table
-from cohortwise.operators.kmeans import MAX_MOVES, N_STARTS, SEED, KMeansModel
-from cohortwise.operators.lloyd import SETTLED_SHARE, SeedingSample, Weigh, cached_points, lloyd, memberships
+from cohortwise.functions.frames import small_table, spread
+from cohortwise.operators.kmeans import MAX_MOVES, N_STARTS, SEED, SETTLED_SHARE, KMeansModel
+from cohortwise.operators.lloyd import Weigh, cached_points, lloyd, nearest, redrawn
+from cohortwise.operators.seeding import find_cells
+from cohortwise.schemas import CUSTOMER_ID
 
 # Jaccard similarities from which a cluster counts as recovered, and up to which it counts as dissolved.
 RECOVERED = 0.75
@@ -17,28 +20,41 @@ DISSOLVED = 0.5
 _POISSON_CDF = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 16)]))
 
 
-def cluster_stability(customers: DataFrame, model: KMeansModel, n_resamples: int = 20, seed: int = SEED) -> DataFrame:
+def cluster_stability(
+    customers: DataFrame,
+    model: KMeansModel,
+    n_resamples: int = 20,
+    seed: int = SEED,
+    n_starts: int = N_STARTS,
+    settled_share: float = SETTLED_SHARE,
+) -> DataFrame:
     """For each cluster of the model, its Jaccard similarity to the closest cluster of every bootstrap resample.
 
+    Each resample is clustered like the original, as the best of ``n_starts`` starts on all its customers. One
+    that holds no member of a cluster says nothing about it, so ``n_resamples`` counts only the others.
+
     A resample is a Poisson weight per customer that tasks derive from the customer's id. So no resample is
     ever stored, and all of them are reclustered in the same passes.
     """
-    similarities = _similarities(customers, model, n_resamples, seed) if model.scaler.n_customers else []
+    similarities = np.empty((0, len(model.partition.sizes)))
+    if model.scaler.n_customers:
+        similarities = _similarities(customers, model, n_resamples, seed, n_starts, settled_share)
     rows = [
-        (cluster, int(size), float(similarity[cluster]))
-        for similarity in similarities
-        for cluster, size in enumerate(model.partition.sizes)
+        (cluster, int(size), found[~np.isnan(found)].tolist())
+        for cluster, (size, found) in enumerate(zip(model.partition.sizes, similarities.T))
     ]
-    verdict = (
-        f"CASE WHEN avg(jaccard) >= {RECOVERED} THEN 'stable' "
-        f"WHEN avg(jaccard) > {DISSOLVED} THEN 'doubtful' ELSE 'unstable' END"
-    )
+    verdict = f"""CASE
+        WHEN count(jaccard) = 0 THEN 'not drawn'
+        WHEN avg(jaccard) >= {RECOVERED} THEN 'stable'
+        WHEN avg(jaccard) > {DISSOLVED} THEN 'doubtful'
+        ELSE 'unstable' END"""
     return (
-        small_table(customers.sparkSession, rows, "cluster INT, n_customers BIGINT, jaccard DOUBLE")
+        small_table(customers.sparkSession, rows, "cluster INT, n_customers BIGINT, found ARRAY<DOUBLE>")
+        .selectExpr("*", "explode_outer(found) AS jaccard")
         .groupBy("cluster", "n_customers")
         .agg(
             *named(
-                n_resamples="count(*)",
+                n_resamples="count(jaccard)",
                 n_recovered=f"count_if(jaccard >= {RECOVERED})",
                 n_dissolved=f"count_if(jaccard <= {DISSOLVED})",
                 mean_jaccard="avg(jaccard)",
@@ -49,35 +65,40 @@ def cluster_stability(customers: DataFrame, model: KMeansModel, n_resamples: int
     )
 
 
-def _similarities(customers: DataFrame, model: KMeansModel, n_resamples: int, seed: int) -> list[np.ndarray]:
-    centres = model.partition.centres
-    k = len(centres)
-    multipliers = np.random.default_rng(seed).integers(1 << 63, size=n_resamples, dtype=np.uint64) * 2 + 1
-    resamples = [partial(_bootstrap_weights, multiplier) for multiplier in multipliers]
-    sample = SeedingSample.draw(customers, model.scaler, k, seed)
-    fits = [
-        lloyd(sample.starts(k, N_STARTS, MAX_MOVES, seed + index, weigh)[0], MAX_MOVES, SETTLED_SHARE, weigh)
-        for index, weigh in enumerate(resamples)
-    ]
-    with cached_points(customers, model.scaler) as blocks:
-        refits = zip(blocks.run(fits), resamples)
-        overlaps = blocks.add_up([(0, partial(_overlap, centres, refit.centres, weigh)) for refit, weigh in refits])
-    return [_best_jaccard(overlap.reshape(k, -1)) for overlap in overlaps]
+def bootstrap_weights(seed: int, resample: int, block: np.ndarray) -> np.ndarray:
+    """How often each customer of a block is drawn into a resample."""
+    return np.searchsorted(_POISSON_CDF, redrawn(block, [seed, resample])).astype(float)
 
 
-def _bootstrap_weights(multiplier: np.uint64, block: np.ndarray) -> np.ndarray:
-    """How often each customer is drawn: their own draw, rehashed for this resample, as a Poisson count."""
-    hashed = (block[-1] * 2.0**53).astype(np.uint64) * multiplier
-    return np.searchsorted(_POISSON_CDF, hashed / 2.0**64).astype(float)
+def _similarities(
+    customers: DataFrame, model: KMeansModel, n_resamples: int, seed: int, n_starts: int, settled_share: float
+) -> np.ndarray:
+    """A row for each resample that is not empty, and a column for each cluster."""
+    centres, random = model.partition.centres, np.random.default_rng(seed)
+    k = len(centres)
+    resamples = [partial(bootstrap_weights, seed, number) for number in range(n_resamples)]
+    with cached_points(spread(customers, CUSTOMER_ID), model.scaler) as blocks:
+        found = find_cells(blocks, model.scaler.shape, k, seed, resamples)
+        drawn = [(weigh, cells) for weigh, cells in zip(resamples, found) if len(cells.sizes)]
+        fits = [
+            lloyd(cells.start(k, MAX_MOVES, random), MAX_MOVES, settled_share, weigh)
+            for weigh, cells in drawn
+            for _ in range(n_starts)
+        ]
+        best = (min(rivals, key=lambda refit: refit.inertia) for rivals in batched(blocks.run(fits), n_starts))
+        tallies = [(0, partial(_overlap, centres, refit.centres, weigh)) for refit, (weigh, _) in zip(best, drawn)]
+        overlaps = blocks.add_up(tallies)
+    return np.reshape([_best_jaccard(overlap.reshape(k, -1)) for overlap in overlaps], (-1, k))
 
 
 def _overlap(centres: np.ndarray, others: np.ndarray, weigh: Weigh, block: np.ndarray) -> np.ndarray:
     """The drawn customers in each pair of an original and a resampled cluster."""
     points = block[:-1, weigh(block) > 0]
-    return (memberships(centres, points).astype(float) @ memberships(others, points).T).ravel()
+    pairs = nearest(centres, points) * len(others) + nearest(others, points)
+    return np.bincount(pairs, minlength=len(centres) * len(others))
 
 
 def _best_jaccard(overlap: np.ndarray) -> np.ndarray:
-    """A cluster of which nobody was drawn did not come back, so it scores 0."""
+    """NaN for a cluster of which nobody was drawn."""
     union = overlap.sum(axis=1, keepdims=True) + overlap.sum(axis=0) - overlap
-    return (overlap / union.clip(min=1)).max(axis=1)
+    return np.where(overlap.any(axis=1), (overlap / union.clip(min=1)).max(axis=1), np.nan)

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.functions.columns import named
-from cohortwise.operators.features import complete_rows, customer_features, latest_date
+from cohortwise.operators.features import complete_rows, customer_features
 from cohortwise.operators.kmeans import refine_centres
 from cohortwise.queries.inputs import start_centres, with_scaler
 from cohortwise.sources.csv_archive import unpack_lines
@@ -83,11 +83,10 @@ def stream_kmeans_update(spark: SparkSession, data_dir: str, weeks: int = 2) ->
     transactions = read_table(spark, data_dir, "bank_transactions")
     cuts = recent_cuts(transactions, "loaded_at", weeks, timedelta(weeks=1))
     loads = split_by_arrival(transactions, "loaded_at", cuts)
-    trained_as_of = latest_date(loads[0])
-    history, scaler = with_scaler(complete_rows(customer_features(loads[0], snapshot=trained_as_of)))
+    history, scaler = with_scaler(complete_rows(customer_features(loads[0])))
     model = refine_centres(history, start_centres(spark, data_dir, scaler))
     inbox, folder = Inbox(loads), fresh_folder(spark, "centres")
-    replay(spark, inbox.deliveries(), lambda: centres.follow_centres(inbox.stream(), model, trained_as_of, folder))
+    replay(spark, inbox.deliveries(), lambda: centres.follow_centres(inbox.stream(), model.centres, folder))
     return centres.centre_trail(spark, folder)
 
 

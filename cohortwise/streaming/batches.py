@@ -8,6 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from cohortwise.sources.upsert_table import UpsertTable
 from cohortwise.storage import materialize
 
+Derive = Callable[[DataFrame, int], DataFrame]
+
 
 def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str) -> DataStreamWriter:
     """A writer that calls ``handle(rows, batch_id)`` with the new and changed rows of every batch.
@@ -20,17 +22,18 @@ def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None],
 
 
 def upsert_each_batch(
-    stream: DataFrame, table: UpsertTable, folder: str, derive: Callable[[DataFrame, int], DataFrame] | None = None
+    stream: DataFrame, table: UpsertTable, folder: str, derive: Derive | None = None
 ) -> DataStreamWriter:
-    """A writer that upserts each batch exactly once: its rows, or what ``derive(rows, batch_id)`` makes of them.
+    """A writer that hands each batch to ``upsert_batch``."""
+    return for_each_batch(stream, lambda rows, batch_id: upsert_batch(table, rows, batch_id, derive), folder)
 
-    Spark's state stores need every batch to be computed in full, even one that the table already has.
-    """
 
-    def upsert(rows: DataFrame, batch_id: int) -> None:
-        if table.has_applied(batch_id):
-            rows.write.format("noop").mode("append").save()
-        else:
-            table.upsert(derive(materialize(rows), batch_id) if derive else rows, batch_id)
+def upsert_batch(table: UpsertTable, rows: DataFrame, batch_id: int, derive: Derive | None = None) -> None:
+    """Upsert a batch exactly once: its rows, or what ``derive(rows, batch_id)`` makes of them once they are stored.
 
-    return for_each_batch(stream, upsert, folder)
+    Spark's state stores need every batch to be computed in full, even one that the table already has.
+    """
+    if table.has_applied(batch_id):
+        rows.write.format("noop").mode("append").save()
+    else:
+        table.upsert(derive(materialize(rows), batch_id) if derive else rows, batch_id)

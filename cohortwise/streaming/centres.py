@@ -1,98 +1,77 @@
 """Let the centres of the last full clustering follow the customers' behaviour until the next one."""
 
-from dataclasses import dataclass, replace
-from datetime import datetime, timedelta
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from cohortwise.functions.columns import array, named, timestamp
+from cohortwise.functions.columns import array, timestamp
 from cohortwise.functions.frames import small_table
 from cohortwise.operators.features import complete_rows, features_from_totals, latest_date
-from cohortwise.operators.kmeans import Centres, KMeansModel
-from cohortwise.schemas import FEATURES
+from cohortwise.operators.kmeans import Centres
+from cohortwise.operators.lloyd import Partition, cached_points, lloyd
+from cohortwise.schemas import CUSTOMER_ID
 from cohortwise.sources.upsert_table import UpsertTable
-from cohortwise.streaming.batches import upsert_each_batch
+from cohortwise.storage import materialize
+from cohortwise.streaming.batches import for_each_batch, upsert_batch
 from cohortwise.streaming.customers import running_customer_totals
 
-HALF_LIFE = timedelta(days=90)
-
-_TRAIL_COLUMNS = "batch BIGINT, cluster INT, as_of TIMESTAMP_NTZ, n_customers BIGINT, weight DOUBLE, drift DOUBLE"
+_TRAIL_COLUMNS = """
+    batch BIGINT, cluster INT, as_of TIMESTAMP_NTZ, n_customers BIGINT,
+    drift DOUBLE, inertia DOUBLE, untouched_inertia DOUBLE
+"""
 
 
 def follow_centres(
-    transactions: DataFrame,
-    model: KMeansModel,
-    trained_as_of: datetime | None,
-    folder: str,
-    half_life: timedelta = HALF_LIFE,
+    transactions: DataFrame, trained: Centres, folder: str, moves_per_batch: int = 1
 ) -> DataStreamWriter:
-    """After each batch, move every centre towards the customers near it who were active since the training.
+    """After each batch, move the centres by Lloyd's steps over all customers as they then are.
 
-    A centre becomes the weighted mean of its old place and those customers. Its weight starts as its
-    cluster's size and halves with every ``half_life`` of transaction time, so old behaviour fades at the
-    same pace however the stream is cut into batches. The scaler and the clusters' numbers never change.
-    The stream must start with the history, from which the customers' totals are built.
+    Customers who did not transact count too, since their recency grows with the stream's latest date. The steps read
+    one stored row of totals per customer, never the transactions. The scaler and the clusters' numbers do not change.
+    The stream must start with the history, from which the totals are built.
     """
-    spark = transactions.sparkSession
-    trail = _table(spark, folder)
-    trained = _WeightedCentres(model.centres, model.partition.sizes, trained_as_of)
-
-    def move(totals: DataFrame, batch_id: int) -> DataFrame:
-        state = trained.restored(trail.read().where(f"batch = {batch_id - 1}")) if trail.exists else trained
-        state = state.aged(latest_date(totals, "last_date"), half_life)
-        if trained_as_of:
-            totals = totals.where(f"last_date > {timestamp(trained_as_of)}")
-        active = complete_rows(features_from_totals(totals, timestamp(state.as_of)), FEATURES)
-        state, counts = state.moved_towards(active)
-        return state.to_table(spark, batch_id, counts, origin=model.centres)
-
-    return upsert_each_batch(running_customer_totals(transactions), trail, folder, move)
+    spark, scaler = transactions.sparkSession, trained.scaler
+    totals, trail = UpsertTable(spark, f"{folder}/customers", [CUSTOMER_ID]), _table(spark, folder)
+    schema = ", ".join([_TRAIL_COLUMNS, *(f"{name} DOUBLE" for name in scaler.features)])
+
+    def last_centres(batch_id: int) -> np.ndarray:
+        if not trail.exists:
+            return trained.points
+        rows = trail.read().where(f"batch = {batch_id - 1}").selectExpr("cluster", array(scaler.z_scores())).collect()
+        return np.array([point for _, point in sorted(rows)]) if rows else trained.points
+
+    def move(changed: DataFrame, batch_id: int) -> None:
+        upsert_batch(totals, changed, batch_id)
+        if trail.has_applied(batch_id):
+            return
+        as_of = latest_date(totals.versions(), "last_date")
+        customers = complete_rows(features_from_totals(totals.read(), timestamp(as_of)), scaler.features)
+        moved, untouched = _step(materialize(customers), trained, last_centres(batch_id), moves_per_batch)
+        drifts = np.linalg.norm(moved.centres - trained.points, axis=1)
+        inertias = moved.inertia_at_centres, untouched.inertia_at_centres
+        rows = [
+            (batch_id, cluster, as_of, int(moved.sizes[cluster]), drifts[cluster], *inertias, *centre)
+            for cluster, centre in enumerate(scaler.unscale(moved.centres))
+        ]
+        trail.upsert(small_table(spark, rows, schema).coalesce(1), batch_id)
+
+    return for_each_batch(running_customer_totals(transactions), move, folder)
 
 
 def centre_trail(spark: SparkSession, folder: str) -> DataFrame:
-    """Every centre after every batch in the features' own units, and its ``drift`` in z-scores since the training."""
+    """Every centre after every batch in the features' own units, with its size and its ``drift`` in z-scores.
+
+    ``inertia`` is that of all the batch's centres, and ``untouched_inertia`` what the trained ones would have had.
+    """
     return _table(spark, folder).read()
 
 
-@dataclass(frozen=True)
-class _WeightedCentres:
-    centres: Centres
-    weights: np.ndarray
-    as_of: datetime | None
-
-    def aged(self, now: datetime | None, half_life: timedelta) -> "_WeightedCentres":
-        if now is None or self.as_of is None or now <= self.as_of:
-            return replace(self, as_of=self.as_of or now)
-        return replace(self, weights=self.weights * 0.5 ** ((now - self.as_of) / half_life), as_of=now)
-
-    def moved_towards(self, customers: DataFrame) -> tuple["_WeightedCentres", list[int]]:
-        """The centres after taking in the customers, and how many each of them took."""
-        points, weights, counts = self.centres.points.copy(), self.weights.copy(), [0] * len(self.weights)
-        totals = named(n="count(*)", mean=array(f"avg({z})" for z in self.centres.scaler.z_scores()))
-        nearest = self.centres.assign(customers).dropna(subset="cluster")
-        for cluster, count, mean in nearest.groupBy("cluster").agg(*totals).collect():
-            counts[cluster] = count
-            weights[cluster] += count
-            points[cluster] += (mean - points[cluster]) * count / weights[cluster]
-        return replace(self, centres=replace(self.centres, points=points), weights=weights), counts
-
-    def to_table(self, spark: SparkSession, batch: int, counts: list[int], origin: Centres) -> DataFrame:
-        scaler, points = self.centres.scaler, self.centres.points
-        drifts = np.linalg.norm(points - origin.points, axis=1)
-        numbers = np.column_stack([self.weights, drifts, scaler.unscale(points)])
-        rows = [(batch, cluster, self.as_of, count, *numbers[cluster]) for cluster, count in enumerate(counts)]
-        schema = ", ".join([_TRAIL_COLUMNS, *(f"{name} DOUBLE" for name in scaler.features)])
-        return small_table(spark, rows, schema).coalesce(1)
-
-    def restored(self, table: DataFrame) -> "_WeightedCentres":
-        """The state that ``to_table`` described, in the space of these centres."""
-        rows = sorted(table.selectExpr("cluster", array(self.centres.scaler.z_scores()), "weight", "as_of").collect())
-        if not rows:
-            return self
-        _, points, weights, times = zip(*rows)
-        return _WeightedCentres(replace(self.centres, points=np.array(points)), np.array(weights), times[0])
+def _step(customers: DataFrame, trained: Centres, centres: np.ndarray, n_moves: int) -> list[Partition]:
+    """The customers around the moved centres, and around the trained ones."""
+    if customers.isEmpty() or not len(centres):
+        return [Partition.empty(centres), Partition.empty(trained.points)]
+    with cached_points(customers, trained.scaler) as blocks:
+        return blocks.run([lloyd(centres, n_moves), lloyd(trained.points, 0)])
 
 
 def _table(spark: SparkSession, folder: str) -> UpsertTable:

@@ -3,11 +3,12 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
-from cohortwise.operators import lloyd, passes
+from cohortwise.functions.columns import uniform
+from cohortwise.operators import kmeans, passes, seeding
 from cohortwise.operators.clustering import agreement, cluster_customers, sweep_cluster_counts
 from cohortwise.operators.kmeans import Centres, fit_kmeans, refine_centres
 from cohortwise.operators.scaling import Scaler
-from cohortwise.operators.stability import cluster_stability
+from cohortwise.operators.stability import bootstrap_weights, cluster_stability
 from cohortwise.sources.model_store import load_kmeans, save_kmeans
 from tests import brute_force as brute
 from tests.tables import blobs, customers, ordered, unscaled
@@ -22,8 +23,8 @@ def test_two_pairs_on_a_line(spark, tmp_path):
     assert list(members.cluster) == [0, 0, 1, 1] and list(members.distance) == [1] * 4
 
 
-def test_planted_clusters_are_found_from_a_small_sample_whatever_the_partitioning(spark, monkeypatch):
-    monkeypatch.setattr(lloyd, "SEEDING_SAMPLE", 150)
+def test_planted_clusters_are_found_from_few_candidates_whatever_the_partitioning(spark, monkeypatch):
+    monkeypatch.setattr(seeding, "MIN_DRAWS_PER_ROUND", 30)
     points, planted = blobs([1_500, 700, 400, 1])
     points[planted == 3] = 300
     for partitions in (1, 7):
@@ -31,12 +32,36 @@ def test_planted_clusters_are_found_from_a_small_sample_whatever_the_partitionin
         assert_array_equal(found.cluster, pd.factorize(planted)[0])
 
 
-def test_a_rare_point_that_the_sample_misses_still_gets_its_cluster(spark, monkeypatch):
-    monkeypatch.setattr(lloyd, "SEEDING_SAMPLE", 1)
+def test_a_rare_point_that_seeding_misses_still_gets_its_cluster(spark, monkeypatch):
+    monkeypatch.setattr(seeding, "MIN_DRAWS_PER_ROUND", 1)
     model = cluster_customers(customers(spark, [-1] * 3_000 + [1] * 3_000 + [0.01])).model
     assert model.partition.sizes.tolist() == [3_000, 3_000, 1]
 
 
+def test_all_ten_starts_run_on_all_customers_and_the_best_wins(spark, monkeypatch):
+    reached, lloyd = [], kmeans.lloyd
+
+    def recorded(*arguments, **options):
+        reached.append((yield from lloyd(*arguments, **options)))
+        return reached[-1]
+
+    monkeypatch.setattr(kmeans, "lloyd", recorded)
+    points = blobs([900] * 7, spread=0.8)[0]
+    model = fit_kmeans(customers(spark, points), unscaled(points), settled_share=0)
+    assert [partition.sizes.sum() for partition in reached] == [len(points)] * 10
+    assert model.partition.inertia == min(partition.inertia for partition in reached)
+    assert_allclose(model.partition.centres, model.partition.means)
+
+
+def test_customers_are_assigned_to_any_number_of_given_centres(spark):
+    random = np.random.default_rng(0)
+    points, centres = random.normal(size=(600, 3)), random.normal(size=(1_500, 3))
+    given = Centres.given(unscaled(points), customers(spark, centres), order="customer_id")
+    placed, apart = ordered(given.nearest_two(customers(spark, points))), brute.distances(points, centres)
+    assert_array_equal(placed[["cluster", "next_cluster"]], apart.argsort(axis=1)[:, :2])
+    assert_allclose(placed[["distance", "next_distance"]], np.sort(apart, axis=1)[:, :2])
+
+
 def test_a_sweep_skips_more_clusters_than_there_are_distinct_points(spark):
     table = customers(spark, [0, 0, 5, 9, 9])
     assert list(ordered(sweep_cluster_counts(table, Scaler.fit(table), [2, 3, 4]), "k").k) == [2, 2, 3, 3, 3]
@@ -76,6 +101,26 @@ def test_planted_clusters_are_stable_and_cuts_through_a_ring_are_not(spark):
     assert ring.mean_jaccard.max() < 0.8 and ring.n_recovered.max() < 8
 
 
+def test_a_tiny_far_cluster_is_judged_only_on_the_resamples_that_hold_it(spark):
+    points, planted = blobs([200, 200, 1])
+    points[planted == 2] = 500
+    table, labels = customers(spark, points), pd.factorize(planted)[0]
+    report = ordered(cluster_stability(table, fit_kmeans(table, unscaled(points), 3), 12, seed=1), "cluster")
+
+    draws = ordered(table.selectExpr("customer_id", f"""{uniform("customer_id", "'resample'")} AS draw""")).draw
+    similarities = [[], [], []]
+    for resample in range(12):
+        drawn = np.repeat(np.arange(len(points)), bootstrap_weights(1, resample, draws.to_numpy()[None]).astype(int))
+        if planted[drawn].max() == 2:
+            refit = brute.lloyd(points[drawn], brute.cluster_means(points, labels))[0]
+            for cluster, found in enumerate(similarities):
+                before, after = set(drawn[labels[drawn] == cluster]), set(drawn[refit == cluster])
+                found.append(len(before & after) / len(before | after))
+    [tiny] = report[report.n_customers == 1].itertuples()
+    assert 0 < tiny.n_resamples == len(similarities[tiny.cluster]) < 12 == report.n_resamples.max()
+    assert (tiny.mean_jaccard, tiny.verdict) == (np.mean(similarities[tiny.cluster]), "stable")
+
+
 @pytest.mark.parametrize(
     ("first", "second", "index"),
     [([0, 0, 1, 1], [7, 7, 3, 3], 1), ([0, 0, 1, 1], [0, 1, 0, 1], -0.5), ([0, 0], [1, 1], 1), ([0], [0], 1)],
