@@ -1,10 +1,10 @@
 """How well clusters are separated: silhouettes (Rousseeuw, 1987) and the Davies-Bouldin index (1979).
 
-Both use plain Euclidean distances, which MLlib's evaluator does not offer. Both also have the same shape: a
-row rates every cluster, and keeps the rating of its own and of its *rival*, the other one that rates lowest.
+Both use plain Euclidean distances, which MLlib's evaluator does not offer.
 Several clusterings of the same customers, told apart by a ``scheme`` column, are measured in the same passes.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -14,11 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortwise.functions.columns import array, elements, named, squared_distance, uniform
+from cohortwise.functions.frames import spread
 from cohortwise.functions.vectors import (
     TILE,
     split_by,
     squared_distances,
     squared_norms,
+    to_lists,
     to_matrix,
     to_vector,
     with_columns,
@@ -30,17 +32,19 @@ from cohortwise.storage import materialize
 
 # Silhouettes are exact up to this many customers, and their mean is taken over about this many beyond it.
 SILHOUETTE_SAMPLE = 10_000
-PANEL_SIZE = 1_024
+PANEL_ERROR = 0.02
+
+# A task holds one cluster's panel and about this many of the customers that are measured against it.
+VISITORS_PER_PANEL = 8_192
 
 _KEYS = ["scheme", "cluster"]
-_UNRATED = {"own_rating": "0D", "rival": str(NOISE), "rival_rating": "double('inf')"}
 _PANEL_DRAW = uniform(CUSTOMER_ID, "'panel'")
 _SAMPLE_DRAW = uniform(CUSTOMER_ID, "'silhouette'")
 
 # A distance below this is floating-point error on a distance of zero.
 _NO_DISTANCE = 1e-10
 
-_Rate = Callable[[pa.RecordBatch, pa.Table], np.ndarray]
+_Consider = Callable[[pa.RecordBatch, pa.Table], pa.RecordBatch]
 
 
 @dataclass(frozen=True)
@@ -73,36 +77,51 @@ class Separation:
 
     def overlaps(self) -> DataFrame:
         """Each cluster's ``worst_cluster``: the one with the highest ratio of scatters to centroid distance."""
-        return _with_rivals(self.shapes, self.shapes, _rate_overlap).selectExpr(
+        unrated = self.shapes.select("*", *named(worst_cluster=str(NOISE), worst_ratio="-1D"))
+        return self._against_shapes(unrated, _consider_overlaps).select(
             *_KEYS,
             "n_customers",
             "scatter",
-            f"nullif(rival, {NOISE}) AS worst_cluster",
-            f"if(rival != {NOISE}, abs(rival_rating), NULL) AS worst_ratio",
+            *named(worst_cluster=f"nullif(worst_cluster, {NOISE})", worst_ratio="nullif(worst_ratio, -1D)"),
         )
 
-    def silhouettes(self, sample_size: int | None = None) -> DataFrame:
+    def silhouettes(self, sample_size: int | None = None, error: float = PANEL_ERROR) -> DataFrame:
         """The ``silhouette`` and ``closest_cluster`` of every customer, or of about ``sample_size`` per scheme.
 
-        Beyond ``SILHOUETTE_SAMPLE`` customers, the mean distance to a large cluster is estimated from a panel
-        of about ``PANEL_SIZE`` of its members. The panel only has to estimate how much farther the members
-        are from the customer than from their centroid, whose mean distance is known. That difference is
-        bounded, so an extreme member does no harm whether it is drawn or not.
+        Up to ``SILHOUETTE_SAMPLE`` customers all is exact. Beyond that, the mean distance to a cluster comes from
+        its *panel*: about ``1 / error**2`` members, or all of a smaller cluster, and everyone in the sample. The
+        panel only has to estimate how much farther the members are from the customer than from their centroid,
+        whose mean distance is known. That difference is at most the mean distance itself, so the relative
+        standard error is at most ``error`` whatever the data, extreme members included.
+
+        Centroids and scatters rule out the clusters that cannot be a customer's closest. The customer then visits
+        the panels of the others on the executors.
         """
+        if error <= 0:
+            raise ValueError("The error must be positive.")
         members = join_lookup(self.members, self.shapes, _KEYS)
-        panel = members.where(f"n_clustered <= {SILHOUETTE_SAMPLE} OR {_PANEL_DRAW} * n_customers < {PANEL_SIZE}")
-        panel = panel.selectExpr(*_KEYS, "point", "n_customers", "scatter", f"{_offset(self.width)} AS offset")
-        if sample_size:
-            n_cores = members.sparkSession.sparkContext.defaultParallelism
-            members = members.where(f"{_SAMPLE_DRAW} * n_clustered < {sample_size}").repartition(n_cores, CUSTOMER_ID)
-        larger = "greatest(own_rating, rival_rating)"
+        sampled = f"{_SAMPLE_DRAW} * n_clustered < {sample_size or 0}"
+        drawn = f"{_PANEL_DRAW} * n_customers < {math.ceil(error**-2)}"
+        panels = members.where(f"n_clustered <= {SILHOUETTE_SAMPLE} OR {sampled} OR {drawn}").selectExpr(
+            "scheme", "cluster AS host", "point", "n_customers", "scatter", f"{_offset(self.width)} AS offset"
+        )
+        subjects = (members.where(sampled) if sample_size else self.members).select(
+            *_KEYS, CUSTOMER_ID, "point", *named(limit="double('inf')", hosts="array(cluster)", floors="array(0D)")
+        )
+        planned = materialize(self._against_shapes(subjects, _consider_hosts).drop("limit", "floors"))
+        measured = _visit(planned.selectExpr("* EXCEPT (hosts)", "explode(hosts) AS host"), panels)
+        compared = measured.groupBy(*_KEYS, CUSTOMER_ID).agg(
+            *named(
+                own="max(distance) FILTER (WHERE host = cluster)",
+                rival="min(struct(distance, host)) FILTER (WHERE host != cluster)",
+            )
+        )
+        larger = "greatest(own, rival.distance)"
         silhouette = f"""CASE
-            WHEN rival = {NOISE} THEN NULL
-            WHEN isnan(own_rating) OR {larger} < {_NO_DISTANCE} THEN 0D
-            ELSE (rival_rating - own_rating) / {larger} END"""
-        rated = _with_rivals(members.select(*_KEYS, CUSTOMER_ID, "point"), panel, _rate_distance)
-        closest = f"nullif(rival, {NOISE})"
-        return rated.select(*_KEYS, CUSTOMER_ID, *named(closest_cluster=closest, silhouette=silhouette))
+            WHEN rival IS NULL THEN NULL
+            WHEN isnan(own) OR {larger} < {_NO_DISTANCE} THEN 0D
+            ELSE (rival.distance - own) / {larger} END"""
+        return compared.select(*_KEYS, CUSTOMER_ID, *named(closest_cluster="rival.host", silhouette=silhouette))
 
     def mean_silhouettes(self) -> DataFrame:
         """Per scheme: ``n_customers``, ``n_clusters`` and the mean ``silhouette``, null for a single cluster."""
@@ -117,6 +136,13 @@ class Separation:
         sizes = named(n_customers="sum(n_customers)", n_clusters="count(n_customers)")
         return rows.groupBy("scheme").agg(*sizes, *named(silhouette="avg(silhouette)", **more))
 
+    def _against_shapes(self, subjects: DataFrame, consider: _Consider) -> DataFrame:
+        """Let ``consider(subjects, shapes)`` update the subjects' running columns with all clusters of their scheme."""
+        schema = ", ".join(f"{name} {data_type}" for name, data_type in subjects.dtypes)
+        return update_in_waves(
+            subjects, self.shapes, _KEYS, lambda rows, wave: rows.mapInArrow(partial(_consider, consider, wave), schema)
+        )
+
 
 def cluster_quality(customers: DataFrame, scaler: Scaler, cluster: str = "cluster") -> DataFrame:
     """One row: ``n_clusters``, ``n_noise``, and both measures without the noise, null below two clusters."""
@@ -135,39 +161,70 @@ def _offset(width: int) -> str:
     return f"sqrt({squared_distance(elements('point', width), elements('centroid', width))})"
 
 
-def _with_rivals(subjects: DataFrame, clusters: DataFrame, rate: _Rate) -> DataFrame:
-    """Add ``own_rating``, ``rival`` and ``rival_rating``. ``rate`` is given the rows of one cluster at a time."""
-    return update_in_waves(
-        subjects.select("*", *named(**_UNRATED)),
-        clusters,
-        _KEYS,
-        lambda table, wave: table.mapInArrow(partial(_rate_wave, rate, wave), table.schema),
-    )
-
-
-def _rate_wave(rate: _Rate, wave: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schemes = {scheme: split_by(rows, "cluster") for scheme, rows in split_by(wave, "scheme").items()}
+def _consider(consider: _Consider, wave: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schemes = split_by(wave.sort_by("cluster"), "scheme")
     for batch in batches:
         for scheme, subjects in split_by(batch, "scheme").items():
-            own, rival, lowest = (to_vector(subjects[name]).copy() for name in _UNRATED)
-            for cluster, rows in schemes.get(scheme, {}).items():
-                rating, is_own = rate(subjects, rows), to_vector(subjects["cluster"]) == cluster
-                better = ~is_own & ((rating < lowest) | ((rating == lowest) & (cluster < rival)))
-                own[is_own], rival[better], lowest[better] = rating[is_own], cluster, rating[better]
-            yield with_columns(subjects, own_rating=own, rival=rival, rival_rating=lowest)
+            shapes = schemes.get(scheme, ())
+            for start in range(0, len(shapes), TILE):
+                subjects = consider(subjects, shapes[start : start + TILE])
+            yield subjects
+
+
+def _to_centroids(points: pa.Array, shapes: pa.Table) -> np.ndarray:
+    """Distances with a row per point, from plain differences so that coinciding points are exactly 0 apart."""
+    points = to_matrix(points)
+    return np.sqrt([squared_norms(points - centroid) for centroid in to_matrix(shapes["centroid"])]).T
+
+
+def _consider_overlaps(clusters: pa.RecordBatch, shapes: pa.Table) -> pa.RecordBatch:
+    """Keep the highest Davies-Bouldin ratio; ties go to the lowest cluster, and coinciding centroids give 0."""
+    apart, others = _to_centroids(clusters["centroid"], shapes), to_vector(shapes["cluster"])
+    scatters = to_vector(clusters["scatter"])[:, None] + to_vector(shapes["scatter"])
+    ratios = scatters / np.where(apart > _NO_DISTANCE, apart, np.inf)
+    ratios[to_vector(clusters["cluster"])[:, None] == others] = -np.inf
+    ratio, other = ratios.max(axis=1), others[ratios.argmax(axis=1)]
+    worst_ratio, worst = to_vector(clusters["worst_ratio"]), to_vector(clusters["worst_cluster"])
+    is_worse = (ratio > worst_ratio) | ((ratio == worst_ratio) & (other < worst))
+    return with_columns(clusters, worst_cluster=np.where(is_worse, other, worst), worst_ratio=ratio.clip(worst_ratio))
+
+
+def _consider_hosts(customers: pa.RecordBatch, shapes: pa.Table) -> pa.RecordBatch:
+    """Keep as ``hosts`` the clusters that can still be the closest, and the customer's own.
+
+    The mean distance to a cluster is at least the distance to its centroid, its *floor*, and at most that plus its
+    scatter. ``limit`` is the lowest of these upper bounds so far.
+    """
+    floors, others = _to_centroids(customers["point"], shapes), to_vector(shapes["cluster"])
+    is_other = to_vector(customers["cluster"])[:, None] != others
+    ceilings = (floors + to_vector(shapes["scatter"]) + _NO_DISTANCE).min(axis=1, where=is_other, initial=np.inf)
+    limit = np.minimum(to_vector(customers["limit"]), ceilings)
+    new_rows, new_hosts = np.nonzero(is_other & (floors <= limit[:, None]))
+    rows = np.concatenate([to_vector(customers["hosts"].value_parent_indices()), new_rows])
+    hosts = np.concatenate([to_vector(customers["hosts"].flatten()), others[new_hosts]])
+    floors = np.concatenate([to_vector(customers["floors"].flatten()), floors[new_rows, new_hosts]])
+    kept = np.flatnonzero(floors <= limit[rows])
+    kept, counts = kept[np.argsort(rows[kept], kind="stable")], np.bincount(rows[kept])
+    return with_columns(
+        customers, limit=limit, hosts=to_lists(hosts[kept], counts), floors=to_lists(floors[kept], counts)
+    )
 
 
-def _rate_overlap(clusters: pa.RecordBatch, other: pa.Table) -> np.ndarray:
-    """Minus the Davies-Bouldin ratio, so that the worst overlap rates lowest. Coinciding centroids give 0."""
-    apart = np.sqrt(squared_norms(to_matrix(clusters["centroid"]) - to_matrix(other["centroid"])))
-    scatters = to_vector(clusters["scatter"]) + to_vector(other["scatter"])
-    return -scatters / np.where(apart > _NO_DISTANCE, apart, np.inf)
+def _visit(trips: DataFrame, panels: DataFrame) -> DataFrame:
+    """The mean ``distance`` of each trip's customer to its ``host``. A panel with many visitors is copied."""
+    keys = ["scheme", "host"]
+    copies = materialize(trips.groupBy(*keys).agg(*named(n_copies=f"int(ceil(count(*) / {VISITORS_PER_PANEL}))")))
+    guests = join_lookup(trips, copies, keys).select(*trips.columns, *named(copy="pmod(hash(customer_id), n_copies)"))
+    hosts = join_lookup(panels, copies, keys).select(*panels.columns, *named(copy="explode(sequence(0, n_copies - 1))"))
+    # Both sides stem from one table, and a cogroup needs each to have columns of its own.
+    guests, hosts = (spread(side.toDF(*side.columns), *keys, "copy").groupBy(*keys, "copy") for side in (guests, hosts))
+    return guests.cogroup(hosts).applyInArrow(_measure, f"{trips.drop('point').schema.toDDL()}, distance DOUBLE")
 
 
-def _rate_distance(customers: pa.RecordBatch, panel: pa.Table) -> np.ndarray:
+def _measure(customers: pa.Table, panel: pa.Table) -> pa.Table:
     """Each customer's mean distance to the other members of the panel's cluster; NaN if there are none."""
     points, others = to_matrix(customers["point"]), to_matrix(panel["point"])
-    cluster, size, scatter = (panel[name][0].as_py() for name in ("cluster", "n_customers", "scatter"))
+    cluster, size, scatter = (panel[name][0].as_py() for name in ("host", "n_customers", "scatter"))
     means = np.zeros(len(points))
     for start in range(0, len(points), TILE):
         for first in range(0, len(others), TILE):
@@ -176,4 +233,5 @@ def _rate_distance(customers: pa.RecordBatch, panel: pa.Table) -> np.ndarray:
     if len(others) < size:
         means = (means - to_vector(panel["offset"]).mean() + scatter).clip(min=0)
     without_self = size / (size - 1) if size > 1 else np.nan
-    return np.where(to_vector(customers["cluster"]) == cluster, means * without_self, means)
+    distance = np.where(to_vector(customers["cluster"]) == cluster, means * without_self, means)
+    return with_columns(customers.drop_columns(["point", "copy"]), distance=distance)

@@ -46,6 +46,15 @@ def test_panels_estimate_silhouettes_despite_tiny_clusters_and_extreme_members(s
     assert separation.mean_silhouettes().first().silhouette == pytest.approx(exact.mean(), abs=0.02)
 
 
+def test_a_small_error_makes_panels_whole_however_many_tasks_share_them(spark, monkeypatch):
+    monkeypatch.setattr(quality, "SILHOUETTE_SAMPLE", 10)
+    monkeypatch.setattr(quality, "VISITORS_PER_PANEL", 100)
+    points, labels = blobs([900, *[3] * 400], spread=3)
+    separation = Separation.of_customers(customers(spark, points, cluster=labels), unscaled(points))
+    found = ordered(separation.silhouettes(error=0.03))
+    assert_allclose(found.silhouette, brute.silhouettes(points, labels), atol=1e-6)
+
+
 @pytest.mark.parametrize(("frequency", "name"), [(9.0, "At Risk / Dormant"), (20.0, "High Frequency")])
 def test_business_names(spark, frequency, name):
     means = [(0, 20.0, 15.0, 5000.0), (1, 50.0, frequency, 1000.0), (2, 10.0, 12.0, 2000.0), (3, 90.0, 4.0, 400.0)]
