@@ -2,11 +2,12 @@
 
 import math
 from collections.abc import Callable, Sequence
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructField
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from cohortwise.functions.columns import quoted, total
 from cohortwise.storage import materialize
@@ -14,16 +15,19 @@ from cohortwise.storage import materialize
 MAX_BROADCAST_BYTES = 32 << 20
 MAX_WAVE_ROWS = 200_000
 
-# A key with more rows than this is hot. Only the most frequent ones are, which bounds their lookup rows.
+# A key is hot if it has more rows than this, and more than an even share of a shuffle.
 HOT_KEY_ROWS = 100_000
-MAX_HOT_KEYS = 10_000
 _HOT_KEY_SAMPLE = 0.01
 
+_measured_bytes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether the table is small enough to send to every executor."""
-    row_bytes = total(["16", *map(_bytes, table.schema)])
-    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= MAX_BROADCAST_BYTES
+    """Whether the table is small enough to send to every executor. Each DataFrame is measured once."""
+    if table not in _measured_bytes:
+        row_bytes = total(["16", *(_bytes(quoted(column.name), column.dataType) for column in table.schema)])
+        _measured_bytes[table] = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    return _measured_bytes[table] <= MAX_BROADCAST_BYTES
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -69,18 +73,23 @@ def update_in_waves(
 
 
 def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
-    counts = facts.select(*keys).sample(_HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count()
-    hot = counts.where(f"count > {HOT_KEY_ROWS * _HOT_KEY_SAMPLE}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    """Every key that would unbalance a shuffle. There are fewer of them than the shuffle has partitions."""
+    counts = materialize(facts.select(*keys).sample(_HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count())
+    n_partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    even_share = (counts.selectExpr("sum(count)").first()[0] or 0) / n_partitions
+    hot = counts.where(F.col("count") > max(HOT_KEY_ROWS * _HOT_KEY_SAMPLE, even_share))
     return F.broadcast(materialize(hot.drop("count")))
 
 
-def _bytes(column: StructField) -> str:
+def _bytes(value: str, data_type: DataType) -> str:
     """SQL for the size of a value in a broadcast row."""
-    if _is_fixed_size(column.dataType):
+    if _is_fixed_size(data_type):
         return "8"
-    if isinstance(column.dataType, ArrayType) and _is_fixed_size(column.dataType.elementType):
-        return f"24 + 8 * coalesce(array_size({quoted(column.name)}), 0)"
-    return f"8 + octet_length(to_json(struct({quoted(column.name)})))"
+    if isinstance(data_type, StructType):
+        return total(["16", *(_bytes(f"{value}.{quoted(field.name)}", field.dataType) for field in data_type)])
+    if isinstance(data_type, ArrayType) and _is_fixed_size(data_type.elementType):
+        return f"24 + 8 * coalesce(array_size({value}), 0)"
+    return f"8 + octet_length(to_json(struct({value})))"
 
 
 def _is_fixed_size(data_type: DataType) -> bool:

@@ -30,7 +30,8 @@ def core_distances(customers: DataFrame, scaler: Scaler, k: int, slack: float =
     regions = Regions.cut(points, scaler.n_customers, len(scaler.features))
     placed = materialize(regions.place(points))
     kth = f"get(sort_array(flatten(collect_list(distances))), {k - 1})"
-    return _candidates(placed, placed, regions, k, slack).groupBy(CUSTOMER_ID).agg(*named(core_distance=kth))
+    candidates = _candidates(placed, placed.drop(CUSTOMER_ID), regions, k, slack)
+    return candidates.groupBy(CUSTOMER_ID).agg(*named(core_distance=kth))
 
 
 def nearest_customers(
@@ -51,13 +52,13 @@ def nearest_customers(
 
 
 def _candidates(seekers: DataFrame, residents: DataFrame, regions: Regions, k: int, slack: float) -> DataFrame:
-    """Per seeker and searched region, up to ``k`` ``neighbours`` and their ``distances``."""
+    """Per seeker and searched region, up to ``k`` ``distances``, and if residents have ids their ``neighbours``."""
     if k < 1 or slack < 0:
         raise ValueError("k must be positive and slack must not be negative.")
     stretch = 1 + max(slack, _MIN_SLACK)
     search = partial(_nearest, k, stretch)
     id_type = seekers.schema[CUSTOMER_ID].dataType.simpleString()
-    found = f"distances ARRAY<DOUBLE>, neighbours ARRAY<{id_type}>"
+    found = "distances ARRAY<DOUBLE>" + (f", neighbours ARRAY<{id_type}>" if CUSTOMER_ID in residents.columns else "")
 
     trips = seekers.selectExpr(CUSTOMER_ID, "point", "region AS host", "double('inf') AS bound")
     schema = f"customer_id {id_type}, point ARRAY<DOUBLE>, host INT, {found}"
@@ -99,5 +100,7 @@ def _nearest(k: int, stretch: float, keep: list[str], visitors: pa.Table, reside
     pairs = zip(np.array_split(visitor, k), np.array_split(chosen[visitor, place], k))
     squared = np.concatenate([squared_norms(points[rows] - others[found]) for rows, found in pairs])
     lengths = np.bincount(visitor, minlength=len(points))
-    neighbours = to_lists(residents[CUSTOMER_ID].combine_chunks().take(chosen[visitor, place]), lengths)
-    return with_columns(visitors.select(keep), distances=to_lists(np.sqrt(squared), lengths), neighbours=neighbours)
+    found = {"distances": np.sqrt(squared)}
+    if CUSTOMER_ID in residents.column_names:
+        found["neighbours"] = residents[CUSTOMER_ID].combine_chunks().take(chosen[visitor, place])
+    return with_columns(visitors.select(keep), **{name: to_lists(values, lengths) for name, values in found.items()})

@@ -55,7 +55,7 @@ def quantile_bins(table: DataFrame, bins: int, **measures: str) -> DataFrame:
     """
     table = materialize(table)
     n_rows = table.count()
-    positions = [edge * (n_rows - 1) // bins for edge in range(1, bins)] if n_rows else []
+    positions = _edge_positions(n_rows, bins) if n_rows else []
     found = _values_at(table, n_rows, list(measures.values()), positions)
     edges = {name: [found[sql, position] for position in positions] for name, sql in measures.items()}
     return _with_bins(table, measures, edges)
@@ -64,7 +64,8 @@ def quantile_bins(table: DataFrame, bins: int, **measures: str) -> DataFrame:
 def approximate_quantile_bins(table: DataFrame, bins: int, **measures: str) -> DataFrame:
     """Like ``quantile_bins`` from one scan; an edge may be off by one row plus one in ``SKETCH_ACCURACY``."""
     table = materialize(table)
-    levels = [edge / bins for edge in range(1, bins)]
+    n_rows = max(table.count(), 1)
+    levels = [(position + 0.5) / n_rows for position in _edge_positions(n_rows, bins)]
     edges = table.select(*named(**measures)).approxQuantile(list(measures), levels, 1 / SKETCH_ACCURACY)
     return _with_bins(table, measures, dict(zip(measures, edges)))
 
@@ -74,6 +75,10 @@ def value_at(table: DataFrame, measure: str, position: int) -> float:
     return _values_at(table, table.count(), [measure], [position])[measure, position]
 
 
+def _edge_positions(n_rows: int, bins: int) -> list[int]:
+    return [edge * (n_rows - 1) // bins for edge in range(1, bins)]
+
+
 def _with_bins(table: DataFrame, measures: Mapping[str, str], edges: Mapping[str, list[float]]) -> DataFrame:
     bins = {
         name: "1 + " + total(f"int(({sql}) > {double(edge)})" for edge in edges[name])

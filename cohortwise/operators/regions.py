@@ -32,7 +32,7 @@ REGIONS_PER_TASK = 8
 # The sample from which the borders are drawn.
 SAMPLES_PER_REGION = 64
 MIN_SAMPLES_PER_REGION = 8
-MAX_SAMPLE = 1 << 20
+AMPLE_SAMPLE = 1 << 20
 
 _SAMPLE_DRAW = uniform("customer_id", "'sample'")
 _TIE_DRAW = uniform("customer_id", "'tie'")
@@ -47,14 +47,13 @@ class Regions:
 
     @classmethod
     def cut(cls, points: DataFrame, n_points: int, width: int) -> "Regions":
-        """Draw the borders from a sample of at most about ``MAX_SAMPLE`` points.
+        """Draw the borders of regions with up to about ``REGION_SIZE`` points, however many points there are.
 
-        Regions hold up to about ``REGION_SIZE`` points. They grow only beyond two billion points, where the
-        sample cannot describe more of them.
+        The sample for that thins out as it nears ``AMPLE_SAMPLE`` points, down to a few points per region.
         """
         n_cores = points.sparkSession.sparkContext.defaultParallelism
         size = min(max(n_points / n_cores, MIN_REGION_SIZE), REGION_SIZE)
-        rate = min(SAMPLES_PER_REGION / size, MAX_SAMPLE / max(n_points, 1), 1.0)
+        rate = min(SAMPLES_PER_REGION / size, max(AMPLE_SAMPLE / max(n_points, 1), MIN_SAMPLES_PER_REGION / size), 1.0)
         sample = points.where(f"{_SAMPLE_DRAW} < {double(rate)}").selectExpr("point", f"{_TIE_DRAW} AS draw").toArrow()
         per_region = max(math.ceil(size * rate), MIN_SAMPLES_PER_REGION)
         return cls(BoxTree(to_matrix(sample["point"]), leaf_size=per_region, draws=to_vector(sample["draw"])), width)

@@ -18,8 +18,10 @@ RESPONSE_PROBABILITY = (
     " / (propensity_score * n_responders + (1 - propensity_score) * (n_labelled - n_responders))"
 )
 
-# Slopes are held within this size, so that two contributions cannot overflow and add up to NaN.
-_STEEPEST = "1e150"
+# The slopes of an extremely steep model are divided by the square of a damping factor, and its results multiplied
+# by it again. So two contributions cannot overflow and add up to NaN. With slopes below 2**500 the factor is 1.
+_STEEPNESS = "array_max(zip_with(coefficients, scales, (weight, scale) -> log2(abs(weight)) - log2(scale)))"
+_DAMPING = f"pow(2, greatest(ceil({_STEEPNESS} / 2) - 250, 0))"
 
 
 def score_customers(
@@ -56,7 +58,7 @@ def with_scores(
 ) -> DataFrame:
     """Add ``propensity_score``, and the ``keep`` columns, for each model that has the customer's keys."""
     joined, contributions = _with_model(customers, models, keys, features, keep, how)
-    score = sigmoid(f"intercept_ + {total(contributions)}")
+    score = sigmoid(f"intercept_ + {total(contributions)} * damping_ * damping_")
     no_score = "if(intercept_ IS NULL, NULL, raise_error('A feature has missing values'))"
     checked = f"coalesce(nanvl({score}, NULL), {no_score})"
     return joined.selectExpr(*map(quoted, customers.columns), *keep, f"{checked} AS propensity_score")
@@ -72,7 +74,7 @@ def strongest_contributions(
         weakness=array(f"if(unused_{index}_, 1D, -abs({part}))" for index, part in enumerate(contributions)),
         feature=array(map(string, features)),
         feature_value=array(f"double({quoted(name)})" for name in features),
-        contribution=array(contributions),
+        contribution=array(f"{part} * damping_ * damping_" for part in contributions),
     )
     strongest = f"slice(sort_array(arrays_zip(weakness, feature, feature_value, contribution)), 1, {n})"
     return (
@@ -99,21 +101,22 @@ def _with_model(
     keep: Sequence[str] = (),
     how: str = "inner",
 ) -> tuple[DataFrame, list[str]]:
-    """Join each customer to their model, and return SQL for what each feature adds to the log-odds.
+    """Join each customer to their model, and return SQL for what each feature adds to the log-odds, damped.
 
     A model may list any of the features in any order. Its numbers are sorted into one mean and one slope per
     feature before the join, which keeps the code that runs per customer short enough for the JVM to compile.
     """
     unknown = f"array_except(features, array({strings(features)}))"
     complaint = f"raise_error(concat('Missing required column(s): ', array_join({unknown}, ', ')))"
-    terms, contributions = [f"if(size({unknown}) = 0, intercept, {complaint}) AS intercept_"], []
+    terms, contributions = [f"if(size({unknown}) = 0, intercept, {complaint}) AS intercept_", "damping_"], []
     for index, name in enumerate(features):
         place = f"int(array_position(features, {string(name)})) - 1"
-        slope = f"coalesce(get(coefficients, {place}) / get(scales, {place}), 0D)"
+        slope = f"coalesce(get(coefficients, {place}) / damping_ / (get(scales, {place}) * damping_), 0D)"
         terms += [
             f"{place} < 0 AS unused_{index}_",
             f"coalesce(get(means, {place}), 0D) AS mean_{index}_",
-            f"greatest(least({slope}, {_STEEPEST}), -{_STEEPEST}) AS slope_{index}_",
+            f"{slope} AS slope_{index}_",
         ]
         contributions.append(f"slope_{index}_ * (double({quoted(name)}) - mean_{index}_)")
-    return join_lookup(customers, models.selectExpr(*keys, *keep, *terms), keys, how), contributions
+    flat_models = models.select("*", *named(damping_=_DAMPING)).selectExpr(*keys, *keep, *terms)
+    return join_lookup(customers, flat_models, keys, how), contributions

@@ -12,7 +12,7 @@ from cohortwise.operators.logistic import ModelSpec, fit_models
 from cohortwise.operators.newton import Variant, logistic_regression
 from cohortwise.operators.passes import run_on_block
 from cohortwise.operators.propensity import train_propensity_models
-from cohortwise.operators.scoring import score_customers
+from cohortwise.operators.scoring import score_customers, strongest_contributions
 from cohortwise.sources.outputs import write_parquet
 from tests import brute_force as brute
 from tests.tables import customers, ordered, rows_of
@@ -110,6 +110,12 @@ def test_overflowing_contributions_give_zero_or_one(spark):
     assert rows_of(scores) == [(0, 0, 1.0, 10), (1, 0, 0.0, 1)]
 
 
+def test_a_steep_model_keeps_its_true_contributions(spark):
+    models = small_table(spark, [(0, ["x0", "x1"], [1.0, 0.0], [1e-100, 4.0], [1e100, 2.0], 0.0)], MODELS)
+    drivers = ordered(strongest_contributions(customers(spark, [[4, 6]], cluster=[0]), models), "position")
+    assert_allclose(drivers.contribution, [3e200, 3])
+
+
 def test_no_models_give_no_scores_and_an_absent_feature_is_named(spark):
     table = customers(spark, [1], cluster=[0])
     assert rows_of(score_customers(table, small_table(spark, [], MODELS))) == []

@@ -24,6 +24,12 @@ def test_deciles_of_small_cases(spark, scores, deciles):
     assert list(ordered(ranking.quantile_bins(customers(spark, scores), 10, decile="x0")).decile) == deciles
 
 
+@pytest.mark.parametrize("n_scores", range(1, 13))
+def test_approximate_deciles_of_a_few_scores_are_exact(spark, n_scores):
+    binned = ranking.approximate_quantile_bins(spark.range(n_scores, numPartitions=1), 10, decile="id")
+    assert_array_equal(ordered(binned, "id").decile, brute.bins(np.arange(n_scores)))
+
+
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.sampled_from([0.0, 0.5]) | st.floats(allow_nan=False, allow_infinity=False), min_size=20))
 def test_bins_equal_brute_force_for_any_numbers(spark, values):
