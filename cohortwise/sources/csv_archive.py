@@ -1,38 +1,48 @@
 """Turn a table of archived lines (``file_name``, ``line_no``, ``line_text``) back into CSV files.
 
-A file becomes a folder ``file=<name>`` of numbered parts that each start with the header, so that even a
-file with a third of all lines is written by many tasks.
+A file becomes a folder ``file=<id>`` of numbered parts that each start with the header, so that even a file with
+a third of all lines is written by many tasks. A name may be longer than a file system allows, so the id is its
+digest, and the table ``_names`` beside the files leads back to it.
 """
 
 from pyspark.sql import DataFrame
 
 from cohortwise.functions.columns import named
+from cohortwise.storage import list_matching, materialize
 
 LINES_PER_PART = 1_000_000
 
-_PART_PATTERN = "'/file=([^/]*)[.]d/part=([0-9]+)/[^/]*$'"
+_FILE_ID = "concat('id', sha1(file_name)) AS file"
+_PART_PATTERN = "'/file=(id[0-9a-f]{40})/part=([0-9]+)/[^/]*$'"
 
-# SQL over a file's ``path``. An unpacked name is escaped three times: by us, as a folder, and as a URI.
-FILE_NAME_OF_PATH = f"""if(
-    path RLIKE {_PART_PATTERN},
-    url_decode(url_decode(url_decode(regexp_extract(path, {_PART_PATTERN}, 1)))),
-    url_decode(replace(substring_index(path, '/', -1), '+', '%2B')))"""
-PART_OF_PATH = f"coalesce(try_cast(regexp_extract(path, {_PART_PATTERN}, 2) AS BIGINT), xxhash64(path))"
+
+def with_file_names(files: DataFrame, folder: str) -> DataFrame:
+    """Add the ``file_name`` and ``part`` of each ``path`` under a folder, be it unpacked or a plain file."""
+    names = files.sparkSession.read.schema("file STRING, archived STRING")
+    names = names.parquet(*list_matching(files.sparkSession, f"{folder}/_names/part-*")).distinct()
+    own_name = "url_decode(replace(substring_index(path, '/', -1), '+', '%2B'))"
+    part = f"coalesce(try_cast(regexp_extract(path, {_PART_PATTERN}, 2) AS BIGINT), 0)"
+    return (
+        files.select("*", *named(file=f"regexp_extract(path, {_PART_PATTERN}, 1)"))
+        .join(names, "file", "left")
+        .select(*files.columns, *named(file_name=f"coalesce(archived, {own_name})", part=part))
+    )
 
 
 def unpack_lines(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
     """Add the archive's files to a folder. A file's lowest ``line_no`` is its header."""
     lines = lines.selectExpr("file_name", f"greatest(line_no, 0) DIV {lines_per_part} AS part", "line_no", "line_text")
-    further_headers = (
+    parts = materialize(
         lines.groupBy("file_name", "part")
         .agg(*named(first="min(struct(line_no, line_text))"))
         .selectExpr("*", "min(first) OVER (PARTITION BY file_name) AS header")
-        .where("first != header")
-        .select("file_name", "part", "header.*")
     )
+    names = parts.where("first = header").selectExpr(_FILE_ID, "file_name AS archived")
+    names.write.parquet(f"{folder}/_names", mode="append")
+    further_headers = parts.where("first != header").select("file_name", "part", "header.*")
     (
         lines.unionByName(further_headers)
-        .selectExpr("concat(url_encode(file_name), '.d') AS file", "part", "line_no", "line_text")
+        .selectExpr(_FILE_ID, "part", "line_no", "line_text")
         .repartition("file", "part")
         .sortWithinPartitions("file", "part", "line_no")
         .drop("line_no")

@@ -7,6 +7,7 @@ line is cut up by native expressions according to its own file's header.
 
 import logging
 import posixpath
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -16,38 +17,79 @@ from cohortwise.functions.columns import named, string, strings
 from cohortwise.functions.threads import side_by_side
 from cohortwise.operators.joins import join_lookup
 from cohortwise.schemas import TRANSACTION_COLUMNS, TRANSACTION_TYPES
-from cohortwise.sources.csv_archive import FILE_NAME_OF_PATH, PART_OF_PATH
+from cohortwise.sources.csv_archive import with_file_names
 from cohortwise.sources.outputs import write_parquet
 from cohortwise.storage import fresh_folder, materialize
 
 log = logging.getLogger(__name__)
 
-# Field values that stand for "missing", quoted or not.
-NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
+# Possessive quantifiers keep very long fields from overflowing the regex engine's stack.
+_QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
+_DAY, _TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}", r"[ T][0-9]{2}:[0-9]{2}:[0-9]{2}"
 
-# What a readable value of each type looks like.
-_FORMATS = {
-    "BIGINT": r"[+-]?[0-9]+(\.0)?",
-    "DOUBLE": r"[+-]?[0-9]+(\.[0-9]+)?",
-    "TIMESTAMP_NTZ": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?",
-}
+# So many low bits of Spark's increasing id count a task's rows, and so give the order of lines within a file split.
+_ROW_BITS = 33
 
-# Possessive quantifiers keep very long fields from overflowing the regex engine's stack.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_WELL_QUOTED = f"""(NOT contains(line_text, '"') OR line_text RLIKE {string(rf"\A{_FIELD}(?:,{_FIELD})*+\z")})"""
-_FIELDS = f"""if(
-    contains(line_text, '"'),
-    regexp_extract_all(concat(line_text, ','), {string(rf"\G({_FIELD}),")}, 1),
-    split(line_text, ','))"""
+
+@dataclass(frozen=True)
+class Dialect:
+    """What is readable: the values that mean "missing", quoted or not, and patterns for unquoted fields and types."""
+
+    null_tokens: tuple[str, ...]
+    unquoted_field: str
+    formats: Mapping[str, str]
+
+    @property
+    def well_quoted(self) -> str:
+        """SQL for whether ``line_text`` consists of whole fields."""
+        pattern = string(rf"\A{self._field}(?:,{self._field})*+\z")
+        return f"""(NOT contains(line_text, '"') OR line_text RLIKE {pattern})"""
+
+    @property
+    def fields(self) -> str:
+        """SQL for the fields of ``line_text``, with their quotes."""
+        quoted_fields = f"regexp_extract_all(concat(line_text, ','), {string(rf'\G({self._field}),')}, 1)"
+        return f"""if(contains(line_text, '"'), {quoted_fields}, split(line_text, ','))"""
+
+    @property
+    def _field(self) -> str:
+        return f"(?:{_QUOTED_FIELD}|{self.unquoted_field})"
+
+
+STRICT = Dialect(
+    null_tokens=("", "NA", "N/A", "NaN", "nan", "NULL", "null"),
+    unquoted_field=r'[^",]*+',
+    formats={"BIGINT": r"[+-]?[0-9]+(\.0)?", "DOUBLE": r"[+-]?[0-9]+(\.[0-9]+)?", "TIMESTAMP_NTZ": f"{_DAY}({_TIME})?"},
+)
+
+# What data-frame tools write as well: more words for "missing", quotes inside unquoted text, exponents, bare
+# decimal points, infinities, and fractions of a second, which are cut to microseconds.
+DATA_FRAME = Dialect(
+    null_tokens=(
+        *STRICT.null_tokens,
+        *("None", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+    ),
+    unquoted_field=r'(?!")[^,]*+',
+    formats={
+        "BIGINT": r"[+-]?[0-9]+(\.0*)?",
+        "DOUBLE": r"[+-]?(([0-9]++\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))",
+        "TIMESTAMP_NTZ": rf"{_DAY}({_TIME}(\.[0-9]+)?)?",
+    },
+)
+
+DIALECTS = {"strict": STRICT, "data-frame": DATA_FRAME}
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The raw lines of a file, or of all files under a folder, from ``spark.read`` or ``spark.readStream``."""
-    return (
-        reader.option("recursiveFileLookup", True)
-        .text(path)
-        .selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS block_start", "value AS line_text")
+    columns = named(
+        path="_metadata.file_path",
+        file_size="_metadata.file_size",
+        block_start="_metadata.file_block_start",
+        block_length="_metadata.file_block_length",
+        line_text="value",
     )
+    return reader.option("recursiveFileLookup", True).text(path).select(*columns)
 
 
 @dataclass(frozen=True)
@@ -58,17 +100,16 @@ class Delivery:
     lines: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, path: str) -> "Delivery":
+    def read(cls, spark: SparkSession, path: str, dialect: Dialect = STRICT) -> "Delivery":
         """Parse a file, or all files under a folder."""
-        return cls.parse(read_lines(spark.read, path))
+        return cls.parse(read_lines(spark.read, path), path, dialect)
 
     @classmethod
-    def parse(cls, raw_lines: DataFrame) -> "Delivery":
-        """Parse the result of ``read_lines``, whose rows must not have been shuffled."""
-        # The id's low 33 bits count a task's rows, and so give the order of the lines within a file split.
-        numbered = raw_lines.selectExpr("*", f"monotonically_increasing_id() & {2**33 - 1} AS row_in_task")
-        files = materialize(_headers(numbered))
-        return cls(files, _parse(join_lookup(numbered.where("line_text != ''"), files, ["path"])))
+    def parse(cls, raw_lines: DataFrame, path: str, dialect: Dialect = STRICT) -> "Delivery":
+        """Parse what ``read_lines`` read from a path. The rows must not have been shuffled."""
+        numbered = raw_lines.selectExpr("*", f"monotonically_increasing_id() & {2**_ROW_BITS - 1} AS row_in_task")
+        files = materialize(_headers(numbered, path, dialect))
+        return cls(files, _parse(join_lookup(numbered.where("line_text != ''"), files, ["path"]), dialect))
 
     def accepted(self, *keep: str) -> DataFrame:
         """The typed transactions with their ``file_name``. Keep ``line_order`` to have their input order too."""
@@ -78,7 +119,7 @@ class Delivery:
         """The file, text and ``reason`` of every line after a header that gives no transaction."""
         rejected = self.lines.where("reason IS NOT NULL")
         # Such a window holds the header's copies in one file split at most.
-        copy = "row_number() OVER (PARTITION BY file_name, line_order.part ORDER BY line_order) AS copy"
+        copy = f"row_number() OVER (PARTITION BY shiftright(line_order, {_ROW_BITS}) ORDER BY line_order) AS copy"
         repeats = rejected.where("may_be_header").selectExpr("*", copy).where("copy > 1").drop("copy")
         return rejected.where("NOT may_be_header").unionByName(repeats).select("file_name", "line_text", "reason")
 
@@ -123,51 +164,55 @@ def _unquoted(field: str) -> str:
     return f"""if(startswith({field}, '"'), replace(substring({field}, 2, length({field}) - 2), '""', '"'), {field})"""
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    """For each path, its first line and the position that it gives each transaction column."""
+def _headers(lines: DataFrame, folder: str, dialect: Dialect) -> DataFrame:
+    """For each path, its first line, the position that it gives each transaction column, and its first split's number.
+
+    All splits of a file but the last are equally long. Numbering them takes one task with a row per file, of which
+    Spark holds a listing anyway.
+    """
+    n_splits = "ceil(file_size / split_length)"
     required = f"array({strings(TRANSACTION_COLUMNS)})"
-    names = f"if({_WELL_QUOTED}, transform({_FIELDS}, field -> {_unquoted('field')}), array())"
+    names = f"if({dialect.well_quoted}, transform({dialect.fields}, field -> {_unquoted('field')}), array())"
     layout = named(
-        file_name=FILE_NAME_OF_PATH,
-        part=PART_OF_PATH,
+        first_split=f"sum({n_splits}) OVER (ORDER BY file_name, part, path) - {n_splits}",
         header="line_text",
         n_fields="size(names)",
         positions=f"transform({required}, name -> int(array_position(names, name)) - 1)",
         missing_columns=f"array_join(array_except({required}, names), ',')",
     )
-    return (
+    first_lines = (
         lines.where("block_start = 0")
-        .groupBy("path")
+        .groupBy("path", "file_size", *named(split_length="block_length"))
         .agg(*named(line_text="min_by(line_text, row_in_task)"))
-        .selectExpr("*", f"{names} AS names")
-        .select("path", *layout)
     )
+    headers = with_file_names(first_lines, folder).selectExpr("*", f"{names} AS names")
+    return headers.select("path", "file_name", "split_length", *layout)
 
 
-def _parse(lines: DataFrame) -> DataFrame:
+def _parse(lines: DataFrame, dialect: Dialect) -> DataFrame:
     """Type each line's values. ``reason`` says why a line is rejected; only then is its text kept."""
     picked, cleaned, typed, unreadable = {}, {}, {}, []
     for index, (name, data_type) in enumerate(TRANSACTION_TYPES.items()):
         field, text = f"field_{name}", f"text_{name}"
         picked[field] = _unquoted(f"get(fields, positions[{index}])")
-        cleaned[text] = f"if({field} IN ({strings(NULL_TOKENS)}), NULL, {field})"
+        cleaned[text] = f"if({field} IN ({strings(dialect.null_tokens)}), NULL, {field})"
         typed[name] = text
-        if data_type in _FORMATS:
+        if data_type in dialect.formats:
             value = f"substring_index({text}, '.', 1)" if data_type == "BIGINT" else text
-            pattern = string(rf"\A{_FORMATS[data_type]}\z")
+            pattern = string(rf"\A{dialect.formats[data_type]}\z")
             typed[name] = f"if({text} RLIKE {pattern}, try_cast({value} AS {data_type}), NULL)"
             unreadable.append(f"WHEN {text} IS NOT NULL AND {name} IS NULL THEN 'unreadable {name}'")
     reason = f"""CASE
         WHEN missing_columns != '' THEN 'refused file'
         WHEN line_text = header THEN 'repeated header'
-        WHEN NOT {_WELL_QUOTED} THEN 'broken quoting'
+        WHEN NOT {dialect.well_quoted} THEN 'broken quoting'
         WHEN size(fields) > n_fields THEN 'too many fields'
         {" ".join(unreadable)} END"""
     bookkeeping = named(
-        line_order="struct(file_name, part, block_start, row_in_task)",
+        line_order=f"shiftleft(first_split + block_start DIV split_length, {_ROW_BITS}) + row_in_task",
         line_text="if(reason IS NULL, NULL, line_text)",
         may_be_header="block_start = 0 AND line_text = header",
     )
-    for step in ({"fields": _FIELDS}, picked, cleaned, typed, {"reason": reason}):
+    for step in ({"fields": dialect.fields}, picked, cleaned, typed, {"reason": reason}):
         lines = lines.select("*", *named(**step))
     return lines.select("file_name", *TRANSACTION_COLUMNS, "reason", *bookkeeping)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from cohortwise.schemas import TRANSACTION_TYPES
-from cohortwise.sources.csv_files import Delivery, read_lines
+from cohortwise.sources.csv_files import STRICT, Delivery, Dialect, read_lines
 from cohortwise.sources.outputs import write_parquet
 from cohortwise.storage import list_matching
 from cohortwise.streaming.batches import for_each_batch
@@ -12,7 +12,7 @@ from cohortwise.streaming.batches import for_each_batch
 _SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in {"file_name": "STRING", **TRANSACTION_TYPES}.items())
 
 
-def ingest_csv(spark: SparkSession, inbox: str, folder: str) -> DataStreamWriter:
+def ingest_csv(spark: SparkSession, inbox: str, folder: str, dialect: Dialect = STRICT) -> DataStreamWriter:
     """Append new files to ``transactions`` under ``folder``, and quarantine what cannot be read beside it.
 
     Each batch owns one partition of every output and replaces it when retried, so no file is loaded twice.
@@ -20,7 +20,7 @@ def ingest_csv(spark: SparkSession, inbox: str, folder: str) -> DataStreamWriter
 
     def load(lines: DataFrame, batch_id: int) -> None:
         partition = f"batch={batch_id}"
-        accepted = Delivery.parse(lines).quarantine(folder, partition).accepted()
+        accepted = Delivery.parse(lines, inbox, dialect).quarantine(folder, partition).accepted()
         write_parquet(accepted, f"{folder}/transactions/{partition}")
 
     return for_each_batch(read_lines(spark.readStream, inbox), load, folder)

@@ -1,11 +1,13 @@
 from datetime import date, datetime
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from cohortwise.functions.frames import small_table
 from cohortwise.plans.one_shot import csv_features, load_csv
 from cohortwise.sources.csv_archive import unpack_lines
-from cohortwise.sources.csv_files import Delivery
+from cohortwise.sources.csv_files import DATA_FRAME, Delivery
 from cohortwise.sources.model_store import model_set
 from cohortwise.sources.outputs import write_csv, write_report
 from cohortwise.sources.upsert_table import UpsertTable
@@ -56,6 +58,29 @@ def test_files_in_many_parts_and_splits_keep_their_headers_and_order(spark, odd_
     assert_same_table(Delivery.read(spark, str(tmp_path)).audit().toArrow(), stated(odd_bank, "csv_file_audit"))
 
 
+def test_archived_names_may_be_longer_than_a_file_system_allows(spark, tmp_path):
+    names = ["выгрузка_операций_за_январь_2025.csv", "取引" * 200]
+    lines = [(name, number, text) for name in names for number, text in enumerate([HEADER, "1"])]
+    unpack_lines(small_table(spark, lines, "file_name STRING, line_no BIGINT, line_text STRING"), str(tmp_path))
+    audit = Delivery.read(spark, str(tmp_path)).audit()
+    assert rows_of(audit.select("file_name", "n_accepted")) == [(name, 1) for name in names]
+
+
+def test_what_pandas_writes_is_read_on_request(spark, tmp_path):
+    times = pd.to_datetime(["2022-01-01 00:01:45.120175999", None, "1969-12-31 23:59:59.999999999"])
+    columns = [[1, None, 3], times, [1e-5, -np.inf, 1e22], ["atm", "<NA>", None], "loan", 0.5, [41, None, 7], 3]
+    frame = pd.DataFrame(dict(zip(HEADER.split(","), columns)))
+    (tmp_path / "frame.csv").write_text(frame.to_csv() + '3,4,,.5,5" disk,"a,b",-2.,None,#N/A N/A\n')
+    loaded = load_csv(spark, f"{tmp_path}/frame.csv", f"{tmp_path}/out", DATA_FRAME)
+    assert rows_of(loaded.drop("file_name")) == [
+        (None, None, -np.inf, None, "loan", 0.5, None, 3),
+        (1, datetime(2022, 1, 1, 0, 1, 45, 120_175), 1e-5, "atm", "loan", 0.5, 41, 3),
+        (3, datetime(1969, 12, 31, 23, 59, 59, 999_999), 1e22, None, "loan", 0.5, 7, 3),
+        (4, None, 0.5, '5" disk', "a,b", -2.0, None, None),
+    ]
+    assert Delivery.read(spark, f"{tmp_path}/frame.csv").accepted().isEmpty()
+
+
 def test_csv_output_loses_no_digits_and_replaces_every_folder(spark, tmp_path, configure):
     configure("spark.sql.sources.partitionOverwriteMode", "dynamic")
     schema, rows = "id BIGINT, segment INT, score DOUBLE", [(-1, 2, 5e-324), (2**63 - 1, 1, 0.1 + 0.2)]
