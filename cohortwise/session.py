@@ -1,9 +1,13 @@
 """The Spark session that the command line and the tests use."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PLAIN_RENAMES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -18,12 +22,22 @@ _SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
     # Spark removes a checkpoint once no DataFrame uses it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams keep a row of totals per customer. RocksDB holds these on disk, and a batch uploads only its changes.
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# On one machine, a stream would otherwise keep 200 state stores and start several processes per file they commit.
+_LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count() or 1),
+    "spark.sql.streaming.checkpointFileManagerClass": _PLAIN_RENAMES,
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. The library also works on any session of your own."""
-    builder = SparkSession.builder.appName("cohortwise").config(map={**_SETTINGS, **(settings or {})})
+    local = _LOCAL_SETTINGS if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("cohortwise").config(map={**_SETTINGS, **local, **(settings or {})})
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()

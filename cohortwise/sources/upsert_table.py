@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cohortwise.operators.joins import with_keys_of
+from cohortwise.operators.joins import fits_broadcast, with_keys_of
 from cohortwise.storage import list_matching
 
 COMPACT_EVERY = 16
@@ -43,17 +44,29 @@ class UpsertTable:
         """Whether any batch has been applied."""
         return bool(self._writes)
 
+    @property
+    def batches(self) -> list[str]:
+        """The names of the applied batches, in their order."""
+        return [write.batch for write in self._writes]
+
     def has_applied(self, batch: str | int) -> bool:
         """Whether this batch has been applied."""
-        return any(write.batch == str(batch) for write in self._writes)
+        return str(batch) in self.batches
 
     def read(self) -> DataFrame:
         """The current rows."""
         return self._current(self.versions())
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The current rows that have the key of one of the given rows."""
-        return self._current(with_keys_of(self.versions(), rows.select(*self._keys)))
+        """The current rows that have the key of one of the given rows, which are read more than once.
+
+        Files are sorted by key, so the scan skips what lies outside the rows' range. Keys that are few enough are
+        broadcast, and then only the matching rows are shuffled.
+        """
+        keys, leading = rows.select(*self._keys), F.col(self._keys[0])
+        low, high = keys.select(F.min(leading), F.max(leading)).first()
+        nearby = self.versions().where(leading.between(low, high) | leading.isNull())
+        return self._current(with_keys_of(nearby, F.broadcast(keys) if fits_broadcast(keys) else keys))
 
     def versions(self) -> DataFrame:
         """The current rows among some that they replaced. It is a plain scan, enough for a rising maximum."""
@@ -66,17 +79,25 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, batch: str | int, delete_when: str = "false") -> bool:
         """Insert or replace the rows, one per key, or delete their key. False if the batch was applied before."""
+        return self._write(rows, batch, delete_when, keep_others=self.exists)
+
+    def replace(self, rows: DataFrame, batch: str | int) -> bool:
+        """Make the table hold exactly these rows. False if the batch was applied before."""
+        return self._write(rows, batch, "false", keep_others=False)
+
+    def _write(self, rows: DataFrame, batch: str | int, delete_when: str, keep_others: bool) -> bool:
         if self.has_applied(batch):
             return False
         number = len(self._writes)
-        is_full = not self.exists or len(self._live_writes()) >= self._compact_every
+        is_full = not keep_others or len(self._live_writes()) >= self._compact_every
         name = f"{number:010d}-{'full' if is_full else 'changes'}-{batch}"
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"A batch name may hold only letters, digits, '_', '.' and '-', unlike {batch!r}.")
         rows = rows.selectExpr("*", f"{delete_when} AS deleted_", f"{number}L AS write_")
-        if is_full and self.exists:
+        if is_full and keep_others:
             rows = self._latest(self.versions().unionByName(rows)).where("NOT deleted_")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = rows.sortWithinPartitions(*self._keys).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self._folder}/{name}", mode="overwrite")
         self._schema = rows.schema
         self._writes.append(_Write(number, is_full, str(batch), f"{self._folder}/{name}"))

@@ -9,6 +9,7 @@ from cohortwise.schemas import CUSTOMER_ID
 from cohortwise.sources.upsert_table import UpsertTable
 from cohortwise.storage import materialize
 from cohortwise.streaming.batches import upsert_each_batch
+from cohortwise.streaming.journal import first_deliveries
 
 _KEYS = ["week_start", "segment"]
 
@@ -18,7 +19,7 @@ def maintain_weekly_activity(transactions: DataFrame, crm: DataFrame, folder: st
     weeks = _table(transactions.sparkSession, folder)
 
     def add(rows: DataFrame, batch_id: int) -> DataFrame:
-        totals = weekly_totals(rows, crm)
+        totals = weekly_totals(first_deliveries(rows, batch_id, f"{folder}/seen", "txn_id", "transaction_date"), crm)
         if weeks.exists:
             totals = materialize(totals)
             sums = [F.sum(name).alias(name) for name in totals.columns if name not in _KEYS]
@@ -26,8 +27,7 @@ def maintain_weekly_activity(transactions: DataFrame, crm: DataFrame, folder: st
         return totals
 
     needed = transactions.select("txn_id", CUSTOMER_ID, "transaction_date", "amount", "channel")
-    distinct = needed.dropna(subset=[CUSTOMER_ID, "transaction_date"]).dropDuplicates(["txn_id"])
-    return upsert_each_batch(distinct, weeks, folder, add)
+    return upsert_each_batch(needed.dropna(subset=[CUSTOMER_ID, "transaction_date"]), weeks, folder, add)
 
 
 def current_weekly_activity(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from cohortwise.operators.features import (
     latest_date,
     transaction_totals,
 )
+from cohortwise.operators.joins import join_lookup
 from cohortwise.operators.labels import with_segments
 from cohortwise.operators.scoring import with_scores, without_noise
 from cohortwise.schemas import CUSTOMER_ID, FEATURES, TRANSACTION_COLUMNS
@@ -52,7 +53,8 @@ def maintain_scores(transactions: DataFrame, crm: DataFrame, models: DataFrame,
 
     def rescore(totals: DataFrame, batch_id: int) -> DataFrame:
         features = complete_rows(features_from_totals(totals, "last_date", keep=["last_date"]), FEATURES)
-        scored = with_scores(without_noise(with_segments(features, crm), "segment"), models, ["segment"], FEATURES)
+        filed = join_lookup(crm, totals.select(CUSTOMER_ID), [CUSTOMER_ID], "left_semi")
+        scored = with_scores(without_noise(with_segments(features, filed), "segment"), models, ["segment"], FEATURES)
         return scored.selectExpr(CUSTOMER_ID, "segment", "last_date AS scored_as_of", "propensity_score")
 
     return upsert_each_batch(running_customer_totals(transactions), scores, folder, rescore)

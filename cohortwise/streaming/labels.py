@@ -8,18 +8,31 @@ from cohortwise.operators.labels import BEST_OUTCOME
 from cohortwise.schemas import CUSTOMER_ID
 from cohortwise.sources.upsert_table import UpsertTable
 from cohortwise.streaming.batches import upsert_each_batch
+from cohortwise.streaming.journal import first_deliveries
 
 
 def maintain_labels(responses: DataFrame, folder: str) -> DataStreamWriter:
     """Upsert the labels that each batch changes. An entry counts once, however late it or its copy arrives."""
-    totals = named(
-        n_entries="count(*)",
-        responded=BEST_OUTCOME,
-        first_response_at="min(recorded_at) FILTER (WHERE responded = 1)",
-        last_sent_at="max(sent_at)",
-    )
-    entries = responses.where("customer_id IS NOT NULL").dropDuplicates(["response_id"])
-    return upsert_each_batch(entries.groupBy(CUSTOMER_ID).agg(*totals), _table(responses.sparkSession, folder), folder)
+    labels = _table(responses.sparkSession, folder)
+
+    def add(rows: DataFrame, batch_id: int) -> DataFrame:
+        entries = first_deliveries(rows, batch_id, f"{folder}/seen", "response_id", "recorded_at").select(
+            CUSTOMER_ID,
+            "responded",
+            *named(n_entries="1L", first_response_at="if(responded = 1, recorded_at, NULL)", last_sent_at="sent_at"),
+        )
+        if labels.exists:
+            entries = entries.unionByName(labels.matching(entries))
+        totals = named(
+            n_entries="sum(n_entries)",
+            responded=BEST_OUTCOME,
+            first_response_at="min(first_response_at)",
+            last_sent_at="max(last_sent_at)",
+        )
+        return entries.groupBy(CUSTOMER_ID).agg(*totals)
+
+    needed = responses.select("response_id", CUSTOMER_ID, "responded", "sent_at", "recorded_at")
+    return upsert_each_batch(needed.where("customer_id IS NOT NULL"), labels, folder, add)
 
 
 def current_labels(spark: SparkSession, folder: str) -> DataFrame:

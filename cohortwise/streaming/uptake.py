@@ -1,21 +1,22 @@
 """Match the stream of campaign contacts with the stream of transactions to see who took up an offer.
 
 Either side may arrive however late, so a stream-stream join could never evict anything, and it would keep
-a busy account's whole history in one state partition. Both sides are appended to a Parquet history instead.
-Each batch reads back only the quarters that it touches, and recounts the contacts of its own customers.
+a busy account's whole history in one state partition. Both sides are filed in a journal instead.
+Each batch reads back only the months around its rows, and recounts the contacts of its own customers.
 Recounting makes redelivered rows and retried batches harmless.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from cohortwise.functions.columns import finite, named, timestamp
+from cohortwise.functions.columns import finite, named
 from cohortwise.operators.intervals import summarise_at
 from cohortwise.operators.joins import join_lookup
 from cohortwise.schemas import CUSTOMER_ID
 from cohortwise.sources.upsert_table import UpsertTable
 from cohortwise.storage import materialize
 from cohortwise.streaming.batches import for_each_batch
+from cohortwise.streaming.journal import Journal, months_spanned
 
 UPTAKE_DAYS = 30
 
@@ -36,10 +37,12 @@ def maintain_uptake(
     offers = campaigns.selectExpr("campaign_id", "offer AS product_type")
 
     def recount(events: DataFrame, batch_id: int) -> None:
-        events.write.parquet(f"{folder}/history", mode="append", partitionBy="quarter")
-        history = spark.read.schema(events.schema).parquet(f"{folder}/history")
-        contacts, uses = _touched_history(history, events, days)
-        contacts = materialize(join_lookup(contacts, offers, ["campaign_id"]))
+        events = materialize(events)
+        journal = Journal(spark, f"{folder}/history", events.schema, "instant")
+        journal.append(events, batch_id, order=CUSTOMER_ID)
+        contacts = materialize(join_lookup(_touched_contacts(journal, events, days), offers, ["campaign_id"]))
+        following = months_spanned(contacts, "instant", f"instant + INTERVAL {days} DAYS")
+        uses = journal.read(following).where("txn_id IS NOT NULL")
         uptake.upsert(_uptake(contacts, uses, days), batch_id)
 
     return for_each_batch(_events(responses, transactions), recount, folder)
@@ -56,23 +59,15 @@ def _events(responses: DataFrame, transactions: DataFrame) -> DataFrame:
     uses = transactions.selectExpr(
         CUSTOMER_ID, "transaction_date AS instant", "txn_id", "product_type", f"{finite('amount')} AS amount"
     )
-    events = contacts.unionByName(uses, allowMissingColumns=True).dropna(subset=[CUSTOMER_ID, "instant"])
-    return events.select("*", *named(quarter=_quarter("instant")))
+    return contacts.unionByName(uses, allowMissingColumns=True).dropna(subset=[CUSTOMER_ID, "instant"])
 
 
-def _touched_history(history: DataFrame, events: DataFrame, days: int) -> tuple[DataFrame, DataFrame]:
-    """The contacts whose count the new events can change, and the transactions that these can match."""
-    earliest, latest = events.selectExpr("min(instant)", "max(instant)").first()
-    start, end = f"{timestamp(earliest)} - INTERVAL {days} DAYS", f"{timestamp(latest)} + INTERVAL {days} DAYS"
-    history = history.where(f"quarter BETWEEN {_quarter(start)} AND {_quarter(end)}")
-    contacts = history.where(f"campaign_id IS NOT NULL AND instant BETWEEN {start} AND {timestamp(latest)}")
+def _touched_contacts(journal: Journal, events: DataFrame, days: int) -> DataFrame:
+    """The contacts whose count the new events can change."""
+    preceding = months_spanned(events, f"instant - INTERVAL {days} DAYS", "instant")
+    contacts = journal.read(preceding).where("campaign_id IS NOT NULL")
     touched = join_lookup(contacts, materialize(events.select(CUSTOMER_ID).distinct()), [CUSTOMER_ID], "left_semi")
-    uses = history.where(f"txn_id IS NOT NULL AND instant BETWEEN {start} AND {end}")
-    return touched.select("campaign_id", CUSTOMER_ID, "instant").distinct(), uses
-
-
-def _quarter(time: str) -> str:
-    return f"trunc(date({time}), 'QUARTER')"
+    return touched.select("campaign_id", CUSTOMER_ID, "instant").distinct()
 
 
 def _uptake(contacts: DataFrame, uses: DataFrame, days: int) -> DataFrame:

@@ -1,20 +1,21 @@
 """The streaming jobs when rows arrive in any order, copies arrive apart, and a batch is run again after a crash."""
 
+import re
 from collections.abc import Iterable, Iterator
-from datetime import datetime, timedelta
+from datetime import datetime
 
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
-from cohortwise.operators.kmeans import KMeansModel
-from cohortwise.operators.lloyd import Partition
+from cohortwise.functions.frames import small_table
+from cohortwise.operators.kmeans import Centres
 from cohortwise.operators.scaling import Scaler
-from cohortwise.schemas import FEATURES
 from cohortwise.sources.csv_archive import unpack_lines
 from cohortwise.sources.model_store import model_set
 from cohortwise.sources.warehouse import read_table
 from cohortwise.streaming import activity, centres, customers, ingest, labels, uptake
+from cohortwise.streaming.journal import Journal
 from cohortwise.streaming.replay import Inbox, replay
 from tests.comparison import assert_same_table, stated
 from tests.tables import ordered, postings
@@ -61,6 +62,7 @@ def test_labels(spark, odd_bank, shuffled, run_with_crash, tmp_path):
     inbox, folder = shuffled("campaign_responses"), str(tmp_path)
     run_with_crash(inbox.deliveries(), lambda: labels.maintain_labels(inbox.stream(), folder))
     assert_same_table(labels.current_labels(spark, folder).toArrow(), stated(odd_bank, "stream_response_labels"))
+    assert not (tmp_path / "progress/state").exists()
 
 
 def test_weekly_activity(spark, odd_bank, table, shuffled, run_with_crash, tmp_path):
@@ -68,6 +70,7 @@ def test_weekly_activity(spark, odd_bank, table, shuffled, run_with_crash, tmp_p
     run_with_crash(inbox.deliveries(), lambda: activity.maintain_weekly_activity(inbox.stream(), crm, folder))
     expected = stated(odd_bank, "stream_weekly_segment_activity")
     assert_same_table(activity.current_weekly_activity(spark, folder).toArrow(), expected)
+    assert not (tmp_path / "progress/state").exists()
 
 
 def test_offer_uptake(spark, odd_bank, table, shuffled, run_with_crash, tmp_path):
@@ -90,17 +93,38 @@ def test_the_ingested_table_is_empty_before_the_first_file(spark, tmp_path):
     assert ingest.ingested_transactions(spark, str(tmp_path)).select("file_name", "amount").count() == 0
 
 
-def test_a_centre_follows_its_active_customers_as_its_old_weight_fades(spark, run_with_crash, tmp_path):
-    typical = np.array([[0, 1, 10, 10, 0, 0, 1, balance, 30, 5] for balance in (100, 900)], dtype=float)
-    scaler = Scaler(FEATURES, np.zeros(10), np.ones(10), 4)
-    model = KMeansModel(scaler, Partition(typical, typical, np.full(2, 2.0), 0, 0))
-    rows = [(1, "2024-01-01", 100.0), (2, "2024-01-11", 300.0), (3, "2024-01-21", 400.0)]
-    inbox = Inbox([postings(spark, [(n, n, day, 10.0, "atm", "loan", balance, 30, 5)]) for n, day, balance in rows])
-    run_with_crash(
-        inbox.deliveries(),
-        lambda: centres.follow_centres(inbox.stream(), model, datetime(2024, 1, 1), str(tmp_path), timedelta(10)),
-    )
+def test_a_late_row_reads_only_the_months_around_it(spark, tmp_path, monkeypatch):
+    days = [f"2024-{month:02d}-10" for month in range(1, 13)]
+    sent = [(1, datetime.fromisoformat(day), 7) for day in days]
+    contacts = small_table(spark, sent, "customer_id LONG, sent_at TIMESTAMP_NTZ, campaign_id LONG")
+    year = postings(spark, [(number, 1, f"{day} 12:00", 1.0, "atm", "loan") for number, day in enumerate(days)])
+    late = postings(spark, [(99, 1, "2024-03-20", 1.0, "atm", "loan")])
+    offers, uses = Inbox([contacts, contacts.limit(0)]), Inbox([year, late])
+    campaigns, scanned, read = small_table(spark, [(7, "loan")], "campaign_id LONG, offer STRING"), set(), Journal.read
+
+    def recorded(journal, months):
+        rows = read(journal, months)
+        scanned.update(int(re.search(r"month=(\d+)", file)[1]) - 2024 * 12 for file in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(Journal, "read", recorded)
+    deliveries = (scanned.clear() for _ in zip(offers.deliveries(), uses.deliveries()))
+    replay(spark, deliveries, lambda: uptake.maintain_uptake(offers.stream(), uses.stream(), campaigns, str(tmp_path)))
+    assert scanned == {2, 3, 4}
+    assert list(ordered(uptake.current_uptake(spark, str(tmp_path)), "sent_at").n_transactions) == [1, 1, 2] + [1] * 9
+
+
+def test_centres_stay_with_a_steady_bank_and_follow_a_shift(spark, run_with_crash, tmp_path):
+    def load(day: str, balances: dict[int, float]):
+        return postings(spark, [(n, n, day, 10.0, "atm", "loan", balance, 30, 5) for n, balance in balances.items()])
+
+    steady = {1: 90.0, 2: 110.0, 3: 890.0, 4: 910.0}
+    scaler = Scaler(("recency", "avg_balance"), np.zeros(2), np.ones(2), 4)
+    trained = Centres(scaler, np.array([[0.0, 100], [0, 900]]))
+    inbox = Inbox([load("2024-01-01", steady), load("2024-01-11", steady), load("2024-01-21", {1: 390.0, 2: 410.0})])
+    run_with_crash(inbox.deliveries(), lambda: centres.follow_centres(inbox.stream(), trained, str(tmp_path)))
     trail = ordered(centres.centre_trail(spark, str(tmp_path)), "cluster", "batch")
-    assert_allclose(trail.avg_balance, [100, 200, 300, 900, 900, 900])
-    assert_allclose(trail.weight, [2, 2, 2, 2, 1, 0.5])
-    assert_allclose(trail.drift, [0, 100, 200, 0, 0, 0])
+    assert_allclose(trail.avg_balance, [100, 100, 200, 900, 900, 900])
+    assert_allclose(trail.recency, [0, 0, 0, 0, 0, 10])
+    assert_allclose(trail.drift, [0, 0, 100, 0, 0, 10])
+    assert_allclose([trail.inertia[:3], trail.untouched_inertia[:3]], [[400, 400, 400], [400, 400, 20_600]])
