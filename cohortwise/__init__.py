@@ -13,7 +13,7 @@ from cohortwise.operators.propensity import Training, train_propensity_models
 from cohortwise.operators.scoring import score_customers
 from cohortwise.plans.one_shot import csv_features, segment_and_score, segment_and_score_csv
 from cohortwise.plans.stages import Run
-from cohortwise.plans.weekly import weekly_run
+from cohortwise.plans.weekly import weekly_run, weekly_task
 from cohortwise.sources.demo_data import demo_responses, demo_transactions
 
 __all__ = [
@@ -33,6 +33,7 @@ __all__ = [
     "segment_and_score_csv",
     "train_propensity_models",
     "weekly_run",
+    "weekly_task",
     "with_outcomes",
 ]
 

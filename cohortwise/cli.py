@@ -1,4 +1,4 @@
-"""The command line: ``python -m cohortwise demo | segment | weekly | query``."""
+"""The command line: ``python -m cohortwise demo | segment | weekly | task | query``."""
 
 import argparse
 import inspect
@@ -13,11 +13,12 @@ from cohortwise.operators.clustering import METHODS
 from cohortwise.operators.dbscan import MIN_POINTS, RADIUS
 from cohortwise.operators.features import customer_features
 from cohortwise.operators.kmeans import N_CLUSTERS, SEED
-from cohortwise.plans.one_shot import segment_and_score, segment_and_score_csv
+from cohortwise.plans.one_shot import csv_features, segment_and_score
 from cohortwise.plans.stages import Run, Totals
-from cohortwise.plans.weekly import STAGES, weekly_run
+from cohortwise.plans.weekly import STAGES, weekly_run, weekly_task
 from cohortwise.queries import clusters, density, features, files, responses, runs, scores, segments, streams, training
 from cohortwise.session import build_session
+from cohortwise.sources.csv_files import DIALECTS
 from cohortwise.sources.demo_data import demo_responses, demo_transactions
 
 _SOURCE = "a catalogue table, or a Parquet path if it holds a '/'"
@@ -48,14 +49,24 @@ def _demo(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _segment(spark: SparkSession, options: argparse.Namespace) -> None:
-    run = Run(spark, options.output)
-    _show(run, segment_and_score_csv(run, options.csv, _read(spark, options.responses), **_clustering(spark, options)))
+    run = Run(spark, options.output, target=options.target)
+    if options.csv:
+        customers = csv_features(spark, options.csv, run.path("quarantine"), DIALECTS[options.dialect])
+    elif options.transactions:
+        customers = customer_features(_read(spark, options.transactions), options.order)
+    else:
+        customers = _read(spark, options.customers)
+    _show(run, segment_and_score(run, customers, _read(spark, options.responses), **_clustering(spark, options)))
 
 
 def _weekly(spark: SparkSession, options: argparse.Namespace) -> None:
-    run = Run(spark, options.output)
-    sources = _read(spark, options.transactions), _read(spark, options.responses)
-    _show(run, weekly_run(run, *sources, options.table, options.redo_from, **_clustering(spark, options)))
+    run = Run(spark, options.output, target=options.target)
+    _show(run, weekly_run(run, redo_from=options.redo_from, **_weekly_inputs(spark, options)))
+
+
+def _task(spark: SparkSession, options: argparse.Namespace) -> None:
+    run = Run(spark, options.output, target=options.target)
+    print(json.dumps(weekly_task(run, options.stage, **_weekly_inputs(spark, options)), indent=2))
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -66,17 +77,24 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
-def _read(spark: SparkSession, source: str) -> DataFrame:
+def _read(spark: SparkSession, source: str | None) -> DataFrame | None:
+    if source is None:
+        return None
     return spark.read.parquet(source) if "/" in source else spark.table(source)
 
 
+def _weekly_inputs(spark: SparkSession, options: argparse.Namespace) -> dict:
+    sources = {name: _read(spark, getattr(options, name)) for name in ("transactions", "responses")}
+    return sources | {"table": options.table, "order": options.order} | _clustering(spark, options)
+
+
 def _clustering(spark: SparkSession, options: argparse.Namespace) -> dict:
     chosen = {name: getattr(options, name) for name in ("method", "n_clusters", "seed", "radius", "min_points")}
-    return chosen | {"start_centres": _read(spark, options.start_centres) if options.start_centres else None}
+    return chosen | {"start_centres": _read(spark, options.start_centres)}
 
 
 def _show(run: Run, totals: Totals) -> None:
-    run.profiles().select(run.group, "n_customers", "recency", "frequency", "monetary", "segment_name").show()
+    run.profiles().show()
     run.training_report().select(run.group, "n_labelled", "status", "auc_mean", "auc_std").show()
     top_decile_preview(run.scores(), run.group).show()
     print(json.dumps(totals, indent=2))
@@ -100,18 +118,32 @@ def _parser() -> argparse.ArgumentParser:
     demo.add_argument("--customers", type=int, default=50_000)
     demo.set_defaults(command=_demo)
 
-    segment = commands.add_parser("segment", parents=[run], help="segment and score from CSV files")
-    segment.add_argument("--csv", required=True, help="a transaction file, or a folder of them")
-    segment.add_argument("--responses", required=True, help=_SOURCE)
+    columns = argparse.ArgumentParser(add_help=False, parents=[run])
+    columns.add_argument("--order", help="the column that orders transactions; by default txn_id, or else their date")
+    columns.add_argument("--target", default="responded", help="the column with the 0/1 label")
+
+    segment = commands.add_parser("segment", parents=[columns], help="segment and score once")
+    source = segment.add_mutually_exclusive_group(required=True)
+    source.add_argument("--csv", help="a transaction file, or a folder of them")
+    source.add_argument("--transactions", help=_SOURCE)
+    source.add_argument("--customers", help=f"numeric features per customer: {_SOURCE}")
+    segment.add_argument("--dialect", choices=DIALECTS, default="strict", help="which CSV values are readable")
+    segment.add_argument("--responses", help=f"unless the customers have the target: {_SOURCE}")
     segment.set_defaults(command=_segment)
 
-    weekly = commands.add_parser("weekly", parents=[run], help="retrain, score and publish; resumes a stopped run")
-    weekly.add_argument("--transactions", required=True, help=_SOURCE)
-    weekly.add_argument("--responses", required=True, help=_SOURCE)
-    weekly.add_argument("--table", required=True, help="the catalogue table to publish the scores as")
-    weekly.add_argument("--redo-from", choices=STAGES, help="run this stage and the later ones again")
+    weekly = commands.add_parser("weekly", parents=[columns], help="retrain, score and publish; resumes a stopped run")
+    weekly.add_argument("--redo-from", choices=STAGES, help="run this stage again, with those that build on it")
     weekly.set_defaults(command=_weekly)
 
+    task = commands.add_parser("task", parents=[columns], help="run one stage of the weekly run alone")
+    task.add_argument("stage", choices=STAGES)
+    task.set_defaults(command=_task)
+
+    for command in (weekly, task):
+        command.add_argument("--transactions", required=command is weekly, help=f"to extract from: {_SOURCE}")
+        command.add_argument("--responses", required=command is weekly, help=f"to train on: {_SOURCE}")
+        command.add_argument("--table", required=command is weekly, help="the catalogue table to publish as")
+
     query = commands.add_parser("query", help="run one of the ready-made queries")
     query.add_argument("name", choices=sorted(known_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("--data", required=True, help="the folder with the bank's tables")

@@ -13,6 +13,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 from cohortwise.functions.columns import finite, is_finite, named, quoted, string, strings, timestamp, whole_days
 from cohortwise.functions.frames import feature_columns, require_columns
@@ -62,14 +63,16 @@ _FEATURES_FROM_TOTALS = {
 
 
 def customer_features(
-    transactions: DataFrame, order: str = "txn_id", snapshot: datetime | None = None, keep: Sequence[str] = ()
+    transactions: DataFrame, order: str | None = None, snapshot: datetime | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One row per customer with their recency, frequency, spend, behaviour and demographics.
 
-    ``order`` is the non-null column that gives the input order; age and tenure are the first known values
-    in it. Recency is measured from ``snapshot``, by default the table's latest date. NaN and infinite
-    numbers count as missing. ``keep`` names totals to return as well, such as ``n_rows``.
+    Age and tenure are the first known values by the column ``order``: a key that is never null, or a date or time,
+    in which case undated rows come last and ties go to the lowest value. By default it is ``txn_id``, or
+    ``transaction_date`` for a table without one. Recency is measured from ``snapshot``, by default the table's latest
+    date. NaN and infinite numbers count as missing. ``keep`` names totals to return as well, such as ``n_rows``.
     """
+    order = order or ("txn_id" if "txn_id" in transactions.columns else "transaction_date")
     require_columns(transactions, [*TRANSACTION_COLUMNS, order])
     as_of = timestamp(snapshot or latest_date(transactions))
     keyed = transactions.where("customer_id IS NOT NULL")
@@ -79,8 +82,9 @@ def customer_features(
         .groupBy(CUSTOMER_ID)
         .agg(*named(n_other_products="count(DISTINCT product_type)"))
     )
-    totals = keyed.groupBy(CUSTOMER_ID).agg(*transaction_totals(order)).join(other_products, CUSTOMER_ID, "left")
-    return features_from_totals(totals, as_of, keep=keep)
+    by_time = isinstance(transactions.schema[order].dataType, DateType | TimestampType | TimestampNTZType)
+    totals = keyed.groupBy(CUSTOMER_ID).agg(*transaction_totals(order, by_time))
+    return features_from_totals(totals.join(other_products, CUSTOMER_ID, "left"), as_of, keep=keep)
 
 
 def latest_date(rows: DataFrame, column: str = "transaction_date") -> datetime | None:
@@ -89,14 +93,16 @@ def latest_date(rows: DataFrame, column: str = "transaction_date") -> datetime |
     return rows.selectExpr(f"max(CAST({column} AS TIMESTAMP_NTZ))").first()[0]
 
 
-def transaction_totals(order: str = "txn_id") -> list[Column]:
-    """The aggregates that reduce transactions to a summary."""
+def transaction_totals(order: str = "txn_id", by_time: bool = False) -> list[Column]:
+    """The aggregates that reduce transactions to a summary. ``by_time`` says that ``order`` is a time, not a key."""
     amount, balance, order = finite("amount"), finite("balance"), quoted(order)
-    age_order = f"if({is_finite('age')}, {order}, NULL)"
-    tenure_order = f"if({is_finite('tenure_months')}, {order}, NULL)"
+    age_order, tenure_order = (
+        f"if({is_finite(name)}, {_time_then_value(order, name) if by_time else order}, NULL)"
+        for name in ("age", "tenure_months")
+    )
     return named(
         last_date=f"max({_DATE})",
-        n_rows=f"count({order})",
+        n_rows="count(*)" if by_time else f"count({order})",
         n_dated="count(transaction_date)",
         n_digital="count_if(channel = 'digital')",
         n_amounts=f"count({amount})",
@@ -112,11 +118,9 @@ def transaction_totals(order: str = "txn_id") -> list[Column]:
     )
 
 
-def summarise(
-    transactions: DataFrame, keys: Sequence[str] = (CUSTOMER_ID,), order: str = "txn_id"
-) -> DataFrame:
-    """One summary per key and ``other_product``, which is null for the catalogue's products."""
-    return transactions.groupBy(*keys, F.expr(OTHER_PRODUCT)).agg(*transaction_totals(order))
+def summarise(transactions: DataFrame, keys: Sequence[str] = (CUSTOMER_ID,), extra: Sequence[Column] = ()) -> DataFrame:
+    """One summary per key and ``other_product``, which is null for the catalogue's. ``extra`` adds aggregates."""
+    return transactions.groupBy(*keys, F.expr(OTHER_PRODUCT)).agg(*transaction_totals(), *extra)
 
 
 def merge_summaries(
@@ -146,6 +150,11 @@ def features_from_totals(
     )
 
 
+def has_product(mask: str, product: str) -> str:
+    """SQL for whether the total ``product_mask`` includes a product of the catalogue."""
+    return f"(getbit({mask}, int(array_position(array({strings(PRODUCTS)}), {product})) - 1) = 1)"
+
+
 def is_complete(features: Sequence[str]) -> str:
     """SQL that is true if all the features are finite numbers, and false otherwise."""
     return f"coalesce({' AND '.join(is_finite(quoted(name)) for name in features)}, false)"
@@ -154,3 +163,9 @@ def is_complete(features: Sequence[str]) -> str:
 def complete_rows(table: DataFrame, features: Sequence[str] | None = None) -> DataFrame:
     """The rows that models can use: those without a null, NaN or infinite feature."""
     return table.where(is_complete(feature_columns(table, features)))
+
+
+def _time_then_value(time: str, value: str) -> str:
+    """One number that sorts like the pair. A struct would turn the hash aggregate into a sort of all rows."""
+    micros = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', CAST({time} AS TIMESTAMP_NTZ))"
+    return f"CAST(coalesce({micros}, {10**18 - 1}) AS DECIMAL(18, 0)) * {2**64}BD + bigint({value})"

@@ -3,6 +3,8 @@
 import calendar
 from collections.abc import Sequence
 from datetime import datetime, time, timedelta
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
@@ -22,7 +24,9 @@ from cohortwise.schemas import CUSTOMER_ID, TRANSACTION_COLUMNS
 from cohortwise.storage import materialize
 
 WINDOW_MONTHS = 12
-MAX_RUNS = 63
+
+# The runs of one pass are the bits of a 64-bit integer.
+RUNS_PER_PASS = 63
 
 # The weekly run starts on Mondays at 06:00.
 _RUN_WEEKDAY = calendar.MONDAY
@@ -43,10 +47,12 @@ def in_window(as_of: datetime | None, months: int = WINDOW_MONTHS) -> str:
     return f"transaction_date > {timestamp(start)} AND transaction_date <= {timestamp(as_of)}"
 
 
-def window_features(transactions: DataFrame, as_of: datetime | None, months: int = WINDOW_MONTHS) -> DataFrame:
-    """The features from the months up to ``as_of`` alone; no rows if ``as_of`` is None."""
+def window_features(
+    transactions: DataFrame, as_of: datetime | None, months: int = WINDOW_MONTHS, order: str | None = None
+) -> DataFrame:
+    """The ``customer_features`` from the months up to ``as_of`` alone; no rows if ``as_of`` is None."""
     require_columns(transactions, TRANSACTION_COLUMNS)
-    return customer_features(transactions.where(in_window(as_of, months)), snapshot=as_of)
+    return customer_features(transactions.where(in_window(as_of, months)), order, snapshot=as_of)
 
 
 def last_two_years(transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -68,13 +74,16 @@ def weekly_run_times(until: datetime | None, weeks: int) -> list[datetime]:
 def features_as_loaded(transactions: DataFrame, run_times: Sequence[datetime]) -> DataFrame:
     """For each run, with its ``run_date``, the twelve-month features from the rows loaded by its time.
 
-    The transactions are shuffled once for all runs. They are summarised by the set of runs in which they
-    count, and only these summaries are copied to their runs.
+    The transactions are shuffled once per ``RUNS_PER_PASS`` runs. They are summarised by the set of runs in
+    which they count, and only these summaries are copied to their runs.
     """
     require_columns(transactions, [*TRANSACTION_COLUMNS, "txn_id", "loaded_at"])
-    if len(run_times) > MAX_RUNS:
-        raise ValueError(f"At most {MAX_RUNS} runs can be rebuilt in one pass.")
-    starts = [timestamp(run_time) for run_time in run_times or [None]]
+    passes = batched(run_times or [None], RUNS_PER_PASS)
+    return reduce(DataFrame.unionByName, (_features_of_runs(transactions, some) for some in passes))
+
+
+def _features_of_runs(transactions: DataFrame, run_times: Sequence[datetime | None]) -> DataFrame:
+    starts = [timestamp(run_time) for run_time in run_times]
     as_ofs = transactions.selectExpr(
         *(f"max(transaction_date) FILTER (WHERE loaded_at <= {start})" for start in starts)
     ).first()

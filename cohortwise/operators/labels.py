@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from cohortwise.functions.columns import named
+from cohortwise.functions.columns import named, quoted
 from cohortwise.functions.frames import require_columns
 from cohortwise.schemas import CUSTOMER_ID, NOISE
 
@@ -20,16 +20,17 @@ def with_segments(customers: DataFrame, crm: DataFrame) -> DataFrame:
     return customers.join(crm.select(CUSTOMER_ID, "segment"), CUSTOMER_ID, "left").fillna(NOISE, ["segment"])
 
 
-def outcomes(responses: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One ``responded`` label per customer, and per ``by`` columns, that has a yes or a no in the log."""
-    require_columns(responses, [CUSTOMER_ID, "responded"])
+def outcomes(responses: DataFrame, by: Sequence[str] = (), target: str = "responded") -> DataFrame:
+    """One ``target`` label per customer, and per ``by`` columns, that has a yes or a no in the log."""
+    require_columns(responses, [CUSTOMER_ID, target])
     return (
-        responses.where("customer_id IS NOT NULL AND responded IN (0, 1)")
+        responses.select(*by, CUSTOMER_ID, *named(responded=quoted(target)))
+        .where("customer_id IS NOT NULL AND responded IN (0, 1)")
         .groupBy(*by, CUSTOMER_ID)
-        .agg(*named(responded=BEST_OUTCOME))
+        .agg(*named(**{target: BEST_OUTCOME}))
     )
 
 
-def with_outcomes(customers: DataFrame, responses: DataFrame) -> DataFrame:
-    """Add the ``responded`` label. Where it is null, the customer is scored but not trained on."""
-    return customers.join(outcomes(responses), CUSTOMER_ID, "left")
+def with_outcomes(customers: DataFrame, responses: DataFrame, target: str = "responded") -> DataFrame:
+    """Add the ``target`` label. Where it is null, the customer is scored but not trained on."""
+    return customers.join(outcomes(responses, target=target), CUSTOMER_ID, "left")

@@ -13,15 +13,12 @@ from cohortwise.storage import materialize
 QUARTILE_ACCURACY = 1_000
 
 # The business names, and the quartiles of the groups' means that earn them. The first match wins.
-_THRESHOLDS = """struct(
-    percentile(monetary, 0.75) AS monetary,
-    percentile(frequency, 0.75) AS frequency,
-    percentile(recency, 0.25) AS recency)"""
-_SEGMENT_NAME = """CASE
-    WHEN monetary > thresholds.monetary THEN 'High Value'
-    WHEN frequency > thresholds.frequency THEN 'High Frequency'
-    WHEN recency < thresholds.recency THEN 'Recently Active'
-    ELSE 'At Risk / Dormant' END"""
+_NAMING_RULES = (
+    ("High Value", "monetary", ">", 0.75),
+    ("High Frequency", "frequency", ">", 0.75),
+    ("Recently Active", "recency", "<", 0.25),
+)
+_OTHERWISE = "At Risk / Dormant"
 
 
 def profile_clusters(customers: DataFrame, group: str = "cluster", features: Sequence[str] | None = None) -> DataFrame:
@@ -35,9 +32,13 @@ def profile_clusters(customers: DataFrame, group: str = "cluster", features: Seq
 
 
 def name_profiles(profiles: DataFrame) -> DataFrame:
-    """Add the ``segment_name`` that each row's ``monetary``, ``frequency`` and ``recency`` earn."""
-    return profiles.withColumn("thresholds", profiles.selectExpr(_THRESHOLDS).scalar()).selectExpr(
-        "* EXCEPT (thresholds)", f"{_SEGMENT_NAME} AS segment_name"
+    """Add the ``segment_name`` that ``monetary``, ``frequency`` and ``recency`` earn; null for a table without them."""
+    if any(feature not in profiles.columns for _, feature, _, _ in _NAMING_RULES):
+        return profiles.select("*", *named(segment_name="string(NULL)"))
+    quartiles = ", ".join(f"percentile({feature}, {level}) AS {feature}" for _, feature, _, level in _NAMING_RULES)
+    cases = (f"WHEN {feature} {side} limits_.{feature} THEN {string(name)}" for name, feature, side, _ in _NAMING_RULES)
+    return profiles.withColumn("limits_", profiles.selectExpr(f"struct({quartiles})").scalar()).selectExpr(
+        "* EXCEPT (limits_)", f"CASE {' '.join(cases)} ELSE {string(_OTHERWISE)} END AS segment_name"
     )
 
 

@@ -19,10 +19,11 @@ from cohortwise.storage import materialize
 
 @dataclass(frozen=True)
 class Training:
-    """One row of ``models`` per trained group, and a ``report`` on every group with its status and AUC."""
+    """One row of ``models`` per trained group, a ``report`` on every group, and the ``folds`` behind its AUC."""
 
     models: DataFrame
     report: DataFrame
+    folds: DataFrame
 
 
 def train_propensity_models(
@@ -37,13 +38,36 @@ def train_propensity_models(
     Noise, groups with too few labelled customers and groups with a single class are skipped. The final
     model and the five fold models of all groups are fitted together.
     """
-    spec = ModelSpec.of(customers, group, target, features, min_labelled)
-    customers = materialize(customers)
+    return train_groups(materialize(customers), ModelSpec.of(customers, group, target, features, min_labelled))
+
+
+def train_groups(customers: DataFrame, spec: ModelSpec) -> Training:
+    """``train_propensity_models`` for groups of several columns, the first of which marks noise, on stored rows."""
     folds = stratified_folds(customers, spec)
     models = fit_models(folds, spec, [Variant(), *fold_variants()])
-    aucs = fold_auc(held_out_scores(folds, models, spec), [group], spec.label)
-    report = eligibility(customers, spec).join(aucs, group, "left")
-    return Training(models.where(f"held_out = {NO_FOLD}").drop("held_out", "c"), report)
+    aucs = fold_auc(held_out_scores(folds, models, spec), spec.groups, spec.label)
+    report = eligibility(customers, spec).join(aucs, list(spec.groups), "left")
+    return Training(models.where(f"held_out = {NO_FOLD}").drop("held_out", "c"), report, folds)
+
+
+def choose_models(training: Training, saved: DataFrame, spec: ModelSpec) -> DataFrame:
+    """For each group with a new or a saved model, the ``chosen`` one, after ``saved_auc`` and ``new_auc``.
+
+    Both are measured on the same folds. The saved model stays unless the new one is strictly better, so no group
+    loses its model. If the saved one was trained on some of these customers, the comparison favours it.
+    """
+    groups, model = list(spec.groups), "struct(features, means, scales, coefficients, intercept)"
+    saved = without_noise(saved, groups[0])
+    saved_aucs = fold_auc(with_scores(training.folds, saved, groups, spec.features), groups, spec.label)
+    return (
+        training.models.select(*groups, *named(new=model))
+        .join(saved.select(*groups, *named(saved=model)), groups, "full")
+        .join(saved_aucs.select(*groups, *named(saved_auc="auc_mean")), groups, "left")
+        .join(training.report.select(*groups, *named(new_auc="auc_mean")), groups, "left")
+        .select("*", *named(chosen="if(saved IS NULL OR new_auc > saved_auc, 'new', 'saved')"))
+        .select("*", *named(model="if(chosen = 'new', new, saved)"))
+        .select(*groups, "saved_auc", "new_auc", "chosen", "model.*")
+    )
 
 
 def coefficient_table(models: DataFrame, group: str = "cluster") -> DataFrame:

@@ -1,22 +1,24 @@
 """A feature table that is kept current load by load, without reading the history again."""
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwise.functions.columns import timestamp
+from cohortwise.functions.columns import named, timestamp
 from cohortwise.functions.frames import require_columns
 from cohortwise.operators.features import features_from_totals, latest_date, merge_summaries, roll_up, summarise
 from cohortwise.schemas import CUSTOMER_ID, TRANSACTION_COLUMNS
 from cohortwise.sources.upsert_table import UpsertTable
+from cohortwise.storage import materialize
 
 log = logging.getLogger(__name__)
 
-_LOADS = {"first_load": "min(first_load)", "last_load": "max(last_load)"}
+_LOADS = {"first_loaded_at": "min(first_loaded_at)", "last_loaded_at": "max(last_loaded_at)"}
 
 
 class FeatureStore:
-    """Every customer's mergeable summaries in a folder.
+    """Every customer's mergeable summaries in a folder, with a record of the load times that they cover.
 
     Recency is derived when the table is read, so a load rewrites only the customers that it touches.
     """
@@ -24,18 +26,37 @@ class FeatureStore:
     def __init__(self, spark: SparkSession, folder: str):
         self._state = UpsertTable(spark, folder, [CUSTOMER_ID, "other_product"])
 
-    def apply(self, transactions: DataFrame, load: int) -> bool:
-        """Merge a numbered load, in any order. A load that was applied before has no effect and gives False."""
-        require_columns(transactions, [*TRANSACTION_COLUMNS, "txn_id"])
-        if self._state.has_applied(load):
-            log.info("Load %d has already been applied", load)
+    def apply(self, transactions: DataFrame, after: datetime | None, until: datetime | None) -> bool:
+        """Merge the rows with ``loaded_at`` after one time and up to another; None is the beginning of time.
+
+        Periods may come in any order and overlap: only what no earlier one covered is merged. So a repeated load has
+        no effect, and gives False.
+        """
+        require_columns(transactions, [*TRANSACTION_COLUMNS, "txn_id", "loaded_at"])
+        period = after or datetime.min, until or datetime.min
+        gaps = self._gaps(*period)
+        if self._state.exists and not gaps:
+            log.info("The load from %s to %s has already been applied", *period)
             return False
-        summaries = summarise(transactions).selectExpr("*", f"{load} AS first_load", f"{load} AS last_load")
+        is_new = " OR ".join(f"loaded_at > {timestamp(start)} AND loaded_at <= {timestamp(end)}" for start, end in gaps)
+        load_times = named(first_loaded_at="min(loaded_at)", last_loaded_at="max(loaded_at)")
+        summaries = summarise(transactions.where(is_new or "false"), extra=load_times)
         if self._state.exists:
+            summaries = materialize(summaries)
             summaries = merge_summaries(self._state.matching(summaries).unionByName(summaries), extra=_LOADS)
-        return self._state.upsert(summaries, load)
+        return self._state.upsert(summaries, "_".join(time.isoformat().replace(":", "") for time in period))
 
     def features(self) -> DataFrame:
-        """The ten features over all loads so far, with each customer's ``first_load`` and ``last_load``."""
+        """The ten features over all loads so far, with each customer's ``first_loaded_at`` and ``last_loaded_at``."""
         snapshot = timestamp(latest_date(self._state.versions(), "last_date"))
         return features_from_totals(roll_up(self._state.read(), extra=_LOADS), snapshot, keep=list(_LOADS))
+
+    def _gaps(self, after: datetime, until: datetime) -> list[tuple[datetime, datetime]]:
+        """The parts of a period that no applied one covers."""
+        applied = sorted(tuple(map(datetime.fromisoformat, batch.split("_"))) for batch in self._state.batches)
+        gaps = []
+        for start, end in [*applied, (until, until)]:
+            if after < min(start, until):
+                gaps.append((after, min(start, until)))
+            after = max(after, end)
+        return gaps

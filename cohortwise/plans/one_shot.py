@@ -2,29 +2,39 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortwise.functions.frames import require_columns
 from cohortwise.functions.threads import side_by_side
 from cohortwise.operators.features import customer_features
 from cohortwise.plans import stages
 from cohortwise.plans.stages import Run, Totals
-from cohortwise.sources.csv_files import Delivery
+from cohortwise.schemas import CUSTOMER_ID
+from cohortwise.sources.csv_files import STRICT, Delivery, Dialect
 from cohortwise.sources.outputs import write_parquet
 from cohortwise.storage import fresh_folder
 
 
-def load_csv(spark: SparkSession, path: str, folder: str) -> DataFrame:
+def load_csv(spark: SparkSession, path: str, folder: str, dialect: Dialect = STRICT) -> DataFrame:
     """Store CSV files as the typed table ``transactions`` under a folder, beside what had to be set aside."""
-    return write_parquet(Delivery.read(spark, path).quarantine(folder).accepted(), f"{folder}/transactions")
+    return write_parquet(Delivery.read(spark, path, dialect).quarantine(folder).accepted(), f"{folder}/transactions")
 
 
-def csv_features(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
+def csv_features(
+    spark: SparkSession, path: str, quarantine: str | None = None, dialect: Dialect = STRICT
+) -> DataFrame:
     """The ten features from a CSV file or a folder of them, whose order is by file name and then by line."""
-    delivery = Delivery.read(spark, path).quarantine(quarantine or fresh_folder(spark, "quarantine"))
+    delivery = Delivery.read(spark, path, dialect).quarantine(quarantine or fresh_folder(spark, "quarantine"))
     return customer_features(delivery.accepted("line_order"), order="line_order")
 
 
-def segment_and_score(run: Run, features: DataFrame, responses: DataFrame, **clustering) -> Totals:
-    """Cluster, profile, train and score, with the options of ``cluster_customers``, and return the totals."""
-    clustered = stages.store_features(run, features) | stages.cluster(run, **clustering)
+def segment_and_score(run: Run, customers: DataFrame, responses: DataFrame | None = None, **clustering) -> Totals:
+    """Cluster, profile, train and score any numeric customer table, and return the totals.
+
+    Every column but the id and the run's target is a feature. The labels come from ``responses``, or else from the
+    table's own target column. ``clustering`` holds options of ``cluster_customers``.
+    """
+    responses = customers if responses is None else responses
+    require_columns(responses, [CUSTOMER_ID, run.target])
+    clustered = stages.store_features(run, customers.drop(run.target)) | stages.cluster(run, **clustering)
     described, scored = side_by_side(
         run.spark,
         lambda: stages.describe(run),
@@ -33,6 +43,7 @@ def segment_and_score(run: Run, features: DataFrame, responses: DataFrame, **clu
     return clustered | described | scored
 
 
-def segment_and_score_csv(run: Run, path: str, responses: DataFrame, **clustering) -> Totals:
+def segment_and_score_csv(run: Run, path: str, responses: DataFrame, dialect: Dialect = STRICT, **clustering) -> Totals:
     """``segment_and_score`` on transaction CSV files. What cannot be read goes to the run's ``quarantine``."""
-    return segment_and_score(run, csv_features(run.spark, path, run.path("quarantine")), responses, **clustering)
+    customers = csv_features(run.spark, path, run.path("quarantine"), dialect)
+    return segment_and_score(run, customers, responses, **clustering)

@@ -9,7 +9,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwise.functions.columns import named
+from cohortwise.functions.columns import named, quoted
+from cohortwise.functions.frames import feature_columns
 from cohortwise.functions.threads import side_by_side
 from cohortwise.operators.audit import missing_features
 from cohortwise.operators.campaigns import top_decile_preview
@@ -22,7 +23,6 @@ from cohortwise.operators.propensity import train_propensity_models
 from cohortwise.operators.quality import cluster_quality
 from cohortwise.operators.scaling import Scaler
 from cohortwise.operators.scoring import N_DECILES, score_customers
-from cohortwise.schemas import FEATURES
 from cohortwise.sources.model_store import save_kmeans
 from cohortwise.sources.outputs import read_csv, replace_table, write_csv, write_parquet, write_report
 
@@ -33,11 +33,12 @@ Totals = dict[str, int | float | str | None]
 
 @dataclass(frozen=True)
 class Run:
-    """One run's folder, and the name of the column that holds a customer's group in it."""
+    """One run's folder, and the names of the columns that hold a customer's group and their label."""
 
     spark: SparkSession
     folder: str
     group: str = "cluster"
+    target: str = "responded"
 
     def path(self, output: str) -> str:
         """Where an output of the run lies."""
@@ -49,7 +50,8 @@ class Run:
 
     def profiles(self) -> DataFrame:
         """The profile file."""
-        means = ", ".join(f"{name} DOUBLE" for name in FEATURES)
+        features = feature_columns(self.stored("clustered"), exclude=[self.group])
+        means = ", ".join(f"{quoted(name)} DOUBLE" for name in features)
         schema = f"{self.group} INT, {means}, n_customers BIGINT, segment_name STRING"
         return read_csv(self.spark, self.path("profiles"), schema)
 
@@ -101,9 +103,13 @@ def describe(run: Run) -> Totals:
 
 def train(run: Run, responses: DataFrame) -> Totals:
     """Fit the response ``models``, and write a ``training_report`` with each group's AUC or why it is skipped."""
-    training = train_propensity_models(with_outcomes(run.stored("clustered"), responses), group=run.group)
-    write_parquet(training.models, run.path("models"))
-    report = write_report(training.report, run.path("training_report"), [run.group])
+    labelled = with_outcomes(run.stored("clustered"), responses, run.target)
+    training = train_propensity_models(labelled, run.target, run.group)
+    report, _ = side_by_side(
+        run.spark,
+        lambda: write_report(training.report, run.path("training_report"), [run.group]),
+        lambda: write_parquet(training.models, run.path("models")),
+    )
     totals = _totals(
         report,
         n_models="count_if(status = 'trained')",
@@ -132,7 +138,7 @@ def preview(run: Run) -> Totals:
 
 def publish(run: Run, table: str) -> Totals:
     """Replace a catalogue table with the score file. If the file is missing or broken, the table stays as it was."""
-    return _logged("publish", {"n_published": replace_table(run.scores(), table, run.path("published"))})
+    return _logged("publish", {"n_published": replace_table(run.scores(), table)})
 
 
 def _set_aside(run: Run, features: DataFrame) -> Totals:

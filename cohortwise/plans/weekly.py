@@ -1,13 +1,21 @@
-"""The weekly run: from the last twelve months of transactions to a published table of scores."""
+"""The weekly run: from the last twelve months of transactions to a published table of scores.
+
+Each finished stage leaves a record under ``progress`` in the run's folder: its totals, and the *basis* that it
+worked on, which is its options and a few figures of its source table. Running a stage withdraws the records of
+all that build on it, before any output is touched.
+"""
 
 import json
 import logging
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 from itertools import chain
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from cohortwise.functions.columns import named, quoted
 from cohortwise.functions.frames import require_columns, small_table
 from cohortwise.functions.threads import side_by_side
 from cohortwise.operators.features import complete_rows, latest_date
@@ -15,7 +23,7 @@ from cohortwise.operators.history import in_window, window_features
 from cohortwise.operators.scoring import score_customers
 from cohortwise.plans import stages
 from cohortwise.plans.stages import Run, Totals
-from cohortwise.schemas import CUSTOMER_ID
+from cohortwise.schemas import CUSTOMER_ID, TRANSACTION_COLUMNS
 from cohortwise.sources.model_store import load_kmeans
 from cohortwise.sources.outputs import write_report
 from cohortwise.storage import materialize, read_note, write_note
@@ -25,6 +33,14 @@ log = logging.getLogger(__name__)
 # The stages in their order. Those of one phase don't need each other, and run side by side.
 _PHASES = (("extract",), ("cluster",), ("describe", "train"), ("score",), ("publish",), ("report",))
 STAGES = tuple(chain(*_PHASES))
+_BUILDS_ON = {
+    "cluster": "extract",
+    "describe": "cluster",
+    "train": "cluster",
+    "score": "train",
+    "publish": "score",
+    "report": "describe",
+}
 
 _SUMMARY_COUNTS = (
     "n_transactions",
@@ -39,59 +55,51 @@ _SUMMARY_COUNTS = (
 
 
 def weekly_run(
-    run: Run, transactions: DataFrame, responses: DataFrame, table: str, redo_from: str | None = None, **clustering
+    run: Run,
+    transactions: DataFrame,
+    responses: DataFrame,
+    table: str,
+    redo_from: str | None = None,
+    order: str | None = None,
+    **clustering,
 ) -> Totals:
-    """Run the stages that the run's folder does not record as finished, and return the totals of all.
+    """Bring the run's folder up to date, and return the totals of all stages.
 
-    Give every week a folder of its own, and call this again after a failure: finished stages are reused,
-    and whatever an unfinished one left behind is replaced. ``redo_from`` names a stage to run again, with
-    all that follow, even if it has finished. ``clustering`` holds options of ``cluster_customers``.
+    Call this again after a failure: finished stages are reused, and whatever an unfinished one left behind is
+    replaced. A stage is not reused if its options have changed, or if its source has gained or lost rows or a later
+    date. After rows were corrected in place, name the first stage to run again as ``redo_from``. ``order`` is an
+    option of ``customer_features``, and ``clustering`` holds those of ``cluster_customers``.
     """
-    require_columns(responses, [CUSTOMER_ID, "responded"])
-    finished = _reusable_stages(run, table, redo_from)
-    steps = {
-        "extract": lambda: extract(run, transactions),
-        "cluster": lambda: stages.cluster(run, **clustering),
-        "describe": lambda: stages.describe(run),
-        "train": lambda: stages.train(run, responses),
-        "score": lambda: stages.score(run),
-        "publish": lambda: stages.publish(run, table),
-        "report": lambda: report(run, finished["extract"]["as_of"]),
-    }
-
-    def finish(stage: str) -> None:
-        if stage in finished:
-            log.info("Stage %s has already finished", stage)
-        else:
-            finished[stage] = steps[stage]()
-
+    require_columns(responses, [CUSTOMER_ID, run.target])
+    job = _Job(run, transactions, responses, table, order, clustering)
+    if redo_from:
+        _withdraw(run, _known(redo_from))
+    totals = {}
     for phase in _PHASES:
-        try:
-            side_by_side(run.spark, *(partial(finish, stage) for stage in phase))
-        finally:
-            _record(run, finished)
-    return {name: value for stage in STAGES for name, value in finished[stage].items()}
-
-
-def extract(run: Run, transactions: DataFrame) -> Totals:
-    """Store the features of the twelve months up to the latest transaction."""
-    as_of = latest_date(transactions)
-    totals = stages.store_features(run, window_features(transactions, as_of))
-    n_transactions = transactions.where(in_window(as_of)).count()
-    return {"as_of": as_of and as_of.isoformat(), "n_transactions": n_transactions, **totals}
-
+        for of_stage in side_by_side(run.spark, *(partial(job.finish, stage, reuse=True) for stage in phase)):
+            totals |= of_stage
+    return totals
+
+
+def weekly_task(
+    run: Run,
+    stage: str,
+    transactions: DataFrame | None = None,
+    responses: DataFrame | None = None,
+    table: str | None = None,
+    order: str | None = None,
+    **clustering,
+) -> Totals:
+    """Run one stage alone, as a task of a scheduler, replacing its output. Fails if the one before has not finished.
 
-def report(run: Run, as_of: str | None) -> Totals:
-    """Write the dated summary of the clusters for the marketing team."""
-    folder = run.path(f"report/{datetime.fromisoformat(as_of).date() if as_of else 'undated'}")
-    columns = [run.group, "segment_name", "n_customers", "recency", "frequency", "monetary"]
-    write_report(run.profiles().select(*columns), folder, [run.group])
-    return {"report": folder}
+    ``extract`` needs the ``transactions``, ``train`` the ``responses`` and ``publish`` the ``table``.
+    """
+    return _Job(run, transactions, responses, table, order, clustering).finish(_known(stage), reuse=False)
 
 
-def rescore(run: Run, transactions: DataFrame) -> DataFrame:
+def rescore(run: Run, transactions: DataFrame, order: str | None = None) -> DataFrame:
     """Score today's customers, new ones included, with a finished K-Means run's scaler, centres and models."""
-    customers = complete_rows(window_features(transactions, latest_date(transactions)))
+    customers = complete_rows(window_features(transactions, latest_date(transactions), order=order))
     centres = load_kmeans(run.spark, run.path("kmeans")).centres
     return score_customers(materialize(centres.assign(customers)), run.stored("models"))
 
@@ -104,25 +112,108 @@ def summary(run: Run, totals: Totals) -> DataFrame:
 
 
 def finished_stages(run: Run) -> dict[str, Totals]:
-    """The totals of each finished stage. A record that a crash cut short counts as none, which only costs time."""
-    try:
-        return json.loads(read_note(run.spark, run.path("progress.json")) or "{}")
-    except json.JSONDecodeError:
+    """The totals of each finished stage."""
+    return {stage: record["totals"] for stage in STAGES if (record := _record(run, stage))}
+
+
+@dataclass(frozen=True)
+class _Job:
+    run: Run
+    transactions: DataFrame | None
+    responses: DataFrame | None
+    table: str | None
+    order: str | None
+    clustering: dict
+
+    def finish(self, stage: str, reuse: bool) -> Totals:
+        run = self.run
+        if stage in _BUILDS_ON and not _record(run, _BUILDS_ON[stage]):
+            raise RuntimeError(f"Stage {stage} needs {_BUILDS_ON[stage]}, which has not finished in {run.folder}.")
+        basis, record = json.loads(json.dumps(self._basis(stage))), _record(run, stage)
+        is_lost = stage == "publish" and not run.spark.catalog.tableExists(self.table)
+        if reuse and record and record["basis"] == basis and not is_lost:
+            log.info("Stage %s has already finished", stage)
+            return record["totals"]
+        _withdraw(run, stage)
+        totals = {
+            "extract": lambda: _extract(run, self.transactions, basis["as_of"], self.order),
+            "cluster": lambda: stages.cluster(run, **self.clustering),
+            "describe": lambda: stages.describe(run),
+            "train": lambda: stages.train(run, self.responses),
+            "score": lambda: stages.score(run),
+            "publish": lambda: stages.publish(run, self.table),
+            "report": lambda: _report(run),
+        }[stage]()
+        write_note(run.spark, _record_path(run, stage), json.dumps({"basis": basis, "totals": totals}, indent=2))
+        return totals
+
+    def _basis(self, stage: str) -> dict:
+        match stage:
+            case "extract":
+                require_columns(self._given("transactions", stage), TRANSACTION_COLUMNS)
+                figures = named(as_of="max(CAST(transaction_date AS TIMESTAMP_NTZ))", n_rows="count(*)")
+                as_of, n_rows = self.transactions.select(*figures).first()
+                return {"as_of": as_of and as_of.isoformat(), "n_rows": n_rows, "order": self.order}
+            case "cluster":
+                options = {name: value for name, value in self.clustering.items() if value is not None}
+                if "start_centres" in options:
+                    [options["start_centres"]] = options["start_centres"].select(F.bit_xor(F.xxhash64("*"))).first()
+                return {"group": self.run.group, **options}
+            case "train":
+                require_columns(self._given("responses", stage), [CUSTOMER_ID, self.run.target])
+                figures = named(n_rows="count(*)", n_responses=f"count_if({quoted(self.run.target)} = 1)")
+                return {"target": self.run.target, **self.responses.select(*figures).first().asDict()}
+            case "publish":
+                return {"table": self._given("table", stage)}
         return {}
 
+    def _given(self, name: str, stage: str):
+        if (value := getattr(self, name)) is None:
+            raise ValueError(f"Stage {stage} needs the {name}.")
+        return value
 
-def _reusable_stages(run: Run, table: str, redo_from: str | None) -> dict[str, Totals]:
-    """The finished stages that still count. The others leave the record before any of their outputs is touched."""
-    if redo_from not in (None, *STAGES):
-        raise ValueError(f"Unknown stage {redo_from!r}; choose one of {', '.join(STAGES)}.")
-    stale = set(STAGES[STAGES.index(redo_from) :] if redo_from else ())
-    if not run.spark.catalog.tableExists(table):
-        stale.add("publish")
-    finished = {stage: totals for stage, totals in finished_stages(run).items() if stage not in stale}
-    _record(run, finished)
-    return finished
+
+def _extract(run: Run, transactions: DataFrame, as_of: str | None, order: str | None) -> Totals:
+    """Store the features of the twelve months up to the latest transaction."""
+    latest = as_of and datetime.fromisoformat(as_of)
+    stored, n_transactions = side_by_side(
+        run.spark,
+        lambda: stages.store_features(run, window_features(transactions, latest, order=order)),
+        transactions.where(in_window(latest)).count,
+    )
+    return {"as_of": as_of, "n_transactions": n_transactions, **stored}
+
+
+def _report(run: Run) -> Totals:
+    """Write the dated summary of the clusters for the marketing team."""
+    as_of = _record(run, "extract")["totals"]["as_of"]
+    folder = run.path(f"report/{datetime.fromisoformat(as_of).date() if as_of else 'undated'}")
+    columns = [run.group, "segment_name", "n_customers", "recency", "frequency", "monetary"]
+    write_report(run.profiles().select(*columns), folder, [run.group])
+    return {"report": folder}
+
+
+def _known(stage: str) -> str:
+    if stage not in STAGES:
+        raise ValueError(f"Unknown stage {stage!r}; choose one of {', '.join(STAGES)}.")
+    return stage
+
+
+def _record_path(run: Run, stage: str) -> str:
+    return run.path(f"progress/{stage}.json")
+
+
+def _record(run: Run, stage: str) -> dict | None:
+    """A record that a crash cut short counts as none, which only costs time."""
+    try:
+        return json.loads(read_note(run.spark, _record_path(run, stage)) or "null")
+    except json.JSONDecodeError:
+        return None
 
 
-def _record(run: Run, finished: dict[str, Totals]) -> None:
-    in_order = {stage: finished[stage] for stage in STAGES if stage in finished}
-    write_note(run.spark, run.path("progress.json"), json.dumps(in_order, indent=2))
+def _withdraw(run: Run, stage: str) -> None:
+    """Later stages go first, so that a record never outlives the one that it builds on."""
+    for later in (later for later, earlier in _BUILDS_ON.items() if earlier == stage):
+        _withdraw(run, later)
+    if _record(run, stage):
+        write_note(run.spark, _record_path(run, stage), "null")

@@ -1,18 +1,21 @@
 """Feature tables, and the checks around them."""
 
 from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortwise.functions.columns import named, timestamp, total
 from cohortwise.operators import audit, drift, features, history, profiles
 from cohortwise.plans import weekly
 from cohortwise.plans.backfill import backfill_features
 from cohortwise.plans.incremental import FeatureStore
 from cohortwise.plans.stages import Run
 from cohortwise.queries.inputs import complete_customers, with_scaler
+from cohortwise.schemas import CUSTOMER_ID, FEATURES
 from cohortwise.sources.model_store import save_scaler
 from cohortwise.sources.outputs import write_parquet
-from cohortwise.sources.warehouse import read_table, recent_cuts, register_table, split_by_arrival
+from cohortwise.sources.warehouse import read_table, recent_cuts, register_table
 from cohortwise.storage import fresh_folder
 
 
@@ -24,7 +27,7 @@ def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_recent_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The first weekly stage: store the features of the last twelve months, and return the stored stage."""
     run = Run(spark, output or fresh_folder(spark, "extract"))
-    weekly.extract(run, spark.table(register_table(spark, data_dir, "bank_transactions")))
+    weekly.weekly_task(run, "extract", spark.table(register_table(spark, data_dir, "bank_transactions")))
     return run.stored("features")
 
 
@@ -54,13 +57,20 @@ def standardized_features(spark: SparkSession, data_dir: str, output: str | None
 
 
 def incremental_feature_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build a feature store from the history and the last four weekly loads, of which one is delivered twice."""
+    """Bring a feature store up to date with the history and the last four weekly loads, one delivered twice.
+
+    ``first_load`` and ``last_load`` number these five from 0, also in a store that earlier weeks have filled.
+    """
     transactions = _transactions(spark, data_dir)
-    loads = split_by_arrival(transactions, "loaded_at", recent_cuts(transactions, "loaded_at", 4, timedelta(weeks=1)))
+    cuts = recent_cuts(transactions, "loaded_at", 4, timedelta(weeks=1))
+    periods = list(pairwise([None, *cuts, cuts[-1] and cuts[-1] + timedelta(weeks=1)]))
     store = FeatureStore(spark, output or fresh_folder(spark, "feature_store"))
     for load in (0, 1, 2, 3, 3, 4):
-        store.apply(loads[load], load)
-    return store.features()
+        store.apply(transactions, *periods[load])
+    numbers = {
+        f"{end}_load": total(f"int({end}_loaded_at > {timestamp(cut)})" for cut in cuts) for end in ("first", "last")
+    }
+    return store.features().select(CUSTOMER_ID, *FEATURES, *named(**numbers))
 
 
 def weekly_feature_backfill(

@@ -6,9 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.functions.columns import timestamp
 from cohortwise.operators.features import customer_features
+from cohortwise.operators.joins import join_lookup
+from cohortwise.operators.labels import with_outcomes
 from cohortwise.plans import one_shot, stages, weekly
+from cohortwise.plans.cross_sell import score_product_uptake
+from cohortwise.plans.promotion import promote_models
 from cohortwise.plans.stages import Run, Totals
-from cohortwise.queries.inputs import csv_folder
+from cohortwise.queries.inputs import csv_folder, labelled_customers
+from cohortwise.schemas import CUSTOMER_ID, TRANSACTION_COLUMNS
+from cohortwise.sources.model_store import model_set
 from cohortwise.sources.warehouse import read_table, recent_cuts
 from cohortwise.storage import fresh_folder, fresh_name
 
@@ -34,10 +40,29 @@ def weekly_run_summary(
     return weekly.summary(run, _weekly(run, data_dir, table or fresh_name("scores"), start_centres=centres))
 
 
+def weekly_tasks_on_plain_table(
+    spark: SparkSession, data_dir: str, output: str | None = None, table: str | None = None
+) -> DataFrame:
+    """The weekly run as separate tasks, on transactions that have no key and are ordered by their date.
+
+    Returns each clustered customer with the age and tenure used, and with their published score if they have one.
+    """
+    run, table = Run(spark, output or fresh_folder(spark, "weekly")), table or fresh_name("scores")
+    transactions = read_table(spark, data_dir, "bank_transactions").select(*TRANSACTION_COLUMNS)
+    weekly.weekly_task(run, "extract", transactions=transactions, order="transaction_date")
+    weekly.weekly_task(run, "cluster")
+    weekly.weekly_task(run, "describe")
+    weekly.weekly_task(run, "train", responses=read_table(spark, data_dir, "campaign_responses"))
+    weekly.weekly_task(run, "score")
+    weekly.weekly_task(run, "publish", table=table)
+    customers = run.stored("clustered").select(CUSTOMER_ID, "age", "tenure_months", "cluster")
+    return customers.join(spark.table(table).drop("cluster"), CUSTOMER_ID, "left")
+
+
 def cluster_and_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The first weekly stages: cluster the last twelve months' customers, and return the named profiles."""
     run = Run(spark, output or fresh_folder(spark, "weekly"))
-    weekly.extract(run, read_table(spark, data_dir, "bank_transactions"))
+    weekly.weekly_task(run, "extract", read_table(spark, data_dir, "bank_transactions"))
     stages.cluster(run)
     stages.describe(run)
     return run.profiles()
@@ -48,7 +73,7 @@ def rescore_without_retraining(spark: SparkSession, data_dir: str, days_ago: int
     run = Run(spark, fresh_folder(spark, "weekly"))
     transactions = read_table(spark, data_dir, "bank_transactions")
     [then] = recent_cuts(transactions, "loaded_at", 1, timedelta(days_ago))
-    weekly.extract(run, transactions.where(f"loaded_at <= {timestamp(then)}"))
+    weekly.weekly_task(run, "extract", transactions.where(f"loaded_at <= {timestamp(then)}"))
     stages.cluster(run, start_centres=read_table(spark, data_dir, "start_centres"))
     stages.train(run, read_table(spark, data_dir, "campaign_responses").where(f"recorded_at <= {timestamp(then)}"))
     return weekly.rescore(run, transactions)
@@ -69,6 +94,43 @@ def density_segment_and_score(spark: SparkSession, data_dir: str, output: str |
     return run.scores()
 
 
+def wide_segment_and_score(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The one-shot run on transaction and app features together, to find who takes a credit card when it is offered.
+
+    Returns each clustered customer with their label, their cluster's name, and their score if they have one.
+    """
+    run = Run(spark, output or fresh_folder(spark, "one_shot"), target="took_card")
+    features = customer_features(read_table(spark, data_dir, "bank_transactions"))
+    card_offers = read_table(spark, data_dir, "campaigns").where("offer = 'credit_card'").select("campaign_id")
+    responses = read_table(spark, data_dir, "campaign_responses").withColumnRenamed("responded", run.target)
+    responses = join_lookup(responses, card_offers, ["campaign_id"], "left_semi")
+    one_shot.segment_and_score(run, features.join(read_table(spark, data_dir, "app_usage"), CUSTOMER_ID), responses)
+
+    customers = with_outcomes(run.stored("clustered").select(CUSTOMER_ID, "cluster"), responses, run.target)
+    scored = customers.join(run.scores().drop("cluster"), CUSTOMER_ID, "left")
+    described = join_lookup(scored, run.profiles().select("cluster", "segment_name"), ["cluster"])
+    return described.select(CUSTOMER_ID, run.target, "cluster", "segment_name", "propensity_score", "decile")
+
+
+def model_promotion(
+    spark: SparkSession, data_dir: str, output: str | None = None, table: str | None = None
+) -> DataFrame:
+    """Gate the weekly retraining: a segment's saved model is replaced only by one with a better cross-validated AUC.
+
+    The resulting set is dated a week after the saved one, and its scores are published.
+    """
+    run = Run(spark, output or fresh_folder(spark, "promotion"), "segment")
+    saved = model_set(read_table(spark, data_dir, "saved_models"))
+    [saved_on] = saved.selectExpr("coalesce(max(saved_on) + 7, current_date())").first()
+    return promote_models(run, labelled_customers(spark, data_dir), saved, saved_on, table or fresh_name("scores"))
+
+
+def product_uptake_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """For each product, score and rank the customers who lack it, from who took it up in the last half year."""
+    transactions, crm = read_table(spark, data_dir, "bank_transactions"), read_table(spark, data_dir, "crm_customers")
+    return score_product_uptake(transactions, crm, output or fresh_folder(spark, "cross_sell"))
+
+
 def _weekly(run: Run, data_dir: str, table: str, **options) -> Totals:
     sources = (read_table(run.spark, data_dir, name) for name in ("bank_transactions", "campaign_responses"))
     return weekly.weekly_run(run, *sources, table, **options)

@@ -39,18 +39,20 @@ def publish_scores(
     """The weekly publishing stage: this week's score file replaces the table that held last week's scores."""
     run, table = stages.Run(spark, output or fresh_folder(spark, "publish"), "segment"), table or fresh_name("scores")
     last_week, this_week = _last_two_weeks(spark, data_dir)
-    replace_table(last_week, table, run.path("published"))
+    replace_table(last_week, table)
     stages.store_scores(run, this_week)
     stages.publish(run, table)
     return spark.table(table)
 
 
 def score_change_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Who entered, left or changed decile with the latest model set. The changes are merged into a decile table."""
+    """Who entered, left or changed decile with the latest model set. The changes are merged into a decile table.
+
+    Both sets score today's features. So the table is first brought to the old set's deciles, whatever it held.
+    """
     old, new = _last_two_weeks(spark, data_dir)
     deciles = UpsertTable(spark, output or fresh_folder(spark, "deciles"), [CUSTOMER_ID])
-    if not deciles.exists:
-        deciles.upsert(old.select(CUSTOMER_ID, "decile"), "initial")
+    deciles.replace(old.select(CUSTOMER_ID, "decile"), fresh_name("old"))
     changes = materialize(campaigns.decile_changes(old, new, "segment"))
     feed = changes.selectExpr(CUSTOMER_ID, "new_decile AS decile")
     deciles.upsert(feed, fresh_name("feed"), delete_when="decile IS NULL")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortwise.functions.columns import named, timestamp
 from cohortwise.functions.frames import feature_columns
 from cohortwise.operators import scoring, validation
+from cohortwise.operators.correlations import correlations
 from cohortwise.operators.features import complete_rows, customer_features, latest_date
 from cohortwise.operators.labels import outcomes, with_outcomes, with_segments
 from cohortwise.operators.logistic import ModelSpec, fit_models
@@ -32,6 +33,11 @@ def segment_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.eligibility(training_table(spark, data_dir), _PER_SEGMENT)
 
 
+def segment_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Within each segment, which features repeat one another and which go with responding, by value and by rank."""
+    return correlations(training_table(spark, data_dir), "segment")
+
+
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five repeatable folds per trained segment, each with the segment's mix of responders."""
     labels = materialize(training_table(spark, data_dir).select(CUSTOMER_ID, "segment", "responded"))

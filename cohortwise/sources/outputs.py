@@ -3,6 +3,7 @@
 A write replaces the dataset that an earlier one left in its folder, and refuses a folder with anything else.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,16 +45,20 @@ def read_csv(spark: SparkSession, folder: str, schema: str | StructType) -> Data
     return spark.read.csv(folder, schema, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
 
 
-def replace_table(rows: DataFrame, name: str, folder: str) -> int:
-    """Make the unpartitioned Parquet table ``name`` hold exactly these rows, and return their number.
+def replace_table(rows: DataFrame, name: str, folder: str | None = None) -> int:
+    """Make the plain Parquet table ``name`` hold exactly these rows, and return their number.
 
-    The rows go to a new place under ``folder``, and the table is pointed there only once all are written.
-    Readers never see half a table, and a failed job leaves the table as it was.
+    The rows go to a new place under ``folder``, by default beside the other tables of the database. The table is
+    pointed there only once all are written. Readers never see half a table, and a failed job leaves the table as
+    it was. So does an existing table of another kind, which is refused.
     """
     spark = rows.sparkSession
-    exists = spark.catalog.tableExists(name)
-    if exists and spark.table(name).dtypes != rows.dtypes:
-        raise ValueError(f"Table {name} does not have the columns {rows.schema.toDDL()}")
+    if exists := spark.catalog.tableExists(name):
+        _require_plain_parquet(name, rows)
+    if folder is None:
+        database, _, table = name.replace("`", "").rpartition(".")
+        home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+        folder = f"{home}/{table}.versions"
     location = f"{folder}/{fresh_name('version')}"
     n_rows = write_parquet(rows, location).count()
     if exists:
@@ -64,6 +69,16 @@ def replace_table(rows: DataFrame, name: str, folder: str) -> int:
     return n_rows
 
 
+def _require_plain_parquet(name: str, rows: DataFrame) -> None:
+    """Fail unless pointing the table at a folder of the rows would leave it readable."""
+    spark = rows.sparkSession
+    details = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
+    if details.get("provider", "").lower() != "parquet" or {"partition_columns", "bucket_columns"} & set(details):
+        raise ValueError(f"Table {name} is not replaced: it is not a Parquet table without partitions or buckets.")
+    if spark.table(name).dtypes != rows.dtypes:
+        raise ValueError(f"Table {name} does not have the columns {rows.schema.toDDL()}")
+
+
 def _require_replaceable(spark: SparkSession, folder: str) -> None:
     """Fail unless the folder is missing, empty, or the work of a Spark job, finished or not."""
     if not list_matching(spark, folder + "/{_SUCCESS,_temporary}"):

@@ -188,7 +188,7 @@ def _campaigns() -> pa.Table:
         {
             "campaign_id": [1, 2, 3, 4, 5],
             "campaign_name": ["Spring", None, "Autumn", "Winter", "Planned"],
-            "offer": ["savings", "checking", "savings", None, "loan"],
+            "offer": ["credit_card", "checking", "credit_card", None, "loan"],
             "starts_on": [date(2023, month, 1) for month in range(1, 6)],
         }
     )

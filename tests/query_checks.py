@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
-from cohortwise.schemas import FEATURES
+from cohortwise.schemas import FEATURES, PRODUCTS
 from tests import brute_force as brute
 from tests.comparison import by_customer, run_sql, stated
 
@@ -224,10 +224,13 @@ def segment_migration(result, bank):
 @check
 def stream_kmeans_update(result, bank):
     first, *later = (rows.set_index("cluster").sort_index() for _, rows in result.groupby("batch"))
-    assert len(later) == 2 and not first.n_customers.any() and first.drift.max() < 1e-9
-    for before, after in zip([first, *later], later):
-        assert after.n_customers.sum() > 0
-        assert_array_equal(~np.isclose(ten(before), ten(after), rtol=1e-12).all(axis=1), after.n_customers > 0)
+    assert len(later) == 2 and first.drift.max() < 1e-9
+    assert (result.inertia <= result.untouched_inertia * (1 + 1e-9)).all()
+    cutoff = f"TIMESTAMP '{bank.sql('SELECT max(loaded_at) FROM bank_transactions').iat[0, 0]}' - INTERVAL 14 DAYS"
+    then = by_customer(stated(bank.data_dir, "customer_features", {"bank_transactions": f"loaded_at <= {cutoff}"}))
+    points, before, after = (brute.z_scores(ten(rows), like=ten(then.dropna())) for rows in (bank.customers, *later))
+    assert_allclose(after, brute.lloyd(points, before, max_moves=1)[1], atol=1e-9)
+    assert_allclose(later[-1].inertia, (brute.distances(points, after).min(axis=1) ** 2).sum())
 
 
 @check
@@ -494,6 +497,83 @@ def weekly_retrain_and_publish(result, bank):
     assert_scored_in_own_clusters(result, bank.recent, bank)
 
 
+@check
+def weekly_tasks_on_plain_table(result, bank):
+    earliest = bank.sql(
+        """SELECT
+            customer_id,
+            first(age ORDER BY transaction_date, age) FILTER (age IS NOT NULL) AS age,
+            first(tenure_months ORDER BY transaction_date, tenure_months) FILTER (tenure_months IS NOT NULL) AS tenure
+        FROM bank_transactions
+        WHERE customer_id IS NOT NULL
+            AND transaction_date > (SELECT max(transaction_date) - INTERVAL 12 MONTHS FROM bank_transactions)
+        GROUP BY customer_id"""
+    ).set_index("customer_id")
+    customers = bank.recent.assign(age=earliest.age, tenure_months=earliest.tenure)
+    everyone = aligned(result, customers.index)
+    assert_array_equal(everyone[["age", "tenure_months"]], customers[["age", "tenure_months"]])
+    assert_good_partition(brute.z_scores(ten(customers)), everyone.cluster.to_numpy(), 4)
+    assert_scored(result.dropna(subset="decile"), customers, everyone.cluster.to_numpy(), bank)
+
+
+@check
+def wide_segment_and_score(result, bank):
+    customers = bank.customers[TEN].join(complete_usage(bank), how="inner")
+    result, values = aligned(result, customers.index), customers.to_numpy(float)
+    assert_array_equal(result.took_card, bank.labels("offer = 'credit_card'").reindex(customers.index))
+    assert_good_partition(brute.z_scores(values), result.cluster.to_numpy(), 4)
+    biggest_spenders = result[result.cluster == customers.monetary.groupby(result.cluster).mean().idxmax()]
+    assert set(biggest_spenders.segment_name) == {"High Value"}
+    expected = np.full(len(result), np.nan)
+    for cluster, rows in trainable(result.assign(responded=result.took_card), "cluster").items():
+        known, members = customers.loc[rows.index].to_numpy(float), result.cluster == cluster
+        expected[members] = brute.predict(known, rows.responded.to_numpy(), values[members])
+    assert_allclose(result.propensity_score, expected, atol=1e-7)
+    assert_array_equal(result.decile.dropna(), brute.bins(result.propensity_score.dropna().to_numpy()))
+
+
+@check
+def product_uptake_scores(result, bank):
+    latest = bank.sql("SELECT max(transaction_date) FROM bank_transactions").iat[0, 0]
+    past, n_scores = f"loaded_at <= TIMESTAMP '{latest}' - INTERVAL 182 DAYS", 0
+    then = by_customer(stated(bank.data_dir, "training_table", {"bank_transactions": past}))
+    keyed = "bank_transactions WHERE customer_id IS NOT NULL"
+    uses = bank.sql(f"SELECT customer_id, product_type, {past} AS early FROM {keyed}")
+    for product in PRODUCTS:
+        users = uses[uses.product_type == product]
+        lacking = then[~then.index.isin(users.customer_id[users.early])]
+        lacking = lacking.assign(responded=lacking.index.isin(users.customer_id).astype(int))
+        prospects = bank.customers[~bank.customers.index.isin(users.customer_id)]
+        of_product = result[result.product_type == product]
+        assert_array_equal(of_product.decile, brute.bins(of_product.propensity_score.to_numpy()))
+        for segment, rows in trainable(lacking, "segment").items():
+            expected = predicted(rows, prospects[prospects.segment == segment])
+            found = aligned(of_product[of_product.segment == segment], expected.index)
+            assert (found[["n_train", "n_adopters"]] == [len(rows), rows.responded.sum()]).all(axis=None)
+            assert_allclose(found.propensity_score, expected, atol=1e-6)
+            n_scores += len(expected)
+    assert len(result) == n_scores > 0
+
+
+@check
+def model_promotion(result, bank):
+    scores = {"saved": bank.per_customer("score_with_saved_models").propensity_score}
+    scores["new"] = group_scores(bank.customers, "segment")
+    saved = set(bank.sql("SELECT segment FROM saved_models QUALIFY saved_on = max(saved_on) OVER ()").segment)
+    assert sorted(result.segment) == sorted((saved | set(bank.folds.segment)) - {-1})
+    for row in result.itertuples():
+        rows, aucs = bank.folds[bank.folds.segment == row.segment], [np.nan, np.nan]
+        if len(rows):
+            aucs[1] = fold_aucs(rows, rows).mean()
+        if len(rows) and row.segment in saved:
+            folds = rows.assign(score=scores["saved"]).groupby("fold")
+            aucs[0] = np.mean([brute.auc(test.score.to_numpy(), test.responded.to_numpy()) for _, test in folds])
+        assert_allclose([row.saved_auc, row.new_auc], aucs, atol=1e-6)
+        assert row.chosen == ("new" if row.segment not in saved or row.new_auc > row.saved_auc else "saved")
+        expected = scores[row.chosen][bank.customers.index[bank.customers.segment == row.segment]]
+        assert_allclose([row.n_scored, row.mean_score], [len(expected), expected.mean()], atol=1e-7)
+
+
 @check
 def rescore_without_retraining(result, bank):
     cutoff = f"TIMESTAMP '{bank.sql('SELECT max(loaded_at) FROM bank_transactions').iat[0, 0]}' - INTERVAL 7 DAYS"

@@ -34,6 +34,14 @@ def test_features_of_edge_cases(spark):
     ]
 
 
+def test_without_a_key_the_earliest_date_decides_and_then_the_lowest_value(spark):
+    ages = [(1, None, 1), (1, "2024-01-02", 2), (1, "2024-01-01", None), (1, "2024-01-01", 9), (1, "2024-01-01", 8)]
+    ages += [(2, None, 5), (2, None, 4), (3, "1900-01-01", 2**63 - 1), (3, "1900-01-01 00:00:00.000001", -(2**63))]
+    rows = postings(spark, [(0, customer, day, 1.0, "digital", "loan", 1.0, age, 1) for customer, day, age in ages])
+    features = customer_features(rows.drop("txn_id", "loaded_at").repartition(3))
+    assert rows_of(features.select("customer_id", "age", "digital_ratio")) == [(1, 8, 1), (2, 4, 1), (3, 2**63 - 1, 1)]
+
+
 def test_a_missing_column_is_named(spark):
     with pytest.raises(ValueError, match="balance"):
         customer_features(postings(spark, EDGE_CASES).drop("balance"))
@@ -81,25 +89,34 @@ def test_rerunning_a_week_replaces_only_that_week(spark, tmp_path):
     ]
 
 
+def test_more_weeks_than_one_pass_holds_are_rebuilt(spark):
+    run_times = history.weekly_run_times(datetime(2025, 6, 2, 6), 70)
+    rows = postings(spark, [(week, 1, time.isoformat(), 1.0) for week, time in enumerate(run_times)])
+    weeks = history.features_as_loaded(rows, run_times).select("run_date", "frequency")
+    assert rows_of(weeks) == [(time.date(), min(week + 1, 53)) for week, time in enumerate(run_times)]
+
+
 def test_point_in_time_features_are_the_same_from_blocks_of_time(spark, odd_bank, monkeypatch):
     monkeypatch.setattr(intervals, "MAX_LISTED_INSTANTS", 0)
     assert_same_table(point_in_time_features(spark, odd_bank).toArrow(), stated(odd_bank, "point_in_time_features"))
 
 
-def test_a_store_counts_each_load_once_in_any_order_and_across_restarts(spark, tmp_path):
-    loads = {1: EDGE_CASES[1::2], 0: EDGE_CASES[::2], 2: []}
-    applied = [FeatureStore(spark, str(tmp_path)).apply(postings(spark, loads[load]), load) for load in (1, 0, 1, 2)]
+def test_a_store_counts_each_row_once_whatever_the_order_and_overlap_of_loads(spark, tmp_path):
+    rows = postings(spark, [(*row, f"2024-01-0{row[0] + 1}") for row in EDGE_CASES])
+    periods = [[datetime(2024, 1, day) for day in days] for days in ((3, 5), (1, 2), (3, 4), (1, 8), (2, 7))]
+    applied = [FeatureStore(spark, str(tmp_path)).apply(rows, *period) for period in periods]
+    assert applied == [True, True, False, True, False]
     stored = FeatureStore(spark, str(tmp_path)).features()
-    assert applied == [True, True, False, True]
-    assert rows_of(stored.select("customer_id", "first_load", "last_load")) == [(1, 0, 1), (2, 1, 1), (3, 0, 0)]
-    expected = customer_features(postings(spark, EDGE_CASES))
-    assert_same_table(stored.drop("first_load", "last_load").toArrow(), expected.toArrow())
+    load_days = stored.selectExpr("customer_id", "day(first_loaded_at)", "day(last_loaded_at)")
+    assert rows_of(load_days) == [(1, 2, 4), (2, 5, 5), (3, 6, 6)]
+    assert_same_table(stored.drop("first_loaded_at", "last_loaded_at").toArrow(), customer_features(rows).toArrow())
 
 
 def test_merged_summaries_keep_a_tiny_deviation_of_large_amounts(spark, tmp_path):
     store = FeatureStore(spark, str(tmp_path))
-    for load, amounts in enumerate([[1e9 + 0.01] * 3, [1e9 + 0.02]]):
-        store.apply(postings(spark, [(load, 1, None, amount) for amount in amounts] + [(9, 2, None, 1234.56)]), load)
+    for day, amounts in {"2024-01-01": [1e9 + 0.01] * 3, "2024-01-02": [1e9 + 0.02]}.items():
+        rows = postings(spark, [(1, 1, day, amount) for amount in amounts] + [(9, 2, day, 1234.56)])
+        store.apply(rows, None, datetime.fromisoformat(day))
     expected = [np.std([0.01, 0.01, 0.01, 0.02], ddof=1), 0]
     assert_allclose(ordered(store.features()).std_txn_amount, expected, rtol=1e-4)
 

@@ -1,18 +1,23 @@
 """What small data cannot show in a result: the shapes of plans, and where intermediate results go."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 
 from cohortwise.operators.features import complete_rows, customer_features
+from cohortwise.operators.kmeans import Centres
 from cohortwise.operators.labels import with_segments
 from cohortwise.operators.scoring import with_scores
-from cohortwise.queries import features, responses, segments, training
+from cohortwise.queries import features, files, responses, segments, training
 from cohortwise.schemas import FEATURES
 from cohortwise.sources.model_store import model_set
 from cohortwise.sources.warehouse import read_table
-from cohortwise.storage import shared_folder
+from cohortwise.storage import scratch_tables, shared_folder
+from tests.tables import customers as customer_points
+from tests.tables import unscaled
 
 # The JVM never compiles a method with more bytes than this, and runs it many times slower.
 HUGE_METHOD = 8_000
@@ -52,6 +57,17 @@ def test_scoring_is_native_code_that_the_jvm_compiles(spark, odd_bank, plan_of):
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(scores, "codegen")))) < HUGE_METHOD
 
 
+def test_the_code_that_assigns_clusters_does_not_grow_with_their_number(spark, plan_of):
+    points = np.random.default_rng(0).random((32, 10))
+    assigned = Centres(unscaled(points), points).assign(customer_points(spark, points))
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(assigned, "codegen")))) < HUGE_METHOD
+
+
+def test_features_without_a_transaction_key_need_no_sort_of_the_rows(spark, odd_bank, plan_of):
+    keyless = customer_features(read_table(spark, odd_bank, "bank_transactions").drop("txn_id"))
+    assert "SortAggregate" not in plan_of(files.features_from_csv(spark, odd_bank)) + plan_of(keyless)
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -72,3 +88,10 @@ def test_a_cluster_must_name_its_shared_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared/"})) == "/shared"
+
+
+def test_scratch_tables_lie_in_the_shared_folder_until_their_job_ends(spark):
+    with scratch_tables(spark) as save:
+        written = [Path(file.removeprefix("file://")) for file in save(spark.range(3)).inputFiles()]
+        assert all(file.exists() and shared_folder(spark).removeprefix("file:") in str(file) for file in written)
+    assert written and not any(file.exists() for file in written)

@@ -1,5 +1,6 @@
 import json
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
@@ -7,12 +8,14 @@ from pyspark.errors import AnalysisException, PySparkException
 from cohortwise import cli
 from cohortwise.functions.frames import small_table
 from cohortwise.plans import stages
+from cohortwise.plans.one_shot import segment_and_score
 from cohortwise.plans.stages import Run
 from cohortwise.plans.weekly import STAGES, finished_stages, weekly_run
+from cohortwise.sources.outputs import replace_table
 from cohortwise.sources.warehouse import read_table
 from cohortwise.storage import fresh_name
 from tests.query_checks import Bank, assert_scored
-from tests.tables import ordered, rows_of
+from tests.tables import blobs, customers, ordered, rows_of
 
 SCORES = "customer_id BIGINT, cluster INT, propensity_score DOUBLE, decile INT"
 
@@ -42,9 +45,55 @@ def test_a_stopped_weekly_run_resumes_where_it_failed(spark, odd_bank, tmp_path)
 
     all_files = files()
     assert weekly_run(run, transactions, responses, table, start_centres=centres) == totals and files() == all_files
-    assert weekly_run(run, transactions, responses, table, redo_from="score") == totals
+    assert weekly_run(run, transactions, responses, table, redo_from="score", start_centres=centres) == totals
     assert early_files < files() != all_files
 
+    fewer = weekly_run(run, transactions, responses, table, start_centres=centres.where("centre_id = 40"))
+    assert (fewer["n_clusters"], fewer["n_published"]) == (1, len(bank.recent))
+    assert {file.parent.name for file, _ in early_files & files()} == {"features"}
+
+
+def test_tasks_start_alone_from_the_command_line_and_name_what_they_lack(spark, odd_bank, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    run, source = Run(spark, str(tmp_path)), fresh_name("plain")
+    read_table(spark, odd_bank, "bank_transactions").drop("txn_id", "loaded_at").createTempView(source)
+
+    def task(*arguments: str) -> None:
+        cli.main(["task", *arguments, "--output", str(tmp_path)])
+
+    with pytest.raises(RuntimeError, match="cluster needs extract"):
+        task("cluster")
+    with pytest.raises(ValueError, match="needs the transactions"):
+        task("extract")
+    task("extract", "--transactions", source)
+    task("cluster", "--n-clusters", "2")
+    assert rows_of(run.stored("clustered").select("cluster").distinct()) == [(0,), (1,)]
+    with pytest.raises(ValueError, match="took_card"):
+        task("train", "--responses", f"{odd_bank}/campaign_responses.parquet", "--target", "took_card")
+    task("extract", "--transactions", f"{odd_bank}/bank_transactions.parquet", "--order", "loaded_at")
+    assert list(finished_stages(run)) == ["extract"]
+
+
+def test_a_one_shot_run_on_a_table_with_other_features_and_its_own_target(spark, tmp_path):
+    points, planted = blobs([200, 200], width=2)
+    run = Run(spark, str(tmp_path), target="left us")
+    totals = segment_and_score(run, customers(spark, points, **{"left us": np.arange(400) % 2}), n_clusters=2)
+    assert (totals["n_models"], totals["n_scored"]) == (2, 400)
+    assert run.profiles().columns == ["cluster", "x0", "x1", "n_customers", "segment_name"]
+    assert list(ordered(run.scores()).cluster) == list(pd.factorize(planted)[0])
+
+
+@pytest.mark.parametrize(
+    "kind", ["ORC", "PARQUET PARTITIONED BY (decile)", "PARQUET CLUSTERED BY (customer_id) INTO 2 BUCKETS"]
+)
+def test_a_table_of_another_kind_is_refused_and_untouched(spark, kind):
+    table = fresh_name("scores")
+    spark.sql(f"CREATE TABLE {table} ({SCORES}) USING {kind}")
+    spark.sql(f"INSERT INTO {table} VALUES (1, 0, 0.5, 1)")
+    with pytest.raises(ValueError, match="is not replaced"):
+        replace_table(small_table(spark, [(2, 1, 0.25, 1)], SCORES), table)
+    assert rows_of(spark.table(table)) == [(1, 0, 0.5, 1)]
+
 
 def test_publishing_replaces_the_table_or_leaves_it_alone(spark, tmp_path):
     run, table = Run(spark, str(tmp_path / "run")), fresh_name("scores")
@@ -57,6 +106,8 @@ def test_publishing_replaces_the_table_or_leaves_it_alone(spark, tmp_path):
     with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE"):
         stages.publish(run, table)
     assert rows_of(spark.table(table)) == [(2, 1, 0.25, 1)]
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")
+    assert all(warehouse in file for file in spark.table(table).inputFiles())
 
 
 def test_the_demo_command_writes_all_outputs(spark, tmp_path, capsys, monkeypatch):
