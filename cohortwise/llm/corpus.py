@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,16 @@ ROW_KEY = f"named_struct('place', {PLACE}, 'text_hash', xxhash64(text))"
 VALID_TEXT = "make_valid_utf8(string(text))"
 
 
+class Portable:
+    """Wraps a value to broadcast. It arrives unwrapped and with its class's code, so executors need not import that."""
+
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self):
+        return cloudpickle.loads, (cloudpickle.dumps(self._value),)
+
+
 def map_texts(kernel: Callable[..., pa.Array], data_type: str, *others: str) -> Column:
     """A column that ``kernel`` computes from ``text`` and the other columns, for about a megabyte at a time."""
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.functions.columns import named
-from cohortwise.llm.corpus import ROW_KEY, VALID_TEXT, map_texts, unused_name
+from cohortwise.llm.corpus import ROW_KEY, VALID_TEXT, Portable, map_texts, unused_name
 from cohortwise.llm.kernels.arrays import mix
 from cohortwise.llm.kernels.simhash import MAX_WEIGHT, ItemIndex, WordWeights
 from cohortwise.llm.kernels.words import distinct_values, pieces, plain_words
@@ -40,6 +40,7 @@ def find_benchmark_items(
     numbers ``start`` and ``end``. Items with fewer words than a shingle match nothing, repeated items count once,
     and null ids on either side are passed on.
     """
+    context = docs.sparkSession.sparkContext
     items = materialize(benchmark.select(*named(item_id="bigint(item_id)", text=VALID_TEXT)).distinct())
     n_items, n_bytes = items.selectExpr("count(*)", "coalesce(sum(octet_length(text)), 0)").first()
     weighting = _word_weights(items, n_items)
@@ -48,7 +49,7 @@ def find_benchmark_items(
     def search(block: int) -> DataFrame:
         chosen = items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {block}").toArrow()
         ids, texts = (column.combine_chunks() for column in chosen.columns)
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(ids, texts, weighting, radius, shingle_words))
+        index = context.broadcast(Portable(ItemIndex(ids, texts, weighting, radius, shingle_words)))
         matches = map_texts(lambda batch: index.value.matches(batch, min_similarity), _MATCHES)
         found = docs.select("doc_id", *named(row_key=ROW_KEY), matches.alias("matches"))
         return found.select("doc_id", "row_key", F.inline("matches"))

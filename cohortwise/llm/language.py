@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.functions.columns import named
-from cohortwise.llm.corpus import VALID_TEXT, map_texts, unused_name
+from cohortwise.llm.corpus import VALID_TEXT, Portable, map_texts, unused_name
 from cohortwise.llm.kernels.arrays import mix, owners_of, records, reduce_lists
 from cohortwise.llm.kernels.words import (
     PIECE_BYTES,
@@ -89,7 +89,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
 
 def _predictions(docs: DataFrame, model: LanguageModel, min_score: float) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(Portable(model))
     fields = "lang_pred STRING, score DOUBLE, accepted BOOLEAN"
     return map_texts(lambda texts: _predict(shared.value, texts, min_score), fields)
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.functions.columns import named, quoted
-from cohortwise.llm.corpus import VALID_TEXT, map_groups
+from cohortwise.llm.corpus import VALID_TEXT, Portable, map_groups
 from cohortwise.llm.kernels.arrays import bounds_of, slices_by_size
 from cohortwise.llm.kernels.encoding import Encoder
 from cohortwise.llm.kernels.words import PIECE_BYTES, pieces
@@ -54,7 +54,7 @@ def write_token_store(
         raise FileNotFoundError(tokenizer_file)
     encoder = Encoder(definition)
     id_type = "<u2" if max(encoder.n_ids - 1, end_id) < 1 << 16 else "<u4"
-    write_shard = partial(_write_shard, folder, spark.sparkContext.broadcast(encoder), id_type, end_id)
+    write_shard = partial(_write_shard, folder, spark.sparkContext.broadcast(Portable(encoder)), id_type, end_id)
     with scratch_tables(spark) as save:
         placed = save(
             docs.orderBy(*(F.col(quoted(name)).asc_nulls_last() for name in order), F.xxhash64("text"))
@@ -82,7 +82,7 @@ def read_token_store(keys: DataFrame, token_store: TokenStore) -> DataFrame:
     ``start`` is the number of ids before the document in the whole stream, and ``n_tokens`` its own with the end
     id. ``ids`` holds them as little-endian unsigned 32-bit integers, whatever their size in the shards.
     """
-    shared = keys.sparkSession.sparkContext.broadcast(token_store)
+    shared = keys.sparkSession.sparkContext.broadcast(Portable(token_store))
     asked = keys.select(*named(doc_id="bigint(doc_id)", copy="bigint(copy)")).where("copy IS NOT NULL").distinct()
     routed = asked.select("*", *named(part=index_part(len(token_store.index_files))))
     placed = map_groups(routed, "part", partial(_look_up, shared), f"doc_id BIGINT, copy BIGINT, {_PLACE}")

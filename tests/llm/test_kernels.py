@@ -1,5 +1,8 @@
 import os
+import pickle
 import re
+import subprocess
+import sys
 from pathlib import Path
 
 import numpy as np
@@ -9,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from cohortwise.llm.corpus import Portable
 from cohortwise.llm.kernels import encoding
 from cohortwise.llm.kernels.arrays import mix
 from cohortwise.llm.kernels.chunking import cut_chunks, gear_hashes
@@ -102,6 +106,12 @@ def test_the_hamming_index_finds_exactly_what_is_within_its_radius(radius):
     assert found == set(zip(*np.nonzero(np.bitwise_count(queries[:, None] ^ stored) <= radius)))
 
 
+def test_a_broadcast_index_loads_where_the_package_is_not_installed():
+    script = "import pickle, sys; sys.modules['cohortwise'] = None; print(pickle.load(sys.stdin.buffer).radius)"
+    sent = pickle.dumps(Portable(HammingIndex(mix(np.arange(3)), 7)))
+    assert subprocess.check_output([sys.executable, "-c", script], input=sent) == b"7\n"
+
+
 def test_pairs_near_the_threshold_collide_and_survive_while_distant_ones_are_pruned():
     similarity = Similarity(shingle_words=1, threshold=0.85)
     texts = [" ".join(f"w{pair}_{word}" for word in range(185)) for pair in range(1_000)]
