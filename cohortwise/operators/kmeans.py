@@ -68,9 +68,10 @@ class Centres:
 
         ``measure_to`` gives a point per cluster to take the distances to, in place of its centre.
         """
+        centres = self.points
 
         def place(points: pa.Array) -> pa.Array:
-            return _place(self.points, self.points if measure_to is None else measure_to, to_matrix(points))
+            return _place(centres, centres if measure_to is None else measure_to, to_matrix(points))
 
         return F.arrow_udf(place, _PLACEMENT)(F.expr(array(self.scaler.z_scores())))
 
