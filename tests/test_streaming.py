@@ -111,7 +111,8 @@ def test_a_late_row_reads_only_the_months_around_it(spark, tmp_path, monkeypatch
     deliveries = (scanned.clear() for _ in zip(offers.deliveries(), uses.deliveries()))
     replay(spark, deliveries, lambda: uptake.maintain_uptake(offers.stream(), uses.stream(), campaigns, str(tmp_path)))
     assert scanned == {2, 3, 4}
-    assert list(ordered(uptake.current_uptake(spark, str(tmp_path)), "sent_at").n_transactions) == [1, 1, 2] + [1] * 9
+    # The 30 days after February's offer reach March's regular use, and those after March's the late one.
+    assert list(ordered(uptake.current_uptake(spark, str(tmp_path)), "sent_at").n_transactions) == [1, 2, 2] + [1] * 9
 
 
 def test_centres_stay_with_a_steady_bank_and_follow_a_shift(spark, run_with_crash, tmp_path):
