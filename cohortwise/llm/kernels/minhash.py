@@ -92,6 +92,12 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[is_new], bounds_of(reduce_lists(np.add, is_new, bounds))
 
 
+def shingle_lists(texts: pa.Array, size: int) -> pa.Array:
+    """``shingle_sets`` as a column."""
+    shingles, bounds = shingle_sets(texts, size)
+    return lists(bounds, shingles.view(np.int64))
+
+
 def sketch(texts: pa.Array, similarity: Similarity) -> pa.Array:
     """Per text: the size and a 128-bit digest of its set, its signature, and the bucket of each band."""
     shingles, bounds = shingle_sets(texts, similarity.shingle_words)

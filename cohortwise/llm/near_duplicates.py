@@ -5,8 +5,10 @@ Only connectivity is wanted, so a bucket's pairs are never listed:
 1. Documents with equal shingle sets become one set.
 2. Each set is compared with the first set of each of its buckets. That is linear work, and it joins up a group
    of near copies however large.
-3. Where a bucket still holds several components, the sets outside its largest one are compared with all others,
-   in tiles of bounded size. No candidate is given up.
+3. Where a bucket still holds several components, a set leaves it if too many of its shingles occur in no other
+   component for any link to be possible. That is linear too, and empties the buckets that boilerplate makes.
+4. The remaining sets outside a bucket's largest component are compared with all its others, in tiles of bounded
+   size. No candidate is given up.
 
 Signatures travel to the tiles first. Texts follow only for the pairs that the signatures could not rule out.
 """
@@ -17,7 +19,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortwise.functions.columns import named
+from cohortwise.functions.columns import double, named
 from cohortwise.llm.corpus import ROW_KEY, VALID_TEXT, map_groups, map_texts, unused_name
 from cohortwise.llm.kernels import minhash
 from cohortwise.llm.kernels.minhash import Similarity
@@ -90,7 +92,7 @@ def _components(docs: DataFrame, sets: DataFrame, similarity: Similarity, save:
     texts = save(texts.select("set_id", "text").distinct())
 
     def links_within(groups: DataFrame) -> DataFrame:
-        tiles = _tiles(save(groups), save).join(sets.select("set_id", "signature", "buckets"), "set_id")
+        tiles = _tiles(save(groups), sets.select("set_id", "signature", "buckets"), save)
         prune = partial(minhash.prune, similarity=similarity, fewest_matches=similarity.fewest_matches())
         fields = "tile BIGINT, set_id BIGINT, component BIGINT, partners ARRAY<BIGINT>"
         survivors = map_groups(tiles, "tile", prune, fields, order=["side"]).join(texts, "set_id")
@@ -103,21 +105,36 @@ def _components(docs: DataFrame, sets: DataFrame, similarity: Similarity, save:
     followers = save(_with_components(members.where("set_id != leader"), connected_components(links)))
     divided = save(
         followers.groupBy("bucket", "component")
-        .count()
+        .agg(*named(n_sets="count(*)", smallest="min(n_shingles)"))
         .groupBy("bucket")
-        .agg(*named(largest="max_by(component, count)", n_components="count(*)"))
+        .agg(*named(largest="max_by(component, n_sets)", smallest="min(smallest)", n_components="count(*)"))
         .where("n_components > 1")
     )
     rest = followers.join(divided, "bucket").withColumn("settled", F.expr("component = largest"))
+    rest = _linkable(rest, texts, similarity, save)
     return connected_components(links.union(links_within(rest.select(*stars.columns))))
 
 
+def _linkable(members: DataFrame, texts: DataFrame, similarity: Similarity, save: Save) -> DataFrame:
+    """The members that share enough shingles with other components to reach the threshold with some set.
+
+    At best that set holds all the shared shingles, and is no larger than they or the bucket's ``smallest`` are.
+    """
+    listed = map_texts(partial(minhash.shingle_lists, size=similarity.shingle_words), "ARRAY<BIGINT>")
+    involved = texts.join(members.select("set_id", "component").distinct(), "set_id")
+    shingles = save(involved.withColumn("all", listed).select("set_id", "component", F.explode("all").alias("shingle")))
+    shared = shingles.groupBy("shingle").agg(*named(is_shared="min(component) < max(component)")).where("is_shared")
+    counts = shingles.join(save(shared), "shingle").groupBy("set_id").agg(*named(n_shared="count(*)"))
+    at_best = "n_shared / (n_shingles - n_shared + greatest(n_shared, smallest))"
+    return members.join(counts, "set_id").where(f"{at_best} >= {double(similarity.threshold - 1e-6)}")
+
+
 def _with_components(sets: DataFrame, components: DataFrame) -> DataFrame:
     joined = sets.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
     return joined.withColumn("component", F.coalesce("component", "set_id"))
 
 
-def _tiles(members: DataFrame, save: Save) -> DataFrame:
+def _tiles(members: DataFrame, signatures: DataFrame, save: Save) -> DataFrame:
     """Deal each bucket into tiles, so that any two members meet in exactly one unless both are ``settled``."""
     load = f"least(greatest(n_shingles / {BLOCK_SHINGLES}, 1 / {BLOCK_SETS}), 1)"
     blocks = members.groupBy("bucket").agg(
@@ -125,14 +142,10 @@ def _tiles(members: DataFrame, save: Save) -> DataFrame:
     )
     block = "if(settled, n_open + pmod(xxhash64(set_id), n_settled), pmod(xxhash64(set_id), n_open))"
     others = "explode(sequence(0, n_open + if(settled, 0, n_settled) - 1))"
+    tile = named(tile="xxhash64(bucket, least(block, other), greatest(block, other))", side="sign(block - other)")
     return (
-        members.join(save(blocks), "bucket")
+        members.join(save(blocks.where("n_open > 0")), "bucket")
+        .join(signatures, "set_id")
         .select("*", *named(block=block, other=others))
-        .select(
-            "set_id",
-            "component",
-            "n_shingles",
-            "band",
-            *named(tile="xxhash64(bucket, least(block, other), greatest(block, other))", side="sign(block - other)"),
-        )
+        .select(*signatures.columns, "component", "n_shingles", "band", *tile)
     )

@@ -46,6 +46,21 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch, configure
     assert same_rows(near_duplicate_groups(documents(spark, rows), similarity).collect(), brute_force(rows, similarity))
 
 
+def test_neither_boilerplate_nor_a_crowd_of_near_copies_is_compared_pair_by_pair(spark, monkeypatch):
+    dealt, tiles = [], near_duplicates._tiles
+
+    def counted(members, *others):
+        dealt.append(members.count())
+        return tiles(members, *others)
+
+    monkeypatch.setattr(near_duplicates, "_tiles", counted)
+    texts = [f"{prose(0, 70)} {prose(n + 2, 30)}" for n in range(1_000)]
+    texts += [edited(prose(1, 200), n, 1) for n in range(1_000)]
+    groups = near_duplicate_groups(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.component_id for row in groups] == [*range(1_000), *[1_000] * 1_000]
+    assert dealt[0] < 15 * len(texts) and dealt[1] == 0
+
+
 def test_odd_rows(spark):
     assert same_rows(near_duplicate_groups(odd_documents(spark)).collect(), brute_force(ODD_ROWS, Similarity()))
 
