@@ -16,7 +16,7 @@ from cohortwise.operators.lloyd import Weigh, lloyd, nearest, redrawn
 from cohortwise.operators.passes import Blocks, run_on_block
 
 N_ROUNDS = 3
-MIN_DRAWS_PER_ROUND = 256
+MIN_DRAWS_PER_ROUND = 512
 
 # Passes can only add. So a drawn customer is added into one of many slots, and two that share one count as their mean.
 _SLOTS_PER_DRAW = 4
