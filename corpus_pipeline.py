@@ -1,5 +1,7 @@
 """From raw documents to a token store for training: filter, deduplicate, decontaminate, mix and encode."""
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.llm.decontamination import drop_contaminated
@@ -7,6 +9,7 @@ from cohortwise.llm.language import keep_identified, learn_languages
 from cohortwise.llm.mixing import mix_sources, with_mixed_order
 from cohortwise.llm.near_duplicates import drop_near_duplicates
 from cohortwise.llm.queries import stored_token_checksums
+from cohortwise.session import build_session
 from cohortwise.sources.outputs import write_parquet
 from cohortwise.sources.warehouse import read_table
 from cohortwise.storage import fresh_folder
@@ -32,9 +35,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(docs, copy_column=None)
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, store: str | None = None) -> DataFrame:
     """Write every copy to a token store in the order of the mix, and return its place, length and checksum there."""
-    return stored_token_checksums(with_mixed_order(docs), ["mixed_order"])
+    return stored_token_checksums(with_mixed_order(docs), ["mixed_order"], store)
 
 
 STAGES = [
@@ -47,9 +50,28 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each one's result is written under ``output`` and read again."""
+    """Apply the stages to the table ``documents``, and return the last one's result.
+
+    Each result is written under ``output`` by its stage's name and read again. The token store is ``tokens`` there.
+    """
     output = output or fresh_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_parquet(stage(spark, docs, sf_dir), f"{output}/{name}")
+        result = encode(spark, docs, sf_dir, f"{output}/tokens") if stage is encode else stage(spark, docs, sf_dir)
+        docs = write_parquet(result, f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and show how much it stored."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="the folder with the tables documents and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the stages' results and the token store")
+    parser.add_argument("--master", help="the Spark master, if the environment does not name one")
+    options = parser.parse_args()
+    stored = run(build_session(options.master), options.data, options.output)
+    stored.selectExpr("count(*) AS n_documents", "sum(n_tokens) AS n_tokens").show()
+
+
+if __name__ == "__main__":
+    main()

@@ -1,17 +1,20 @@
 """The ready-made queries and the pipeline, on the sample corpus and on odd and empty tables."""
 
 import os
+import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from itertools import accumulate
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from cohortwise.llm import plain_sql, queries
+from cohortwise.llm.token_files import TokenStore
 from tests.comparison import assert_same_table, run_sql
 from tests.llm.made_up import odd_documents
 
@@ -35,6 +38,26 @@ def corpus(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture
+def built_ins_only(spark, corpus, monkeypatch, capsys):
+    """A function that runs a query, and fails if any of its steps uses Python or a product of tables."""
+    start = DataFrameWriter.__init__
+
+    def explaining(writer, table):
+        table.explain()
+        start(writer, table)
+
+    def run(query) -> list:
+        result = query(spark, corpus)
+        result.explain()
+        plans = capsys.readouterr().out
+        assert plans.count("Physical Plan") > 2 and not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plans)
+        return result.collect()
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", explaining)
+    return run
+
+
 def column(folder, table: str, name: str) -> dict:
     rows = pq.read_table(f"{folder}/{table}")
     return dict(zip(rows.column(0).to_pylist(), rows[name].to_pylist()))
@@ -76,6 +99,52 @@ def test_exactly_the_documents_with_benchmark_items_are_flagged(spark, corpus):
     assert {row.doc_id for row in flagged} == leaked(corpus) != set()
 
 
+def test_licenses_equal_those_of_a_plain_search(corpus, built_ins_only):
+    wordings = {
+        "Apache-2.0": "under the apache license, version 2.0",
+        "CC-BY-NC-4.0": "under cc by-nc 4.0",
+        "GPL-3.0": "under the gnu general public license, version 3",
+        "LicenseRef-All-Rights-Reserved": "all rights reserved",
+        "MIT": "under the mit license",
+    }
+    texts = column(corpus, "documents.parquet", "text")
+    expected = {doc_id: [name for name in wordings if wordings[name] in text.lower()] for doc_id, text in texts.items()}
+    assert {row.doc_id: row.licenses for row in built_ins_only(queries.document_licenses)} == expected
+
+
+def test_removed_lines_equal_those_of_comparing_lines_of_like_length(corpus, built_ins_only):
+    def one_edit_apart(one: list, other: list) -> bool:
+        same_ends = len(os.path.commonprefix([one, other])) + len(os.path.commonprefix([one[::-1], other[::-1]]))
+        return min(len(one), len(other)) >= 5 and same_ends >= max(len(one), len(other)) - 1
+
+    seen, expected = defaultdict(list), {}
+    for doc_id, text in sorted(column(corpus, "documents.parquet", "text").items()):
+        expected[doc_id] = []
+        for number, words in enumerate(map(str.split, text.split("\n"))):
+            ends = words[:1] + words[-1:]
+            alike = (other for end in ends for change in (-1, 0, 1) for other in seen[end, len(words) + change])
+            if any(words == other or one_edit_apart(words, other) for other in alike):
+                expected[doc_id].append(number)
+            for end in ends:
+                seen[end, len(words)].append(words)
+    assert {row.doc_id: row.removed_lines for row in built_ins_only(queries.line_deduplication)} == expected
+
+
+def test_long_passages_are_cut_from_later_documents_and_original_text_is_not(spark, corpus):
+    def repeating(size: int) -> set[int]:
+        seen, found = set(), set()
+        for doc_id, text in sorted(column(corpus, "documents.parquet", "text").items()):
+            words, n_seen = text.split(), len(seen)
+            windows = [hash(tuple(words[start : start + size])) for start in range(len(words) - size + 1)]
+            seen.update(windows)
+            if len(seen) < n_seen + len(windows):
+                found.add(doc_id)
+        return found
+
+    shortened = queries.passage_deduplication(spark, corpus).where("n_removed_chars > 0").collect()
+    assert set() < repeating(51) <= {row.doc_id for row in shortened} <= repeating(5)
+
+
 def test_resampling_keeps_good_documents_and_leaves_poor_ones(spark, corpus):
     quality = column(corpus, "labels.parquet", "quality")
     outcomes = Counter((quality.get(row.doc_id), row.kept) for row in queries.quality_resample(spark, corpus).collect())
@@ -101,6 +170,7 @@ def test_each_stage_of_the_pipeline_works_on_what_the_last_one_kept(spark, corpu
     assert Counter(row.doc_id for row in rows) == mixed
     assert [row.doc_id for row in rows] == stages[-1]["doc_id"].to_pylist()
     assert [row[1:4] for row in rows] == checksums([texts[row.doc_id] for row in rows])
+    assert sum(TokenStore.open(f"{tmp_path}/tokens").shard_sizes) == rows[-1].start + rows[-1].n_tokens
 
 
 def test_every_stage_takes_odd_rows(spark, corpus):
