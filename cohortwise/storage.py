@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+Save = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -52,7 +54,7 @@ def store(table: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables(spark: SparkSession) -> Iterator[Save]:
     """A ``store`` for the steps of one job. It writes to a new folder of its own, which is removed on leaving."""
     folder = fresh_folder(spark, "scratch")
     file_system, path = _resolve(spark, folder)
