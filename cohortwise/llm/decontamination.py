@@ -54,7 +54,7 @@ def find_benchmark_items(
         found = docs.select("doc_id", *named(row_key=ROW_KEY), matches.alias("matches"))
         return found.select("doc_id", "row_key", F.inline("matches"))
 
-    return reduce(lambda first, second: first.union(second), map(search, range(n_blocks)))
+    return reduce(DataFrame.union, map(search, range(n_blocks)))
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

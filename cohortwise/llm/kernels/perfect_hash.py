@@ -33,6 +33,7 @@ class PerfectHash:
 
     @classmethod
     def build(cls, keys: np.ndarray) -> Self:
+        """The function for distinct keys, one per row."""
         levels = []
         while len(keys):
             if len(levels) == _MAX_LEVELS:
@@ -47,11 +48,13 @@ class PerfectHash:
 
     @classmethod
     def from_bytes(cls, data: bytes) -> Self:
+        """The function that ``to_bytes`` stored."""
         values = np.frombuffer(data, "<i8")
         words, set_before = np.split(values[1 + values[0] :], 2)
         return cls(values[1 : 1 + values[0]], words.view("<u8"), set_before)
 
     def to_bytes(self) -> bytes:
+        """The number of level bounds and then the three arrays, as little-endian 64-bit integers."""
         parts = [len(self.level_bounds)], self.level_bounds, self.words.view(np.int64), self.set_before
         return np.concatenate(parts).astype("<i8").tobytes()
 

@@ -35,6 +35,7 @@ class WordWeights:
     weights: np.ndarray
 
     def of(self, words: Words) -> np.ndarray:
+        """The weight of each word."""
         return self.weights[self.listed.get_indexer(words.hashes)]
 
 

@@ -8,7 +8,6 @@ Deleting each word in turn multiplies a line by its length. Two steps that lose
 lines are handled once, and a line takes part only if another one has a stretch of it that ``k`` edits could spare.
 """
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -17,13 +16,11 @@ from cohortwise.functions.columns import array, named
 from cohortwise.functions.frames import spread
 from cohortwise.llm.corpus import ROW_KEY
 from cohortwise.operators.joins import join_lookup
-from cohortwise.storage import scratch_tables, store
+from cohortwise.storage import Save, scratch_tables, store
 
 _LINES = r"split(text, '\n')"
 _WORDS = r"regexp_extract_all(line, '\\S+', 0)"
 
-type Save = Callable[[DataFrame], DataFrame]
-
 
 def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 5) -> DataFrame:
     """One row for each row of ``docs``: ``doc_id``, the remaining ``text``, ``n_lines`` and ``removed_lines``.
@@ -193,7 +190,7 @@ def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
             .where(f"place >= {first_place}")
             .select("line_id", *named(rest="filter(rest, (word, index) -> index != place)", gaps=one_more))
         )
-    return reduce(lambda first, second: first.union(second), found)
+    return reduce(DataFrame.union, found)
 
 
 def _shared(table: DataFrame, key: str, holder: str) -> DataFrame:

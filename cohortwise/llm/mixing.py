@@ -62,14 +62,9 @@ def mix_sources(
     counted = join_lookup(packed, rates.selectExpr("struct(source) AS origin", "rate"), ["origin"]).select(
         "row", "place", poisson_quantile("rate", uniform(str(int(seed)), "place")).alias("n_copies")
     )
-    if rates.where(f"rate > {COPIES_PER_BLOCK}").isEmpty():
-        copies = counted.selectExpr("row", "place", f"explode({_range('0', 'n_copies')}) AS copy")
-    else:
-        blocks = counted.selectExpr("*", f"explode({_range('0', 'n_copies', COPIES_PER_BLOCK)}) AS first")
-        block = _range("first", f"least(first + {COPIES_PER_BLOCK}, n_copies)")
-        copies = spread(blocks, "place", "first").selectExpr("row", "place", f"explode({block}) AS copy")
+    copies = _copies(counted, in_blocks=not rates.where(f"rate > {COPIES_PER_BLOCK}").isEmpty())
     # The order is uniform by construction, so its ranges are known without the sampling pass of a sort.
-    order = F.expr(_order("place", seed))
+    order = _order(seed)
     n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = copies.repartitionById(n_tasks, (order * n_tasks).cast("int"))
     return dealt.sortWithinPartitions(order).select("row.*", *(F.col("copy").alias(name) for name in numbers))
@@ -80,9 +75,9 @@ def with_mixed_order(mixed: DataFrame, seed: int = 0) -> DataFrame:
 
     Spark does not read files back in the order in which they were written, so the copies are numbered anew.
     """
-    counted = mixed.groupBy("doc_id", "text").agg(*named(n_copies="count(*)"))
-    copies = counted.selectExpr("doc_id", "text", f"explode({_range('0', 'n_copies')}) AS copy")
-    return copies.select("doc_id", "text", *named(mixed_order=_order(PLACE, seed)))
+    crowded = mixed.groupBy("doc_id").count().where(f"count > {COPIES_PER_BLOCK}")
+    counted = mixed.groupBy("doc_id", "text").agg(*named(n_copies="count(*)")).select("*", *named(place=PLACE))
+    return _copies(counted, in_blocks=not crowded.isEmpty()).select("doc_id", "text", _order(seed).alias("mixed_order"))
 
 
 def poisson_quantile(rate: str, level: str) -> Column:
@@ -103,8 +98,17 @@ def poisson_quantile(rate: str, level: str) -> Column:
     return F.expr(f"transform(array({level} * {walk('double("inf")')}.mass), goal -> {walk('goal')}.count)[0]")
 
 
-def _order(place: str, seed: int) -> str:
-    return uniform(str(int(seed)), place, "copy")
+def _copies(counted: DataFrame, in_blocks: bool) -> DataFrame:
+    """A row per ``copy``. Making them ``in_blocks`` costs a shuffle, and spreads one document's over many tasks."""
+    if not in_blocks:
+        return counted.selectExpr("*", f"explode({_range('0', 'n_copies')}) AS copy")
+    blocks = counted.selectExpr("*", f"explode({_range('0', 'n_copies', COPIES_PER_BLOCK)}) AS first")
+    block = _range("first", f"least(first + {COPIES_PER_BLOCK}, n_copies)")
+    return spread(blocks, "place", "first").selectExpr("*", f"explode({block}) AS copy")
+
+
+def _order(seed: int) -> Column:
+    return F.expr(uniform(str(int(seed)), "place", "copy"))
 
 
 def _range(start: str, stop: str, step: int = 1) -> str:

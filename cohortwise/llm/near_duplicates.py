@@ -13,7 +13,6 @@ Only connectivity is wanted, so a bucket's pairs are never listed:
 Signatures travel to the tiles first. Texts follow only for the pairs that the signatures could not rule out.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -24,7 +23,7 @@ from cohortwise.llm.corpus import ROW_KEY, VALID_TEXT, map_groups, map_texts, un
 from cohortwise.llm.kernels import minhash
 from cohortwise.llm.kernels.minhash import Similarity
 from cohortwise.operators.components import connected_components
-from cohortwise.storage import scratch_tables, store
+from cohortwise.storage import Save, scratch_tables, store
 
 # Each of the two blocks of a tile holds at most about so many sets, and so many shingles.
 BLOCK_SETS = 256
@@ -32,8 +31,6 @@ BLOCK_SHINGLES = 500_000
 
 _SKETCH = "n_shingles BIGINT, digest STRUCT<high BIGINT, low BIGINT>, signature BINARY, buckets ARRAY<BIGINT>"
 
-type Save = Callable[[DataFrame], DataFrame]
-
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row for each row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.

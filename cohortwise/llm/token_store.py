@@ -27,7 +27,7 @@ from cohortwise.llm.token_files import (
     write_index,
 )
 from cohortwise.operators.ranking import running_totals
-from cohortwise.storage import list_matching, qualified, read_note, scratch_tables, write_note
+from cohortwise.storage import Save, list_matching, qualified, read_note, scratch_tables, write_note
 
 KEYS_PER_INDEX_PART = 65_536
 
@@ -108,7 +108,7 @@ def _write_shard(
                 yield pa.record_batch(list(columns), ["doc_id", "file", "shard", "offset", "n_tokens"])
 
 
-def _write_index(placed: DataFrame, folder: str, n_docs: int, save) -> list[str | None]:
+def _write_index(placed: DataFrame, folder: str, n_docs: int, save: Save) -> list[str | None]:
     """Number the copies of each id, list the keys, and build the index in parts of bounded size."""
     n_tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_parts = max(math.ceil(n_docs / KEYS_PER_INDEX_PART), n_tasks)
