@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from cohortwise.functions.columns import double, named, quoted, uniform
 from cohortwise.functions.frames import spread
-from cohortwise.llm.corpus import PLACE
 from cohortwise.operators.joins import join_lookup
+from cohortwise.operators.ranking import running_totals
 from cohortwise.storage import materialize
 
 # A task makes at most about this many copies of one document.
 COPIES_PER_BLOCK = 1_000
 
+_DOCUMENT = "xxhash64(bigint(doc_id), text)"
+
 
 def repetition_rates(
     docs: DataFrame, weights: Mapping[str | None, float] | None = None, temperature: float = 2.0, volume: float = 1.0
@@ -50,19 +52,24 @@ def mix_sources(
 ) -> DataFrame:
     """The rows of ``docs``, repeated or left out to meet ``repetition_rates``, in a global random order.
 
-    A row's number of copies is the Poisson quantile of a hash of its id and the seed, so a retried task or another
-    partitioning gives the same mix in the same order. Repeated rows each draw that same number, and a row without
-    an id draws by its text. All columns are kept. Unless ``copy_column`` is None, a column of that name numbers
-    each row's copies from 0, in place of any that ``docs`` has.
+    A row's number of copies is the Poisson quantile of a hash of its id, its text and the seed, so a retried task or
+    another partitioning gives the same mix in the same order. Rows that share an id, null included, draw
+    independently; equal ones make a single draw at the sum of their rates, which comes to the same. All columns are
+    kept. Unless ``copy_column`` is None, a column of that name numbers the copies of each id and text from 0, in
+    place of any that ``docs`` has.
     """
     rates = repetition_rates(docs, weights, temperature, volume)
     numbers = [copy_column] if copy_column else []
     row = F.struct(*map(quoted, docs.drop(*numbers).columns)).alias("row")
-    packed = docs.select(row, *named(place=PLACE, origin="struct(source)"))
-    counted = join_lookup(packed, rates.selectExpr("struct(source) AS origin", "rate"), ["origin"]).select(
-        "row", "place", poisson_quantile("rate", uniform(str(int(seed)), "place")).alias("n_copies")
-    )
-    copies = _copies(counted, in_blocks=not rates.where(f"rate > {COPIES_PER_BLOCK}").isEmpty())
+    packed = docs.select(row, *named(document=_DOCUMENT, id="struct(doc_id)", origin="struct(source)"))
+    rated = join_lookup(packed, rates.selectExpr("struct(source) AS origin", "rate"), ["origin"])
+    shared_ids = materialize(docs.groupBy("doc_id").count().where("count > 1").select(*named(id="struct(doc_id)")))
+    in_blocks = not rates.where(f"rate > {COPIES_PER_BLOCK}").isEmpty()
+    if shared_ids.isEmpty():
+        copies = _draw_alone(rated, seed, in_blocks)
+    else:
+        alone, sharing = (join_lookup(rated, shared_ids, ["id"], how) for how in ("anti", "semi"))
+        copies = _draw_alone(alone, seed, in_blocks).unionByName(_draw_together(sharing, seed))
     # The order is uniform by construction, so its ranges are known without the sampling pass of a sort.
     order = _order(seed)
     n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -76,7 +83,7 @@ def with_mixed_order(mixed: DataFrame, seed: int = 0) -> DataFrame:
     Spark does not read files back in the order in which they were written, so the copies are numbered anew.
     """
     crowded = mixed.groupBy("doc_id").count().where(f"count > {COPIES_PER_BLOCK}")
-    counted = mixed.groupBy("doc_id", "text").agg(*named(n_copies="count(*)")).select("*", *named(place=PLACE))
+    counted = mixed.groupBy("doc_id", "text").agg(*named(document=_DOCUMENT, start="0L", stop="count(*)"))
     return _copies(counted, in_blocks=not crowded.isEmpty()).select("doc_id", "text", _order(seed).alias("mixed_order"))
 
 
@@ -98,17 +105,34 @@ def poisson_quantile(rate: str, level: str) -> Column:
     return F.expr(f"transform(array({level} * {walk('double("inf")')}.mass), goal -> {walk('goal')}.count)[0]")
 
 
+def _draw_alone(rated: DataFrame, seed: int, in_blocks: bool) -> DataFrame:
+    """The copies of rows that have an id of their own."""
+    n_copies = poisson_quantile("rate", uniform(str(int(seed)), "document"))
+    return _copies(rated.select("row", "document", *named(start="0L"), n_copies.alias("stop")), in_blocks)
+
+
+def _draw_together(rated: DataFrame, seed: int) -> DataFrame:
+    """The copies of rows that share ids. Those of one id and text get different numbers, so the shuffle parts them."""
+    distinct = rated.groupBy("document", "row", "rate").agg(*named(n_rows="count(*)", variant="xxhash64(string(row))"))
+    n_copies = poisson_quantile("(rate * n_rows)", uniform(str(int(seed)), "variant"))
+    numbered = running_totals(distinct.withColumn("n_copies", n_copies), ["document"], ["variant"], stop="n_copies")
+    return _copies(numbered.select("row", "document", *named(start="stop - n_copies"), "stop"), in_blocks=True)
+
+
 def _copies(counted: DataFrame, in_blocks: bool) -> DataFrame:
-    """A row per ``copy``. Making them ``in_blocks`` costs a shuffle, and spreads one document's over many tasks."""
-    if not in_blocks:
-        return counted.selectExpr("*", f"explode({_range('0', 'n_copies')}) AS copy")
-    blocks = counted.selectExpr("*", f"explode({_range('0', 'n_copies', COPIES_PER_BLOCK)}) AS first")
-    block = _range("first", f"least(first + {COPIES_PER_BLOCK}, n_copies)")
-    return spread(blocks, "place", "first").selectExpr("*", f"explode({block}) AS copy")
+    """A row per ``copy`` from ``start`` to just before ``stop``.
+
+    Making them ``in_blocks`` costs a shuffle, and spreads one document's over many tasks.
+    """
+    if in_blocks:
+        blocks = counted.withColumn("start", F.explode(F.expr(_range("start", "stop", COPIES_PER_BLOCK))))
+        counted = spread(blocks, "document", "start")
+        counted = counted.withColumn("stop", F.expr(f"least(start + {COPIES_PER_BLOCK}, stop)"))
+    return counted.selectExpr("*", f"explode({_range('start', 'stop')}) AS copy")
 
 
 def _order(seed: int) -> Column:
-    return F.expr(uniform(str(int(seed)), "place", "copy"))
+    return F.expr(uniform(str(int(seed)), "document", "copy"))
 
 
 def _range(start: str, stop: str, step: int = 1) -> str:

@@ -17,6 +17,7 @@ SYLLABLES = {
 CLASHING = """
     score kept row_key found words lines line copy place rate row digest n_shingles first set_id bucket matches
     measures repeats removed start shard offset part n_copies origin listed mixed_order window n key count
+    id document variant n_rows stop text_hash
 """.split()
 
 

@@ -52,6 +52,19 @@ def test_rows_and_order_depend_on_the_seed_alone(corpus, configure, monkeypatch)
     assert [row.doc_id for row in restored.orderBy("mixed_order").collect()] == [row.doc_id for row in expected]
 
 
+@pytest.mark.parametrize("text, lang", [("text", "lang"), ("lpad(id, 10, '.')", "lang"), ("text", "string(id)")])
+def test_an_id_with_a_third_of_the_rows_keeps_its_share_and_is_spread_over_all_tasks(spark, text, lang):
+    rows = spark.range(9_000).selectExpr("id", "'ten bytes.' AS text", "'north' AS lang")
+    crowd = "if(id < 3000, 0, id) AS doc_id", "if(id < 3000, 'crowd', 'web') AS source"
+    mixed = mix_sources(rows.selectExpr(*crowd, f"{text} AS text", f"{lang} AS lang"), {"crowd": 1, "web": 1})
+    found = mixed.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert Counter(row.source for row in found) == pytest.approx({"crowd": 4_500, "web": 4_500}, rel=0.06)
+    assert max(Counter(row.task for row in found).values()) < 0.15 * len(found)
+    assert len({(row.doc_id, row.text, row["copy"]) for row in found}) == len(found)
+    restored = with_mixed_order(mixed).orderBy("mixed_order").collect()
+    assert [(row.doc_id, row.text) for row in restored] == [(row.doc_id, row.text) for row in found]
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = odd_documents(spark)
     mixed = mix_sources(docs, temperature=1, volume=15, copy_column=None)
