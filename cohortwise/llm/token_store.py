@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.functions.columns import named, quoted
-from cohortwise.llm.corpus import VALID_TEXT, Portable, map_groups
+from cohortwise.llm.corpus import VALID_TEXT, Portable, map_groups, unused_name
 from cohortwise.llm.kernels.arrays import bounds_of, slices_by_size
 from cohortwise.llm.kernels.encoding import Encoder
 from cohortwise.llm.kernels.words import PIECE_BYTES, pieces
@@ -39,9 +39,10 @@ def write_token_store(
 ) -> TokenStore:
     """Encode every row of ``docs`` and write the ids, each document's followed by ``end_id``, into a new folder.
 
-    The stream ascends by the ``order`` columns, nulls last, with ties broken by a hash of the text. A null or empty
-    text is just the end id. Rows that share an id, null included, are all written, and their ``copy`` numbers count
-    from 0 along the stream. There is one shard per partition of the sort. Ids take two bytes if all fit, else four.
+    The stream ascends by the ``order`` columns, nulls last, with ties broken by id and then by a hash of the text. A
+    null or empty text is just the end id. Rows that share an id, null included, are all written, and their ``copy``
+    numbers count from 0 along the stream. There is one shard per partition of the sort, which splits even a run of
+    equal rows. Ids take two bytes if all fit, else four.
 
     Tasks write the files themselves, so ``folder`` must be shared and on a file system that PyArrow supports. A lost
     executor can leave a stray file behind, but never one that the manifest lists.
@@ -57,7 +58,7 @@ def write_token_store(
     write_shard = partial(_write_shard, folder, spark.sparkContext.broadcast(Portable(encoder)), id_type, end_id)
     with scratch_tables(spark) as save:
         placed = save(
-            docs.orderBy(*(F.col(quoted(name)).asc_nulls_last() for name in order), F.xxhash64("text"))
+            _in_stream_order(docs, order)
             .select(*named(doc_id="bigint(doc_id)", text=VALID_TEXT, shard="spark_partition_id()"))
             .mapInArrow(write_shard, f"doc_id BIGINT, file STRING, {_PLACE}")
         )
@@ -90,6 +91,13 @@ def read_token_store(keys: DataFrame, token_store: TokenStore) -> DataFrame:
     return map_groups(placed, "shard", partial(_read_documents, shared), fields, order=["offset"])
 
 
+def _in_stream_order(docs: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort the rows. The last key only parts equal ones, so that no shard has to take more than one task read."""
+    origin = unused_name(docs, "origin")
+    keys = (F.col(quoted(name)).asc_nulls_last() for name in dict.fromkeys([*order, "doc_id"]))
+    return docs.withColumn(origin, F.spark_partition_id()).orderBy(*keys, F.xxhash64("text"), origin)
+
+
 def _write_shard(
     folder: str, encoder: Broadcast, id_type: str, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

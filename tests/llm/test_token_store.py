@@ -51,6 +51,13 @@ def test_foreign_keys_and_stray_files_are_ignored(spark, tmp_path):
         write_token_store(docs, str(tmp_path), tokenizer_file(), 2)
 
 
+def test_a_run_of_equal_rows_is_split_between_shards(spark, tmp_path, many_tasks):
+    docs = spark.range(0, 6_000, numPartitions=24).selectExpr("if(id % 2 = 0, 3000, id) AS doc_id", "'kato' AS text")
+    store = write_token_store(docs, str(tmp_path), tokenizer_file(), 2)
+    assert max(store.shard_sizes) < 0.2 * sum(store.shard_sizes)
+    assert store.get(3_000, 2_999).tolist() == store.get(1).tolist() and store.get(3_000, 3_000) is None
+
+
 def test_an_empty_store_has_no_keys(spark, tmp_path):
     store = write_token_store(documents(spark, []), str(tmp_path), tokenizer_file(), 2)
     assert store.get(1) is None
