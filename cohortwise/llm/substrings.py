@@ -33,14 +33,16 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 100, max_chunk_by
     if max_chunk_bytes < 4:
         raise ValueError("A chunk must be able to hold any one character, which takes four bytes.")
     digests = map_texts(partial(_distinct_digests, max_chunk_bytes=max_chunk_bytes), "ARRAY<BIGINT>")
-    chunks = docs.select(*named(place=PLACE), digests.alias("all")).select("place", F.explode("all").alias("digest"))
+    # Repeats are listed per text, not per id, so a list stays short however many rows share an id.
+    keys = {"place": PLACE, "text_hash": "hash(text)"}
+    chunks = docs.select(*named(**keys), digests.alias("all")).select(*keys, F.explode("all").alias("digest"))
     owners = chunks.groupBy("digest").agg(*named(first="min(place)", last="max(place)"))
     with scratch_tables(docs.sparkSession) as save:
         # Joined with a saved table, the rows of a chunk that very many documents share can be split between tasks.
         later = chunks.join(save(owners.where("first < last").drop("last")), "digest").where("place > first")
-        repeats = store(later.groupBy("place").agg(*named(repeats="collect_set(digest)")))
+        repeats = store(later.groupBy(*keys).agg(*named(repeats="collect_set(digest)")))
     cleaned = map_texts(partial(_remove, min_bytes=min_bytes, max_chunk_bytes=max_chunk_bytes), _RESULT, "repeats")
-    marked = docs.select("doc_id", "text", *named(place=PLACE)).join(repeats, "place", "left")
+    marked = docs.select("doc_id", "text", *named(**keys)).join(repeats, list(keys), "left")
     return marked.select("doc_id", cleaned.alias("cleaned")).select("doc_id", "cleaned.*")
 
 

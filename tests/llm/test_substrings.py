@@ -1,4 +1,6 @@
+from cohortwise.llm import substrings
 from cohortwise.llm.substrings import remove_repeated_passages
+from cohortwise.storage import store
 from tests.llm.made_up import ODD_ROWS, SYLLABLES, documents, odd_documents, prose
 
 
@@ -33,6 +35,15 @@ def test_short_phrases_stay_and_repeats_within_a_text_go(spark):
     assert changed.doc_id == 20 and changed.text.startswith(f"{prose(98, 60)} {prose(97, 30)}")
 
 
+def test_texts_that_share_an_id_do_not_share_one_list_of_repeats(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(substrings, "store", lambda table: stored.append(store(table)) or stored[-1])
+    rows = [(doc_id, prose(number, 60)) for number in range(200) for doc_id in (number, 1_000)]
+    cleaned = remove_repeated_passages(documents(spark, rows)).collect()
+    assert sorted(row[:2] for row in cleaned) == rows[::2] + [(1_000, "")] * 200
+    assert max(len(row.repeats) for row in stored[0].collect()) <= max(row.n_chunks for row in cleaned)
+
+
 def test_odd_rows(spark):
     cleaned = remove_repeated_passages(odd_documents(spark)).collect()
     assert len(cleaned) == len(ODD_ROWS)
