@@ -180,10 +180,11 @@ def _headers(lines: DataFrame, folder: str, dialect: Dialect) -> DataFrame:
         positions=f"transform({required}, name -> int(array_position(names, name)) - 1)",
         missing_columns=f"array_join(array_except({required}, names), ',')",
     )
+    # Spark sorts all rows to aggregate a text, unless one of the aggregates is a collection. This one has one value.
     first_lines = (
         lines.where("block_start = 0")
-        .groupBy("path", "file_size", *named(split_length="block_length"))
-        .agg(*named(line_text="min_by(line_text, row_in_task)"))
+        .groupBy("path", "file_size")
+        .agg(*named(line_text="min_by(line_text, row_in_task)", split_length="collect_set(block_length)[0]"))
     )
     headers = with_file_names(first_lines, folder).selectExpr("*", f"{names} AS names")
     return headers.select("path", "file_name", "split_length", *layout)

@@ -13,9 +13,10 @@ from cohortwise.operators.labels import with_segments
 from cohortwise.operators.scoring import with_scores
 from cohortwise.queries import features, files, responses, segments, training
 from cohortwise.schemas import FEATURES
+from cohortwise.sources import csv_files
 from cohortwise.sources.model_store import model_set
 from cohortwise.sources.warehouse import read_table
-from cohortwise.storage import scratch_tables, shared_folder
+from cohortwise.storage import materialize, scratch_tables, shared_folder
 from tests.tables import customers as customer_points
 from tests.tables import unscaled
 
@@ -68,6 +69,14 @@ def test_features_without_a_transaction_key_need_no_sort_of_the_rows(spark, odd_
     assert "SortAggregate" not in plan_of(files.features_from_csv(spark, odd_bank)) + plan_of(keyless)
 
 
+def test_headers_are_found_without_a_sort_of_the_lines(spark, odd_bank, plan_of, monkeypatch):
+    plans = []
+    monkeypatch.setattr(csv_files, "materialize", lambda table: plans.append(plan_of(table)) or materialize(table))
+    files.csv_file_audit(spark, odd_bank)
+    [plan] = plans
+    assert "min_by" in plan and "SortAggregate" not in plan
+
+
 @pytest.mark.parametrize(
     "query",
     [
