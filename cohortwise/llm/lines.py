@@ -1,4 +1,4 @@
-"""Remove lines that occurred earlier in the corpus, exactly or but for a few words. Built-in functions only.
+"""Remove lines that occurred earlier in the corpus, exactly or but for a few edits. Built-in functions only.
 
 Lines within ``k`` edits become equal when at most ``k`` words are deleted from each, and the places of those
 deletions tell how many edits lie between them (Bocek, Hunt and Stiller, 2007). With the places in the join key, all
@@ -19,29 +19,33 @@ from cohortwise.operators.joins import join_lookup
 from cohortwise.storage import Save, scratch_tables, store
 
 _LINES = r"split(text, '\n')"
-_WORDS = r"regexp_extract_all(line, '\\S+', 0)"
+# What counts as a line's words, for each unit of an edit.
+_WORDS = {"word": r"regexp_extract_all(line, '\\S+', 0)", "character": "regexp_extract_all(line, '(?s).', 0)"}
 
 
-def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 5) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 5, unit: str = "word") -> DataFrame:
     """One row for each row of ``docs``: ``doc_id``, the remaining ``text``, ``n_lines`` and ``removed_lines``.
 
     A line is its words, split at ASCII white space; case matters. An edit inserts, deletes or replaces a word. A
     line goes if an earlier one, itself kept or not, is equal or within ``max_edits`` of it. Lines with fewer than
-    ``min_words`` words only match equal ones, and those without any word always stay.
+    ``min_words`` words only match equal ones, and those without any word always stay. With the ``unit``
+    ``"character"``, each character of a line, white space included, takes the place of a word in edits and lengths.
 
     ``removed_lines`` holds line numbers of the original, from 0. A null text stays null and has no lines. Rows
     that are equal in id and text are one document, and get equal results.
     """
     if not 0 <= max_edits < min_words:
         raise ValueError("max_edits must not be negative, and must be less than min_words.")
+    if unit not in _WORDS:
+        raise ValueError(f"Unknown unit {unit!r}; choose one of {', '.join(_WORDS)}.")
     keyed = docs.select("doc_id", "text", *named(row_key=ROW_KEY))
     with scratch_tables(docs.sparkSession) as save:
-        lines = save(_digests(keyed, max_edits, min_words))
+        lines = save(_digests(keyed, max_edits, min_words, unit))
         firsts = lines.groupBy("digest").agg(*named(first="min(position)", n="count(*)")).where("n > 1")
         gone = join_lookup(lines.drop("stretches"), save(firsts.drop("n")), ["digest"]).where("position > first")
         gone = gone.select("position")
         if max_edits:
-            gone = gone.union(_near_repeats(_contested(keyed, lines, save), max_edits, save))
+            gone = gone.union(_near_repeats(_contested(keyed, lines, unit, save), max_edits, save))
         removed = store(gone.groupBy("position.row_key").agg(*named(removed="collect_set(position.line_no)")))
     staying = "array_except(sequence(0, size(lines) - 1), removed)"
     return (
@@ -87,7 +91,7 @@ def within_edits(pairs: DataFrame, left: str, right: str, max_edits: int) -> Dat
     return reached.where(" OR ".join(whole)).select(*pairs.columns)
 
 
-def _digests(keyed: DataFrame, max_edits: int, min_words: int) -> DataFrame:
+def _digests(keyed: DataFrame, max_edits: int, min_words: int, unit: str) -> DataFrame:
     """For each line with a word: its ``position``, a 128-bit ``digest`` and the hashes of its ``stretches``.
 
     Of ``max_edits + 1`` stretches of the shorter of two near lines, one is in the other too, shifted by the edits
@@ -106,7 +110,7 @@ def _digests(keyed: DataFrame, max_edits: int, min_words: int) -> DataFrame:
         keyed.selectExpr("row_key", "text")
         .selectExpr("row_key", f"posexplode({_LINES}) AS (line_no, line)")
         .where(r"line RLIKE '\\S'")
-        .select(*named(position="struct(row_key, line_no)", words=_WORDS))
+        .select(*named(position="struct(row_key, line_no)", words=_WORDS[unit]))
         .select(
             "position",
             *named(
@@ -117,7 +121,7 @@ def _digests(keyed: DataFrame, max_edits: int, min_words: int) -> DataFrame:
     )
 
 
-def _contested(keyed: DataFrame, lines: DataFrame, save: Save) -> DataFrame:
+def _contested(keyed: DataFrame, lines: DataFrame, unit: str, save: Save) -> DataFrame:
     """The distinct lines that share a stretch with a different one: ``line_id``, first ``position`` and ``words``."""
     stretches = lines.selectExpr("digest", "position", "explode(stretches) AS stretch")
     shared = save(_shared(stretches, "stretch", "digest.high"))
@@ -130,7 +134,7 @@ def _contested(keyed: DataFrame, lines: DataFrame, save: Save) -> DataFrame:
         .selectExpr("row_key", "inline(transform(numbers, number -> struct(number AS line_no, lines[number] AS line)))")
         .distinct()
         .select(*named(line_id="monotonically_increasing_id()", position="struct(row_key, line_no)"), "line")
-    ).select("line_id", "position", *named(words=_WORDS))
+    ).select("line_id", "position", *named(words=_WORDS[unit]))
 
 
 def _near_repeats(lines: DataFrame, max_edits: int, save: Save) -> DataFrame:

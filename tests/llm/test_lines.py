@@ -18,14 +18,14 @@ def edit_distance(one: list, other: list) -> int:
     return row[-1]
 
 
-def brute_force(rows: list[tuple], max_edits: int, min_words: int) -> list[tuple]:
+def brute_force(rows: list[tuple], max_edits: int, min_words: int, split=str.split) -> list[tuple]:
     def matches(one: list, other: list) -> bool:
         return one == other or min(len(one), len(other)) >= min_words and edit_distance(one, other) <= max_edits
 
     seen, result = [], []
     for doc_id, text in sorted(rows):
         lines, removed = text.split("\n"), []
-        for number, words in enumerate(map(str.split, lines)):
+        for number, words in enumerate(split(line) if line.strip() else [] for line in lines):
             if words and any(matches(words, earlier) for earlier in seen):
                 removed.append(number)
             seen.append(words)
@@ -56,6 +56,13 @@ def test_lines_go_as_by_comparing_all_pairs(spark, monkeypatch, max_edits, alpha
     assert same_rows(cleaned.collect(), brute_force(rows, max_edits, 4))
 
 
+def test_edits_of_characters_count_as_by_comparing_all_pairs(spark):
+    draw = random.Random(0)
+    rows = [(number, "".join(draw.choices("aé😀 \r\n", [5, 3, 3, 2, 1, 2], k=70))) for number in range(40)]
+    cleaned = remove_repeated_lines(documents(spark, rows), min_words=4, unit="character")
+    assert same_rows(cleaned.collect(), brute_force(rows, 1, 4, split=list))
+
+
 def test_odd_rows_long_lines_and_a_crowded_neighbourhood(spark):
     near = [(100, edited(prose(6, 60_000), 0, 1)), (101, "la " * 5_000), (102, "la " * 5_001)]
     near += [(200 + number, f"page {number} of the archive") for number in range(2_000)]
