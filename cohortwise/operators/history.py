@@ -1,6 +1,7 @@
 """Features over a window of time: the last twelve months, past weekly runs, or the eve of an offer."""
 
 import calendar
+import math
 from collections.abc import Sequence
 from datetime import datetime, time, timedelta
 from functools import reduce
@@ -19,6 +20,7 @@ from cohortwise.operators.features import (
     summarise,
 )
 from cohortwise.operators.intervals import summarise_at
+from cohortwise.operators.joins import hot_keys, with_keys_of
 from cohortwise.operators.labels import BEST_OUTCOME
 from cohortwise.schemas import CUSTOMER_ID, TRANSACTION_COLUMNS
 from cohortwise.storage import materialize
@@ -28,6 +30,9 @@ WINDOW_MONTHS = 12
 # The runs of one pass are the bits of a 64-bit integer.
 RUNS_PER_PASS = 63
 
+# A task keeps about this many totals in memory: one per customer and run, and at most one per transaction.
+TOTALS_PER_TASK = 500_000
+
 # The weekly run starts on Mondays at 06:00.
 _RUN_WEEKDAY = calendar.MONDAY
 _RUN_TIME = time(6)
@@ -74,8 +79,9 @@ def weekly_run_times(until: datetime | None, weeks: int) -> list[datetime]:
 def features_as_loaded(transactions: DataFrame, run_times: Sequence[datetime]) -> DataFrame:
     """For each run, with its ``run_date``, the twelve-month features from the rows loaded by its time.
 
-    The transactions are shuffled once per ``RUNS_PER_PASS`` runs. They are summarised by the set of runs in
-    which they count, and only these summaries are copied to their runs.
+    The transactions are shuffled once per ``RUNS_PER_PASS`` runs, by customer, to as many tasks as keep the totals in
+    memory. There they are summarised by the set of runs in which they count, and only these summaries are copied to
+    their runs. Accounts with too many rows for one task are summarised before they are shuffled.
     """
     require_columns(transactions, [*TRANSACTION_COLUMNS, "txn_id", "loaded_at"])
     passes = batched(run_times or [None], RUNS_PER_PASS)
@@ -100,9 +106,18 @@ def _features_of_runs(transactions: DataFrame, run_times: Sequence[datetime | No
         transactions.where(f"customer_id IS NOT NULL AND transaction_date > {timestamp(oldest)}")
         .selectExpr("*", f"{run_set} AS run_set")
     )
+    n_rows, n_customers = rows.selectExpr("count(*)", "approx_count_distinct(customer_id)").first()
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(math.ceil((n_rows + n_customers * len(runs)) / TOTALS_PER_TASK), n_cores)
+    busy = hot_keys(rows, [CUSTOMER_ID], n_tasks)
+    ordinary = with_keys_of(rows, busy, "left_anti").repartition(n_tasks, CUSTOMER_ID)
+    return _features_per_run(with_keys_of(rows, busy), each_run).unionByName(_features_per_run(ordinary, each_run))
+
+
+def _features_per_run(rows: DataFrame, each_run: str) -> DataFrame:
+    """The features of each run in the rows' ``run_set``. Rows that are partitioned by customer stay in their task."""
     per_run = (
         summarise(rows, [CUSTOMER_ID, "run_set"])
-        .repartition(CUSTOMER_ID, "other_product")
         .selectExpr("*", f"inline({each_run})")
         .where("run_set & bit != 0")
     )

@@ -4,15 +4,16 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
-from cohortwise.operators import history, intervals
+from cohortwise.operators import history, intervals, joins
 from cohortwise.operators.audit import missing_features, require_complete
 from cohortwise.operators.drift import feature_drift
 from cohortwise.operators.features import complete_rows, customer_features
 from cohortwise.operators.scaling import Scaler
 from cohortwise.plans.backfill import backfill_features
 from cohortwise.plans.incremental import FeatureStore
-from cohortwise.queries.features import point_in_time_features
+from cohortwise.queries.features import point_in_time_features, weekly_feature_backfill
 from cohortwise.sources.demo_data import demo_responses, demo_transactions
+from cohortwise.sources.warehouse import read_table
 from tests.comparison import assert_same_table, stated
 from tests.tables import customers, ordered, postings, rows_of
 
@@ -96,6 +97,14 @@ def test_more_weeks_than_one_pass_holds_are_rebuilt(spark):
     assert rows_of(weeks) == [(time.date(), min(week + 1, 53)) for week, time in enumerate(run_times)]
 
 
+def test_a_backfill_is_the_same_with_busy_accounts_summarised_first(spark, odd_bank, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 0)
+    busy = joins.hot_keys(read_table(spark, odd_bank, "bank_transactions"), ["customer_id"], n_partitions=1_000)
+    assert not busy.isEmpty()
+    monkeypatch.setattr(history, "hot_keys", lambda *_: busy)
+    assert_same_table(weekly_feature_backfill(spark, odd_bank).toArrow(), stated(odd_bank, "weekly_feature_backfill"))
+
+
 def test_point_in_time_features_are_the_same_from_blocks_of_time(spark, odd_bank, monkeypatch):
     monkeypatch.setattr(intervals, "MAX_LISTED_INSTANTS", 0)
     assert_same_table(point_in_time_features(spark, odd_bank).toArrow(), stated(odd_bank, "point_in_time_features"))

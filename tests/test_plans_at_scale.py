@@ -1,12 +1,14 @@
 """What small data cannot show in a result: the shapes of plans, and where intermediate results go."""
 
 import re
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
+from cohortwise.operators import history
 from cohortwise.operators.features import complete_rows, customer_features
 from cohortwise.operators.kmeans import Centres
 from cohortwise.operators.labels import with_segments
@@ -18,7 +20,7 @@ from cohortwise.sources.model_store import model_set
 from cohortwise.sources.warehouse import read_table
 from cohortwise.storage import materialize, scratch_tables, shared_folder
 from tests.tables import customers as customer_points
-from tests.tables import unscaled
+from tests.tables import postings, unscaled
 
 # The JVM never compiles a method with more bytes than this, and runs it many times slower.
 HUGE_METHOD = 8_000
@@ -44,6 +46,15 @@ def test_the_training_table_shuffles_each_input_once_after_aggregating_it(spark,
     assert len(shuffled) == 5 and shuffled.count("HashAggregate") == 4
 
 
+def test_a_backfill_shuffles_ordinary_accounts_once_to_as_many_tasks_as_they_need(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(history, "TOTALS_PER_TASK", 2)
+    rows = postings(spark, [(number, number, "2023-12-01", 1.0) for number in range(100)])
+    plan = plan_of(history.features_as_loaded(rows, history.weekly_run_times(datetime(2024, 3, 4, 6), 13)))
+    ordinary = plan.rpartition("\n+- ")[2]
+    [(key, n_tasks)] = re.findall(r"Exchange hashpartitioning\((\w+).*?, (\d+)\)", ordinary)
+    assert key == "customer_id" and int(n_tasks) == pytest.approx(700, rel=0.15)
+
+
 def test_scans_read_only_the_columns_they_need(spark, odd_bank, plan_of):
     plan = plan_of(features.customer_features(spark, odd_bank), "formatted")
     widths = sorted(schema.count(":") for schema in re.findall(r"ReadSchema: (.*)", plan))
