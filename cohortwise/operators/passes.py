@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
 
-from cohortwise.functions.vectors import positions_by_value, to_matrix, to_vector
+from cohortwise.functions.vectors import positions_by_value, split_by, to_matrix, to_vector
 
 Tally = Callable[[np.ndarray], np.ndarray]
 Result = TypeVar("Result")
@@ -25,32 +25,40 @@ Fit = Generator[Tally, np.ndarray, Result]
 
 FAN_IN = 32
 
+# A tally gets at most this many rows at a time.
+ROWS_PER_BLOCK = 10_000
+
+# Spark hands a task thousands of records at once. Cached rows are packed into strips of about this size, so that such
+# a batch stays at a few megabytes however large the partition is.
+BYTES_PER_STRIP = 512
+
 _SUMS = StructType().add("tally", IntegerType()).add("source", IntegerType()).add("sums", ArrayType(DoubleType()))
 _ARROW_SUMS = pa.schema({"tally": pa.int32(), "source": pa.int32(), "sums": pa.list_(pa.float64())})
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """Rows packed into dense matrices, each with one column per row and all its rows from one group."""
+    """Rows that tasks read as dense matrices, each with one column per row and all its rows from one group."""
 
     table: DataFrame
     n_partitions: int
 
     @classmethod
     def pack(cls, rows: DataFrame, values: str, group: str = "0") -> "Blocks":
-        """Pack the array expression ``values``. ``group`` is SQL for a row's group number."""
+        """Blocks of the array expression ``values``. ``group`` is SQL for a row's group number."""
         table = rows.selectExpr(f"int({group}) AS group", f"{values} AS values")
-        table = table.mapInArrow(_pack, "group INT, height INT, matrix BINARY")
         return cls(table, table.rdd.getNumPartitions())
 
     @contextmanager
     def cached(self) -> Iterator["Blocks"]:
         """Keep the blocks on the executors while the context lasts. Those of a lost one are packed again."""
-        self.table.persist()
+        strips = self.table.mapInArrow(_to_strips, "group INT, height INT, strip BINARY").persist()
         try:
-            yield self
+            # A pass that also had to fill the cache would take two Python workers per task.
+            strips.count()
+            yield Blocks(strips, self.n_partitions)
         finally:
-            self.table.unpersist()
+            strips.unpersist()
 
     def add_up(self, tallies: Sequence[tuple[int, Tally]]) -> list[np.ndarray]:
         """In one pass, the sum of each tally over the blocks of its group, which must have rows.
@@ -95,12 +103,26 @@ def run_on_block(fit: Fit[Result], block: np.ndarray) -> Result:
         return finished.value
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"group": pa.int32(), "height": pa.int32(), "matrix": pa.binary()})
+def _to_strips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema({"group": pa.int32(), "height": pa.int32(), "strip": pa.binary()})
     for batch in batches:
-        values = to_matrix(batch["values"])
-        for group, rows in positions_by_value(to_vector(batch["group"])).items():
-            yield pa.record_batch([[group], [values.shape[1]], [values[rows].T.tobytes()]], schema=schema)
+        for group, rows in split_by(batch, "group").items():
+            values = to_matrix(rows["values"])
+            step = max(BYTES_PER_STRIP // values[0].nbytes, 1)
+            strips = [values[start : start + step].tobytes() for start in range(0, len(values), step)]
+            yield pa.record_batch([[group] * len(strips), [values.shape[1]] * len(strips), strips], schema=schema)
+
+
+def _blocks_of(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+    """The blocks in a batch of rows or of strips, each with its group."""
+    for group, rows in split_by(batch, "group").items():
+        if "values" in rows.column_names:
+            values = to_matrix(rows["values"])
+        else:
+            joined = rows["strip"].buffers()[-1][: rows["strip"].total_values_length]
+            values = np.frombuffer(joined).reshape(-1, rows["height"][0].as_py())
+        for start in range(0, len(values), ROWS_PER_BLOCK):
+            yield group, np.ascontiguousarray(values[start : start + ROWS_PER_BLOCK].T)
 
 
 def _tally_partition(
@@ -109,8 +131,7 @@ def _tally_partition(
     of_group = positions_by_value(np.array([group for group, _ in tallies]))
     sums = {}
     for batch in batches:
-        for group, height, matrix in zip(batch["group"].to_pylist(), batch["height"].to_pylist(), batch["matrix"]):
-            block = np.frombuffer(matrix.as_buffer()).reshape(height, -1)
+        for group, block in _blocks_of(batch):
             for index in of_group.get(group, ()):
                 sums[index] = sums.get(index, 0.0) + tallies[index][1](block)
     source = TaskContext.get().partitionId()
