@@ -30,10 +30,9 @@ class BoxTree:
         places = np.column_stack([(low + high) / 2, draws * _DRAW_SCALE])
         # A node is a span of ``_order``. Its two children are appended side by side, and the loop gets to them later.
         self._order = np.arange(len(low))
-        spans, splits, boxes = [(0, len(low))], [], []
+        spans, splits = [(0, len(low))], []
         for start, stop in spans:
             members = self._order[start:stop]
-            boxes.append((low[members].min(axis=0, initial=np.inf), high[members].max(axis=0, initial=-np.inf)))
             if stop - start <= leaf_size:
                 splits.append((_NO_CHILD, 0, 0.0))
                 continue
@@ -43,9 +42,16 @@ class BoxTree:
             self._order[start:stop] = np.concatenate([members[~above], members[above]])
             splits.append((len(spans), axis, cut))
             spans += [(start, middle), (middle, stop)]
-        self._spans, self._boxes = np.array(spans), np.array(boxes)
+        self._spans, self._boxes = np.array(spans), np.empty((len(spans), 2, low.shape[1]))
         self._first_child, self._axis, self._cut = map(np.array, zip(*splits))
         self._leaves = np.flatnonzero(self._first_child == _NO_CHILD)
+        for node in reversed(range(len(spans))):
+            members, child = self._order[slice(*spans[node])], self._first_child[node]
+            if child == _NO_CHILD:
+                lows, highs = low[members], high[members]
+            else:
+                lows, highs = self._boxes[child : child + 2].swapaxes(0, 1)
+            self._boxes[node] = lows.min(axis=0, initial=np.inf), highs.max(axis=0, initial=-np.inf)
 
     @property
     def n_leaves(self) -> int:
@@ -73,10 +79,13 @@ class BoxTree:
         """
         if not len(points) or not len(self._order):
             return
-        home = self._leaves[self.leaf_of(points)]
+        home, seekers = np.full(len(points), _ROOT), np.flatnonzero(reach > 0)
+        if wanted:
+            seekers = seekers[wanted(self._order, seekers)]
+        home[seekers] = self._leaves[self.leaf_of(points[seekers])]
         # A stack, so the walk from the root begins only after all the visits at home.
-        pending = [(_ROOT, np.arange(len(points)), False)]
-        pending += [(node, asking, True) for node, asking in positions_by_value(home).items()]
+        pending = [(_ROOT, seekers, False)]
+        pending += [(node, seekers[rows], True) for node, rows in positions_by_value(home[seekers]).items()]
         while pending:
             node, asking, at_home = pending.pop()
             members, child = self._order[slice(*self._spans[node])], self._first_child[node]
@@ -84,7 +93,7 @@ class BoxTree:
                 asking = asking[home[asking] != node]
             if wanted:
                 asking = asking[wanted(members, asking)]
-            nearby = points[asking]
+            nearby = points.take(asking, axis=0)
             asking = asking[squared_norms(nearby - nearby.clip(*self._boxes[node])) < reach[asking] ** 2]
             if child == _NO_CHILD:
                 yield from ((members, asking[start : start + TILE]) for start in range(0, len(asking), TILE))

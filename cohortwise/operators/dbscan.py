@@ -7,18 +7,21 @@ needs and stops as soon as it knows:
 2. Which core points are connected? Each region merges its own into *pieces*. A point then looks only at
    regions with a piece that is not known to be connected to its own, and only links between pieces leave a task.
 3. Which cluster does a border point join? It has few neighbours, and only their distinct pieces come back.
+
+Several radii share one copy of the points and the same distances: a point that is core at one radius is core at all
+larger ones, and points that are connected at one stay so.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from cohortwise.functions.columns import array, double, named
+from cohortwise.functions.columns import array, double, elements, named
 from cohortwise.functions.frames import small_table
 from cohortwise.functions.threads import side_by_side
 from cohortwise.operators.components import connected_components
-from cohortwise.operators.density_search import DensitySearch
-from cohortwise.operators.joins import join_lookup
+from cohortwise.operators.density_search import NO_PIECE, DensitySearch
+from cohortwise.operators.joins import fits_broadcast, join_lookup
 from cohortwise.operators.ranking import running_totals
 from cohortwise.operators.regions import Regions
 from cohortwise.operators.scaling import Scaler
@@ -54,20 +57,25 @@ def dbscan_at_radii(
     """``dbscan`` for several radii in the same shuffles, with one row per ``radius`` and customer."""
     if not radii or min(radii) <= 0 or min_points < 1 or not 0 <= slack < 1:
         raise ValueError("Radii and min_points must be positive, and slack must be in [0, 1).")
-    points, regions = _layers(customers, scaler, sorted(set(radii)))
-    search = DensitySearch(min_points, slack)
+    search = DensitySearch(tuple(sorted(set(radii))), min_points, slack)
+    points = scaler.points(customers)
+    regions = Regions.cut(points, scaler.n_customers, len(scaler.features))
     marked = _mark_pieces(points, regions, search)
-    core = marked.where("is_core").select("region", "seat", CUSTOMER_ID, "radius", "point", "piece")
+    core = marked.where(f"first_core < {len(search.radii)}").select("region", "seat", CUSTOMER_ID, "point", "pieces")
+    own = marked.selectExpr(CUSTOMER_ID, "first_core", "posexplode(pieces) AS (layer, piece)")
     clusters, touched = side_by_side(
         customers.sparkSession,
-        lambda: _number_clusters(core, _connect_pieces(core, regions, search)),
-        lambda: _touched_pieces(marked.where("NOT is_core AND n_near > 1"), core, regions, search),
+        lambda: _number_clusters(own.where("layer >= first_core"), _connect_pieces(core, regions, search)),
+        lambda: _touched_pieces(marked.where("get(n_near, first_core - 1) > 1"), core, regions, search),
     )
-    claims = marked.select(*touched.columns).unionByName(touched)
+    lowest = array(f"min(cluster) FILTER (WHERE layer = {layer})" for layer in range(len(search.radii)))
+    labels = named(cluster=f"coalesce(clusters[layer], {NOISE})", is_core="layer >= first_core")
     return (
-        join_lookup(claims, clusters, ["piece"], "left")
-        .groupBy("radius", CUSTOMER_ID)
-        .agg(*named(cluster=f"coalesce(min(cluster), {NOISE})", is_core="bool_or(is_core)"))
+        join_lookup(own.unionByName(touched), clusters, ["piece"], "left")
+        .groupBy(CUSTOMER_ID)
+        .agg(*named(clusters=lowest, first_core="min(first_core)"))
+        .selectExpr("*", f"posexplode({array(map(double, search.radii))}) AS (layer, radius)")
+        .select("radius", CUSTOMER_ID, *labels)
     )
 
 
@@ -85,64 +93,73 @@ def density_counts(labels: DataFrame, radii: Sequence[float]) -> DataFrame:
     return clusters.unionByName(nobody).groupBy("radius").agg(*counts)
 
 
-def _layers(customers: DataFrame, scaler: Scaler, radii: Sequence[float]) -> tuple[DataFrame, Regions]:
-    """A copy of the points per radius. One more coordinate keeps the copies out of each other's reach."""
-    gap = 4 * max(*radii, 1.0)
-    points = scaler.points(customers, f"posexplode({array(map(double, radii))}) AS (layer, radius)").selectExpr(
-        CUSTOMER_ID, "radius", f"concat(point, array(layer * {double(gap)})) AS point"
-    )
-    return points, Regions.cut(points, scaler.n_customers * len(radii), len(scaler.features) + 1)
-
-
 def _mark_pieces(points: DataFrame, regions: Regions, search: DensitySearch) -> DataFrame:
-    """The points with their ``region``, their ``seat`` in it, ``n_near``, ``is_core`` and their ``piece``."""
+    """The points with their ``region``, their ``seat`` in it, ``first_core``, ``n_near`` and their ``pieces``."""
     placed = regions.place(points)
-    schema = f"{placed.schema.toDDL()}, seat BIGINT, n_near BIGINT"
+    schema = f"{placed.schema.toDDL()}, seat BIGINT, first_core INT, n_near ARRAY<INT>"
     counted = materialize(regions.apply(placed, search.count_at_home, schema))
     residents = counted.select("region", "point")
-    trips = regions.trips(counted.where(f"n_near < {search.min_points}"), residents, search.reach)
+    reach = f"{array(map(double, search.sparse_reaches))}[first_core]"
+    trips = regions.trips(counted.where("first_core > 0"), residents, reach)
+    sums = array(f"int(least(sum({found}), {search.min_points}))" for found in elements("n_near", len(search.radii)))
     abroad = (
-        regions.meet(trips, residents, search.count_abroad, "region INT, seat BIGINT, n_near BIGINT")
+        regions.meet(trips, residents, search.count_abroad, "region INT, seat BIGINT, n_near ARRAY<INT>")
         .groupBy("region", "seat")
-        .agg(*named(n_near="sum(n_near)"))
+        .agg(*named(n_near=sums))
     )
-    schema += ", is_core BOOLEAN, piece BIGINT"
-    return materialize(regions.apply_to_both(counted, abroad, search.form_pieces, schema))
+    return materialize(regions.apply_to_both(counted, abroad, search.form_pieces, f"{schema}, pieces ARRAY<BIGINT>"))
 
 
 def _connect_pieces(core: DataFrame, regions: Regions, search: DensitySearch) -> DataFrame:
     """For each ``piece`` with a link, the lowest piece that it is connected to, as ``merged``."""
+    pieces = elements("pieces", len(search.radii))
+    reaches = [f"if({piece} = {NO_PIECE}, 0D, {double(reach)})" for piece, reach in zip(pieces, search.reaches)]
 
     def links_from(visitors: DataFrame, residents: DataFrame) -> DataFrame:
-        residents = residents.select("region", "point", "piece")
-        trips = regions.trips(visitors, residents, search.reach, rank="piece")
+        residents = residents.select("region", "point", "pieces")
+        trips = regions.joint_trips(visitors, residents, list(zip(reaches, pieces)))
         return regions.meet(trips, residents, search.link_pieces, "a BIGINT, b BIGINT")
 
     if regions.count < MIN_REGIONS_FOR_SCOUTS:
         return connected_components(links_from(core, core)).toDF("piece", "merged")
     scouted = connected_components(links_from(core.where(f"seat < {SCOUTS_PER_REGION}"), core))
-    core = join_lookup(core, scouted.toDF("piece", "merged"), ["piece"], "left")
-    core = core.selectExpr("* EXCEPT (piece, merged)", "coalesce(merged, piece) AS piece")
+    core = _merge_pieces(core, scouted.toDF("piece", "merged"), len(search.radii))
     return connected_components(links_from(core, core).unionByName(scouted.toDF("a", "b"))).toDF("piece", "merged")
 
 
+def _merge_pieces(core: DataFrame, merged: DataFrame, n_layers: int) -> DataFrame:
+    """Replace the ``pieces`` with those they are ``merged`` into. Each join moves the first one to the end."""
+    for _ in range(n_layers):
+        core = join_lookup(core.selectExpr("*", "pieces[0] AS piece"), merged, ["piece"], "left").selectExpr(
+            "* EXCEPT (pieces, piece, merged)",
+            f"concat(slice(pieces, 2, {n_layers}), array(coalesce(merged, piece))) AS pieces",
+        )
+        if not fits_broadcast(merged):
+            core = materialize(core)
+    return core
+
+
 def _number_clusters(core: DataFrame, merged: DataFrame) -> DataFrame:
     """The ``cluster`` of every ``piece``."""
     pieces = materialize(
-        core.groupBy("radius", "piece")
+        core.groupBy("layer", "piece")
         .agg(*named(first_customer="min(customer_id)"))
         .join(merged, "piece", "left")
         .selectExpr("* EXCEPT (merged)", "coalesce(merged, piece) AS merged")
     )
-    firsts = pieces.groupBy("radius", "merged").agg(*named(first_customer="min(first_customer)"))
-    numbers = running_totals(firsts, ["radius"], ["first_customer"], position="1").select("merged", "position")
+    firsts = pieces.groupBy("layer", "merged").agg(*named(first_customer="min(first_customer)"))
+    numbers = running_totals(firsts, ["layer"], ["first_customer"], position="1").select("merged", "position")
     return materialize(pieces.join(numbers, "merged").selectExpr("piece", "int(position - 1) AS cluster"))
 
 
 def _touched_pieces(others: DataFrame, core: DataFrame, regions: Regions, search: DensitySearch) -> DataFrame:
-    """For points that are not core, one row per ``piece`` in which they have a neighbour."""
-    residents = core.select("region", "point", "piece")
-    visitors = others.select("radius", CUSTOMER_ID, "is_core", "point")
-    trips = regions.trips(visitors, residents, search.reach, skip="-1")
-    schema = f"{visitors.drop('point').schema.toDDL()}, piece BIGINT"
+    """For each ``layer`` in which a point is not core, one row per ``piece`` in which it has a neighbour."""
+    residents = core.select("region", "point", "pieces")
+    visitors = others.select(CUSTOMER_ID, "first_core", "point", "pieces")
+    errands = [
+        (f"if(first_core = {layer + 1}, {double(reach)}, 0D)", f"pieces[{layer}]")
+        for layer, reach in enumerate(search.reaches)
+    ]
+    trips = regions.joint_trips(visitors, residents, errands, skip="-1").drop("pieces")
+    schema = f"{visitors.drop('point', 'pieces').schema.toDDL()}, layer INT, piece BIGINT"
     return materialize(regions.meet(trips, residents, search.touched_pieces, schema))

@@ -7,99 +7,162 @@ import numpy as np
 import pyarrow as pa
 
 from cohortwise.functions.box_tree import BoxTree, Wanted
-from cohortwise.functions.columns import double
-from cohortwise.functions.vectors import squared_distances, to_matrix, to_vector, with_columns
+from cohortwise.functions.vectors import squared_distances, to_lists, to_matrix, to_vector, with_columns
 from cohortwise.operators.components import unite
 from cohortwise.schemas import CUSTOMER_ID
 
+# Stands in ``pieces`` for a radius at which the point is not core. It is higher than the id of any piece.
+NO_PIECE = (1 << 63) - 1
+
 # Keeps a distance that equals the radius inside it despite floating-point error.
 _ALLOWANCE = 1 + 1e-10
 
 
 @dataclass(frozen=True)
 class DensitySearch:
-    """Searches over tables of points in which every visitor carries its own ``radius``."""
+    """Searches at several ascending ``radii`` at once. A *layer* is the position of a radius among them.
+
+    A point's ``n_near`` and ``pieces`` have an element per layer, and it is core from the layer ``first_core`` on.
+    """
 
+    radii: tuple[float, ...]
     min_points: int
     slack: float
 
     @property
-    def reach(self) -> str:
-        """SQL for the distance within which no neighbour may be missed."""
-        return f"radius * {double((1 - self.slack) * _ALLOWANCE)}"
+    def reaches(self) -> np.ndarray:
+        """Per layer, the distance within which no neighbour may be missed."""
+        return np.array(self.radii) * _ALLOWANCE * (1 - self.slack)
+
+    @property
+    def sparse_reaches(self) -> np.ndarray:
+        """Per value of ``first_core``, the reach of the last layer in which the point is not core; 0 without one."""
+        return np.append(0.0, self.reaches)
+
+    @property
+    def _limits(self) -> np.ndarray:
+        """Per layer, the squared distance up to which a point may count as a neighbour."""
+        return (np.array(self.radii) * _ALLOWANCE * (1 + self.slack)) ** 2
 
     def count_at_home(self, region: pa.Table) -> pa.Table:
-        """Add each point's ``seat`` in the region and ``n_near``, its neighbours there until it has enough."""
-        counts = self._count(region, region, np.zeros(len(region), int))
-        return with_columns(region, seat=np.arange(len(region)), n_near=counts)
+        """Add each point's ``seat`` in the region, and ``n_near`` and ``first_core`` from its neighbours there."""
+        points = to_matrix(region["point"])
+        counts = self._count(points, points, np.zeros((len(region), len(self.radii)), np.int32))
+        seats = np.arange(len(region))
+        return with_columns(region, seat=seats, first_core=self._first_core(counts), n_near=_by_layer(counts))
 
     def count_abroad(self, visitors: pa.Table, residents: pa.Table) -> pa.Table:
         """The further neighbours that visitors find here, addressed to their own region and seat."""
-        at_home = to_vector(visitors["n_near"])
-        found = self._count(visitors, residents, at_home.copy()) - at_home
-        return with_columns(visitors.select(["region", "seat"]), n_near=found).filter(found > 0)
+        at_home = to_matrix(visitors["n_near"])
+        found = self._count(to_matrix(visitors["point"]), to_matrix(residents["point"]), at_home.copy()) - at_home
+        return with_columns(visitors.select(["region", "seat"]), n_near=_by_layer(found)).filter(found.any(axis=1))
 
     def form_pieces(self, region: pa.Table, abroad: pa.Table) -> pa.Table:
-        """Add up the counts, and give the core points that are connected within the region a common ``piece``.
+        """Add up the counts, and give the core points that are connected within the region common ``pieces``.
+
+        Each layer starts from the pieces of the one before. Every new link has an end outside the largest of these,
+        so its points need not search again.
 
-        A piece's id is made of its region and its first point, less a large multiple of the logarithm of its
+        A piece's id is made of its region, layer and first point, less a large multiple of the logarithm of its
         size. Points travel to lower ids only, so those of the largest cluster stay at home.
         """
         region = region.sort_by("seat")
-        counts = to_vector(region["n_near"]).copy()
-        counts[to_vector(abroad["seat"])] += to_vector(abroad["n_near"])
-        is_core = counts >= self.min_points
-        core, nodes = region.filter(is_core), np.arange(is_core.sum())
-        roots = self._connect(core, nodes, core, nodes)
-        size_class = np.log2(np.bincount(roots)[roots]).astype(int)
-        pieces = np.zeros(len(region), int)
-        pieces[is_core] = (region["region"][0].as_py() << 32) + roots - (size_class << 56)
-        return with_columns(region, n_near=counts, is_core=is_core, piece=pa.array(pieces, mask=~is_core))
+        points, counts = to_matrix(region["point"]), to_matrix(region["n_near"]).copy()
+        if len(abroad):
+            counts[to_vector(abroad["seat"])] += to_matrix(abroad["n_near"])
+        first_core, roots = self._first_core(counts), np.arange(len(region))
+        pieces = np.full(counts.shape, NO_PIECE)
+        for layer in range(first_core.min(), len(self.radii)):
+            core = np.flatnonzero(first_core <= layer)
+            seekers = core[roots[core] != np.bincount(roots[core]).argmax()]
+            self._connect(layer, roots, points[seekers], seekers, points[core], core)
+            size_class = np.log2(np.bincount(roots)[roots[core]]).astype(int)
+            first_id = (region["region"][0].as_py() << 32) + layer * len(region)
+            pieces[core, layer] = first_id + roots[core] - (size_class << 56)
+        return with_columns(region, first_core=first_core, n_near=_by_layer(counts), pieces=_by_layer(pieces))
 
     def link_pieces(self, visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        """Links ``(a, b)``, at most one per piece, that connect all pieces that touch here."""
-        both = np.concatenate([to_vector(visitors["piece"]), to_vector(residents["piece"])])
-        pieces, nodes = np.unique(both, return_inverse=True)
-        roots = self._connect(visitors, nodes[: len(visitors)], residents, nodes[len(visitors) :])
+        """Links ``(a, b)``, at most one per piece, that connect the visitors' pieces to the lower ones they touch."""
+        points, others = to_matrix(visitors["point"]), to_matrix(residents["point"])
+        both = np.vstack([to_matrix(visitors["pieces"]), to_matrix(residents["pieces"])])
+        pieces = np.unique(both)
+        roots = np.arange(len(pieces))
+        for layer, nodes in enumerate(np.searchsorted(pieces, both).T):
+            guests, hosts = np.split(nodes, [len(visitors)])
+            seeking, core = (pieces[guests] != NO_PIECE) & (guests > hosts.min()), pieces[hosts] != NO_PIECE
+            self._connect(layer, roots, points[seeking], guests[seeking], others[core], hosts[core])
         return pa.table({"a": pieces, "b": pieces[roots]}).filter(pieces != pieces[roots])
 
     def touched_pieces(self, visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        """Each visitor once for every ``piece`` in which it has a neighbour here."""
-        pieces, piece_of = np.unique(to_vector(residents["piece"]), return_inverse=True)
-        touches = [np.empty(0, int)]
-        for members, asking, adjacent in self._tiles(visitors, residents):
-            visitor, neighbour = np.nonzero(adjacent)
-            touches.append(np.unique(asking[visitor] * len(pieces) + piece_of[members[neighbour]]))
+        """Each visitor once for every ``piece`` with a neighbour here, in every ``layer`` in which it is not core."""
+        points, others = to_matrix(visitors["point"]), to_matrix(residents["point"])
+        first_core, own = to_vector(visitors["first_core"]), to_matrix(residents["pieces"])
+        pieces, places, piece_of = np.unique(own, return_index=True, return_inverse=True)
+        limits, touches = self._limits, [np.empty(0, int)]
+        for last, reach in enumerate(self.reaches):
+            # The last layer in which a visitor is not core holds its core neighbours of all earlier ones.
+            seekers, core = np.flatnonzero(first_core == last + 1), np.flatnonzero(own[:, last] != NO_PIECE)
+            for members, asking, squared in _tiles(points[seekers], others[core], np.full(len(seekers), reach)):
+                close = np.flatnonzero(squared <= limits[last])
+                visitor, neighbour = seekers[asking[close // len(members)]], core[members[close % len(members)]]
+                touching = squared.ravel()[close, None] <= limits[: last + 1]
+                touching &= own[neighbour, : last + 1] != NO_PIECE
+                touches.append(np.unique((visitor[:, None] * len(pieces) + piece_of[neighbour, : last + 1])[touching]))
         visitor, piece = np.divmod(np.unique(np.concatenate(touches)), len(pieces))
-        return with_columns(visitors.select(["radius", CUSTOMER_ID, "is_core"]).take(visitor), piece=pieces[piece])
-
-    def _count(self, visitors: pa.Table, residents: pa.Table, counts: np.ndarray) -> np.ndarray:
-        for _, asking, adjacent in self._tiles(visitors, residents, lambda _, asking: counts[asking] < self.min_points):
-            counts[asking] += adjacent.sum(axis=1, dtype=np.int16)
+        found = visitors.select([CUSTOMER_ID, "first_core"]).take(visitor)
+        return with_columns(found, layer=(places[piece] % len(limits)).astype(np.int32), piece=pieces[piece])
+
+    def _first_core(self, counts: np.ndarray) -> np.ndarray:
+        return (counts < self.min_points).sum(axis=1, dtype=np.int32)
+
+    def _count(self, points: np.ndarray, others: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Add neighbours to the counts, up to ``min_points``. A point searches as far as a layer still lacks some."""
+        first_core, limits, reaches = self._first_core(counts), self._limits, self.sparse_reaches
+        reach = reaches[first_core]
+        for _, asking, squared in _tiles(points, others, reach):
+            closest = squared.min(axis=1)
+            for layer, limit in enumerate(limits):
+                if len(rows := np.flatnonzero((closest <= limit) & (first_core[asking] > layer))):
+                    lacking = asking[rows]
+                    adjacent = (squared if len(rows) == len(asking) else squared[rows]) <= limit
+                    counts[lacking, layer] += adjacent.sum(axis=1, dtype=np.int16)
+                    first_core[lacking[counts[lacking, layer] >= self.min_points]] = layer
+            reach[asking] = reaches[first_core[asking]]
+        counts[np.arange(len(limits)) >= first_core[:, None]] = self.min_points
         return counts
 
-    def _connect(self, visitors: pa.Table, guests: np.ndarray, residents: pa.Table, hosts: np.ndarray) -> np.ndarray:
-        """The lowest node that each node is linked to, where the rows belong to the nodes ``guests`` and ``hosts``."""
-        roots = np.arange(max(guests.max(initial=-1), hosts.max(initial=-1)) + 1)
+    def _connect(
+        self,
+        layer: int,
+        roots: np.ndarray,
+        points: np.ndarray,
+        guests: np.ndarray,
+        others: np.ndarray,
+        hosts: np.ndarray,
+    ) -> None:
+        """Unite the nodes of neighbours, where the points belong to the nodes ``guests``, the others to ``hosts``."""
 
         def still_apart(members: np.ndarray, asking: np.ndarray) -> np.ndarray:
             present = roots[hosts[members]]
             return (roots[guests[asking]] != present[0]) | (present != present[0]).any()
 
-        for members, asking, adjacent in self._tiles(visitors, residents, still_apart):
-            left, right = guests[asking], hosts[members]
+        reach, limit = np.full(len(points), self.reaches[layer]), self._limits[layer]
+        for members, asking, squared in _tiles(points, others, reach, still_apart):
+            left, right, adjacent = guests[asking], hosts[members], squared <= limit
             while len(linked := np.flatnonzero(adjacent.any(axis=1))):
                 left, adjacent = left[linked], adjacent[linked]
                 unite(roots, left, right[adjacent.argmax(axis=1)])
                 adjacent &= roots[left][:, None] != roots[right]
-        return roots
 
-    def _tiles(
-        self, visitors: pa.Table, residents: pa.Table, wanted: Wanted | None = None
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Nearby residents and visitors, a tile at a time, with the matrix that says which are neighbours."""
-        points, others = to_matrix(visitors["point"]), to_matrix(residents["point"])
-        radius = to_vector(visitors["radius"]) * _ALLOWANCE
-        limit = (radius * (1 + self.slack)) ** 2
-        for members, asking in BoxTree(others).near(points, radius * (1 - self.slack), wanted):
-            yield members, asking, squared_distances(points[asking], others[members]) <= limit[asking, None]
+
+def _tiles(
+    points: np.ndarray, others: np.ndarray, reach: np.ndarray, wanted: Wanted | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Some of the others and the points near them, a tile at a time, with their squared distances."""
+    if len(points):
+        for members, asking in BoxTree(others).near(points, reach, wanted):
+            yield members, asking, squared_distances(points[asking], others[members])
+
+
+def _by_layer(values: np.ndarray) -> pa.ListArray:
+    return to_lists(values.ravel(), np.full(len(values), values.shape[1]))

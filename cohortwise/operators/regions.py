@@ -10,6 +10,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,9 @@ REGION_SIZE = 16_384
 MAX_VISITORS = 32_768
 REGIONS_PER_TASK = 8
 
+# A walk past the regions' boxes has a cost per region, so the points of several Arrow batches share one.
+BATCHES_PER_WALK = 5
+
 # The sample from which the borders are drawn.
 SAMPLES_PER_REGION = 64
 MIN_SAMPLES_PER_REGION = 8
@@ -87,15 +91,22 @@ class Regions:
         The region ``skip`` is left out. With ``rank``, a column of both tables, so are regions without a
         resident who ranks lower than the visitor.
         """
+        return self.joint_trips(visitors, residents, [(reach, rank)], skip)
+
+    def joint_trips(
+        self, visitors: DataFrame, residents: DataFrame, errands: Sequence[tuple[str, str | None]], skip: str = "region"
+    ) -> DataFrame:
+        """The ``trips`` for several pairs of a reach and a rank. A visitor goes to a host once for all of them."""
         coordinates = elements("point", self.width)
         boxes = residents.groupBy("region").agg(
             *named(
                 low=array(f"min({value})" for value in coordinates),
                 high=array(f"max({value})" for value in coordinates),
-                rank=f"min({rank or 0})",
+                ranks=array(f"min({rank or 0})" for _, rank in errands),
             )
         )
-        plans = visitors.select("*", *named(reach_=f"double({reach})", skip_=skip, rank_=rank or "1"))
+        reaches, ranks = array(f"double({reach})" for reach, _ in errands), array(rank or "1" for _, rank in errands)
+        plans = visitors.select("*", *named(reaches_=reaches, ranks_=ranks, skip_=skip))
         schema = f"{visitors.schema.toDDL()}, hosts ARRAY<INT>"
         routed = materialize(plans.mapInArrow(partial(_route, _Directory.of(boxes.toArrow())), schema))
         return routed.selectExpr("* EXCEPT (hosts)", "explode(hosts) AS host")
@@ -128,7 +139,7 @@ class Regions:
 
 @dataclass(frozen=True)
 class _Directory:
-    """The boxes of the inhabited regions, with each one's number and lowest rank."""
+    """The boxes of the inhabited regions, with each one's number and its lowest rank per errand."""
 
     tree: BoxTree
     regions: np.ndarray
@@ -137,20 +148,21 @@ class _Directory:
     @classmethod
     def of(cls, boxes: pa.Table) -> "_Directory":
         tree = BoxTree(to_matrix(boxes["low"]), to_matrix(boxes["high"]), leaf_size=1)
-        return cls(tree, to_vector(boxes["region"]), to_vector(boxes["rank"]))
+        return cls(tree, to_vector(boxes["region"]), to_matrix(boxes["ranks"]))
 
-    def hosts_for(self, points: np.ndarray, reach: np.ndarray, skip: np.ndarray, ranks: np.ndarray) -> pa.ListArray:
-        """For each point, the list of regions to visit."""
+    def hosts_for(self, points: np.ndarray, reaches: np.ndarray, ranks: np.ndarray, skip: np.ndarray) -> pa.ListArray:
+        """For each point, the list of regions to visit. ``reaches`` and ``ranks`` have a column per errand."""
+        visits = [np.empty(0, int)]
+        for reach, rank, lowest in zip(reaches.T, ranks.T, self.ranks.T):
+            for [box], asking in self.tree.near(points, reach, partial(_outranked, rank, lowest)):
+                visits.append(asking[skip[asking] != self.regions[box]] << 32 | self.regions[box])
+        visits = np.sort(np.concatenate(visits))
+        guests, hosts = np.divmod(visits[np.diff(visits, prepend=-1) != 0], 1 << 32)
+        return to_lists(hosts.astype(np.int32), np.bincount(guests, minlength=len(points)))
 
-        def outranked(boxes: np.ndarray, asking: np.ndarray) -> np.ndarray:
-            return ranks[asking] > self.ranks[boxes].min()
 
-        guests, hosts = [np.empty(0, int)], [np.empty(0, np.int32)]
-        for box, asking in self.tree.near(points, reach, outranked):
-            guests.append(asking[skip[asking] != self.regions[box]])
-            hosts.append(self.regions[box].repeat(len(guests[-1])))
-        guests, hosts = np.concatenate(guests), np.concatenate(hosts)
-        return to_lists(hosts[np.argsort(guests, kind="stable")], np.bincount(guests, minlength=len(points)))
+def _outranked(ranks: np.ndarray, lowest: np.ndarray, boxes: np.ndarray, asking: np.ndarray) -> np.ndarray:
+    return ranks[asking] > lowest[boxes].min()
 
 
 def _place(tree: BoxTree, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,7 +172,8 @@ def _place(tree: BoxTree, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 def _route(directory: _Directory, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    plan = ["reach_", "skip_", "rank_"]
-    for batch in batches:
-        hosts = directory.hosts_for(to_matrix(batch["point"]), *(to_vector(batch[name]) for name in plan))
-        yield batch.drop_columns(plan).append_column("hosts", hosts).filter(to_vector(hosts.value_lengths()) > 0)
+    for batch in map(pa.concat_batches, batched(batches, BATCHES_PER_WALK)):
+        points, reaches, ranks = (to_matrix(batch[name]) for name in ("point", "reaches_", "ranks_"))
+        hosts = directory.hosts_for(points, reaches, ranks, to_vector(batch["skip_"]))
+        routed = batch.drop_columns(["reaches_", "ranks_", "skip_"]).append_column("hosts", hosts)
+        yield routed.filter(to_vector(hosts.value_lengths()) > 0)

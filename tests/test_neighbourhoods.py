@@ -43,6 +43,17 @@ def test_dbscan_over_many_regions_equals_brute_force(spark, landscape, tiny_regi
         assert_array_equal([rows.cluster, rows.is_core], brute.dbscan(landscape, radius, 8))
 
 
+def test_all_radii_share_one_copy_of_the_points(spark, landscape, tiny_regions, monkeypatch):
+    placed, place = [], regions.Regions.place
+    monkeypatch.setattr(regions.Regions, "place", lambda self, points: placed.append(points) or place(self, points))
+    points, radii = np.unique(landscape, axis=0), [1.9, 0.01, 0.45, 0.3]
+    found = ordered(dbscan_at_radii(customers(spark, points), unscaled(points), radii, min_points=9))
+    assert [table.count() for table in placed] == [len(points)]
+    for radius in radii:
+        rows = found[found.radius == radius]
+        assert_array_equal([rows.cluster, rows.is_core], brute.dbscan(points, radius, 9))
+
+
 def test_dbscan_with_slack_lies_between_the_exact_results(spark, landscape, tiny_regions):
     found = ordered(dbscan(customers(spark, landscape), unscaled(landscape), 0.5, min_points=12, slack=0.2))
     assert_sandwiched(landscape, found.cluster.to_numpy(), found.is_core.to_numpy(), 0.4, 0.6, 12)
