@@ -1,3 +1,4 @@
+import pyarrow as pa
 from numpy.testing import assert_array_equal
 
 from cohortwise.operators.passes import Blocks
@@ -15,3 +16,15 @@ def test_the_cache_is_filled_before_the_first_pass_and_only_once(spark):
         assert n_read.value == 100
         assert_array_equal(blocks.add_up([(0, lambda block: block.sum(axis=1))]), [[4_950]])
     assert n_read.value == 100
+
+
+def test_a_pass_reads_a_large_partition_a_few_megabytes_at_a_time(spark):
+    n_rows, width = 150_001, 23
+    rows = Blocks.pack(spark.range(n_rows, numPartitions=1), f"array_repeat(double(id), {width})", "id % 2")
+    with rows.cached() as blocks:
+        sizes = blocks.table.mapInArrow(
+            lambda batches: (pa.record_batch({"size": [batch.nbytes]}) for batch in batches), "size BIGINT"
+        )
+        assert max(row.size for row in sizes.collect()) < 6 << 20
+        sums = blocks.add_up([(group, lambda block: block.sum(axis=1)) for group in range(2)])
+    assert_array_equal(sums, [[sum(range(group, n_rows, 2))] * width for group in range(2)])
