@@ -1,7 +1,10 @@
+import numpy as np
 import pyarrow as pa
-from numpy.testing import assert_array_equal
+from numpy.testing import assert_allclose, assert_array_equal
 
 from cohortwise.operators.passes import Blocks
+from cohortwise.operators.projection import Projection
+from tests.tables import customers, unscaled
 
 
 def test_the_cache_is_filled_before_the_first_pass_and_only_once(spark):
@@ -28,3 +31,12 @@ def test_a_pass_reads_a_large_partition_a_few_megabytes_at_a_time(spark):
         assert max(row.size for row in sizes.collect()) < 6 << 20
         sums = blocks.add_up([(group, lambda block: block.sum(axis=1)) for group in range(2)])
     assert_array_equal(sums, [[sum(range(group, n_rows, 2))] * width for group in range(2)])
+
+
+def test_a_projection_is_fitted_in_one_python_step(spark, monkeypatch):
+    points = np.array([[3.0, 0], [-3, 0], [0, 1], [0, -1]])
+    table = customers(spark, points)
+    steps, map_in_arrow = [], type(table).mapInArrow
+    monkeypatch.setattr(type(table), "mapInArrow", lambda *step: steps.append(step) or map_in_arrow(*step))
+    assert_allclose(Projection.fit(table, unscaled(points)).variance_shares, [0.9, 0.1])
+    assert len(steps) == 1
