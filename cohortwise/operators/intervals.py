@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.functions.frames import spread
-from cohortwise.operators.joins import join_lookup
+from cohortwise.operators.joins import join_lookup, materialize_lookup
 from cohortwise.operators.ranking import running_totals
 from cohortwise.storage import materialize
 
@@ -39,7 +39,7 @@ def summarise_at(
 
 
 def _by_list(instants: DataFrame, rows: DataFrame, keys: list[str], summarise: Aggregate) -> DataFrame:
-    lists = materialize(instants.groupBy(*keys).agg(F.collect_set("instant").alias("instants")))
+    lists = materialize_lookup(instants.groupBy(*keys).agg(F.collect_set("instant").alias("instants")))
     covered = (
         join_lookup(rows, lists, keys)
         .selectExpr("* EXCEPT (instants)", "explode(instants) AS instant")

@@ -7,11 +7,12 @@ batch reads back only the months that it touches.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortwise.functions.columns import named
+from cohortwise.functions.frames import small_table
 from cohortwise.operators.joins import join_lookup
 from cohortwise.storage import list_matching, materialize
 
@@ -21,10 +22,22 @@ def month_of(time: str) -> str:
     return f"coalesce(year({time}) * 12 + month({time}), 0)"
 
 
-def months_spanned(rows: DataFrame, start: str, end: str) -> list[int]:
-    """The months that any row touches between two times, given as SQL."""
-    months = rows.selectExpr(f"explode(sequence({month_of(start)}, {month_of(end)}))").distinct()
-    return sorted(month for (month,) in months.collect())
+def months_spanned(days: DataFrame, start: str, end: str) -> list[int]:
+    """The months that any row of a table of days touches between two times, given as SQL."""
+    spans = days.selectExpr(month_of(start), month_of(end)).collect()
+    return sorted({month for span in spans for month in range(min(span), max(span) + 1)})
+
+
+def materialize_with_days(rows: DataFrame, time: str) -> tuple[DataFrame, DataFrame]:
+    """The stored rows, and a small table with each ``day`` on which they lie.
+
+    The days are noted while the rows are stored, so they cost no pass of their own.
+    """
+    # Days travel as numbers, because Python's dates do not reach as far as Spark's.
+    day, noted = f"unix_date(date({time})) AS day", Observation()
+    stored = materialize(rows.observe(noted, *named(days=f"collect_set(struct({day}))")))
+    days = small_table(rows.sparkSession, noted.get["days"], rows.selectExpr(day).schema)
+    return stored, days.selectExpr("date_from_unix_date(day) AS day")
 
 
 @dataclass(frozen=True)

@@ -11,12 +11,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cohortwise.functions.columns import finite, named
 from cohortwise.operators.intervals import summarise_at
-from cohortwise.operators.joins import join_lookup
+from cohortwise.operators.joins import join_lookup, materialize_lookup
 from cohortwise.schemas import CUSTOMER_ID
 from cohortwise.sources.upsert_table import UpsertTable
-from cohortwise.storage import materialize
 from cohortwise.streaming.batches import for_each_batch
-from cohortwise.streaming.journal import Journal, months_spanned
+from cohortwise.streaming.journal import Journal, materialize_with_days, months_spanned
 
 UPTAKE_DAYS = 30
 
@@ -37,12 +36,12 @@ def maintain_uptake(
     offers = campaigns.selectExpr("campaign_id", "offer AS product_type")
 
     def recount(events: DataFrame, batch_id: int) -> None:
-        events = materialize(events)
+        events, event_days = materialize_with_days(events, "instant")
         journal = Journal(spark, f"{folder}/history", events.schema, "instant")
         journal.append(events, batch_id, order=CUSTOMER_ID)
-        contacts = materialize(join_lookup(_touched_contacts(journal, events, days), offers, ["campaign_id"]))
-        following = months_spanned(contacts, "instant", f"instant + INTERVAL {days} DAYS")
-        uses = journal.read(following).where("txn_id IS NOT NULL")
+        contacts = join_lookup(_touched_contacts(journal, events, event_days, days), offers, ["campaign_id"])
+        contacts, offer_days = materialize_with_days(contacts, "instant")
+        uses = journal.read(months_spanned(offer_days, "day", f"day + {days}")).where("txn_id IS NOT NULL")
         uptake.upsert(_uptake(contacts, uses, days), batch_id)
 
     return for_each_batch(_events(responses, transactions), recount, folder)
@@ -62,11 +61,12 @@ def _events(responses: DataFrame, transactions: DataFrame) -> DataFrame:
     return contacts.unionByName(uses, allowMissingColumns=True).dropna(subset=[CUSTOMER_ID, "instant"])
 
 
-def _touched_contacts(journal: Journal, events: DataFrame, days: int) -> DataFrame:
+def _touched_contacts(journal: Journal, events: DataFrame, event_days: DataFrame, days: int) -> DataFrame:
     """The contacts whose count the new events can change."""
-    preceding = months_spanned(events, f"instant - INTERVAL {days} DAYS", "instant")
+    preceding = months_spanned(event_days, f"day - {days}", "day")
     contacts = journal.read(preceding).where("campaign_id IS NOT NULL")
-    touched = join_lookup(contacts, materialize(events.select(CUSTOMER_ID).distinct()), [CUSTOMER_ID], "left_semi")
+    customers = materialize_lookup(events.select(CUSTOMER_ID).distinct())
+    touched = join_lookup(contacts, customers, [CUSTOMER_ID], "left_semi")
     return touched.select("campaign_id", CUSTOMER_ID, "instant").distinct()
 
 

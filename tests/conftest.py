@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from cohortwise.session import build_session
+from cohortwise.storage import fresh_name
 from tests.odd_bank import write_odd_bank
 
 pytest.register_assert_rewrite("tests.comparison", "tests.query_checks")
@@ -53,3 +54,22 @@ def configure(spark):
 def many_tasks(configure):
     """Keep Spark from merging the tiny partitions of a test into one."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.fixture
+def without_jobs(spark):
+    """A function that gives the result of a step, and fails if the step starts a Spark job."""
+    context = spark.sparkContext
+
+    def run(step):
+        group = fresh_name("step")
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            result = step()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        assert not context.statusTracker().getJobIdsForGroup(group)
+        return result
+
+    return run

@@ -79,3 +79,12 @@ def test_a_few_wide_rows_do_not_count_as_small(spark, monkeypatch):
     schema = "text STRING, numbers ARRAY<DOUBLE>"
     cases = [("short", [1.0]), ("long" * 300, [1.0]), ("short", [1.0] * 300)]
     assert [joins.fits_broadcast(small_table(spark, [row], schema)) for row in cases] == [True, False, False]
+
+
+@pytest.mark.parametrize(("n_rows", "fits"), [(0, True), (10, True), (11, False)])
+def test_a_lookup_is_measured_while_it_is_stored(spark, monkeypatch, without_jobs, n_rows, fits):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 240)
+    lookup = spark.range(n_rows).selectExpr("nullif(id, 0) AS key").distinct()
+    stored = joins.materialize_lookup(lookup)
+    assert stored.count() == n_rows
+    assert without_jobs(lambda: joins.fits_broadcast(stored)) == joins.fits_broadcast(lookup) == fits

@@ -9,16 +9,17 @@ import pytest
 from numpy.testing import assert_allclose
 
 from cohortwise.functions.frames import small_table
+from cohortwise.operators import joins
 from cohortwise.operators.kmeans import Centres
 from cohortwise.operators.scaling import Scaler
 from cohortwise.sources.csv_archive import unpack_lines
 from cohortwise.sources.model_store import model_set
 from cohortwise.sources.warehouse import read_table
 from cohortwise.streaming import activity, centres, customers, ingest, labels, uptake
-from cohortwise.streaming.journal import Journal
+from cohortwise.streaming.journal import Journal, materialize_with_days, months_spanned
 from cohortwise.streaming.replay import Inbox, replay
 from tests.comparison import assert_same_table, stated
-from tests.tables import ordered, postings
+from tests.tables import ordered, postings, rows_of
 
 
 @pytest.fixture
@@ -115,6 +116,46 @@ def test_a_late_row_reads_only_the_months_around_it(spark, tmp_path, monkeypatch
     assert list(ordered(uptake.current_uptake(spark, str(tmp_path)), "sent_at").n_transactions) == [1, 2, 2] + [1] * 9
 
 
+@pytest.mark.parametrize(
+    ("times", "months"),
+    [
+        ([], []),
+        ([None], [0]),
+        (["2024-03-01 23:59:59", "2024-03-01", "2024-07-31"], [2024 * 12 + month for month in (1, 2, 3, 7)]),
+        (["0001-01-01", "+10000-01-31"], [12, 13, 120_001]),
+    ],
+)
+def test_the_months_of_stored_rows_cost_no_further_pass(spark, without_jobs, times, months):
+    rows = small_table(spark, [(time,) for time in times], "time STRING")
+    stored, days = materialize_with_days(rows.selectExpr("CAST(time AS TIMESTAMP_NTZ) AS instant"), "instant")
+    assert stored.count() == len(times)
+    assert without_jobs(lambda: months_spanned(days, "day - 30", "day")) == months
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
+def test_uptake_of_odd_rows_and_empty_batches(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    sent_at = datetime(2024, 1, 31, 18)
+    sent = [(1, sent_at, 7), (1, sent_at, 7), (1, sent_at, 8), (1, sent_at, None), (None, sent_at, 7), (1, None, 7)]
+    contacts = small_table(spark, sent, "customer_id LONG, sent_at TIMESTAMP_NTZ, campaign_id LONG")
+    matching = [(1, 1, "2024-01-31 18:00:01", 1.0, "atm", "loan"), (2, 1, "2024-03-01 18:00", np.nan, "atm", "loan")]
+    others = [
+        (3, 1, "2024-01-31 18:00", 1.0, "atm", "loan"),
+        (4, 1, "2024-03-01 18:00:01", 1.0, "atm", "loan"),
+        (5, 1, "2024-02-10", 1.0, "atm", None),
+        (6, 1, "2024-02-10", 1.0, "atm", "Loan"),
+        (7, None, "2024-02-10", 1.0, "atm", "loan"),
+        (8, 1, None, 1.0, "atm", "loan"),
+    ]
+    offers = Inbox([contacts.limit(0), contacts.limit(0), contacts])
+    uses = Inbox([postings(spark, rows) for rows in ([], matching + others, matching[:1])])
+    campaigns = small_table(spark, [(7, "loan"), (8, None)], "campaign_id LONG, offer STRING")
+    deliveries = zip(offers.deliveries(), uses.deliveries())
+    replay(spark, deliveries, lambda: uptake.maintain_uptake(offers.stream(), uses.stream(), campaigns, str(tmp_path)))
+    first_use_at = datetime(2024, 1, 31, 18, 0, 1)
+    assert rows_of(uptake.current_uptake(spark, str(tmp_path))) == [(7, 1, sent_at, 2, first_use_at, 1.0)]
+
+
 def test_centres_stay_with_a_steady_bank_and_follow_a_shift(spark, run_with_crash, tmp_path):
     def load(day: str, balances: dict[int, float]):
         return postings(spark, [(n, n, day, 10.0, "atm", "loan", balance, 30, 5) for n, balance in balances.items()])
