@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from cohortwise.functions.columns import named
 from cohortwise.functions.frames import small_table
 from cohortwise.operators.joins import join_lookup
-from cohortwise.storage import list_matching, materialize
+from cohortwise.storage import Save, list_matching, materialize
 
 
 def month_of(time: str) -> str:
@@ -28,16 +28,18 @@ def months_spanned(days: DataFrame, start: str, end: str) -> list[int]:
     return sorted({month for span in spans for month in range(min(span), max(span) + 1)})
 
 
-def materialize_with_days(rows: DataFrame, time: str) -> tuple[DataFrame, DataFrame]:
-    """The stored rows, and a small table with each ``day`` on which they lie.
+def materialize_with_days(
+    rows: DataFrame, time: str, by: Sequence[str] = (), save: Save = materialize
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows, and a small table with each ``day`` on which they lie, per value of the columns ``by``.
 
     The days are noted while the rows are stored, so they cost no pass of their own.
     """
     # Days travel as numbers, because Python's dates do not reach as far as Spark's.
-    day, noted = f"unix_date(date({time})) AS day", Observation()
-    stored = materialize(rows.observe(noted, *named(days=f"collect_set(struct({day}))")))
-    days = small_table(rows.sparkSession, noted.get["days"], rows.selectExpr(day).schema)
-    return stored, days.selectExpr("date_from_unix_date(day) AS day")
+    fields, noted = [*by, f"unix_date(date({time})) AS day"], Observation()
+    stored = save(rows.observe(noted, *named(days=f"collect_set(struct({', '.join(fields)}))")))
+    days = small_table(rows.sparkSession, noted.get["days"], rows.selectExpr(*fields).schema)
+    return stored, days.selectExpr(*by, "date_from_unix_date(day) AS day")
 
 
 @dataclass(frozen=True)

@@ -7,13 +7,15 @@ Recounting makes redelivered rows and retried batches harmless.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cohortwise.functions.columns import finite, named
 from cohortwise.operators.intervals import summarise_at
-from cohortwise.operators.joins import join_lookup, materialize_lookup
+from cohortwise.operators.joins import fits_broadcast, join_lookup, materialize_lookup
 from cohortwise.schemas import CUSTOMER_ID
 from cohortwise.sources.upsert_table import UpsertTable
+from cohortwise.storage import materialize
 from cohortwise.streaming.batches import for_each_batch
 from cohortwise.streaming.journal import Journal, materialize_with_days, months_spanned
 
@@ -38,10 +40,14 @@ def maintain_uptake(
     def recount(events: DataFrame, batch_id: int) -> None:
         events, event_days = materialize_with_days(events, "instant")
         journal = Journal(spark, f"{folder}/history", events.schema, "instant")
-        journal.append(events, batch_id, order=CUSTOMER_ID)
+        # This order parts the uses from the contacts within each file, so a scan for one kind skips the other.
+        journal.append(events, batch_id, order="campaign_id")
         contacts = join_lookup(_touched_contacts(journal, events, event_days, days), offers, ["campaign_id"])
-        contacts, offer_days = materialize_with_days(contacts, "instant")
+        contacts, offer_days = materialize_with_days(contacts, "instant", ["product_type"], materialize_lookup)
         uses = journal.read(months_spanned(offer_days, "day", f"day + {days}")).where("txn_id IS NOT NULL")
+        if not fits_broadcast(contacts):
+            # The join then shuffles the uses, and reads them several times to set busy accounts apart.
+            uses = materialize(_after_offers(uses, offer_days, days))
         uptake.upsert(_uptake(contacts, uses, days), batch_id)
 
     return for_each_batch(_events(responses, transactions), recount, folder)
@@ -70,6 +76,13 @@ def _touched_contacts(journal: Journal, events: DataFrame, event_days: DataFrame
     return touched.select("campaign_id", CUSTOMER_ID, "instant").distinct()
 
 
+def _after_offers(uses: DataFrame, offer_days: DataFrame, days: int) -> DataFrame:
+    """The uses of a product on a day on which it was offered, or in the ``days`` after. No other can match."""
+    open_days = offer_days.selectExpr("product_type", f"explode(sequence(day, day + {days})) AS day")
+    dated = uses.selectExpr(*_MATCH, "instant", "txn_id", "amount", "date(instant) AS day")
+    return dated.join(F.broadcast(open_days), ["product_type", "day"], "left_semi").drop("day")
+
+
 def _uptake(contacts: DataFrame, uses: DataFrame, days: int) -> DataFrame:
     counted = named(
         valid_from=f"instant - INTERVAL {days} DAYS",

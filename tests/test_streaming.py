@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator
 from datetime import datetime
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose
 
@@ -156,6 +157,29 @@ def test_uptake_of_odd_rows_and_empty_batches(spark, tmp_path, monkeypatch, broa
     assert rows_of(uptake.current_uptake(spark, str(tmp_path))) == [(7, 1, sent_at, 2, first_use_at, 1.0)]
 
 
+def test_a_large_batch_reads_the_uses_once_and_joins_only_those_that_follow_an_offer(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    sent = [(customer, datetime(2024, 1, 10), 7) for customer in (1, 2)]
+    offers = Inbox([small_table(spark, sent, "customer_id LONG, sent_at TIMESTAMP_NTZ, campaign_id LONG")])
+    used = [("2024-01-09", "loan"), ("2024-01-20", "loan"), ("2024-01-20", "savings"), ("2024-02-10", "loan")]
+    rows = [(number, 1 + number % 2, day, 1.0, "atm", product) for number, (day, product) in enumerate(used)]
+    uses = Inbox([postings(spark, rows)])
+    campaigns = small_table(spark, [(7, "loan")], "campaign_id LONG, offer STRING")
+    joined, summarise_at = [], uptake.summarise_at
+
+    def recorded(contacts, candidates, *others):
+        joined.append((rows_of(candidates.select("txn_id")), candidates.inputFiles()))
+        return summarise_at(contacts, candidates, *others)
+
+    monkeypatch.setattr(uptake, "summarise_at", recorded)
+    deliveries = zip(offers.deliveries(), uses.deliveries())
+    replay(spark, deliveries, lambda: uptake.maintain_uptake(offers.stream(), uses.stream(), campaigns, str(tmp_path)))
+    assert joined == [([(1,)], [])]
+    assert rows_of(uptake.current_uptake(spark, str(tmp_path)).select("customer_id", "n_transactions")) == [(2, 1)]
+    [january] = tmp_path.glob(f"history/month={2024 * 12 + 1}/*/*.parquet")
+    assert pq.ParquetFile(january).read()["campaign_id"].to_pylist() == [None, None, None, 7, 7]
+
+
 def test_centres_stay_with_a_steady_bank_and_follow_a_shift(spark, run_with_crash, tmp_path):
     def load(day: str, balances: dict[int, float]):
         return postings(spark, [(n, n, day, 10.0, "atm", "loan", balance, 30, 5) for n, balance in balances.items()])
