@@ -14,8 +14,17 @@ from cohortwise.storage import fresh_folder
 
 
 def load_csv(spark: SparkSession, path: str, folder: str, dialect: Dialect = STRICT) -> DataFrame:
-    """Store CSV files as the typed table ``transactions`` under a folder, beside what had to be set aside."""
-    return write_parquet(Delivery.read(spark, path, dialect).quarantine(folder).accepted(), f"{folder}/transactions")
+    """Store CSV files as the typed table ``transactions`` under a folder, beside what had to be set aside.
+
+    Files that a tool wrote go straight into the table, and only those with rejected lines are parsed again. Where
+    most files have such lines, it is cheaper to parse all of them once into a copy from which both outputs are cut.
+    """
+    delivery, table = Delivery.read(spark, path, dialect), f"{folder}/transactions"
+    if not dialect.tool_written:
+        return write_parquet(delivery.quarantine(folder).accepted(), table)
+    transactions, faulty = delivery.write_accepted(table)
+    faulty.quarantine(folder)
+    return transactions
 
 
 def csv_features(

@@ -10,10 +10,12 @@ import posixpath
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from cohortwise.functions.columns import named, string, strings
+from cohortwise.functions.frames import small_table
 from cohortwise.functions.threads import side_by_side
 from cohortwise.operators.joins import join_lookup
 from cohortwise.schemas import TRANSACTION_COLUMNS, TRANSACTION_TYPES
@@ -33,11 +35,15 @@ _ROW_BITS = 33
 
 @dataclass(frozen=True)
 class Dialect:
-    """What is readable: the values that mean "missing", quoted or not, and patterns for unquoted fields and types."""
+    """What is readable: the values that mean "missing", quoted or not, and patterns for unquoted fields and types.
+
+    ``tool_written`` says that a program writes such files, so that few of them have a line to reject.
+    """
 
     null_tokens: tuple[str, ...]
     unquoted_field: str
     formats: Mapping[str, str]
+    tool_written: bool = False
 
     @property
     def well_quoted(self) -> str:
@@ -75,6 +81,7 @@ DATA_FRAME = Dialect(
         "DOUBLE": r"[+-]?(([0-9]++\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))",
         "TIMESTAMP_NTZ": rf"{_DAY}({_TIME}(\.[0-9]+)?)?",
     },
+    tool_written=True,
 )
 
 DIALECTS = {"strict": STRICT, "data-frame": DATA_FRAME}
@@ -147,10 +154,26 @@ class Delivery:
             .select("file_name", "missing_columns", *counts, "first_date", "last_date")
         )
 
+    def write_accepted(self, folder: str) -> tuple[DataFrame, "Delivery"]:
+        """Write the transactions as they are parsed. Returns them, and the delivery without its sound files' lines."""
+        faults = named(
+            files="collect_set(if(reason IS NOT NULL AND NOT may_be_header, file_name, NULL))",
+            header_repeats="count_if(may_be_header) - size(collect_set(if(may_be_header, split, NULL)))",
+        )
+        noted = Observation()
+        lines = self.lines.selectExpr("*", f"shiftright(line_order, {_ROW_BITS}) AS split").observe(noted, *faults)
+        written = write_parquet(Delivery(self.files, lines).accepted(), folder)
+        if noted.get["header_repeats"]:
+            return written, self
+        if faulty := noted.get["files"]:
+            return written, Delivery(self.files, self.lines.where(F.col("file_name").isin(faulty)))
+        return written, Delivery(self.files, small_table(written.sparkSession, [], self.lines.schema))
+
     def quarantine(self, folder: str, *partition: str) -> "Delivery":
         """Write ``rejected_lines`` and ``refused_files`` under a folder. The result is not parsed again."""
         spark = self.lines.sparkSession
-        parsed = Delivery(self.files, write_parquet(self.lines, fresh_folder(spark, "parsed_lines")))
+        lines = self.lines if self.lines.isLocal() else write_parquet(self.lines, fresh_folder(spark, "parsed_lines"))
+        parsed = Delivery(self.files, lines)
         side_by_side(
             spark,
             lambda: write_parquet(parsed.rejected(), posixpath.join(folder, "rejected_lines", *partition)),

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date, datetime
 
 import numpy as np
@@ -6,6 +7,7 @@ import pytest
 
 from cohortwise.functions.frames import small_table
 from cohortwise.plans.one_shot import csv_features, load_csv
+from cohortwise.sources import csv_files
 from cohortwise.sources.csv_archive import unpack_lines
 from cohortwise.sources.csv_files import DATA_FRAME, Delivery
 from cohortwise.sources.model_store import model_set
@@ -81,6 +83,31 @@ def test_what_pandas_writes_is_read_on_request(spark, tmp_path):
     assert Delivery.read(spark, f"{tmp_path}/frame.csv").accepted().isEmpty()
 
 
+# Files made up for the test, some deliberately corrupted, with the ones whose lines need a second look.
+@pytest.mark.parametrize(
+    ("files", "copied"),
+    [
+        ({"a.csv": [HEADER, "1", "1", ",,,,,,,", "", "NA"], "b.csv": [HEADER], "c.csv": []}, set()),
+        ({"a.csv": []}, set()),
+        ({"a.csv": [], "b.csv": ["customer_id"]}, set()),
+        ({"a.csv": [HEADER, "1"], "b.csv": [HEADER, "x", "2", "x"], "c.csv": ["", "3"]}, {"b.csv", "c.csv"}),
+        ({"a.csv": [HEADER, "1", HEADER]}, {"a.csv"}),
+    ],
+)
+def test_sound_data_frame_files_are_loaded_without_a_copy(spark, tmp_path, monkeypatch, files, copied):
+    (tmp_path / "in").mkdir()
+    for name, lines in files.items():
+        (tmp_path / "in" / name).write_text("\n".join(lines))
+    load_csv(spark, f"{tmp_path}/in", f"{tmp_path}/expected", replace(DATA_FRAME, tool_written=False))
+    monkeypatch.setattr(csv_files, "fresh_folder", lambda spark, label: f"{tmp_path}/copy")
+    load_csv(spark, f"{tmp_path}/in", f"{tmp_path}/out", DATA_FRAME)
+    for output in ("transactions", "rejected_lines", "refused_files"):
+        written, expected = (spark.read.parquet(f"{tmp_path}/{folder}/{output}") for folder in ("out", "expected"))
+        assert written.schema == expected.schema and rows_of(written) == rows_of(expected)
+    copy = spark.read.parquet(f"{tmp_path}/copy").collect() if (tmp_path / "copy").exists() else []
+    assert {line.file_name for line in copy} == copied
+
+
 def test_csv_output_loses_no_digits_and_replaces_every_folder(spark, tmp_path, configure):
     configure("spark.sql.sources.partitionOverwriteMode", "dynamic")
     schema, rows = "id BIGINT, segment INT, score DOUBLE", [(-1, 2, 5e-324), (2**63 - 1, 1, 0.1 + 0.2)]
